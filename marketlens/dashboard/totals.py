@@ -7,7 +7,7 @@ and no rate is ever an average of rates.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,7 +64,8 @@ def summarise(facts: DataFrame, keys: Sequence[str], measures: Sequence[str]) ->
     return facts.groupBy(*keys).agg(*(_measure(name, lambda total: F.expr(TOTALS[total])) for name in measures))
 
 
-def _measure(name: str, aggregate) -> Column:
+def _measure(name: str, aggregate: Callable[[str], Column]) -> Column:
     if name in RATIOS:
-        return ratio(*map(aggregate, RATIOS[name])).alias(name)
+        numerator, denominator = map(aggregate, RATIOS[name])
+        return ratio(or_zero(numerator), denominator).alias(name)
     return (money if name in MONEY_TOTALS else or_zero)(aggregate(name)).alias(name)

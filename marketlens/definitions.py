@@ -2,6 +2,9 @@
 
 The `.sql` files beside the code say what a query computes with no thought for scale. They run
 in DuckDB over views named like the tables, and the tests hold the Spark jobs to them.
+
+A first line such as "-- uses: order_facts, zip_centroids" lets a file select from other
+definitions. "${order_facts}" instead repeats one in place, where it sees the file's own tables.
 """
 
 from __future__ import annotations
@@ -9,8 +12,10 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-# A first line such as "-- uses: order_facts, zip_centroids" lets a file select from other definitions.
+from marketlens.sources.schemas import MODEL_TABLES
+
 USES = re.compile(r"\A-- uses: (.+)")
+IN_PLACE = re.compile(r"\$\{(\w+)}")
 
 
 def definition_files() -> dict[str, Path]:
@@ -24,11 +29,24 @@ def sql_definition(name: str) -> str:
     parts: dict[str, str] = {}
 
     def include(part: str) -> None:
-        text = files[part].read_text(encoding="utf-8")
+        text = _declared_columns() if part == "declared_columns" else files[part].read_text(encoding="utf-8")
         if uses := USES.match(text):
             for used in uses[1].split(", "):
                 include(used)
-        parts.setdefault(part, text)
+        parts.setdefault(part, IN_PLACE.sub(lambda used: f"({sql_definition(used[1])})", text))
 
     include(name)
     return "WITH " + ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items()) + f"\nSELECT * FROM {name}"
+
+
+def _declared_columns() -> str:
+    """The declarations of the CSV columns as a table."""
+    rows = ",\n".join(
+        f"('{table.name}', {len(table.csv_fields)}, {position}, '{column.name}', '{column.data_type.simpleString()}', "
+        f"{column.max_length or 'NULL'}, {column.name in table.primary_key}, {column.name in table.required}, "
+        f"nullif('{table.foreign_keys.get(column.name, '')}', ''))"
+        for table in MODEL_TABLES
+        for position, column in enumerate(table.csv_fields, start=1)
+    )
+    columns = "table_name, field_count, position, column_name, data_type, max_length, in_key, required, parent"
+    return f"SELECT * FROM (VALUES {rows}) AS declared ({columns})\n"
