@@ -41,4 +41,5 @@ def _tiles(rows: DataFrame, group: str, member: str, block_size: int) -> DataFra
     partner = F.explode(F.sequence(F.lit(0), F.col("block_count") - 1))
     offered = blocks.withColumn("partner", partner).withColumn("tile", F.sort_array(F.array("block", "partner")))
     tiles = spread(offered, group, "tile").groupBy(group, "tile").agg(F.collect_list("members").alias("blocks"))
-    return tiles.select("blocks")
+    # A block that no member hashed to leaves its partners alone in their tiles.
+    return tiles.where(F.size("blocks") == F.size(F.array_distinct("tile"))).select("blocks")

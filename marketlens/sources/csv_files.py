@@ -12,7 +12,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from marketlens.functions.csv_fields import column_names
 from marketlens.functions.numbers import or_zero
-from marketlens.sources.schemas import MODEL_TABLES
+from marketlens.sources.folders import Folder
+from marketlens.sources.schemas import MODEL_TABLES, Table
 
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
@@ -69,7 +70,9 @@ def read_csv_files(spark: SparkSession, folder: str, whole_file_bytes: int = WHO
     if not files.where(F.col("length") > whole_file_bytes).isEmpty():
         lines = read_lines(spark.read, folder, min_file_bytes=whole_file_bytes + 1)
         records = records.unionByName(_join_lines(lines))
-    return _name_records(records)
+    tables = "|".join(table.name for table in MODEL_TABLES)
+    up_to_folder = rf"\A[^/]*(?://[^/]*+)?+(?:/[^/]++){{{Folder(spark, folder).depth()}}}"
+    return _name_records(records, F.regexp_extract("uri", rf"{up_to_folder}.*/(?:table_name=)?({tables})(?![a-z])", 1))
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, min_file_bytes: int = 0) -> DataFrame:
@@ -83,9 +86,9 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, min_file
     )
 
 
-def records_from_lines(lines: DataFrame) -> DataFrame:
-    """Turn a batch of `read_lines` over whole files into the columns of `raw_csv_records`."""
-    return _name_records(_join_lines(lines))
+def records_from_lines(lines: DataFrame, table: Table) -> DataFrame:
+    """Turn a batch of `read_lines` over whole files of one table into the columns of `raw_csv_records`."""
+    return _name_records(_join_lines(lines), F.lit(table.name))
 
 
 def _split_whole_files(files: DataFrame) -> DataFrame:
@@ -150,7 +153,7 @@ def _split_starts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _name_records(records: DataFrame) -> DataFrame:
+def _name_records(records: DataFrame, table_name: Column) -> DataFrame:
     def unescaped(text: Column) -> Column:
         return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
 
@@ -160,12 +163,10 @@ def _name_records(records: DataFrame) -> DataFrame:
     def partition_value(segment: int) -> Column:
         return F.substring_index(from_end(segment), "=", -1)
 
-    tables = "|".join(table.name for table in MODEL_TABLES)
-    named_table = F.regexp_extract("uri", rf"\A.*/({tables})(?![a-z])", 1)
     is_piece = from_end(2).startswith("first_record=")
     return records.select(
         (F.monotonically_increasing_id() + 1).alias("record_id"),
-        F.when(is_piece, partition_value(4)).otherwise(named_table).alias("table_name"),
+        table_name.alias("table_name"),
         unescaped(F.when(is_piece, unescaped(partition_value(3))).otherwise(from_end(1))).alias("file_name"),
         (F.when(is_piece, partition_value(2).cast("long")).otherwise(0) + F.col("position")).alias("record_no"),
         "raw_bytes",

@@ -1,13 +1,15 @@
 from __future__ import annotations
 
 import os
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from marketlens.session import build_session
+from marketlens.sources.folders import Folder
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -52,3 +54,28 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Keep small data in several tasks, as large data would be."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Arrange for a job to die just before a given commit to a table whose path ends as given."""
+    add_text = Folder.add_text
+
+    def arrange(path_end: str, commit: int = 1) -> None:
+        commits = count(1)
+
+        def add_or_die(folder: Folder, name: str, text: str) -> None:
+            if folder.path.endswith(path_end) and next(commits) == commit:
+                raise InterruptedError("stopped for the test")
+            add_text(folder, name, text)
+
+        monkeypatch.setattr(Folder, "add_text", add_or_die)
+
+    return arrange
