@@ -33,7 +33,7 @@ def follow_csv_folder(
     tables = ingested(spark, output_dir, table)
 
     def on_batch(lines: DataFrame, batch_id: int) -> None:
-        judged = materialize(judge(records_from_lines(lines).withColumn("table_name", F.lit(table.name))))
+        judged = materialize(judge(records_from_lines(lines, table)))
         run_together(spark, lambda output: append_once(*output, batch_id), zip(tables, _sort_out(judged, table)))
 
     checkpoint = f"{output_dir}/checkpoints/{table.name}"
