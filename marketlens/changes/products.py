@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.ingest.records import judge, of_table, rejected, typed_rows
+from marketlens.ingest.records import judge, of_tables, rejected, typed_rows
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
 from marketlens.sources.schemas import PRODUCTS
@@ -27,7 +27,7 @@ def merge_catalogue(
     stored = (table if table.exists() else table.replace(products)).read()
 
     attributes = F.struct(*PRODUCTS.columns[1:])
-    judged = judge(of_table(records, PRODUCTS))
+    judged = judge(of_tables(records, PRODUCTS))
     action = F.when(F.col("old").isNull(), "inserted").when(F.col("new") == F.col("old"), "unchanged")
     winners = (
         typed_rows(judged, PRODUCTS, *sent_order)

@@ -1,4 +1,4 @@
-"""The declared CSV form as column expressions.
+"""The declared CSV form as column expressions over `table_name`, `raw_bytes` and the split `fields`.
 
 Spark's CSV reader replaces invalid bytes without a word, rewrites line ends inside quotes and
 accepts more spellings of a number than the form allows. The checks must see all of that, so
@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, TimestampNTZType
 
-from marketlens.sources.schemas import MODEL_TABLES, TEXT, TIME, Table
+from marketlens.sources.schemas import INT, MODEL_TABLES, TEXT, TIME, Field, Table
 
 # A comma, then either a quoted field with its inner quotes doubled or anything up to the next comma.
 FIELD_AFTER_COMMA = r',((?:"[^"]*+")++(?=,|\z)|[^,]*+)'
@@ -26,40 +26,79 @@ SPELLINGS = {
     TimestampNTZType: r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z",
 }
 
+# The times that exist in every year, so all but those of February 29.
+EVERYDAY_TIME = (
+    r"[12]\d{3}-(?!02-(?:29|3)|(?:0[469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+    r" (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+)
+
 PARSED_TYPES = tuple(
     dict.fromkeys(column.data_type for table in MODEL_TABLES for column in table.csv_fields if column.data_type != TEXT)
 )
 
 
-def is_utf8(raw_bytes: Column) -> Column:
-    return F.is_valid_utf8(raw_bytes.cast("string"))
+def record_text() -> Column:
+    """The record's bytes as text. The cast neither checks nor changes them."""
+    return F.col("raw_bytes").cast("string")
+
 
+def is_utf8() -> Column:
+    return F.is_valid_utf8(record_text())
 
-def has_multibyte(raw_bytes: Column) -> Column:
+
+def has_multibyte() -> Column:
     """For valid UTF-8: true if some byte is above 127."""
-    return F.length(raw_bytes.cast("string")) < F.octet_length(raw_bytes)
+    return F.length(record_text()) < F.octet_length("raw_bytes")
+
+
+def is_plainly_sound() -> Column:
+    """True if one pattern over the whole record shows that nothing is wrong with it.
+
+    This clears most records at a fraction of the cost of judging each field. The others are not
+    necessarily faulty: they may hold an inner quote, a leap day or a number near its limit.
+    """
+    plain = F.when(~is_utf8(), False)
+    for table in MODEL_TABLES:
+        fields = ",".join(_plain_field(column, column.name in table.required) for column in table.csv_fields)
+        plain = plain.when(F.col("table_name") == table.name, record_text().rlike(rf"\A{fields}\z"))
+    return plain.otherwise(False)
+
+
+def _plain_field(column: Field, required: bool) -> str:
+    if column.data_type == TEXT:
+        bare, quoted = (f"[^{excluded}]{{1,{column.max_length or ''}}}+" for excluded in (',"', '"'))
+    elif column.data_type == TIME:
+        bare = quoted = EVERYDAY_TIME
+    elif column.data_type == INT:
+        bare = quoted = r"-?\d{1,9}+"
+    else:
+        bare = quoted = rf"-?[0-8]?\d{{1,{column.data_type.precision - column.data_type.scale - 1}}}+(?:\.\d++)?"
+    return f'(?:{bare}|"{quoted}"{"" if required else "|"})'
+
 
+def split_fields() -> Column:
+    """The fields of a valid UTF-8 record as they are written, quotes included."""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record_text()), F.lit(FIELD_AFTER_COMMA), 1)
+    return F.when(record_text().contains('"'), with_quotes).otherwise(F.split(record_text(), ","))
 
-def split_fields(record: Column) -> Column:
-    """A record's values without their quotes. An unquoted empty field is null, a quoted one ''."""
-    quote = F.lit('"')
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_AFTER_COMMA), 1)
-    fields = F.when(F.contains(record, quote), with_quotes).otherwise(F.split(record, ","))
 
-    def value(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), quote)
-        return F.when(field.startswith(quote), inner).when(field != "", field)
+def value_at(position: Column | int) -> Column:
+    """The value of a field, counted from 0. An unquoted empty field is null, a quoted one ''."""
+    return _unquoted(F.get("fields", position))
 
-    return F.transform(fields, value)
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).when(field != "", field)
 
 
 def parse_int(value: Column) -> Column:
     """The value as an int, null if it is misspelt or too large."""
-    return F.when(value.rlike(SPELLINGS[IntegerType]), value.try_cast("int"))
+    return F.when(value.rlike(SPELLINGS[IntegerType]), value.try_cast(INT))
 
 
 def by_table(describe: Callable[[Table], object], data_type: str) -> Column:
-    """Look up a fact about the table that the row's `table_name` names; null for an unknown table.
+    """Look up a fact about the record's table; null for an unknown table.
 
     With the declarations as constants of the plan, one pass judges the records of all tables.
     """
@@ -71,22 +110,16 @@ def column_names() -> Column:
     return by_table(lambda table: [column.name for column in table.csv_fields], "array<string>")
 
 
-def required_positions() -> Column:
-    """The positions, from 0, of the fields that must not be null."""
-    return by_table(
+def missing_positions() -> Column:
+    """The positions, from 0, of the required fields that are null."""
+    required = by_table(
         lambda table: [at for at, column in enumerate(table.csv_fields) if column.name in table.required], "array<int>"
     )
+    return F.filter(required, lambda position: F.get("fields", position) == "")
 
 
-def _declarations() -> Column:
-    return by_table(
-        lambda table: [{"type": each.data_type.simpleString(), "limit": each.max_length} for each in table.csv_fields],
-        "array<struct<type: string, limit: int>>",
-    )
-
-
-def field_problems(values: Column) -> Column:
-    """For each value: 'too_long', 'unparsable', 'overflow', or null if its column accepts it."""
+def field_problems() -> Column:
+    """For each field: 'too_long', 'unparsable', 'overflow', or null if its column accepts it."""
 
     def problem(value: Column, declared: Column) -> Column:
         verdict = F.when(value.isNull(), None).when(
@@ -101,11 +134,11 @@ def field_problems(values: Column) -> Column:
             )
         return verdict
 
-    return F.zip_with(values, _declarations(), problem)
+    return _for_each_value(problem)
 
 
-def canonical_values(values: Column) -> Column:
-    """The values respelt so that equal typed values, such as 30 and 30.00, are equal texts."""
+def canonical_values() -> Column:
+    """The record's values, respelt so that equal typed values such as 30 and 30.00 are equal texts."""
 
     def canonical(value: Column, declared: Column) -> Column:
         respelt = (
@@ -114,9 +147,17 @@ def canonical_values(values: Column) -> Column:
         )
         return F.coalesce(*respelt, value)
 
-    return F.zip_with(values, _declarations(), canonical)
+    return _for_each_value(canonical)
+
+
+def _for_each_value(apply: Callable[[Column, Column], Column]) -> Column:
+    declarations = by_table(
+        lambda table: [{"type": each.data_type.simpleString(), "limit": each.max_length} for each in table.csv_fields],
+        "array<struct<type: string, limit: int>>",
+    )
+    return F.zip_with(F.transform("fields", _unquoted), declarations, apply)
 
 
-def typed_columns(values: Column, table: Table) -> list[Column]:
-    """The values of a sound record as the table's columns."""
-    return [F.get(values, at).try_cast(each.data_type).alias(each.name) for at, each in enumerate(table.csv_fields)]
+def typed_columns(table: Table) -> list[Column]:
+    """The fields of a sound record as the table's columns."""
+    return [value_at(at).try_cast(column.data_type).alias(column.name) for at, column in enumerate(table.csv_fields)]

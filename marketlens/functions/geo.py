@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 
 
+def degrees_as_double(degrees: Column) -> Column:
+    """A coordinate of 20 decimal places as a double, to within the last bit.
+
+    The JVM converts so wide a decimal by way of its text. Two narrow halves are several times faster.
+    """
+    leading = degrees.cast("decimal(16,12)")
+    return leading.cast("double") + (degrees - leading).cast("double")
+
+
 def on_globe(lat: Column, lng: Column) -> Column:
     """True if the coordinates name a real place; null or false otherwise."""
     return (F.abs(lat) <= 90) & (F.abs(lng) <= 180)

@@ -14,13 +14,15 @@ from marketlens.functions.numbers import or_zero
 from marketlens.ingest.records import (
     PRIMARY_KEY,
     RECORD_FAULTS,
+    foreign_keys,
     judge,
-    key_columns,
-    of_table,
+    of_tables,
+    parents_of,
+    primary_key_columns,
     rejected,
     typed_rows,
+    with_fields,
     with_surrogate_key,
-    with_values,
 )
 from marketlens.operators.frames import join_null_safe, materialize, row_counts
 from marketlens.sources.csv_files import read_csv_files, write_csv_files
@@ -46,7 +48,8 @@ def load_records(records: DataFrame, output_dir: str) -> DataFrame:
 
     Afterwards `output_dir` serves as the `data_dir` of every other job.
     """
-    judged = materialize(judge(records).withColumns(key_columns()).drop("values"), "table_name")
+    keys = {**primary_key_columns(), "foreign_keys": foreign_keys()}
+    judged = materialize(judge(records).withColumns(keys).drop("fields"), "table_name")
     sound = judged.where(F.col("reason").isNull())
     refused = materialize(_duplicates(sound))
     for tables in GENERATIONS:
@@ -54,11 +57,10 @@ def load_records(records: DataFrame, output_dir: str) -> DataFrame:
         refused = refused.unionByName(materialize(_orphans(standing, tables)))
 
     def loaded(table: Table) -> DataFrame:
-        kept = of_table(sound, table)
+        kept = of_tables(sound, table)
         if table.primary_key or table.foreign_keys:
             kept = kept.join(refused, "record_id", "left_anti")
-        rows = typed_rows(with_values(kept), table)
-        return with_surrogate_key(rows, table.surrogate_key) if table.surrogate_key else rows
+        return with_surrogate_key(typed_rows(with_fields(kept), table), table)
 
     quarantine = rejected(judged).unionByName(rejected(sound.drop("reason").join(refused, "record_id")))
     stored = store_all({QUARANTINE: quarantine, **{table.name: loaded(table) for table in MODEL_TABLES}}, output_dir)
@@ -71,8 +73,8 @@ def _duplicates(sound: DataFrame) -> DataFrame:
     repeated = materialize(keyed.groupBy(*PRIMARY_KEY).count().where(F.col("count") > 1))
     rivals = join_null_safe(keyed, repeated, PRIMARY_KEY, "left_semi")
     survivors = (
-        with_values(rivals)
-        .withColumn("content", canonical_values(F.col("values")))
+        with_fields(rivals)
+        .withColumn("content", canonical_values())
         .groupBy(*PRIMARY_KEY)
         .agg(F.when(F.min("content") == F.max("content"), F.min("record_id")).alias("survivor"))
     )
@@ -85,11 +87,11 @@ def _duplicates(sound: DataFrame) -> DataFrame:
 
 def _orphans(standing: DataFrame, tables: tuple[Table, ...]) -> DataFrame:
     """The records of `tables` with a foreign key that matches no record still standing."""
-    parent_tables = sorted({parent for table in tables for parent in table.foreign_keys.values()})
-    parents = standing.where(F.col("table_name").isin(parent_tables)).select("table_name", "key_text")
+    parents = of_tables(standing, *parents_of(tables)).select("table_name", "key_text")
     return (
-        standing.where(F.col("table_name").isin([table.name for table in tables]))
+        of_tables(standing, *tables)
         .select("record_id", F.inline("foreign_keys"))
+        .dropna(subset="value")
         .join(parents.toDF("parent", "value"), ["parent", "value"], "left_anti")
         .select("record_id", F.lit("orphaned").alias("reason"))
         .distinct()
@@ -114,10 +116,8 @@ def _report(quarantine: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
 
 def load_one_table(records: DataFrame, table: Table, output_dir: str) -> DataFrame:
     """Replace one typed table and its quarantine, judging each record alone, and return the table."""
-    judged = judge(of_table(records, table))
-    rows = typed_rows(judged, table)
-    if table.surrogate_key:
-        rows = with_surrogate_key(rows, table.surrogate_key)
+    judged = judge(of_tables(records, table))
+    rows = with_surrogate_key(typed_rows(judged, table), table)
     return store_all({table.name: rows, f"{table.name}_{QUARANTINE}": rejected(judged)}, output_dir)[table.name]
 
 

@@ -1,7 +1,9 @@
-"""What can be said about a CSV record on its own: its values, its keys and its first fault."""
+"""What can be said about a CSV record on its own: its fields, its keys and its first fault."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,57 +11,64 @@ from marketlens.functions.csv_fields import (
     by_table,
     column_names,
     field_problems,
+    is_plainly_sound,
     is_utf8,
+    missing_positions,
     parse_int,
-    required_positions,
     split_fields,
     typed_columns,
+    value_at,
 )
 from marketlens.operators.frames import with_computed_once
-from marketlens.sources.schemas import Table
+from marketlens.sources.schemas import MODEL_TABLES, Table
 
 # In the order in which they are tested.
 RECORD_FAULTS = ("bad_encoding", "bad_shape", "bad_type", "missing_required")
 UNKNOWN_TABLE = "unknown_table"
 
+KEYED_TABLES = tuple(table for table in MODEL_TABLES if table.primary_key)
+CHILD_TABLES = tuple(table for table in MODEL_TABLES if table.foreign_keys)
+
 PRIMARY_KEY = ("table_name", "key_text", "key_number")
 QUARANTINE_COLUMNS = ("table_name", "file_name", "record_no", "raw_bytes", "reason")
 
 
-def of_table(records: DataFrame, table: Table) -> DataFrame:
-    return records.where(F.col("table_name") == table.name)
+def of_tables(records: DataFrame, *tables: Table) -> DataFrame:
+    return records.where(F.col("table_name").isin([table.name for table in tables]))
+
+
+def parents_of(children: Iterable[Table]) -> list[Table]:
+    names = {parent for child in children for parent in child.foreign_keys.values()}
+    return [table for table in MODEL_TABLES if table.name in names]
 
 
-def with_values(records: DataFrame) -> DataFrame:
-    """The data records with their `values`, which are null if the record is not valid UTF-8."""
-    raw = F.col("raw_bytes")
-    values = F.when(is_utf8(raw), split_fields(raw.cast("string")))
-    return with_computed_once(records.where(F.col("record_no") > 0), "values", values)
+def with_fields(records: DataFrame) -> DataFrame:
+    """The data records with their `fields`, which are null if the record is not valid UTF-8."""
+    return with_computed_once(records.where(F.col("record_no") > 0), "fields", F.when(is_utf8(), split_fields()))
 
 
 def has_right_shape() -> Column:
-    """True if a record has one value per declared column; null if it is undecodable or of no known table."""
-    return F.array_size("values") == F.array_size(column_names())
+    """True if a record has one field per declared column; null if it is undecodable or of no known table."""
+    return F.array_size("fields") == F.array_size(column_names())
 
 
 def readable(records: DataFrame) -> DataFrame:
-    """The data records that are valid UTF-8 and have the right number of fields, with their `values`."""
-    return with_values(records).where(has_right_shape())
+    """The data records that are valid UTF-8 and have the right number of `fields`."""
+    return with_fields(records).where(has_right_shape())
 
 
 def judge(records: DataFrame) -> DataFrame:
-    """The data records with their `values` and the `reason` to reject them, null if they are sound."""
-    values = F.col("values")
+    """The data records with their `fields` and the `reason` to reject them, null if they are sound."""
     tests = (
-        values.isNull(),
+        F.col("fields").isNull(),
         ~has_right_shape(),
-        F.exists(field_problems(values), lambda problem: problem.isNotNull()),
-        F.exists(required_positions(), lambda position: F.get(values, position).isNull()),
+        F.exists(field_problems(), lambda problem: problem.isNotNull()),
+        F.array_size(missing_positions()) > 0,
     )
-    reason = F.when(column_names().isNull(), UNKNOWN_TABLE)
+    reason = F.when(is_plainly_sound(), None).when(column_names().isNull(), UNKNOWN_TABLE)
     for fault, failed in zip(RECORD_FAULTS, tests):
         reason = reason.when(failed, fault)
-    return with_computed_once(with_values(records), "reason", reason)
+    return with_computed_once(with_fields(records), "reason", reason)
 
 
 def key_parts() -> Column:
@@ -67,35 +76,35 @@ def key_parts() -> Column:
     return by_table(lambda table: len(table.primary_key), "int")
 
 
-def key_columns() -> dict[str, Column]:
-    """A record's keys in a form that suits all tables.
+def primary_key_columns() -> dict[str, Column]:
+    """The primary key in a form that suits all tables: `key_text` and, if it has a second part, `key_number`."""
+    return {
+        "key_text": F.when(key_parts() >= 1, value_at(0)),
+        "key_number": F.when(key_parts() == 2, parse_int(value_at(1))),
+    }
 
-    The primary key is `key_text` and, if it has a second part, `key_number`. `foreign_keys`
-    lists the column_name, parent table and value of each foreign key that is not null.
-    """
-    values = F.col("values")
-    declared = by_table(
-        lambda table: [
-            {"position": position, "column_name": column.name, "parent": table.foreign_keys[column.name]}
+
+def foreign_keys() -> Column:
+    """The column_name, parent table and value of each of the record's foreign keys. Values may be null."""
+
+    def declared(table: Table) -> Column:
+        keys = (
+            F.struct(
+                F.lit(column.name).alias("column_name"),
+                F.lit(table.foreign_keys[column.name]).alias("parent"),
+                value_at(position).alias("value"),
+            )
             for position, column in enumerate(table.csv_fields)
             if column.name in table.foreign_keys
-        ],
-        "array<struct<position: int, column_name: string, parent: string>>",
-    )
-    foreign_keys = F.transform(
-        declared, lambda key: key.withField("value", F.get(values, key["position"])).dropFields("position")
-    )
-    return {
-        "key_text": F.when(key_parts() >= 1, F.get(values, 0)),
-        "key_number": F.when(key_parts() == 2, parse_int(F.get(values, 1))),
-        "foreign_keys": F.filter(foreign_keys, lambda key: key["value"].isNotNull()),
-    }
+        )
+        return F.when(F.col("table_name") == table.name, F.array(*keys))
+
+    return F.coalesce(*map(declared, CHILD_TABLES))
 
 
 def typed_rows(judged: DataFrame, table: Table, *carried: str) -> DataFrame:
     """One table's sound records as typed rows, followed by the `carried` record columns."""
-    sound = of_table(judged, table).where(F.col("reason").isNull())
-    return sound.select(*typed_columns(F.col("values"), table), *carried)
+    return of_tables(judged, table).where(F.col("reason").isNull()).select(*typed_columns(table), *carried)
 
 
 def rejected(judged: DataFrame) -> DataFrame:
@@ -103,6 +112,11 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.dropna(subset="reason").select(*QUARANTINE_COLUMNS)
 
 
-def with_surrogate_key(rows: DataFrame, name: str) -> DataFrame:
-    """Put a positive, unique key in front. It has gaps, and is stable only once the rows are written."""
-    return rows.select((F.monotonically_increasing_id() + 1).alias(name), "*")
+def with_surrogate_key(rows: DataFrame, table: Table) -> DataFrame:
+    """Put the table's surrogate key in front, if it has one.
+
+    The key is positive and unique. It has gaps, and is stable only once the rows are written.
+    """
+    if not table.surrogate_key:
+        return rows
+    return rows.select((F.monotonically_increasing_id() + 1).alias(table.surrogate_key), "*")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.csv_fields import has_multibyte, is_utf8
+from marketlens.functions.csv_fields import has_multibyte, is_utf8, record_text
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
 from marketlens.sources.schemas import CSV_RECORDS
@@ -27,15 +27,14 @@ def repair_records(records: DataFrame) -> DataFrame:
     One valid multi-byte data record shows that a file is UTF-8 with some damage. Without any,
     it was saved as Windows-1252.
     """
-    raw = F.col("raw_bytes")
-    proof = (F.col("record_no") > 0) & is_utf8(raw) & has_multibyte(raw)
+    proof = (F.col("record_no") > 0) & is_utf8() & has_multibyte()
     utf8_files = records.where(proof).select("file_name", F.lit("utf-8").alias("assumed_encoding")).distinct()
-    text = F.when(F.col("assumed_encoding") == "utf-8", F.make_valid_utf8(raw.cast("string")))
+    text = F.when(F.col("assumed_encoding") == "utf-8", F.make_valid_utf8(record_text()))
     return (
-        records.where(~is_utf8(raw))
+        records.where(~is_utf8())
         .join(utf8_files.hint("rebalance"), "file_name", "left")
         .fillna("windows-1252", "assumed_encoding")
-        .withColumn("repaired_text", text.otherwise(decode_windows_1252(raw)))
+        .withColumn("repaired_text", text.otherwise(decode_windows_1252(F.col("raw_bytes"))))
         .withColumn("lossy", F.col("repaired_text").contains("\N{REPLACEMENT CHARACTER}"))
     )
 
@@ -47,7 +46,7 @@ def repair_delivery(records: DataFrame, output_dir: str) -> DataFrame:
     """
     repairs = store(repair_records(records), f"{output_dir}/repairs")
     repaired = repairs.withColumn("raw_bytes", F.col("repaired_text").cast("binary")).select(records.columns)
-    store(records.where(is_utf8(F.col("raw_bytes"))).unionByName(repaired), f"{output_dir}/{CSV_RECORDS.name}")
+    store(records.where(is_utf8()).unionByName(repaired), f"{output_dir}/{CSV_RECORDS.name}")
     return repairs.select("record_id", "file_name", "assumed_encoding", "repaired_text", "lossy")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.csv_fields import typed_columns
 from marketlens.functions.numbers import or_zero
-from marketlens.ingest.records import judge, of_table, with_values
+from marketlens.ingest.records import judge, of_tables, with_fields
 from marketlens.operators.frames import materialize, stack
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
@@ -23,7 +23,7 @@ def stage_files(records: DataFrame, output_dir: str) -> DataFrame:
     Returns one row per file: its records, the bad ones, the first of those, and the rows found
     in staging afterwards. Keys are not compared across records.
     """
-    records = records.where(F.col("table_name").isin([table.name for table in MODEL_TABLES]))
+    records = of_tables(records, *MODEL_TABLES)
     headers = records.where(F.col("record_no") <= 0).select(*FILE)
     files = materialize(
         judge(records)
@@ -39,7 +39,7 @@ def stage_files(records: DataFrame, output_dir: str) -> DataFrame:
     accepted = records.join(files.where(~F.col("accepted")), FILE, "left_anti")
 
     def staged(table: Table) -> DataFrame:
-        return with_values(of_table(accepted, table)).select(*typed_columns(F.col("values"), table), "file_name")
+        return with_fields(of_tables(accepted, table)).select(*typed_columns(table), "file_name")
 
     stored = store_all({table.name: staged(table) for table in MODEL_TABLES}, output_dir)
     found = stack(rows.select(F.lit(name).alias("table_name"), "file_name") for name, rows in stored.items())

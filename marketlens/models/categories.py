@@ -1,20 +1,25 @@
 """Suggest a product's category from its weight and size.
 
 The model is a Gaussian naive Bayes over the logarithms of the four measures; a missing measure
-is simply left out. It is made of whole-number sums, so a product's own share can be subtracted
-exactly, and every product is predicted by a model that never saw its category. That is
-leave-one-out validation at the price of a single fit.
+is simply left out. One aggregate fits it, as whole-number sums per category. A product's own
+share can be subtracted from those exactly, so every product is predicted by a model that never
+saw its category: leave-one-out validation at the price of a single fit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.numbers import or_zero, total
-from marketlens.operators.frames import with_computed_once
+from marketlens.functions.numbers import total
 from marketlens.operators.ranking import highest_first
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
@@ -22,6 +27,7 @@ from marketlens.sources.stored_table import store
 
 CATEGORY = "product_category_name"
 MEASURES = ("product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
+SUGGESTION = f"product_id string, {CATEGORY} string, predicted_category string, confidence double"
 
 # The model's size: it suggests among this many of the largest categories.
 MODEL_CATEGORIES = 2000
@@ -30,42 +36,30 @@ MODEL_CATEGORIES = 2000
 LOG_STEPS = 100
 MIN_VARIANCE = 25.0
 
+# Tasks get this module's helper by value, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def suggest_categories(products: DataFrame) -> DataFrame:
     """Per product: its category, the `predicted_category` and the model's `confidence` in that."""
     logs = products.select(
-        "product_id", CATEGORY, *(F.round(F.log(name) * LOG_STEPS).cast("long").alias(name) for name in MEASURES)
+        "product_id", CATEGORY, *(F.rint(F.log(name) * LOG_STEPS).cast("long").alias(name) for name in MEASURES)
     )
-    shares = _shares()
-    sums = [total(share).alias(name) for name, share in shares.items()]
-    overall = logs.agg(*sums).first()
-    categories = _as_constant(
+    moments = F.array(*(F.array(F.count(name), total(name), total(F.col(name) * F.col(name))) for name in MEASURES))
+    categories = (
         logs.dropna(subset=CATEGORY)
         .groupBy(CATEGORY)
-        .agg(*sums)
+        .agg(F.count("*").alias("products"), moments)
         .orderBy(*highest_first("products", CATEGORY))
-        .limit(MODEL_CATEGORIES)
-        .withColumn("profile", _profile({name: F.col(name) for name in shares}, overall))
-    )
-
-    own = F.get(F.filter(categories, lambda category: category[CATEGORY] == F.col(CATEGORY)), 0)
-    without_self = _profile({name: F.col("own")[name] - or_zero(share) for name, share in shares.items()}, overall)
-
-    def weigh(category: Column) -> Column:
-        evidence = F.when(category[CATEGORY] == F.col(CATEGORY), F.col("own_evidence"))
-        return F.struct(evidence.otherwise(_evidence(category["profile"])).alias("evidence"), category[CATEGORY].alias("name"))
-
-    candidates = F.filter(F.transform(categories, weigh), lambda candidate: candidate["evidence"].isNotNull())
-    scored = with_computed_once(logs, "own", own)
-    scored = with_computed_once(scored.withColumn("own", without_self), "own_evidence", _evidence(F.col("own")))
-    scored = with_computed_once(with_computed_once(scored, "candidates", candidates), "best", F.array_max("candidates"))
-    odds = F.aggregate("candidates.evidence", F.lit(0.0), lambda so_far, each: so_far + F.exp(each - F.col("best.evidence")))
-    return scored.select(
-        "product_id",
-        CATEGORY,
-        F.col("best.name").alias("predicted_category"),
-        F.try_divide(F.lit(1.0), odds).alias("confidence"),
+        .take(MODEL_CATEGORIES)
     )
+    if not categories:
+        nothing = {"predicted_category": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
+        return logs.drop(*MEASURES).withColumns(nothing)
+    names, sizes, sums = zip(*categories)
+    overall = np.array(logs.agg(moments).first()[0])
+    model = _Model(names, np.array(sizes), np.array(sums), average=overall / np.maximum(overall[:, :1], 1))
+    return logs.mapInArrow(model.predict, SUGGESTION)
 
 
 def judge_suggestions(suggestions: DataFrame) -> DataFrame:
@@ -74,42 +68,42 @@ def judge_suggestions(suggestions: DataFrame) -> DataFrame:
     return suggestions.dropna(subset=CATEGORY).agg(F.count("*").alias("examples"), F.avg(correct).alias("accuracy"))
 
 
-def _shares() -> dict[str, Column]:
-    """What one product adds to each of its category's sums."""
-    shares = {"products": F.lit(1)}
-    for name in MEASURES:
-        value = F.col(name)
-        shares |= {f"{name}_count": value.isNotNull().cast("int"), f"{name}_sum": value, f"{name}_squares": value * value}
-    return shares
-
-
-def _profile(sums: Mapping[str, Column], overall: Row) -> Column:
-    """A category's log size, and a bell curve per measure. One average product steadies small categories."""
-    curves = []
-    for name in MEASURES:
-        known = max(overall[f"{name}_count"], 1)
-        mean, mean_square = (
-            (sums[f"{name}_{moment}"] + overall[f"{name}_{moment}"] / known) / (sums[f"{name}_count"] + 1)
-            for moment in ("sum", "squares")
-        )
-        variance = mean_square - mean * mean + MIN_VARIANCE
-        curves.append(F.struct(mean.alias("mean"), (2 * variance).alias("spread"), (-F.log(variance) / 2).alias("peak")).alias(name))
-    return F.struct(F.log(sums["products"]).alias("log_size"), *curves)
-
-
-def _evidence(profile: Column) -> Column:
-    """The log of how well a category explains the row's measures, null for a category without products."""
-    fits = (
-        profile[name]["peak"] - F.pow(F.col(name) - profile[name]["mean"], 2) / profile[name]["spread"]
-        for name in MEASURES
-    )
-    return sum(map(or_zero, fits), profile["log_size"])
-
-
-def _as_constant(model: DataFrame) -> Column:
-    """The rows of a table of bounded size as one array constant."""
-    rows = model.agg(F.collect_list(F.struct("*")).alias("rows"))
-    return F.from_json(F.lit(rows.select(F.to_json("rows")).first()[0]), rows.schema["rows"].dataType)
+@dataclass(frozen=True)
+class _Model:
+    """`sums` holds count, sum and sum of squares by category and measure. One `average` product steadies each."""
+
+    names: tuple[str, ...]
+    sizes: np.ndarray
+    sums: np.ndarray
+    average: np.ndarray
+
+    def predict(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = pa.array(self.names, batch[CATEGORY].type)
+            logs = np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in MEASURES]).astype(float)
+            evidence = np.column_stack([self._evidence(logs, *category) for category in zip(self.sizes, self.sums)])
+
+            position = pc.index_in(batch[CATEGORY], names).fill_null(-1).to_numpy()
+            known = np.flatnonzero(position >= 0)
+            own = position[known]
+            shares = np.nan_to_num(np.stack([~np.isnan(logs), logs, logs**2], axis=-1)).astype(np.int64)[known]
+            evidence[known, own] = self._evidence(logs[known], self.sizes[own] - 1, self.sums[own] - shares)
+
+            best = evidence.max(axis=1)
+            clueless = np.isinf(best)
+            # Summed from the smallest up, so that not even the order of the categories shows in the result.
+            odds = np.exp(np.sort(evidence) - np.where(clueless, 0, best)[:, None]).cumsum(axis=1)[:, -1]
+            suggestion = names.take(pa.array(evidence.argmax(axis=1), mask=clueless))
+            confidence = pa.array(1 / np.maximum(odds, 1), mask=clueless)
+            result = batch.select(["product_id", CATEGORY]).append_column("predicted_category", suggestion)
+            yield result.append_column("confidence", confidence)
+
+    def _evidence(self, logs: np.ndarray, size: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """Per product, the log of how well a category of this size and these sums explains its measures."""
+        mean, mean_square = ((sums[..., power] + self.average[:, power]) / (sums[..., 0] + 1) for power in (1, 2))
+        variance = mean_square - mean**2 + MIN_VARIANCE
+        misfit = np.nansum(np.log(variance) + (logs - mean) ** 2 / variance, axis=1) / 2
+        return np.where(size > 0, np.log(np.maximum(size, 1)) - misfit, -np.inf)
 
 
 def missing_category_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import or_zero, ratio
-from marketlens.functions.text import in_clauses, phrases
+from marketlens.functions.text import closing_phrases, in_clauses, phrases
 from marketlens.operators.frames import each_of, materialize
 from marketlens.operators.ranking import highest_first
 from marketlens.sources.marketplace import Marketplace
@@ -38,7 +38,7 @@ EVERY_REVIEW = ""
 def discover_complaints(reviews: DataFrame, topics: int = TOPICS) -> DataFrame:
     """The `topics` most frequent complaints, one `topic` phrase each."""
     low, happy = is_low_score(), F.col("review_score") >= LOWEST_HAPPY_SCORE
-    endings = F.array_append(phrases(F.col("clauses"), PHRASE_WORDS, closing=True), EVERY_REVIEW)
+    endings = F.array_append(closing_phrases(F.col("clauses"), PHRASE_WORDS), EVERY_REVIEW)
     counts = materialize(
         _worded(reviews.where(low | happy))
         .withColumn("topic", F.explode(endings))

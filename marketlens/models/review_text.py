@@ -16,6 +16,7 @@ from marketlens.models.training import (
     positive_probability,
     save_model,
 )
+from marketlens.operators.frames import materialize
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
 from marketlens.sources.stored_table import store
@@ -40,7 +41,7 @@ def train_text_model(examples: DataFrame, model_dir: str) -> str:
     """Fit a logistic regression of `is_low` on words and word pairs, save it and return its path."""
     no_text = examples.sparkSession.range(1, numPartitions=1).select(F.lit("").alias(TITLE), F.lit("").alias(MESSAGE))
     model = fit_classifier(
-        _with_features(examples).withColumnRenamed("is_low", "label"),
+        materialize(_with_features(examples).select("features", F.col("is_low").alias("label"))),
         _with_features(no_text),
         regParam=RIDGE_PENALTY,
         standardization=False,

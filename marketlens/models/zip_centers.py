@@ -20,6 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.geo import degrees_as_double
 from marketlens.operators.frames import materialize, spread
 from marketlens.sources.marketplace import Marketplace
 from marketlens.views.locations import AXES, location_samples
@@ -38,10 +39,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def find_geometric_medians(geolocation: DataFrame) -> DataFrame:
     """Per prefix with complete samples: their number, the median point and the mean distance to it, in degrees."""
-    samples = materialize(
+    samples = (
         location_samples(geolocation)
-        .select(PREFIX, *(F.col(axis).cast("double").alias(f"sample_{axis}") for axis in AXES))
-        .dropna()
+        .dropna(subset=[PREFIX, *AXES])
+        .select(PREFIX, *(degrees_as_double(F.col(axis)).alias(f"sample_{axis}") for axis in AXES))
     )
     mean_point = [F.avg(f"sample_{axis}").alias(axis) for axis in AXES]
     offset = [F.col(f"sample_{axis}") - F.col(axis) for axis in AXES]

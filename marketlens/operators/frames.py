@@ -44,7 +44,7 @@ def each_of(columns: Mapping[str, Column], label: str, value: str) -> Column:
 
 def with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Like `withColumn`, but behind a generator, so that later filters don't get their own copies of it."""
-    return rows.withColumn(name, F.explode(F.array(costly)))
+    return rows.withColumn(name, costly).withColumn(name, F.explode(F.array(name)))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.delivery import APPROVED, DELIVERED, ESTIMATED, HANDED_OVER, PURCHASED
-from marketlens.functions.geo import great_circle_km, on_globe
+from marketlens.functions.geo import degrees_as_double, great_circle_km, on_globe
 from marketlens.functions.text import folded
 from marketlens.functions.times import day_of
 from marketlens.operators.frames import each_of, materialize, stack
@@ -76,7 +76,8 @@ def flag_outliers(geolocation: DataFrame, max_km: float = OUTLIER_KM) -> DataFra
     An outlier lies off the globe or more than `max_km` from that point.
     """
     samples = location_samples(geolocation).dropna(subset=["zip_code_prefix", *AXES])
-    coordinates = samples.select("zip_code_prefix", each_of({axis: F.col(axis) for axis in AXES}, "axis", "degrees"))
+    point = {axis: degrees_as_double(F.col(axis)) for axis in AXES}
+    coordinates = samples.select("zip_code_prefix", each_of(point, "axis", "degrees"))
     middles = values_at_ranks(
         coordinates, ["zip_code_prefix", "axis"], "degrees", {"lower": percentile_rank(50), "upper": upper_middle_rank}
     )
@@ -84,19 +85,19 @@ def flag_outliers(geolocation: DataFrame, max_km: float = OUTLIER_KM) -> DataFra
     medians = middles.groupBy("zip_code_prefix").agg(
         *(F.max(F.when(F.col("axis") == axis, median)).alias(f"median_{axis}") for axis in AXES)
     )
-    lat, lng = (F.col(axis) for axis in AXES)
-    km = great_circle_km(lat.cast("double"), lng.cast("double"), F.col("median_lat"), F.col("median_lng"))
-    is_outlier = ~on_globe(lat, lng) | (km > max_km)
+    km = great_circle_km(point["lat"], point["lng"], F.col("median_lat"), F.col("median_lng"))
+    is_outlier = ~on_globe(F.col("lat"), F.col("lng")) | (km > max_km)
     return samples.join(materialize(medians), "zip_code_prefix").withColumn("is_outlier", is_outlier)
 
 
 def summarise_outliers(flagged: DataFrame) -> DataFrame:
     """Per zip prefix: its samples, median point, outliers and mean point without them."""
+    clean = {axis: F.when(~F.col("is_outlier"), degrees_as_double(F.col(axis))) for axis in AXES}
     return flagged.groupBy("zip_code_prefix").agg(
         F.count("*").alias("samples"),
         *(F.max(f"median_{axis}").alias(f"median_{axis}") for axis in AXES),
         F.count_if("is_outlier").alias("outliers"),
-        *(F.avg(F.when(~F.col("is_outlier"), F.col(axis).cast("double"))).alias(f"clean_{axis}") for axis in AXES),
+        *(F.avg(degrees).alias(f"clean_{axis}") for axis, degrees in clean.items()),
     )
 
 

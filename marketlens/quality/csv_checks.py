@@ -9,25 +9,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.csv_fields import column_names, field_problems, has_multibyte, is_utf8, required_positions
-from marketlens.ingest.records import PRIMARY_KEY, has_right_shape, key_columns, key_parts, readable, with_values
+from marketlens.functions.csv_fields import (
+    column_names,
+    field_problems,
+    has_multibyte,
+    is_plainly_sound,
+    is_utf8,
+    missing_positions,
+    value_at,
+)
+from marketlens.ingest.records import (
+    CHILD_TABLES,
+    KEYED_TABLES,
+    PRIMARY_KEY,
+    foreign_keys,
+    has_right_shape,
+    key_parts,
+    of_tables,
+    parents_of,
+    primary_key_columns,
+    readable,
+    with_fields,
+)
 from marketlens.sources.csv_files import BYTE_ORDER_MARK
 from marketlens.sources.marketplace import Marketplace
-from marketlens.sources.schemas import MODEL_TABLES
-
-KEYED_TABLES = [table.name for table in MODEL_TABLES if table.primary_key]
-CHILD_TABLES = [table.name for table in MODEL_TABLES if table.foreign_keys]
-PARENT_TABLES = sorted({parent for table in MODEL_TABLES for parent in table.foreign_keys.values()})
 
 
 def encoding_report(records: DataFrame) -> DataFrame:
     """Per file: its records, those beyond ASCII, those that are not UTF-8, and whether it has a byte-order mark."""
-    raw = F.col("raw_bytes")
-    invalid = ~is_utf8(raw)
-    marked = (F.col("record_no") == 0) & (F.substring(raw, 1, len(BYTE_ORDER_MARK)) == F.lit(BYTE_ORDER_MARK))
+    invalid = ~is_utf8()
+    marked = (F.col("record_no") == 0) & (F.substring("raw_bytes", 1, len(BYTE_ORDER_MARK)) == F.lit(BYTE_ORDER_MARK))
     return records.groupBy("table_name", "file_name").agg(
         F.count("*").alias("records"),
-        F.count_if(invalid | has_multibyte(raw)).alias("non_ascii_records"),
+        F.count_if(invalid | has_multibyte()).alias("non_ascii_records"),
         F.count_if(invalid).alias("invalid_records"),
         F.min(F.when(invalid, F.col("record_no"))).alias("first_invalid_record"),
         F.bool_or(marked).alias("has_bom"),
@@ -36,12 +50,10 @@ def encoding_report(records: DataFrame) -> DataFrame:
 
 def type_violations(records: DataFrame) -> DataFrame:
     """One row per field that its column would refuse, or one for a record with the wrong field count."""
-    problems = F.when(has_right_shape(), field_problems(F.col("values"))).when(
-        ~has_right_shape(), F.array(F.lit("field_count"))
-    )
+    problems = F.when(has_right_shape(), field_problems()).when(~has_right_shape(), F.array(F.lit("field_count")))
     of_one_field = F.col("problem") != "field_count"
     return (
-        with_values(records)
+        with_fields(records.where(~is_plainly_sound()))
         .select("*", F.posexplode(problems).alias("position", "problem"))
         .dropna(subset="problem")
         .select(
@@ -49,17 +61,16 @@ def type_violations(records: DataFrame) -> DataFrame:
             "table_name",
             F.when(of_one_field, F.get(column_names(), "position")).otherwise("*").alias("column_name"),
             "problem",
-            F.when(of_one_field, F.get("values", "position")).alias("raw_value"),
+            F.when(of_one_field, value_at(F.col("position"))).alias("raw_value"),
         )
     )
 
 
 def missing_values(records: DataFrame) -> DataFrame:
     """One row per readable record and required column whose field is null."""
-    missing = F.filter(required_positions(), lambda position: F.get("values", position).isNull())
     return (
-        readable(_of_tables(records, KEYED_TABLES))
-        .withColumn("position", F.explode(missing))
+        readable(of_tables(records, *KEYED_TABLES))
+        .withColumn("position", F.explode(missing_positions()))
         .withColumn("column_name", F.get(column_names(), "position"))
         .select("record_id", "table_name", "file_name", "record_no", "column_name")
     )
@@ -70,7 +81,8 @@ def primary_key_violations(records: DataFrame) -> DataFrame:
     has_null = F.col("key_text").isNull() | ((key_parts() == 2) & F.col("key_number").isNull())
     problem = F.when(has_null, "null").when(F.col("records") > 1, "repeated")
     return (
-        _with_keys(records, KEYED_TABLES)
+        readable(of_tables(records, *KEYED_TABLES))
+        .withColumns(primary_key_columns())
         .groupBy(*PRIMARY_KEY)
         .agg(*_occurrences())
         .select(*PRIMARY_KEY, problem.alias("problem"), "records", "first_record_id")
@@ -83,26 +95,18 @@ def foreign_key_violations(records: DataFrame) -> DataFrame:
 
     Values are counted before the join, so a popular parent is looked up once.
     """
-    parents = _with_keys(records, PARENT_TABLES).select("table_name", "key_text").toDF("parent", "value")
+    parents = readable(of_tables(records, *parents_of(CHILD_TABLES))).select("table_name", value_at(0))
     return (
-        _with_keys(records, CHILD_TABLES)
-        .select("record_id", "table_name", F.inline_outer("foreign_keys"))
+        readable(of_tables(records, *CHILD_TABLES))
+        .select("record_id", "table_name", F.inline(foreign_keys()))
         .dropna(subset="value")
         .groupBy("table_name", "column_name", "parent", "value")
         .agg(*_occurrences())
-        .join(parents, ["parent", "value"], "left_anti")
+        .join(parents.toDF("parent", "value"), ["parent", "value"], "left_anti")
         .select("table_name", "column_name", F.col("value").alias("missing_value"), "records", "first_record_id")
     )
 
 
-def _of_tables(records: DataFrame, tables: list[str]) -> DataFrame:
-    return records.where(F.col("table_name").isin(tables))
-
-
-def _with_keys(records: DataFrame, tables: list[str]) -> DataFrame:
-    return readable(_of_tables(records, tables)).withColumns(key_columns())
-
-
 def _occurrences() -> list[Column]:
     return [F.count("*").alias("records"), F.min("record_id").alias("first_record_id")]
 

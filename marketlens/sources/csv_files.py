@@ -14,6 +14,7 @@ from marketlens.functions.csv_fields import column_names
 from marketlens.functions.numbers import or_zero
 from marketlens.sources.folders import Folder
 from marketlens.sources.schemas import MODEL_TABLES, Table
+from marketlens.sources.stored_table import EMPTY_PARTITION
 
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
@@ -65,14 +66,16 @@ def read_csv_files(spark: SparkSession, folder: str, whole_file_bytes: int = WHO
 
     `record_id` is unique within one evaluation, but says nothing about order.
     """
+    tables = "|".join(table.name for table in MODEL_TABLES)
+    up_to_folder = rf"\A[^/]*(?://[^/]*+)?+(?:/[^/]++){{{Folder(spark, folder).depth()}}}"
+    source = _source(F.regexp_extract("uri", rf"{up_to_folder}.*/(?:table_name=)?({tables})(?![a-z])", 1))
+
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    records = _split_whole_files(files.where(F.col("length").between(1, whole_file_bytes)))
+    records = _split_whole_files(files.where(F.col("length").between(1, whole_file_bytes)), source)
     if not files.where(F.col("length") > whole_file_bytes).isEmpty():
         lines = read_lines(spark.read, folder, min_file_bytes=whole_file_bytes + 1)
-        records = records.unionByName(_join_lines(lines))
-    tables = "|".join(table.name for table in MODEL_TABLES)
-    up_to_folder = rf"\A[^/]*(?://[^/]*+)?+(?:/[^/]++){{{Folder(spark, folder).depth()}}}"
-    return _name_records(records, F.regexp_extract("uri", rf"{up_to_folder}.*/(?:table_name=)?({tables})(?![a-z])", 1))
+        records = records.unionByName(_join_lines(lines, source))
+    return _as_raw_records(records)
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, min_file_bytes: int = 0) -> DataFrame:
@@ -88,19 +91,22 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, min_file
 
 def records_from_lines(lines: DataFrame, table: Table) -> DataFrame:
     """Turn a batch of `read_lines` over whole files of one table into the columns of `raw_csv_records`."""
-    return _name_records(_join_lines(lines), F.lit(table.name))
+    return _as_raw_records(_join_lines(lines, _source(F.lit(table.name))))
 
 
-def _split_whole_files(files: DataFrame) -> DataFrame:
+def _split_whole_files(files: DataFrame, source: Column) -> DataFrame:
     text = F.decode("content", BYTES_AS_TEXT)
     terminated = F.when(text.endswith("\n"), text).otherwise(F.concat(text, F.lit("\n")))
     records = F.posexplode(F.regexp_extract_all(terminated, F.lit(RECORD_AND_LINE_END), 1))
-    return files.select(F.col("_metadata.file_path").alias("uri"), records.alias("position", "record")).select(
-        "uri", "position", F.encode("record", BYTES_AS_TEXT).alias("raw_bytes")
+    return (
+        files.select(F.col("_metadata.file_path").alias("uri"), "content")
+        .withColumn("source", source)
+        .select("source", records.alias("position", "record"))
+        .select("source", "position", F.encode("record", BYTES_AS_TEXT).alias("raw_bytes"))
     )
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
+def _join_lines(lines: DataFrame, source: Column) -> DataFrame:
     """Number the records of split files, and rejoin those that a quoted line break cut into lines.
 
     A line starts inside quotes if an odd number of quotes precede it. A first pass finds that
@@ -113,7 +119,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     starts_record = F.col("ends_quoted") == F.col("flips")
     mark = F.when(F.col("lost_mark") & (F.row_number().over(so_far) == 1), F.lit(BYTE_ORDER_MARK).cast("string"))
     numbered = (
-        lines.join(_split_starts(lines), ["uri", "split"])
+        lines.join(_split_starts(lines).withColumn("source", source), ["uri", "split"])
         .withColumn("ends_quoted", (F.col("starts_quoted") + F.sum("flips").over(so_far)) % 2)
         .withColumn("position", F.col("records_before") + F.count_if(starts_record).over(so_far) - 1)
         .withColumn("line", F.concat_ws("", mark, "line"))
@@ -122,10 +128,10 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("split", "line_id", "line")))["line"]
     rejoined = (
         numbered.where(~complete)
-        .groupBy("uri", "position")
+        .groupBy("uri", "source", "position")
         .agg(F.concat_ws("\n", in_order).cast("binary").alias("raw_bytes"))
     )
-    return rejoined.union(numbered.where(complete).select("uri", "position", F.col("line").cast("binary")))
+    return rejoined.drop("uri").union(numbered.where(complete).select("source", "position", F.col("line").cast("binary")))
 
 
 def _split_starts(lines: DataFrame) -> DataFrame:
@@ -153,21 +159,27 @@ def _split_starts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _name_records(records: DataFrame, table_name: Column) -> DataFrame:
+def _source(table_name: Column) -> Column:
+    """What a file's `uri` says: its table, its name and, for a written piece, the number of its first record."""
+
     def unescaped(text: Column) -> Column:
-        return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    def from_end(segment: int) -> Column:
-        return F.substring_index(F.substring_index("uri", "/", -segment), "/", 1)
+    piece = r"/file_name=([^/]*)/first_record=(\d+)/[^/]*\z"
+    is_piece = F.col("uri").rlike(piece)
+    name = F.when(is_piece, unescaped(F.regexp_extract("uri", piece, 1))).otherwise(F.substring_index("uri", "/", -1))
+    return F.struct(
+        table_name.alias("table_name"),
+        F.when(name == EMPTY_PARTITION, "").otherwise(unescaped(name)).alias("file_name"),
+        F.when(is_piece, F.regexp_extract("uri", piece, 2).cast("long")).otherwise(0).alias("first_record"),
+    )
 
-    def partition_value(segment: int) -> Column:
-        return F.substring_index(from_end(segment), "=", -1)
 
-    is_piece = from_end(2).startswith("first_record=")
+def _as_raw_records(records: DataFrame) -> DataFrame:
     return records.select(
         (F.monotonically_increasing_id() + 1).alias("record_id"),
-        table_name.alias("table_name"),
-        unescaped(F.when(is_piece, unescaped(partition_value(3))).otherwise(from_end(1))).alias("file_name"),
-        (F.when(is_piece, partition_value(2).cast("long")).otherwise(0) + F.col("position")).alias("record_no"),
+        "source.table_name",
+        "source.file_name",
+        (F.col("source.first_record") + F.col("position")).alias("record_no"),
         "raw_bytes",
     )

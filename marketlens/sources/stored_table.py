@@ -27,7 +27,9 @@ from marketlens.session import run_together
 from marketlens.sources.folders import Folder
 
 COMMITS = "_commits"
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# What Spark calls the folder of a null or empty partition value.
+EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 CSV_OPTIONS = {
     "header": "true",
@@ -91,7 +93,7 @@ class StoredTable:
     ) -> StoredTable:
         """Drop the named partitions and add `rows`. The files of all others stay as they are."""
         last = self._last_commit()
-        dropped = {f"{self.partition_by}={NULL_PARTITION if value is None else value}" for value in partitions}
+        dropped = {f"{self.partition_by}={EMPTY_PARTITION if value is None else value}" for value in partitions}
         kept = [name for name in last.get("folders", []) if unquote(name.partition("/")[2]) not in dropped]
         return self._commit(rows, kept, {**last.get("progress", {}), **(progress or {})})
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.numbers import money_total
-from marketlens.ingest.records import judge, of_table, rejected, typed_rows
+from marketlens.ingest.records import judge, of_tables, rejected, typed_rows
 from marketlens.operators.frames import materialize
 from marketlens.session import run_together
 from marketlens.sources.csv_files import read_lines, records_from_lines, write_csv_files
@@ -58,7 +58,7 @@ def summarise_item_files(accepted: DataFrame, quarantine: DataFrame) -> DataFram
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the order item files in waves and ingest them as a stream that is resumed for each wave."""
     output_dir = output_dir or fresh_folder(spark, "live")
-    records = of_table(Marketplace.at(spark, data_dir).csv_records, ITEMS)
+    records = of_tables(Marketplace.at(spark, data_dir).csv_records, ITEMS)
     landing = Folder(spark, f"{output_dir}/landing/item_files")
     for wave in range(REPLAY_BATCHES):
         files = records.where(F.pmod(F.xxhash64("file_name"), REPLAY_BATCHES) == wave)

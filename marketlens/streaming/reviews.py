@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -51,17 +51,17 @@ def follow_seller_reviews(
     """
     totals = LiveTable(reviews.sparkSession, f"{output_dir}/seller_windows", SELLER_WINDOW)
     alerts = seller_alerts(reviews.sparkSession, output_dir)
-    count, low = F.col("reviews_count"), F.col("low_reviews")
-    alarming = (count >= ALERT_MIN_REVIEWS) & (low * 100 >= count * ALERT_LOW_PERCENT)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        windows = materialize(_window_increments(batch, items))
+        windows = materialize(_window_increments(batch, items)).withColumn("was_alarming", F.lit(False))
         if totals.exists():
             recent = totals.read().where(F.col("window_start") >= windows.agg(F.min("window_start")).scalar())
-            windows = windows.unionByName(recent.join(windows, list(SELLER_WINDOW), "left_semi"))
-        changed = totals.upsert(_add_up(windows), batch_id)
-        mean_score = ratio("score_sum", count).alias("avg_review_score")
-        alerts.upsert(changed.select("seller_id", "window_start", count, low, mean_score), batch_id, keep=alarming)
+            before = recent.join(windows, list(SELLER_WINDOW), "left_semi").withColumn("was_alarming", _is_alarming())
+            windows = _add_up(windows.unionByName(before), F.bool_or("was_alarming").alias("was_alarming"))
+        news = totals.upsert(windows, batch_id).where(_is_alarming() | F.col("was_alarming"))
+        mean_score = ratio("score_sum", "reviews_count").alias("avg_review_score")
+        columns = ("seller_id", "window_start", "reviews_count", "low_reviews", mean_score)
+        alerts.upsert(news.select(*columns), batch_id, keep=_is_alarming())
 
     usable = reviews.select("order_id", "review_score", "review_answer_timestamp").dropna()
     return start_stream(usable, "append", on_batch, f"{output_dir}/checkpoints/seller_alerts", trigger)
@@ -81,8 +81,13 @@ def _window_increments(reviews: DataFrame, items: DataFrame) -> DataFrame:
     return _add_up(sellers.join(weekly, "order_id").withColumn("window_start", F.explode(starts)))
 
 
-def _add_up(windows: DataFrame) -> DataFrame:
-    return windows.groupBy(*SELLER_WINDOW).agg(*(F.sum(name).alias(name) for name in WINDOW_TOTALS))
+def _add_up(windows: DataFrame, *also: Column) -> DataFrame:
+    return windows.groupBy(*SELLER_WINDOW).agg(*(F.sum(name).alias(name) for name in WINDOW_TOTALS), *also)
+
+
+def _is_alarming() -> Column:
+    count = F.col("reviews_count")
+    return (count >= ALERT_MIN_REVIEWS) & (F.col("low_reviews") * 100 >= count * ALERT_LOW_PERCENT)
 
 
 def stream_latest_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -16,6 +17,7 @@ Trigger = Mapping[str, object]
 CATCH_UP: Trigger = {"availableNow": True}
 
 REPLAY_BATCHES = 3
+MIN_ROWS_PER_FILE = 25_000
 
 # No row is ever dropped for being late, so state grows with the keys and belongs on disk.
 STATE_SETTINGS = {
@@ -45,13 +47,20 @@ def start_stream(
 def replay(rows: DataFrame, landing: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Land a table's rows as files and read them back as a stream of about `batches` batches.
 
-    Rows are dealt to the files in turn, so they arrive far out of order. If `landing` is already
-    filled, nothing lands again and a stream with its old checkpoint resumes.
+    If `landing` is already filled, nothing lands again and a stream with its old checkpoint resumes.
     """
     spark = rows.sparkSession
-    files_per_batch = max(1, rows.rdd.getNumPartitions())
-    Folder(spark, landing).add_folder_once("rows", rows.repartition(batches * files_per_batch).write.parquet)
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(f"{landing}/rows")
+    folder = Folder(spark, landing)
+
+    def land(path: str) -> None:
+        per_batch = math.ceil(rows.count() / batches)
+        per_task = max(MIN_ROWS_PER_FILE, per_batch // spark.sparkContext.defaultParallelism)
+        rows.write.option("maxRecordsPerFile", min(per_batch, per_task)).parquet(path)
+
+    folder.add_folder_once("rows", land)
+    files = spark.read.schema(rows.schema).parquet(f"{landing}/rows").inputFiles()
+    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", math.ceil(len(files) / batches))
+    return reader.parquet(f"{landing}/rows")
 
 
 @contextmanager
