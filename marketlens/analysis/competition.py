@@ -80,8 +80,7 @@ def _count_rivals(offers: DataFrame, crowded: int) -> DataFrame:
 def _sharing(offers: DataFrame, party: str, block_size: int) -> DataFrame:
     """Each party with each `other` one that it shares a product with, once."""
     pairs = co_members(offers, "product_id", party, block_size).distinct()
-    both_ways = (F.struct(F.col(a).alias(party), F.col(b).alias("other")) for a, b in (("low", "high"), ("high", "low")))
-    return pairs.select(F.inline(F.array(*both_ways)))
+    return pairs.select(F.stack(F.lit(2), "low", "high", "high", "low").alias(party, "other"))
 
 
 def seller_competition_groups(spark: SparkSession, data_dir: str) -> DataFrame:

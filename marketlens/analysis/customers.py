@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from marketlens.dashboard.customers import BUYER
 from marketlens.dashboard.totals import over_subtotals, subtotals
+from marketlens.functions.columns import each_of
 from marketlens.functions.delivery import PURCHASED
 from marketlens.functions.numbers import ratio
 from marketlens.functions.times import day_of, month_key, month_number, month_start
-from marketlens.operators.frames import each_of, materialize
+from marketlens.operators.frames import materialize
 from marketlens.operators.quantiles import percentile_rank, values_at_ranks
 from marketlens.sources.marketplace import Marketplace
 from marketlens.views.orders import Part, build_order_facts

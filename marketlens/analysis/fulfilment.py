@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.columns import each_of
 from marketlens.functions.delivery import APPROVED, DELIVERED, ESTIMATED, HANDED_OVER, PURCHASED, is_awaited
 from marketlens.functions.times import SECONDS_PER_HOUR, day_of, elapsed_seconds
-from marketlens.operators.frames import each_of, materialize
+from marketlens.operators.frames import materialize
 from marketlens.operators.quantiles import percentile_rank, values_at_ranks
 from marketlens.sources.marketplace import Marketplace
 from marketlens.views.calendar import purchase_span

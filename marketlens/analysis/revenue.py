@@ -23,10 +23,10 @@ def compare_with_prior_year(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     The calendar is reduced to months before the join, so no order is multiplied by their days.
     """
     months = calendar.select("year", "month", "year_month").distinct()
-    monthly = summarise(facts.withColumnRenamed("order_month", "year_month"), ["year_month"], ("orders_count", "revenue"))
+    monthly = summarise(facts, ["order_month"], ("orders_count", "revenue"))
     prior = F.col("prior_year_revenue")
     return (
-        months.join(monthly, "year_month", "left")
+        months.join(monthly.withColumnRenamed("order_month", "year_month"), "year_month", "left")
         .withColumns({"orders_count": or_zero("orders_count"), "revenue": money("revenue")})
         .withColumn("prior_year_revenue", F.lag("revenue").over(Window.partitionBy("month").orderBy("year")))
         .withColumn("yoy_growth", ratio(F.col("revenue") - prior, prior))

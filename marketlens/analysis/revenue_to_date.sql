@@ -27,4 +27,5 @@ running AS (
 SELECT now.*, earlier.year_to_date AS prior_year_to_date
 FROM running AS now
 LEFT JOIN running AS earlier
-    ON earlier.customer_state IS NOT DISTINCT FROM now.customer_state AND earlier.date = (now.date - INTERVAL 1 YEAR)::DATE
+    ON earlier.customer_state IS NOT DISTINCT FROM now.customer_state
+    AND earlier.date = (now.date - INTERVAL 1 YEAR)::DATE

@@ -1,14 +1,20 @@
 """Apply the order change feed to tables that are stored by purchase month.
 
-Changes mostly concern recent orders, so each merge rewrites a few months and leaves the files
-of all others alone.
+Changes mostly concern recent orders. A merge scans only the key columns of the stored table to
+find them, rewrites the few months involved and leaves the files of all others alone.
+
+The feed comes in batches, one per calendar month of `sent_at`. Each commit notes its batches
+with a fingerprint, so a rerun skips what is applied but takes up a month that has grown since.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.columns import is_one_of
 from marketlens.functions.delivery import PURCHASED
 from marketlens.functions.times import month_key
 from marketlens.operators.frames import materialize
@@ -28,70 +34,76 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 
 
 def merge_updates(orders: DataFrame, updates: DataFrame, path: str) -> DataFrame:
-    """Upsert the feed into the orders stored at `path`, one batch per month of `sent_at`, and return them.
+    """Upsert the feed into the orders stored at `path`, one commit per batch, and return them.
 
-    The table starts as `orders` if it doesn't exist. Each commit notes its batch with a
-    fingerprint, so a rerun skips what is applied, but takes up a month that has grown since.
+    The table starts as `orders` if it doesn't exist. An older change never replaces a newer
+    one, so neither the order of the batches nor a replay changes the result.
     """
     table = StoredTable(orders.sparkSession, path, partition_by=MONTH)
     if not table.exists():
-        table.replace(_stored_form(orders, F.lit(None).cast(LONG), F.lit(None).cast(TIME)))
-
-    batch = month_key("sent_at")
-    fingerprint = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64("update_id").cast("decimal(19,0)")))
-    applied = table.progress()
-    for month, contents in sorted(updates.groupBy(batch).agg(fingerprint).collect()):
-        if applied.get(month) != contents:
-            apply_batch(table, updates.where(batch == month), {month: contents})
+        never_changed = {"update_id": F.lit(None).cast(LONG), "changed_at": F.lit(None).cast(TIME)}
+        table.replace(_stored_form(orders.withColumns(never_changed)))
+
+    version = F.struct("last_changed_at", "last_update_id")
+    for month, fingerprint in _pending_batches(table, updates).items():
+        batch = updates.where(month_key("sent_at") == month)
+        former = _stored_rows_of(table, batch).select("order_id", "former_month", version.alias("former_version"))
+        changes = (
+            _stored_form(winning_updates(batch))
+            .join(former, "order_id", "left")
+            .where(F.col("former_version").isNull() | (version > F.col("former_version")))
+        )
+        _commit_changes(table, changes.drop("former_version"), {month: fingerprint})
     return table.read().drop(MONTH)
 
 
-def apply_batch(table: StoredTable, updates: DataFrame, progress: dict[str, str] | None = None) -> None:
-    """Upsert one batch in one commit. An older change never replaces a newer one, so any order will do."""
-    rows = _stored_form(winning_updates(updates), F.col("update_id"), F.col("changed_at"))
-    new, old = (F.struct(f"{side}.last_changed_at", f"{side}.last_update_id") for side in ("new", "old"))
-    _upsert(table, rows, new > old, progress)
-
-
 def refresh_facts(market: Marketplace, path: str) -> DataFrame:
-    """Bring the order facts published at `path` up to date with the feed, and return them.
+    """Bring the order facts published at `path` up to date with the feed in one commit, and return them.
 
-    They are published first if they don't exist. After that, facts are computed for the updated
-    orders only, and a month is rewritten only if one of its rows really changes.
+    They are published first if they don't exist. After that, facts are computed only for the
+    orders that the new batches mention.
     """
     table = StoredTable(market.updates.sparkSession, path, partition_by=MONTH)
     if not table.exists():
         table.replace(build_order_facts(market))
 
-    updated = materialize(winning_updates(market.updates).select(ORDERS.columns))
-    _upsert(table, build_order_facts(market.only_for(updated)), F.col("new") != F.col("old"))
+    if batches := _pending_batches(table, market.updates):
+        news = market.updates.where(month_key("sent_at").isin(*batches)).select("order_id").distinct()
+        updated = materialize(winning_updates(market.updates).join(news, "order_id").select(ORDERS.columns))
+        former = _stored_rows_of(table, updated).select("order_id", "former_month")
+        _commit_changes(table, build_order_facts(market.only_for(updated)).join(former, "order_id", "left"), batches)
     return table.read()
 
 
-def _stored_form(orders: DataFrame, update_id: Column, changed_at: Column) -> DataFrame:
+def _stored_form(orders: DataFrame) -> DataFrame:
     return orders.select(
         *ORDERS.columns,
-        update_id.alias("last_update_id"),
-        changed_at.alias("last_changed_at"),
+        F.col("update_id").alias("last_update_id"),
+        F.col("changed_at").alias("last_changed_at"),
         month_key(PURCHASED).alias(MONTH),
     )
 
 
-def _upsert(table: StoredTable, rows: DataFrame, replaces: Column, progress: dict[str, str] | None = None) -> None:
-    """Insert unknown orders, and replace known ones where `replaces` holds for the structs `new` and `old`."""
-    stored = table.read()
-    changes = materialize(
-        rows.select("order_id", F.struct("*").alias("new"))
-        .join(stored.select("order_id", F.struct("*").alias("old")), "order_id", "left")
-        .where(F.col("old").isNull() | replaces)
-        .select("new.*", F.coalesce("old", "new")[MONTH].alias("former_month"))
-    )
-    months = [row[0] for row in changes.select(F.explode(F.array(MONTH, "former_month"))).distinct().collect()]
-    if not months and not progress:
-        return
-    touched = F.col(MONTH).isin(months) | (F.col(MONTH).isNull() & (None in months))
-    unchanged = stored.where(touched).join(changes, "order_id", "left_anti")
-    table.replace_partitions(unchanged.unionByName(changes.drop("former_month")), months, progress)
+def _pending_batches(table: StoredTable, updates: DataFrame) -> dict[str, str]:
+    """The fingerprints of the batches that the table lacks, by month, oldest first."""
+    fingerprint = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64("update_id").cast("decimal(19,0)")))
+    applied = table.progress()
+    batches = sorted(updates.groupBy(month_key("sent_at")).agg(fingerprint).collect())
+    return {month: contents for month, contents in batches if applied.get(month) != contents}
+
+
+def _stored_rows_of(table: StoredTable, orders: DataFrame) -> DataFrame:
+    """The stored rows of these orders. `former_month` is a list, to tell an undated order from an unknown one."""
+    return table.read().join(orders, "order_id", "left_semi").withColumn("former_month", F.array(MONTH))
+
+
+def _commit_changes(table: StoredTable, changes: DataFrame, batches: Mapping[str, str]) -> None:
+    """Rewrite the months that hold, gain or lose one of the changed rows."""
+    changes = materialize(changes)
+    involved = F.array_append(F.coalesce("former_month", F.array()), F.col(MONTH))
+    months = [month for (month,) in changes.select(F.explode(involved)).distinct().collect()]
+    unchanged = table.read().where(is_one_of(MONTH, months)).join(changes, "order_id", "left_anti")
+    table.replace_partitions(unchanged.unionByName(changes.drop("former_month")), months, batches)
 
 
 def merge_order_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.dashboard.totals import summarise
+from marketlens.functions.columns import each_of
 from marketlens.functions.numbers import ratio
 from marketlens.functions.times import each_period
-from marketlens.operators.frames import each_of
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
 from marketlens.sources.stored_table import store

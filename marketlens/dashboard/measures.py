@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from marketlens.dashboard.customers import BUYER, buyer_measures
 from marketlens.dashboard.totals import RATIOS, over_subtotals, subtotals
+from marketlens.functions.columns import each_of, is_one_of
 from marketlens.functions.delivery import PURCHASED, after_estimate
 from marketlens.functions.numbers import ratio, total
-from marketlens.operators.frames import each_of, materialize, stack
+from marketlens.operators.frames import materialize, stack
 from marketlens.sources.marketplace import Marketplace
 from marketlens.sources.schemas import ORDERS
 from marketlens.views.locations import locate, zip_coordinates
@@ -83,7 +84,7 @@ def evaluate_measures(
 
     facts = build_order_facts(market).withColumns({"year": F.year(PURCHASED), "quarter": F.quarter(PURCHASED)})
     for dimension, values in slicers.items():
-        facts = facts.where(F.col(dimension).isin(list(values)) | (F.col(dimension).isNull() & (None in values)))
+        facts = facts.where(is_one_of(dimension, values))
 
     by_order, by_buyer, by_seller = (
         [name for name in measures if name in family] for family in (ORDER_MEASURES, BUYER_MEASURES, SELLER_MEASURES)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.dashboard.customers import BUYER
+from marketlens.functions.columns import each_of
 from marketlens.functions.delivery import DELIVERED, PURCHASED, delivery_duration
 from marketlens.functions.times import each_period
-from marketlens.operators.frames import each_of, stack
+from marketlens.operators.frames import stack
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
 from marketlens.sources.schemas import CUSTOMERS, GEOLOCATION, ITEMS

@@ -8,11 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-MONEY = DecimalType(21, 2)
-
+from marketlens.functions.columns import as_column
 
-def as_column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+MONEY = DecimalType(21, 2)
 
 
 def or_zero(value: Column | str) -> Column:
@@ -52,7 +50,7 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
 def rounded_mean(value_sum: Column | str, count: Column | str, result: DecimalType) -> Column:
     """An exact sum over a count, rounded once to the scale of `result`, halves away from zero.
 
-    Spark's decimal `avg` rounds by itself, and rounding that again can miss by one digit.
+    Spark's decimal `avg` is already rounded, and rounding it again can miss by one digit.
     Integer division instead cuts the quotient off one place past the wanted scale, which keeps
     it on its own side of every half.
     """

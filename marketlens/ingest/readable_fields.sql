@@ -16,7 +16,8 @@ SELECT
         WHEN data_type = 'int' THEN try_cast(raw_value AS INT)::VARCHAR
         WHEN data_type = 'decimal(10,2)' THEN try_cast(try_cast(raw_value AS DECIMAL(38, 2)) AS DECIMAL(10, 2))::VARCHAR
         WHEN data_type = 'decimal(12,2)' THEN try_cast(try_cast(raw_value AS DECIMAL(38, 2)) AS DECIMAL(12, 2))::VARCHAR
-        WHEN data_type = 'decimal(23,20)' THEN try_cast(try_cast(raw_value AS DECIMAL(38, 20)) AS DECIMAL(23, 20))::VARCHAR
+        WHEN data_type = 'decimal(23,20)' THEN
+            try_cast(try_cast(raw_value AS DECIMAL(38, 20)) AS DECIMAL(23, 20))::VARCHAR
         ELSE raw_value
     END AS typed_value,
     CASE

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.columns import each_of
 from marketlens.functions.numbers import or_zero, ratio
 from marketlens.functions.text import closing_phrases, in_clauses, phrases
-from marketlens.operators.frames import each_of, materialize
+from marketlens.operators.frames import materialize
 from marketlens.operators.ranking import highest_first
 from marketlens.sources.marketplace import Marketplace
 from marketlens.views.orders import Part, build_order_facts
@@ -89,7 +90,8 @@ def compare_complaints(reviews: DataFrame, facts: DataFrame, topics: DataFrame)
 
 def _worded(reviews: DataFrame) -> DataFrame:
     message = F.col("review_comment_message")
-    return reviews.where(message.rlike(r"\p{L}")).select("order_id", "review_score", in_clauses(message).alias("clauses"))
+    worded = reviews.where(message.rlike(r"\p{L}"))
+    return worded.select("order_id", "review_score", in_clauses(message).alias("clauses"))
 
 
 def complaint_topics(spark: SparkSession, data_dir: str, topics: int = TOPICS) -> DataFrame:

@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.analysis.distance import with_route
+from marketlens.functions.columns import each_of
 from marketlens.functions.delivery import DELIVERED, ESTIMATED, PURCHASED, delivery_duration, is_late
 from marketlens.functions.numbers import clip, or_zero, ratio
 from marketlens.functions.times import elapsed_days
 from marketlens.models.training import midnight
-from marketlens.operators.frames import each_of, materialize
+from marketlens.operators.frames import materialize
 from marketlens.sources.marketplace import Marketplace
 
 RECORD_KEYS = ("seller_id", "customer_state", "season")

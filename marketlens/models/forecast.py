@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.analysis.revenue import daily_state_revenue
+from marketlens.functions.columns import each_of
 from marketlens.functions.numbers import clip, money, or_zero, ratio, total
-from marketlens.operators.frames import each_of, join_null_safe, materialize
+from marketlens.operators.frames import join_null_safe, materialize
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
 from marketlens.sources.stored_table import store

@@ -18,6 +18,7 @@ from marketlens.views.locations import AXES, zip_coordinates
 
 HUBS = 8
 ITERATIONS = 20
+HUB_LIST = "array<struct<hub: int, lat: double, lng: double, orders_count: bigint>>"
 
 
 def count_destinations(market: Marketplace) -> DataFrame:
@@ -57,7 +58,7 @@ def place_hubs(destinations: DataFrame, hubs: int = HUBS, iterations: int = ITER
 
 
 def _constant(state: list[dict]) -> Column:
-    return F.from_json(F.lit(json.dumps(state)), "array<struct<hub: int, lat: double, lng: double, orders_count: bigint>>")
+    return F.from_json(F.lit(json.dumps(state)), HUB_LIST)
 
 
 def _nearest_hub(hubs: int) -> Column:
@@ -66,6 +67,8 @@ def _nearest_hub(hubs: int) -> Column:
     return F.array_position(distances, F.array_min(distances))
 
 
-def delivery_hub_clusters(spark: SparkSession, data_dir: str, hubs: int = HUBS, iterations: int = ITERATIONS) -> DataFrame:
+def delivery_hub_clusters(
+    spark: SparkSession, data_dir: str, hubs: int = HUBS, iterations: int = ITERATIONS
+) -> DataFrame:
     """Cluster the order destinations on the cleaned coordinates to suggest regional delivery hubs."""
     return place_hubs(count_destinations(Marketplace.at(spark, data_dir)), hubs, iterations)

@@ -58,12 +58,12 @@ def export_summaries(market: Marketplace, output_dir: str) -> DataFrame:
     """Replace the merged fact table and its three revenue summaries, and return the summaries stacked."""
     facts = store(build_order_facts(market), f"{output_dir}/merged_orders")
     summaries = store_all(
-        {dimension: revenue_by(facts, column) for dimension, column in SUMMARY_DIMENSIONS.items()},
+        {name: revenue_by(facts, column) for name, column in SUMMARY_DIMENSIONS.items()},
         f"{output_dir}/revenue_by",
     )
     return stack(
-        summaries[dimension].select(F.lit(dimension).alias("dimension"), F.col(column).alias("member"), *REVENUE_MEASURES)
-        for dimension, column in SUMMARY_DIMENSIONS.items()
+        summaries[name].select(F.lit(name).alias("dimension"), F.col(column).alias("member"), *REVENUE_MEASURES)
+        for name, column in SUMMARY_DIMENSIONS.items()
     )
 
 

@@ -27,6 +27,7 @@ SELECT
     coalesce(sum(len(cells) - list_count(cells)), 0)::BIGINT AS null_cells,
     coalesce(sum(length(texts)), 0)::BIGINT AS text_length,
     coalesce(sum(control), 0)::DECIMAL(30, 6) AS control_total
-FROM unnest(['v_geolocation', 'v_reviews_clean', 'v_order_facts', 'v_seller_performance', 'v_date_dim']) AS names (view_name)
+FROM unnest(['v_geolocation', 'v_reviews_clean', 'v_order_facts', 'v_seller_performance', 'v_date_dim'])
+    AS names (view_name)
 LEFT JOIN view_rows USING (view_name)
 GROUP BY view_name

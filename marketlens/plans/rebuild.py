@@ -26,7 +26,15 @@ from marketlens.sources.marketplace import Marketplace
 from marketlens.sources.stored_table import StoredTable, store, store_all
 from marketlens.views.catalog import FACTS_VIEW, SELLERS_VIEW, build_views
 
-CONTROL_MEASURES = ("orders_count", "items_sold", "revenue", "paid", "delivered_orders", "late_orders", "avg_review_score")
+CONTROL_MEASURES = (
+    "orders_count",
+    "items_sold",
+    "revenue",
+    "paid",
+    "delivered_orders",
+    "late_orders",
+    "avg_review_score",
+)
 
 
 def rebuild(spark: SparkSession, csv_dir: str, output_dir: str, run_id: str | None = None) -> DataFrame:

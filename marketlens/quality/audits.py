@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.columns import each_of
 from marketlens.functions.delivery import APPROVED, DELIVERED, ESTIMATED, HANDED_OVER, PURCHASED
 from marketlens.functions.geo import degrees_as_double, great_circle_km, on_globe
 from marketlens.functions.text import folded
 from marketlens.functions.times import day_of
-from marketlens.operators.frames import each_of, materialize, stack
+from marketlens.operators.frames import materialize, stack
 from marketlens.operators.quantiles import percentile_rank, upper_middle_rank, values_at_ranks
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace

@@ -1,5 +1,6 @@
 WITH samples AS (
-    SELECT geolocation_zip_code_prefix AS zip_code_prefix, geolocation_lat::DOUBLE AS lat, geolocation_lng::DOUBLE AS lng
+    SELECT
+        geolocation_zip_code_prefix AS zip_code_prefix, geolocation_lat::DOUBLE AS lat, geolocation_lng::DOUBLE AS lng
     FROM geolocation
     WHERE zip_code_prefix IS NOT NULL AND lat IS NOT NULL AND lng IS NOT NULL
 ),

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.columns import as_column
 from marketlens.functions.delivery import PURCHASED
-from marketlens.functions.numbers import as_column, or_zero, total
+from marketlens.functions.numbers import or_zero, total
 from marketlens.functions.times import month_key
 from marketlens.operators.frames import row_counts, stack
 from marketlens.sources.marketplace import Marketplace

@@ -5,7 +5,8 @@ WITH times AS (
         order_purchase_timestamp AS bought,
         order_delivered_customer_date AS arrived,
         order_estimated_delivery_date AS due,
-        list_filter([bought, order_approved_at, order_delivered_carrier_date, arrived], lambda t: t IS NOT NULL) AS known,
+        list_filter([bought, order_approved_at, order_delivered_carrier_date, arrived], lambda t: t IS NOT NULL)
+            AS known,
         ifnull(lower(trim(order_status, ' ')), '') = 'delivered' AS says_delivered
     FROM marketplace_orders
 )

@@ -131,7 +131,8 @@ def _join_lines(lines: DataFrame, source: Column) -> DataFrame:
         .groupBy("uri", "source", "position")
         .agg(F.concat_ws("\n", in_order).cast("binary").alias("raw_bytes"))
     )
-    return rejoined.drop("uri").union(numbered.where(complete).select("source", "position", F.col("line").cast("binary")))
+    single_lines = numbered.where(complete).select("source", "position", F.col("line").cast("binary"))
+    return rejoined.drop("uri").union(single_lines)
 
 
 def _split_starts(lines: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from marketlens.functions.times import day_of
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
 from marketlens.streaming.runner import CATCH_UP, Trigger, replay, start_stream
-from marketlens.streaming.sinks import LiveTable
+from marketlens.streaming.sinks import LiveTable, on_days_of
 
 
 def daily_revenue(spark: SparkSession, output_dir: str) -> LiveTable:
@@ -40,7 +40,7 @@ def follow_sales(orders: DataFrame, items: DataFrame, output_dir: str, trigger:
         changed = matched.upsert(batch.where("purchase_date IS NOT NULL AND items_count > 0"), batch_id)
         days = (
             matched.read()
-            .where(F.col("purchase_date") >= changed.agg(F.min("purchase_date")).scalar())
+            .where(on_days_of(changed, "purchase_date"))
             .groupBy("purchase_date")
             .agg(
                 F.count("*").alias("orders_count"),

@@ -12,7 +12,7 @@ from marketlens.operators.frames import materialize
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
 from marketlens.streaming.runner import CATCH_UP, Trigger, replay, start_stream
-from marketlens.streaming.sinks import LiveTable
+from marketlens.streaming.sinks import LiveTable, on_days_of
 from marketlens.views.reviews import is_low_score, newest_review
 
 WINDOW_WEEKS = 4
@@ -55,7 +55,7 @@ def follow_seller_reviews(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         windows = materialize(_window_increments(batch, items)).withColumn("was_alarming", F.lit(False))
         if totals.exists():
-            recent = totals.read().where(F.col("window_start") >= windows.agg(F.min("window_start")).scalar())
+            recent = totals.read().where(on_days_of(windows, "window_start"))
             before = recent.join(windows, list(SELLER_WINDOW), "left_semi").withColumn("was_alarming", _is_alarming())
             windows = _add_up(windows.unionByName(before), F.bool_or("was_alarming").alias("was_alarming"))
         news = totals.upsert(windows, batch_id).where(_is_alarming() | F.col("was_alarming"))

@@ -26,6 +26,12 @@ def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
         table.append(rows, {"batch": batch_id})
 
 
+def on_days_of(changed: DataFrame, day: str) -> Column:
+    """A filter for the days that occur in `changed`. As literals, they let Spark skip the files of other days."""
+    days = [f"DATE'{date}'" for (date,) in changed.select(day).distinct().collect()]
+    return F.expr(f"{day} IN ({', '.join(days)})") if days else F.lit(False)
+
+
 class LiveTable:
     """A stored table with one row per key, kept current by a stream.
 

@@ -67,7 +67,9 @@ def follow_feed(updates: DataFrame, output_dir: str, trigger: Trigger = CATCH_UP
     ]
 
 
-def follow_deadlines(orders: DataFrame, updates: DataFrame, output_dir: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+def follow_deadlines(
+    orders: DataFrame, updates: DataFrame, output_dir: str, trigger: Trigger = CATCH_UP
+) -> StreamingQuery:
     """Keep `overdue_orders` up to date: awaited orders whose estimate is a day or more before the clock.
 
     The clock is the latest change seen for any order. Only the awaited orders are stored, and

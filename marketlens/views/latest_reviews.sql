@@ -2,5 +2,6 @@ SELECT order_id, review_score, review_creation_date
 FROM order_reviews
 QUALIFY row_number() OVER (
     PARTITION BY order_id
-    ORDER BY review_creation_date DESC NULLS FIRST, review_answer_timestamp DESC NULLS LAST, review_score DESC NULLS LAST
+    ORDER BY
+        review_creation_date DESC NULLS FIRST, review_answer_timestamp DESC NULLS LAST, review_score DESC NULLS LAST
 ) = 1

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from marketlens.functions.columns import each_of
 from marketlens.functions.numbers import rounded_mean
 from marketlens.sources.marketplace import Marketplace
 
@@ -18,7 +19,7 @@ TALLIES = ("samples", "lat_sum", "lat_count", "lng_sum", "lng_count")
 
 def location_samples(geolocation: DataFrame) -> DataFrame:
     """The samples under their short names: zip_code_prefix, lat, lng, city and state."""
-    return geolocation.select(*(F.col(f"geolocation_{name}").alias(name) for name in ("zip_code_prefix", *AXES, *NAMES)))
+    return geolocation.withColumnsRenamed({f"geolocation_{name}": name for name in ("zip_code_prefix", *AXES, *NAMES)})
 
 
 def tally_samples(geolocation: DataFrame, key: tuple[str, ...] = TALLY_KEY) -> DataFrame:
@@ -34,9 +35,8 @@ def centroids_from_tallies(tallies: DataFrame) -> DataFrame:
     Ties go to the lowest text. Spellings are counted by aggregates rather than in a map per
     prefix, so a prefix may have any number of them.
     """
-    votes = F.array(*(F.struct(F.lit(name).alias("vote"), F.col(name).alias("text")) for name in NAMES))
     counted = (
-        tallies.select("zip_code_prefix", *TALLIES, F.inline(votes))
+        tallies.select("zip_code_prefix", *TALLIES, each_of({name: F.col(name) for name in NAMES}, "vote", "text"))
         .groupBy("zip_code_prefix", "vote", "text")
         .agg(*(F.sum(tally).alias(tally) for tally in TALLIES))
     )

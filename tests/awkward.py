@@ -91,7 +91,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     dice = Dice(seed)
     zips = [f"{n:05d}" for n in range(40)] + ["", "00001 "]
     customers, sellers, products, orders = (
-        [f"{prefix}{n}" for n in range(count)] + ODD_IDS for prefix, count in (("c", 150), ("s", 14), ("p", 50), ("o", 300))
+        [f"{prefix}{n}" for n in range(count)] + ODD_IDS
+        for prefix, count in (("c", 150), ("s", 14), ("p", 50), ("o", 300))
     )
 
     def address() -> tuple:
@@ -171,7 +172,8 @@ def _delivery(dice: Dice) -> list[tuple]:
                 records.append((table.name, file_name, 0, dice.choice([b"", b"\xef\xbb\xbf"]) + header))
             rows = [_record(dice, table, fault_share) for _ in range(22)]
             records += [(table.name, file_name, n, raw) for n, raw in enumerate(rows + rows[:3], start=1)]
-    records += [("sellers", "windows.csv", n, raw) for n, raw in enumerate([b"\xe9", b"w1,,s\xe3o \x80\x81,", b"w2,,,", b""])]
+    saved_on_windows = [b"\xe9", b"w1,,s\xe3o \x80\x81,", b"w2,,,", b""]
+    records += [("sellers", "windows.csv", n, raw) for n, raw in enumerate(saved_on_windows)]
     return [(record_id, *record) for record_id, record in enumerate(records, start=-20)]
 
 

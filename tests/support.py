@@ -23,7 +23,8 @@ def arrow_table(table: Table, rows: Sequence[Mapping | tuple]) -> pa.Table:
     """Rows as dicts or as tuples in column order. Missing columns are null, and texts are cast to the column's type."""
     named = [row if isinstance(row, Mapping) else dict(zip(table.columns, row)) for row in rows]
     schema = to_arrow_schema(table.schema)
-    return pa.table([pa.array([row.get(field.name) for row in named]).cast(field.type) for field in schema], schema=schema)
+    columns = [pa.array([row.get(field.name) for row in named]).cast(field.type) for field in schema]
+    return pa.table(columns, schema=schema)
 
 
 def frame(spark: SparkSession, table: Table, rows: Sequence[Mapping | tuple]) -> DataFrame:

@@ -12,7 +12,8 @@ def test_a_jobs_parameters_are_options_and_its_result_can_be_saved(spark, sample
 
 
 def test_slicers_and_groupings_come_from_the_command_line(spark, sample_dir, capsys):
-    main(["dashboard_measures", sample_dir, "--groupings", "year", "--measures", "revenue", "--slicers", '{"year": [2023]}'])
+    options = ["--groupings", "year", "--measures", "revenue", "--slicers", '{"year": [2023]}']
+    main(["dashboard_measures", sample_dir, *options])
     shown = capsys.readouterr().out
     assert "|2023|" in shown and "|2022|" not in shown
 

@@ -18,15 +18,18 @@ def test_records_survive_the_round_trip(spark, sample_dir, tmp_path, monkeypatch
     monkeypatch.setattr(csv_files, "RECORDS_PER_PIECE", records_per_piece)
     records = Marketplace.at(spark, sample_dir).csv_records.where("table_name IN ('order_reviews', 'sellers')")
     write_csv_files(records, str(tmp_path))
-    assert_same_rows(read_csv_files(spark, str(tmp_path), whole_file_bytes).drop("record_id"), records.drop("record_id"))
+    read = read_csv_files(spark, str(tmp_path), whole_file_bytes)
+    assert_same_rows(read.drop("record_id"), records.drop("record_id"))
 
 
 @pytest.mark.parametrize("whole_file_bytes", [WHOLE, IN_SPLITS])
 @pytest.mark.parametrize("final_line_end", [b"\n", b""])
 def test_quoted_line_breaks_may_span_several_splits(spark, tmp_path, whole_file_bytes, final_line_end):
     dice = random.Random(1)
-    fields = [b"plain", b"", b'""', b'"a""b"', b'"\n"', b'"x\r\n""y""\n\nz"', b'"' + b"long\n" * 60 + b'"', b"\xc3", b'"\xe9\n"']
-    records = [b"\xef\xbb\xbfheader", *(b",".join(dice.choices(fields, k=dice.randint(1, 3))) for _ in range(80)), b"end"]
+    fields = [b"plain", b"", b'""', b'"a""b"', b"\xc3"]
+    fields += [b'"\n"', b'"x\r\n""y""\n\nz"', b'"' + b"long\n" * 60 + b'"', b'"\xe9\n"']
+    body = [b",".join(dice.choices(fields, k=dice.randint(1, 3))) for _ in range(80)]
+    records = [b"\xef\xbb\xbfheader", *body, b"end"]
     (tmp_path / "order_reviews.csv").write_bytes(b"\n".join(records) + final_line_end)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "101"}):
         read = read_csv_files(spark, str(tmp_path), whole_file_bytes)

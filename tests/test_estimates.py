@@ -41,7 +41,8 @@ def test_lane_percentiles_are_within_half_a_percent_in_rank(spark, data_dir):
     lanes = run_sql(
         data_dir,
         """
-        SELECT seller_state, customer_state, list(epoch(order_delivered_customer_date - order_purchase_timestamp) / 86400)
+        SELECT seller_state, customer_state,
+            list(epoch(order_delivered_customer_date - order_purchase_timestamp) / 86400)
         FROM (SELECT DISTINCT order_id, seller_id FROM order_items)
         JOIN sellers USING (seller_id) JOIN marketplace_orders USING (order_id) JOIN customers USING (customer_id)
         WHERE order_delivered_customer_date >= order_purchase_timestamp
@@ -76,8 +77,8 @@ def test_heavy_keys_of_the_tables(spark, data_dir):
 
 
 def test_heavy_keys_among_far_more_values_than_counters(spark):
-    key = "CASE WHEN id % 500 = 0 THEN 'spread' WHEN id < 2100 THEN 'early' WHEN id % 1100 = 1 THEN 'light' ELSE string(id) END"
-    values = spark.range(1_000_000).selectExpr(key)
+    frequent = "CASE WHEN id % 500 = 0 THEN 'spread' WHEN id < 2100 THEN 'early' WHEN id % 1100 = 1 THEN 'light' END"
+    values = spark.range(1_000_000).selectExpr(f"coalesce({frequent}, string(id))")
     assert_heavy_keys(tuples(find_heavy_keys({"made": values})), Counter(values.toArrow()[0].to_pylist()))
 
 
@@ -97,7 +98,8 @@ def test_the_sample_fills_every_stratum_and_scales_back_up(spark, data_dir):
 
 def test_the_sample_depends_on_the_seed_but_not_on_row_order(spark, sample_dir):
     market = Marketplace.at(spark, sample_dir)
-    shuffled = market.replacing({"marketplace_orders": market.orders.repartition(5).sortWithinPartitions(F.desc("order_id"))})
+    reordered = market.orders.repartition(5).sortWithinPartitions(F.desc("order_id"))
+    shuffled = market.replacing({"marketplace_orders": reordered})
     drawn = tuples(draw_sample(market, per_stratum=2))
     assert drawn == tuples(draw_sample(shuffled, per_stratum=2))
     assert drawn != tuples(draw_sample(market, per_stratum=2, seed=2))

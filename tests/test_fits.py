@@ -28,7 +28,8 @@ def test_score_regression(spark, data_dir):
 @pytest.mark.parametrize(("rows", "second"), [(0, "id * id"), (3, "id * id"), (50, "3 * id + 1"), (50, "7")])
 def test_too_few_rows_or_dependent_predictors_give_no_fit(spark, rows, second):
     points = spark.range(rows).selectExpr("id % 3 AS y", "id AS a", f"{second} AS b")
-    assert_same_rows(least_squares(points, "y", ["a", "b"]), [(term, None, None, rows) for term in ("intercept", "a", "b")])
+    fit = least_squares(points, "y", ["a", "b"])
+    assert_same_rows(fit, [(term, None, None, rows) for term in ("intercept", "a", "b")])
 
 
 def test_seller_effects(spark, data_dir):

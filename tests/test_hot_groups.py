@@ -46,7 +46,7 @@ def test_a_basket_of_the_whole_catalogue_is_never_paired_up(spark):
 def test_rivals_through_overlapping_crowded_products(spark, tmp_path, crowded):
     dice = random.Random(2)
     products = [dice.sample(range(120), size) for size in (30, 20, 9, 9, 5, *[2] * 40, *[1] * 30)]
-    items = [(f"o{n}", at, f"p{n}", f"s{seller}") for n, sellers in enumerate(products) for at, seller in enumerate(sellers)]
+    items = [(f"o{n}", seller, f"p{n}", f"s{seller}") for n, sellers in enumerate(products) for seller in sellers]
     data_dir = write_tables(tmp_path, order_items=[*items, ("o", 1, None, "alone")])
     groups = group_rivals(Marketplace.at(spark, data_dir).items, crowded)
     assert_same_rows(groups, defined(data_dir, "seller_competition_groups"))

@@ -3,7 +3,6 @@
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketlens.ingest.load import load_csv_folder, load_reviews_csv
 from marketlens.ingest.repair import repair_encoding
@@ -96,7 +95,8 @@ def test_a_refused_file_stages_nothing_and_a_rerun_adds_nothing(spark, tmp_path)
         report = strict_csv_load(spark, data_dir, f"{tmp_path}/out")
 
     assert_same_rows(report, [("sellers", "good.csv", 2, 0, None, True, 2), ("sellers", "bad.csv", 2, 1, 2, False, 0)])
-    assert_same_rows(StoredTable(spark, tmp_path / "out" / "sellers").read(), [("s1", None, None, None, "good.csv")] * 2)
+    staged = StoredTable(spark, tmp_path / "out" / "sellers").read()
+    assert_same_rows(staged, [("s1", None, None, None, "good.csv")] * 2)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])

@@ -21,7 +21,8 @@ pytestmark = pytest.mark.usefixtures("many_tasks")
 @pytest.mark.parametrize("max_rows", [20, 10_000])
 def test_running_aggregates(spark, max_rows):
     dice = random.Random(1)
-    rows = [(dice.choice(["hot", "hot", None, f"g{n % 40}"]), n, dice.choice([None, *range(-9, 9)])) for n in range(600)]
+    values = [None, *range(-9, 9)]
+    rows = [(dice.choice(["hot", "hot", None, f"g{n % 40}"]), n, dice.choice(values)) for n in range(600)]
     groups = OrderedGroups.of(spark.createDataFrame(rows, "key string, n int, value int"), ["key"], ["n"], max_rows)
     result = groups.before(total=running_sum("value"), highest=running_max("value")).after(lowest=running_min("value"))
 
@@ -50,7 +51,7 @@ def test_exact_quantiles(spark, max_rows):
         None: [1.0, 2.0],
     }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
-    ranks = {"p1": percentile_rank(1), "p50": percentile_rank(50), "upper": upper_middle_rank, "p99": percentile_rank(99)}
+    ranks = {"p1": percentile_rank(1), "p50": percentile_rank(50), "mid": upper_middle_rank, "p99": percentile_rank(99)}
     result = values_at_ranks(spark.createDataFrame(rows, "key string, x double"), ["key"], "x", ranks, max_rows)
 
     def expected(key, values):
@@ -88,10 +89,12 @@ def test_sites_within_reach_in_a_city_at_a_pole_and_across_the_date_line(spark,
         across = 180 if lat > 80 else spread
         return lat + dice.uniform(-spread, spread), (lng + dice.uniform(-across, across) + 180) % 360 - 180
 
+    def direction(point):
+        lat, lng = map(math.radians, point)
+        return math.cos(lat) * math.cos(lng), math.cos(lat) * math.sin(lng), math.sin(lat)
+
     def km(one, other):
-        (a, b), (c, d) = (map(math.radians, point) for point in (one, other))
-        chord = math.dist(*((math.cos(y) * math.cos(x), math.cos(y) * math.sin(x), math.sin(y)) for y, x in ((a, b), (c, d))))
-        return 2 * 6371 * math.asin(chord / 2)
+        return 2 * 6371 * math.asin(math.dist(direction(one), direction(other)) / 2)
 
     sites = [(site, dice.randint(1, 5), *place()) for site in range(400)]
     points = [(point, *place()) for point in range(200)] + [(-1, *sites[0][2:]), (-2, 0.0, 0.0)]

@@ -8,10 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.functions.delivery import APPROVED, DELIVERED, HANDED_OVER, PURCHASED
-from marketlens.models.categories import missing_category_model, suggest_categories
+from marketlens.models.categories import CATEGORY, missing_category_model, suggest_categories
 from marketlens.models.complaints import complaint_topics
 from marketlens.models.delivery import delivery_promise_model, late_delivery_risk
-from marketlens.models.delivery_features import describe_parcels, new_parcels, order_features, past_parcels, track_records
+from marketlens.models.delivery_features import (
+    describe_parcels,
+    new_parcels,
+    order_features,
+    past_parcels,
+    track_records,
+)
 from marketlens.models.forecast import forecast_states, revenue_forecast
 from marketlens.models.review_text import review_text_model
 from marketlens.models.training import CUTOFF, midnight
@@ -40,7 +46,8 @@ def test_late_risk_separates_late_from_punctual_orders(spark, large_dir, tmp_pat
 def test_promises_cover_nine_in_ten_and_beat_a_flat_promise(spark, large_dir, tmp_path):
     promises = delivery_promise_model(spark, large_dir, str(tmp_path)).toPandas().dropna()
     past = f"FROM marketplace_orders WHERE greatest({PURCHASED}, {DELIVERED}) < '{CUTOFF}'"
-    flat = run_sql(large_dir, f"SELECT quantile_cont(epoch({DELIVERED} - {PURCHASED}) / 86400, 0.9) {past}")[0][0].as_py()
+    days = f"epoch({DELIVERED} - {PURCHASED}) / 86400"
+    flat = run_sql(large_dir, f"SELECT quantile_cont({days}, 0.9) {past}")[0][0].as_py()
 
     def loss(promised) -> float:
         overrun = promises["actual_days"] - promised
@@ -62,7 +69,10 @@ def test_outcomes_of_scored_orders_reach_no_feature(spark, awkward_dir):
 
     market = Marketplace.at(spark, awkward_dir)
     scored = F.col(PURCHASED) >= midnight(CUTOFF)
-    outcomes = {time: F.when(scored, midnight("2020-01-01")).otherwise(F.col(time)) for time in (APPROVED, HANDED_OVER, DELIVERED)}
+    outcomes = {
+        time: F.when(scored, midnight("2020-01-01")).otherwise(F.col(time))
+        for time in (APPROVED, HANDED_OVER, DELIVERED)
+    }
     altered = {
         "marketplace_orders": market.orders.withColumns(outcomes).drop("order_status"),
         "order_items": market.items.drop("shipping_limit_date"),
@@ -91,7 +101,8 @@ def test_the_text_model_recognises_unhappy_reviews(spark, large_dir, tmp_path):
 @pytest.mark.parametrize("past_scores", [(1, 5), (5,), ()])
 def test_case_and_unicode_form_do_not_change_a_probability(spark, tmp_path, past_scores):
     # The review texts are made up for the test.
-    past = [(None, None, score, None, "péssimo" if score == 1 else "bom", datetime(2023, 1, 1)) for score in past_scores]
+    verdicts = {1: "péssimo", 5: "bom"}
+    past = [(None, None, score, None, verdicts[score], datetime(2023, 1, 1)) for score in past_scores]
     texts = ["péssimo", "PÉSSIMO", "péssimo", "nunca visto", "123 👍", None]
     reviews = [(pk, *review) for pk, review in enumerate([(None, None, None, None, text) for text in texts] + past)]
     triage = review_text_model(spark, write_tables(tmp_path, order_reviews=reviews))
@@ -116,8 +127,8 @@ def test_most_products_get_their_own_category_back(spark, large_dir, tmp_path):
 def test_a_products_own_category_does_not_reach_its_prediction(spark, awkward_dir, label):
     products = Marketplace.at(spark, awkward_dir).products
     chosen = F.col("product_id") == "p7"
-    relabelled = products.withColumn("product_category_name", F.when(chosen, label).otherwise(F.col("product_category_name")))
-    before, after = (suggest_categories(rows).where(chosen).drop("product_category_name") for rows in (products, relabelled))
+    relabelled = products.withColumn(CATEGORY, F.when(chosen, label).otherwise(F.col(CATEGORY)))
+    before, after = (suggest_categories(rows).where(chosen).drop(CATEGORY) for rows in (products, relabelled))
     assert_same_rows(after, before, tolerance=0)
 
 
@@ -129,7 +140,7 @@ def test_only_a_product_with_nothing_to_learn_from_gets_no_suggestion(spark):
 def test_the_backtest_beats_repeating_the_last_week(spark, large_dir):
     forecast = revenue_forecast(spark, large_dir).toPandas()
     backtest = forecast[forecast["phase"] == "backtest"]
-    actual = {(day["customer_state"], day["date"]): day["revenue"] for day in dicts(defined(large_dir, "revenue_to_date"))}
+    actual = {(state, day): revenue for day, state, revenue, *_ in tuples(defined(large_dir, "revenue_to_date"))}
     start = backtest["date"].min()
     days = list(zip(backtest["customer_state"], backtest["date"]))
     repeated = [actual[state, start + timedelta((day - start).days % 7 - 7)] for state, day in days]
@@ -143,7 +154,8 @@ def test_the_backtest_beats_repeating_the_last_week(spark, large_dir):
 
 def test_the_forecast_learns_weekdays_and_its_backtest_is_blind_to_the_last_weeks(spark):
     days = [date(2024, 1, 1) + timedelta(n) for n in range(200)]
-    sales = [("SP", day, 700.0 * (day.weekday() == 2)) for day in days] + [("new", days[-1], 1e-6), (None, days[0], -5.0)]
+    sales = [("SP", day, 700.0 * (day.weekday() == 2)) for day in days]
+    sales += [("new", days[-1], 1e-6), (None, days[0], -5.0)]
     forecast = dicts(forecast_states(spark.createDataFrame(sales, "customer_state string, date date, revenue double")))
 
     assert len(forecast) == 3 * 56
@@ -162,7 +174,7 @@ def test_complaints_are_whole_phrases_that_only_unhappy_customers_use(spark, tmp
     due = datetime(2024, 1, 1)
     data_dir = write_tables(
         tmp_path,
-        marketplace_orders=[(name, *[None] * 5, due + timedelta(delay), due) for name, delay in (("late", 3), ("fine", 0))],
+        marketplace_orders=[("late", *[None] * 5, due + timedelta(3), due), ("fine", *[None] * 5, due, due)],
         order_reviews=[(pk, None, order, score, None, text) for pk, (score, order, text) in enumerate(texts)],
     )
     assert_same_rows(

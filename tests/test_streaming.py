@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from marketlens.sources.schemas import ITEMS, ORDER_UPDATES, ORDERS, REVIEWS, Table
+from marketlens.sources.schemas import ITEMS, ORDERS, ORDER_UPDATES, REVIEWS, Table
 from marketlens.streaming.csv_ingest import stream_csv_ingest
 from marketlens.streaming.locations import stream_zip_centroids
 from marketlens.streaming.revenue import stream_daily_revenue
@@ -96,12 +96,13 @@ def test_good_reviews_withdraw_a_seller_alert(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "reviews", REVIEWS)
 
     def alerts_after(*scores: int):
-        monday = datetime(2024, 1, 29)
-        inbox.deliver(*({"order_id": "o1", "review_score": score, "review_answer_timestamp": monday} for score in scores))
+        on_monday = {"order_id": "o1", "review_answer_timestamp": datetime(2024, 1, 29)}
+        inbox.deliver(*({**on_monday, "review_score": score} for score in scores))
         follow_seller_reviews(inbox.stream, items, str(tmp_path)).awaitTermination()
         return seller_alerts(spark, str(tmp_path)).read()
 
-    assert_same_rows(alerts_after(1, 1, 2, *[5] * 7), [("s", date(2024, 1, day), 10, 3, 3.9) for day in (8, 15, 22, 29)])
+    in_four_windows = [("s", date(2024, 1, day), 10, 3, 3.9) for day in (8, 15, 22, 29)]
+    assert_same_rows(alerts_after(1, 1, 2, *[5] * 7), in_four_windows)
     assert_same_rows(alerts_after(5), [])
 
 

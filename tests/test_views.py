@@ -142,7 +142,8 @@ def test_the_two_late_rules_differ_on_the_same_day_delivery(spark, shop):
 
 
 def test_a_missing_freight_value_explains_the_revenue_gap(spark, shop):
-    assert_same_rows(reconcile_revenue(spark, shop), [("2018-01", Decimal(203), Decimal(0), Decimal(5), Decimal(198), 1)])
+    bridge = reconcile_revenue(spark, shop)
+    assert_same_rows(bridge, [("2018-01", Decimal(203), Decimal(0), Decimal(5), Decimal(198), 1)])
 
 
 def test_the_calendar_join_would_multiply_orders_but_the_trend_does_not(spark, shop):
