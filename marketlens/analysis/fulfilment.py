@@ -24,10 +24,7 @@ STAGE_PERCENTS = (50, 90, 99)
 
 def time_stages(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer state and stage: the mean and exact percentiles of its hours. Negative times are left out."""
-    hours = (
-        (elapsed_seconds(F.col(start), F.col(end)) / SECONDS_PER_HOUR).alias(stage)
-        for stage, (start, end) in STAGES.items()
-    )
+    hours = ((elapsed_seconds(*ends) / SECONDS_PER_HOUR).alias(stage) for stage, ends in STAGES.items())
     timed = materialize(orders.join(customers, "customer_id", "left").select("customer_state", *hours))
     durations = timed.select("customer_state", each_of({stage: F.col(stage) for stage in STAGES}, "stage", "hours"))
     ranks = {f"p{percent}_hours": percentile_rank(percent) for percent in STAGE_PERCENTS}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens.dashboard.totals import over_subtotals, subtotals, summarise
 from marketlens.functions.columns import each_of
+from marketlens.functions.delivery import outcome
 from marketlens.functions.numbers import ratio
 from marketlens.functions.times import each_period
 from marketlens.sources.folders import fresh_folder
@@ -36,10 +37,9 @@ def delivery_table(facts: DataFrame) -> DataFrame:
 def outcome_shares(facts: DataFrame) -> DataFrame:
     """Orders that were on time, late or never delivered, and the first two as shares of the delivered."""
     delivered = F.col("is_late").isNotNull()
-    outcome = F.when(F.col("is_late") == 1, "late").when(delivered, "on_time").otherwise("undelivered")
     share = ratio("orders_count", F.sum("orders_count").over(Window.partitionBy(delivered)))
     return summarise(facts, ["is_late"], ["orders_count"]).select(
-        outcome.alias("outcome"), "orders_count", F.when(delivered, share).alias("delivered_share")
+        outcome().alias("outcome"), "orders_count", F.when(delivered, share).alias("delivered_share")
     )
 
 

@@ -19,6 +19,12 @@ from marketlens.sources.schemas import INT, MODEL_TABLES, TEXT, TIME, Field, Tab
 # A comma, then either a quoted field with its inner quotes doubled or anything up to the next comma.
 FIELD_AFTER_COMMA = r',((?:"[^"]*+")++(?=,|\z)|[^,]*+)'
 
+# A field's value in SQL: an unquoted empty field is null, and a quoted one is the empty string.
+VALUE = """CASE
+    WHEN startswith({field}, '"') THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
+    WHEN {field} != '' THEN {field}
+END"""
+
 # How a value of each type must be written.
 SPELLINGS = {
     IntegerType: r"\A-?[0-9]+\z",
@@ -39,7 +45,7 @@ PARSED_TYPES = tuple(
 
 def record_text() -> Column:
     """The record's bytes as text. The cast neither checks nor changes them."""
-    return F.col("raw_bytes").cast("string")
+    return F.expr("string(raw_bytes)")
 
 
 def is_utf8() -> Column:
@@ -57,11 +63,12 @@ def is_plainly_sound() -> Column:
     This clears most records at a fraction of the cost of judging each field. The others are not
     necessarily faulty: they may hold an inner quote, a leap day or a number near its limit.
     """
-    plain = F.when(~is_utf8(), False)
-    for table in MODEL_TABLES:
-        fields = ",".join(_plain_field(column, column.name in table.required) for column in table.csv_fields)
-        plain = plain.when(F.col("table_name") == table.name, record_text().rlike(rf"\A{fields}\z"))
-    return plain.otherwise(False)
+    patterns = " ".join(f"WHEN '{each.name}' THEN string(raw_bytes) RLIKE r'{_plain(each)}'" for each in MODEL_TABLES)
+    return is_utf8() & F.expr(f"CASE table_name {patterns} ELSE false END")
+
+
+def _plain(table: Table) -> str:
+    return r"\A" + ",".join(_plain_field(column, column.name in table.required) for column in table.csv_fields) + r"\z"
 
 
 def _plain_field(column: Field, required: bool) -> str:
@@ -82,14 +89,9 @@ def split_fields() -> Column:
     return F.when(record_text().contains('"'), with_quotes).otherwise(F.split(record_text(), ","))
 
 
-def value_at(position: Column | int) -> Column:
-    """The value of a field, counted from 0. An unquoted empty field is null, a quoted one ''."""
-    return _unquoted(F.get("fields", position))
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).when(field != "", field)
+def value_at(position: int | str) -> Column:
+    """The value of the field at a position from 0, or at the position that a column holds."""
+    return F.expr(VALUE.format(field=f"get(fields, {position})"))
 
 
 def parse_int(value: Column) -> Column:
@@ -120,42 +122,36 @@ def missing_positions() -> Column:
 
 def field_problems() -> Column:
     """For each field: 'too_long', 'unparsable', 'overflow', or null if its column accepts it."""
-
-    def problem(value: Column, declared: Column) -> Column:
-        verdict = F.when(value.isNull(), None).when(
-            declared["type"] == TEXT.simpleString(), F.when(F.length(value) > declared["limit"], "too_long")
-        )
-        for data_type in PARSED_TYPES:
-            out_of_range = "unparsable" if data_type == TIME else "overflow"
-            misspelt = F.when(~value.rlike(SPELLINGS[type(data_type)]), "unparsable")
-            verdict = verdict.when(
-                declared["type"] == data_type.simpleString(),
-                misspelt.when(value.try_cast(data_type).isNull(), out_of_range),
-            )
-        return verdict
-
-    return _for_each_value(problem)
+    parsed = " ".join(
+        f"""WHEN declared.type = '{data_type.simpleString()}' THEN CASE
+            WHEN content NOT RLIKE r'{SPELLINGS[type(data_type)]}' THEN 'unparsable'
+            WHEN try_cast(content AS {data_type.simpleString()}) IS NULL
+            THEN '{"unparsable" if data_type == TIME else "overflow"}'
+        END"""
+        for data_type in PARSED_TYPES
+    )
+    return _for_each_field(
+        f"CASE WHEN content IS NULL THEN NULL {parsed} WHEN length(content) > declared.max_length THEN 'too_long' END"
+    )
 
 
 def canonical_values() -> Column:
     """The record's values, respelt so that equal typed values such as 30 and 30.00 are equal texts."""
-
-    def canonical(value: Column, declared: Column) -> Column:
-        respelt = (
-            F.when(declared["type"] == data_type.simpleString(), value.try_cast(data_type).cast("string"))
-            for data_type in PARSED_TYPES
-        )
-        return F.coalesce(*respelt, value)
-
-    return _for_each_value(canonical)
+    names = (data_type.simpleString() for data_type in PARSED_TYPES)
+    respelt = " ".join(f"WHEN '{name}' THEN string(try_cast(content AS {name}))" for name in names)
+    return _for_each_field(f"CASE declared.type {respelt} ELSE content END")
 
 
-def _for_each_value(apply: Callable[[Column, Column], Column]) -> Column:
+def _for_each_field(sql: str) -> Column:
+    """Evaluate SQL over each field's `content` and its `declared` type and max_length."""
     declarations = by_table(
-        lambda table: [{"type": each.data_type.simpleString(), "limit": each.max_length} for each in table.csv_fields],
-        "array<struct<type: string, limit: int>>",
+        lambda table: [
+            {"type": column.data_type.simpleString(), "max_length": column.max_length} for column in table.csv_fields
+        ],
+        "array<struct<type: string, max_length: int>>",
     )
-    return F.zip_with(F.transform("fields", _unquoted), declarations, apply)
+    contents = F.expr(f"transform(fields, field -> {VALUE.format(field='field')})")
+    return F.call_function("zip_with", contents, declarations, F.expr(f"(content, declared) -> {sql}"))
 
 
 def typed_columns(table: Table) -> list[Column]:

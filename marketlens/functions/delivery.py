@@ -24,22 +24,22 @@ CALLED_OFF_STATUSES = ("canceled", "unavailable")
 
 def delivery_days() -> Column:
     """Whole days from purchase to delivery."""
-    return whole_days(F.col(PURCHASED), F.col(DELIVERED))
+    return whole_days(PURCHASED, DELIVERED)
 
 
 def delivery_duration() -> Column:
     """Fractional days from purchase to delivery."""
-    return elapsed_days(F.col(PURCHASED), F.col(DELIVERED))
+    return elapsed_days(PURCHASED, DELIVERED)
 
 
 def delay_days() -> Column:
     """Whole days from the estimate to delivery, negative if early."""
-    return whole_days(F.col(ESTIMATED), F.col(DELIVERED))
+    return whole_days(ESTIMATED, DELIVERED)
 
 
 def is_late() -> Column:
     """1 if delivered a whole day or more after the estimate, null if undelivered, else 0."""
-    return F.when(delay_days() > 0, 1).when(F.col(DELIVERED).isNotNull(), 0)
+    return F.when(delay_days() > 0, 1).when(F.isnotnull(DELIVERED), 0)
 
 
 def after_estimate() -> Column:
@@ -47,6 +47,11 @@ def after_estimate() -> Column:
     return F.col(DELIVERED) > F.col(ESTIMATED)
 
 
+def outcome() -> Column:
+    """The fact column `is_late` in words: 'late', 'on_time' or 'undelivered'."""
+    return F.expr("CASE is_late WHEN 1 THEN 'late' WHEN 0 THEN 'on_time' ELSE 'undelivered' END")
+
+
 def is_awaited() -> Column:
     """True if the order is neither delivered nor called off. A null status is not called off."""
     status = F.col("order_status")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
-ALL_TIME = "all"
 
 
 def day_of(time: Column | str) -> Column:
@@ -30,25 +29,25 @@ def month_number(time: Column | str) -> Column:
     return F.year(time) * 12 + F.month(time)
 
 
-def whole_days(start: Column, end: Column) -> Column:
-    """Elapsed 24-hour periods, truncated toward zero: 47 hours are 1 and -36 hours are -1."""
-    return F.extract(F.lit("DAY"), end - start)
+def whole_days(start: str, end: str) -> Column:
+    """The 24-hour periods between two columns, truncated toward zero: 47 hours are 1 and -36 hours are -1."""
+    return F.expr(f"extract(DAY FROM {end} - {start})")
 
 
-def elapsed_seconds(start: Column, end: Column) -> Column:
-    """Elapsed seconds with their fraction."""
-    return (end - start).cast("decimal(18,6)").cast("double")
+def elapsed_seconds(start: str, end: str) -> Column:
+    """The seconds between two columns, with their fraction."""
+    return F.expr(f"double(CAST({end} - {start} AS DECIMAL(18, 6)))")
 
 
-def elapsed_days(start: Column, end: Column) -> Column:
-    """Elapsed 24-hour periods with their fraction."""
+def elapsed_days(start: str, end: str) -> Column:
+    """The 24-hour periods between two columns, with their fraction."""
     return elapsed_seconds(start, end) / SECONDS_PER_DAY
 
 
-def each_period(month: str = "order_month") -> Column:
-    """One `period` row per slicer choice that includes a month: 'all', its year and itself.
+def each_period() -> Column:
+    """Generator: one `period` row per slicer choice that includes `order_month`: 'all', its year and itself.
 
     A null month belongs to 'all' alone.
     """
-    choices = F.array(F.lit(ALL_TIME), F.left(month, F.length(month) - 3), F.col(month))
-    return F.explode(F.when(F.col(month).isNull(), F.array(F.lit(ALL_TIME))).otherwise(choices)).alias("period")
+    year = "substr(order_month, 1, length(order_month) - 3)"
+    return F.expr(f"explode(if(order_month IS NULL, array('all'), array('all', {year}, order_month))) AS period")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import each_of
+from marketlens.functions.delivery import outcome
 from marketlens.functions.numbers import or_zero, ratio
 from marketlens.functions.text import closing_phrases, in_clauses, phrases
 from marketlens.operators.frames import materialize
@@ -69,8 +70,7 @@ def compare_complaints(reviews: DataFrame, facts: DataFrame, topics: DataFrame)
     A review counts for every topic that it holds anywhere in its message. `share` is of the
     group's `low_reviews`, and `lift` compares that with the topic's overall share.
     """
-    outcome = F.when(F.col("is_late") == 1, "late").when(F.col("is_late") == 0, "on_time").otherwise("undelivered")
-    members = {"all": F.lit(None), "category": F.col("main_category"), "lateness": outcome}
+    members = {"all": F.lit(None), "category": F.col("main_category"), "lateness": outcome()}
     wanted = topics.union(topics.sparkSession.range(1, numPartitions=1).select(F.lit(EVERY_REVIEW)))
     group, topic = Window.partitionBy("dimension", "member"), Window.partitionBy("topic")
     return (

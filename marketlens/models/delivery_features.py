@@ -50,7 +50,7 @@ def describe_parcels(market: Marketplace, cutoff: str) -> DataFrame:
             F.month(PURCHASED).cast("string").alias("season"),
             "grams",
             clip(F.col("km"), 0.0, MAX_KM).alias("km"),
-            clip(elapsed_days(F.col(PURCHASED), F.col(ESTIMATED)), 1.0, MAX_ESTIMATE_DAYS).alias("estimate"),
+            clip(elapsed_days(PURCHASED, ESTIMATED), 1.0, MAX_ESTIMATE_DAYS).alias("estimate"),
             delivery_duration().alias("actual_days"),
             is_late().alias("is_late"),
             ((F.col(PURCHASED) < midnight(cutoff)) & (F.col(DELIVERED) < midnight(cutoff))).alias("learn"),

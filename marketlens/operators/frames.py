@@ -23,7 +23,7 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
     rows.write.mode("append").partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.dashboard.overview import REVENUE_MEASURES, revenue_by
-from marketlens.functions.numbers import total
 from marketlens.operators.frames import stack
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
-from marketlens.sources.schemas import TEXT
 from marketlens.sources.stored_table import store, store_all
 from marketlens.views.catalog import CALENDAR_VIEW, FACTS_VIEW, LOCATIONS_VIEW, REVIEWS_VIEW, SELLERS_VIEW, build_views
 from marketlens.views.orders import build_order_facts
@@ -29,12 +27,13 @@ SUMMARY_DIMENSIONS = {"month": "order_month", "state": "customer_state", "catego
 
 def control_figures(rows: DataFrame, control_column: str) -> DataFrame:
     """One row that any loss would change: rows, null cells, length of all texts and the control total."""
-    texts = [column.name for column in rows.schema if column.dataType == TEXT]
-    return rows.agg(
-        F.count("*").alias("row_count"),
-        sum(F.count("*") - F.count(name) for name in rows.columns).alias("null_cells"),
-        sum(total(F.length(name)) for name in texts).alias("text_length"),
-        total(control_column).cast("decimal(30,6)").alias("control_total"),
+    nulls = (f"count(*) - count({name})" for name in rows.columns)
+    lengths = (f"coalesce(sum(length({name})), 0)" for name, data_type in rows.dtypes if data_type == "string")
+    return rows.selectExpr(
+        "count(*) AS row_count",
+        f"{' + '.join(nulls)} AS null_cells",
+        f"{' + '.join(lengths)} AS text_length",
+        f"CAST(coalesce(sum({control_column}), 0) AS DECIMAL(30, 6)) AS control_total",
     )
 
 

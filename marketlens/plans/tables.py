@@ -39,18 +39,14 @@ def recreate_tables(spark: SparkSession, market: Marketplace, output_dir: str, d
 
 def describe_columns(rows: DataFrame) -> DataFrame:
     """Per column: its position and type, the table's rows, and its null and exact distinct counts."""
-    columns = (
-        F.struct(
-            F.lit(column.name).alias("column_name"),
-            F.lit(position).alias("position"),
-            F.lit(column.dataType.simpleString()).alias("data_type"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(column.name)).alias("null_count"),
-            F.count_distinct(column.name).alias("distinct_count"),
-        )
-        for position, column in enumerate(rows.schema, start=1)
+    columns = ", ".join(
+        f"""named_struct(
+            'column_name', '{name}', 'position', {position}, 'data_type', '{data_type}', 'row_count', count(*),
+            'null_count', count(*) - count(`{name}`), 'distinct_count', count(DISTINCT `{name}`)
+        )"""
+        for position, (name, data_type) in enumerate(rows.dtypes, start=1)
     )
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return rows.selectExpr(f"inline(array({columns}))")
 
 
 def define_views(spark: SparkSession, market: Marketplace) -> None:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import as_column
 from marketlens.functions.delivery import PURCHASED
-from marketlens.functions.numbers import or_zero, total
 from marketlens.functions.times import month_key
 from marketlens.operators.frames import row_counts, stack
 from marketlens.sources.marketplace import Marketplace
@@ -34,19 +33,15 @@ CANDIDATE_KEYS = (
 
 def describe_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that compares a table's rows with the distinct, complete values of a candidate key."""
-    complete = ~F.array_contains(F.array(*(F.col(column).isNull() for column in key)), True)
-    sharing = F.when(complete, F.col("sharing"))
-    return (
-        rows.groupBy(*key)
-        .agg(F.count("*").alias("sharing"))
-        .agg(
-            total("sharing").alias("row_count"),
-            total(F.when(~complete, F.col("sharing"))).alias("null_rows"),
-            F.count(sharing).alias("distinct_keys"),
-            F.count_if(sharing > 1).alias("repeated_keys"),
-            or_zero(F.max(sharing)).alias("max_rows_per_key"),
-        )
-        .withColumn("is_key", (F.col("null_rows") == 0) & (F.col("repeated_keys") == 0))
+    complete = " AND ".join(f"`{column}` IS NOT NULL" for column in key)
+    values = rows.groupBy(*key).agg(F.expr("count(*) AS sharing"), F.expr(f"{complete} AS complete"))
+    return values.selectExpr(
+        "coalesce(sum(sharing), 0) AS row_count",
+        "coalesce(sum(sharing) FILTER (WHERE NOT complete), 0) AS null_rows",
+        "count_if(complete) AS distinct_keys",
+        "count_if(complete AND sharing > 1) AS repeated_keys",
+        "coalesce(max(sharing) FILTER (WHERE complete), 0) AS max_rows_per_key",
+        "count_if(NOT complete OR sharing > 1) = 0 AS is_key",
     )
 
 

@@ -109,9 +109,10 @@ class StoredTable:
         if commit["format"] == "csv":
             # A null marker that no value equals keeps the quoted empty string apart from null.
             reader = reader.options(**CSV_OPTIONS, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
+        folders = [f"{self._root.path}/{name}" for name in commit["folders"]]
         if commit["partition_by"]:
-            reader = reader.option("basePath", self._root.path)
-        return reader.load([f"{self._root.path}/{name}" for name in commit["folders"]]).select(schema.names)
+            return reader.load(folders, basePath=self._root.path).select(schema.names)
+        return reader.load(folders)
 
     def _commit(self, rows: DataFrame, kept: list[str], progress: Mapping[str, Any]) -> StoredTable:
         version = self._root.count_in(COMMITS) + 1

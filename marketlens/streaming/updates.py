@@ -87,8 +87,12 @@ def follow_deadlines(
         changed = awaited.upsert(batch, batch_id, keep=is_awaited())
         earlier_clock = F.lit(alerts.progress().get("clock")).cast(TIME)
         clock = changed.agg(F.greatest(F.max("changed_at"), earlier_clock).cast("string")).first()[0]
-        overdue_days = whole_days(F.col(ESTIMATED), F.lit(clock).cast(TIME)).alias("overdue_days")
-        overdue = awaited.read().select("order_id", "order_status", ESTIMATED, overdue_days).where("overdue_days > 0")
+        overdue = (
+            awaited.read()
+            .withColumn("clock", F.lit(clock).cast(TIME))
+            .select("order_id", "order_status", ESTIMATED, whole_days(ESTIMATED, "clock").alias("overdue_days"))
+            .where("overdue_days > 0")
+        )
         alerts.replace(overdue, {"clock": clock})
 
     checkpoint = f"{output_dir}/checkpoints/overdue_orders"

@@ -21,13 +21,14 @@ def review_recency() -> Column:
     An undated review is the newest. Ties go to the later answer and then to the higher score,
     and in both null loses.
     """
-    undated = F.col("review_creation_date").isNull().alias("undated")
-    return F.struct(undated, "review_creation_date", "review_answer_timestamp", "review_score")
+    undated = "review_creation_date IS NULL AS undated"
+    return F.expr(f"struct({undated}, review_creation_date, review_answer_timestamp, review_score)")
 
 
 def newest_review() -> list[Column]:
     """Aggregates: the score and creation date of a group's newest review."""
-    return [F.max(review_recency())[name].alias(name) for name in ("review_score", "review_creation_date")]
+    newest = F.max(review_recency())
+    return [newest[name].alias(name) for name in ("review_score", "review_creation_date")]
 
 
 def build_latest_reviews(reviews: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from marketlens.models.training import CUTOFF, midnight
 from marketlens.sources.marketplace import Marketplace
 from marketlens.sources.schemas import PRODUCTS
 from marketlens.sources.stored_table import StoredTable
-from tests.support import assert_same_rows, defined, dicts, frame, run_sql, write_tables
+from tests.support import assert_same_rows, defined, dicts, frame, run_sql, tuples, write_tables
 
 
 def auc(scores: pd.Series, labels: pd.Series) -> float:
