@@ -61,7 +61,7 @@ def type_violations(records: DataFrame) -> DataFrame:
             "table_name",
             F.when(of_one_field, F.get(column_names(), "position")).otherwise("*").alias("column_name"),
             "problem",
-            F.when(of_one_field, value_at(F.col("position"))).alias("raw_value"),
+            F.when(of_one_field, value_at("position")).alias("raw_value"),
         )
     )
 
