@@ -1,4 +1,4 @@
-"""Where delivery time goes, and how many orders are still on their way."""
+"""Where delivery time goes, how cautious the estimates are, and how many orders are still on their way."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import each_of
 from marketlens.functions.delivery import APPROVED, DELIVERED, ESTIMATED, HANDED_OVER, PURCHASED, is_awaited
-from marketlens.functions.times import SECONDS_PER_HOUR, day_of, elapsed_seconds
+from marketlens.functions.numbers import ratio, total
+from marketlens.functions.times import SECONDS_PER_HOUR, day_of, elapsed_days, elapsed_seconds
 from marketlens.operators.frames import materialize
 from marketlens.operators.quantiles import percentile_rank, values_at_ranks
 from marketlens.sources.marketplace import Marketplace
@@ -20,6 +21,7 @@ STAGES = {
     "total": (PURCHASED, DELIVERED),
 }
 STAGE_PERCENTS = (50, 90, 99)
+ON_TIME_PERCENT = 90
 
 
 def time_stages(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -33,6 +35,31 @@ def time_stages(orders: DataFrame, customers: DataFrame) -> DataFrame:
     ).withColumnsRenamed({"value_count": "orders_count", "value_mean": "mean_hours"})
 
 
+def measure_slack(orders: DataFrame, customers: DataFrame, on_time_percent: int = ON_TIME_PERCENT) -> DataFrame:
+    """Per customer state: how early orders arrive, and the `spare_days` that could come off every estimate.
+
+    With those days gone, `on_time_percent` of the orders would still have been on time. A negative
+    number says that the estimates need more time instead.
+    """
+    count, slack = F.col("count"), F.col("slack")
+    state = Window.partitionBy("customer_state")
+    enough = F.sum(count).over(state.orderBy(slack.desc())) * 100 >= F.sum(count).over(state) * on_time_percent
+    return (
+        orders.dropna(subset=[DELIVERED, ESTIMATED])
+        .join(customers, "customer_id", "left")
+        .groupBy("customer_state", F.ceil(elapsed_days(DELIVERED, ESTIMATED)).cast("int").alias("slack"))
+        .count()
+        .withColumn("enough", enough)
+        .groupBy("customer_state")
+        .agg(
+            F.sum(count).alias("delivered_orders"),
+            ratio(total(F.when(slack >= 0, count)), F.sum(count)).alias("on_time_rate"),
+            ratio(F.sum(slack * count), F.sum(count)).alias("avg_slack_days"),
+            F.max(F.when(F.col("enough"), slack)).alias("spare_days"),
+        )
+    )
+
+
 def count_backlog(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per day and customer state with open orders: their number, the overdue ones and the oldest one's age.
 
@@ -111,6 +138,12 @@ def fulfilment_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_stages(market.orders, market.customers)
 
 
+def estimate_slack(spark: SparkSession, data_dir: str, on_time_percent: int = ON_TIME_PERCENT) -> DataFrame:
+    """Show by how many days each state's delivery estimates could shrink while nine in ten orders stay on time."""
+    market = Marketplace.at(spark, data_dir)
+    return measure_slack(market.orders, market.customers, on_time_percent)
+
+
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for every day and state, the orders still on their way and those already overdue."""
     market = Marketplace.at(spark, data_dir)

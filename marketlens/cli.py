@@ -6,20 +6,22 @@ import argparse
 import importlib
 import inspect
 import json
+import logging
 import pkgutil
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 import marketlens
 from marketlens.session import build_session
-from marketlens.sources.schemas import MODEL_TABLES, Table
+from marketlens.sources.schemas import TABLES_BY_NAME, Table
 from marketlens.sources.stored_table import StoredTable
 
 Job = Callable[..., DataFrame]
 
 # A job is a public function that takes the session and one of these folders, and returns a DataFrame.
-INPUT_FOLDERS = ("data_dir", "csv_dir")
+INPUT_FOLDERS = ("data_dir", "csv_dir", "facts_dir")
 
 
 def find_jobs() -> dict[str, Job]:
@@ -50,6 +52,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, save, file_format, rows_shown = (options.pop(name) for name in ("job", "save", "format", "show"))
+    logging.basicConfig()
+    logging.getLogger("marketlens").setLevel(logging.INFO)
     spark = build_session()
     result = job(spark, **options)
     if save:
@@ -67,25 +71,19 @@ def _is_job(function: Callable) -> bool:
 
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    readers = {"int": int, "float": float, "Mapping": json.loads, "Table": _table_named}
+    kind = re.match(r"\w+", parameter.annotation)[0]
+    reading = {"type": readers.get(kind, str), "nargs": "+" if kind == "Sequence" else None}
     default = parameter.default
     if default is parameter.empty:
-        command.add_argument(parameter.name)
-        return
-    if isinstance(default, Table):
-        reading = {"type": _table_named, "help": f"default: {default.name}"}
-    elif isinstance(default, tuple):
-        reading = {"nargs": "+", "help": f"default: {' '.join(default)}"}
-    elif parameter.annotation.startswith("Mapping"):
-        reading = {"type": json.loads, "metavar": "JSON"}
-    elif default is None:
-        reading = {}
+        command.add_argument(parameter.name, **reading)
     else:
-        reading = {"type": type(default), "help": f"default: {default}"}
-    command.add_argument(f"--{parameter.name.replace('_', '-')}", default=default, **reading)
+        shown = " ".join(default) if kind == "Sequence" else getattr(default, "name", default)
+        hint = None if default is None else f"default: {shown}"
+        command.add_argument(f"--{parameter.name.replace('_', '-')}", default=default, help=hint, **reading)
 
 
 def _table_named(name: str) -> Table:
-    tables = {table.name: table for table in MODEL_TABLES}
-    if name not in tables:
-        raise argparse.ArgumentTypeError(f"choose from {', '.join(tables)}")
-    return tables[name]
+    if name not in TABLES_BY_NAME:
+        raise argparse.ArgumentTypeError(f"choose from {', '.join(TABLES_BY_NAME)}")
+    return TABLES_BY_NAME[name]

@@ -22,6 +22,11 @@ from marketlens.views.orders import Part, build_order_facts
 DELAY_MEASURES = ("late_rate", "avg_delivery_days", "avg_delay_days", "avg_late_delay_days")
 PAGE_MEASURES = ("on_time_orders", "late_orders", "undelivered_orders", "on_time_rate", *DELAY_MEASURES)
 
+ON_TIME_TARGET = 0.9
+
+# The standard errors that a 95 percent interval reaches to either side.
+INTERVAL_WIDTH = 1.96
+
 
 def delivery_table(facts: DataFrame) -> DataFrame:
     """Per slicer period: the delivery measures in total and for every state."""
@@ -48,6 +53,23 @@ def delay_by(facts: DataFrame, key: str) -> DataFrame:
     return summarise(facts, [key], ("delivered_orders", *DELAY_MEASURES))
 
 
+def rate_against_target(facts: DataFrame, target: float = ON_TIME_TARGET) -> DataFrame:
+    """Per month and state with deliveries: the on-time rate, its Wilson interval and a traffic-light `status`.
+
+    A miss is 'red' only if the whole interval lies below the target. With too few orders to be
+    sure it is 'amber', so one late parcel in a thin month raises no alarm.
+    """
+    orders, rate = F.col("delivered_orders"), F.col("on_time_rate")
+    pull = INTERVAL_WIDTH**2 / orders
+    centre = (rate + pull / 2) / (1 + pull)
+    reach = F.sqrt(pull * rate * (1 - rate) + pull * pull / 4) / (1 + pull)
+    status = F.when(centre + reach < target, "red").when(rate < target, "amber").otherwise("green")
+    delivered = facts.dropna(subset="is_late")
+    return summarise(delivered, ["order_month", "customer_state"], ("delivered_orders", "on_time_rate")).withColumns(
+        {"lowest_likely_rate": centre - reach, "highest_likely_rate": centre + reach, "status": status}
+    )
+
+
 def scores_by_lateness(facts: DataFrame) -> DataFrame:
     """Orders, reviewed orders and mean score per value of `is_late`."""
     return summarise(facts, ["is_late"], ("orders_count", "reviewed_orders", "avg_review_score"))
@@ -75,6 +97,11 @@ def delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_by(build_order_facts(Marketplace.at(spark, data_dir), Part.NONE), "order_month")
 
 
+def delivery_kpi_status(spark: SparkSession, data_dir: str, target: float = ON_TIME_TARGET) -> DataFrame:
+    """Colour each state's monthly on-time rate against a target, allowing for how few orders it may rest on."""
+    return rate_against_target(build_order_facts(Marketplace.at(spark, data_dir), Part.CUSTOMER), target)
+
+
 def review_by_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how review scores differ between late, on-time and undelivered orders."""
     return scores_by_lateness(build_order_facts(Marketplace.at(spark, data_dir), Part.REVIEW))

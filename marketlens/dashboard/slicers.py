@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.operators.frames import stack
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
-from marketlens.sources.stored_table import store
+from marketlens.sources.stored_table import StoredTable, store
 from marketlens.views.orders import build_order_facts
 
 DEFAULT_PERIODS = ("2022", "2023-11")
@@ -31,6 +31,11 @@ def facts_in_period(facts: DataFrame, year: int, month: int | None = None) -> Da
     return facts.where(chosen).select(F.lit(period).alias("period"), "*")
 
 
+def fetch_period(spark: SparkSession, facts_dir: str, year: int, month: int | None = None) -> DataFrame:
+    """Fetch one year or month from order facts that are already stored."""
+    return facts_in_period(StoredTable(spark, facts_dir).read(), year, month)
+
+
 def slice_period(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, periods: Sequence[str] = DEFAULT_PERIODS
 ) -> DataFrame:

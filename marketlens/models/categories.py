@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import total
+from marketlens.models.training import report_quality
 from marketlens.operators.ranking import highest_first
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
@@ -111,5 +112,5 @@ def missing_category_model(spark: SparkSession, data_dir: str, output_dir: str |
     output_dir = output_dir or fresh_folder(spark, "models")
     products = Marketplace.at(spark, data_dir).products
     suggestions = store(suggest_categories(products), f"{output_dir}/category_suggestions")
-    store(judge_suggestions(suggestions), f"{output_dir}/category_suggestion_quality")
+    report_quality(judge_suggestions(suggestions), f"{output_dir}/category_suggestion_quality")
     return suggestions

@@ -21,7 +21,14 @@ from marketlens.models.delivery_features import (
     past_parcels,
     track_records,
 )
-from marketlens.models.training import CUTOFF, area_under_roc, fit_classifier, positive_probability, save_model
+from marketlens.models.training import (
+    CUTOFF,
+    area_under_roc,
+    fit_classifier,
+    positive_probability,
+    report_quality,
+    save_model,
+)
 from marketlens.operators.frames import materialize
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
@@ -101,7 +108,7 @@ def late_delivery_risk(
     parcels = describe_parcels(Marketplace.at(spark, data_dir), cutoff)
     train_risk_model(parcels, f"{output_dir}/late_risk_model")
     risks = store(predict_risk(parcels, f"{output_dir}/late_risk_model"), f"{output_dir}/late_risks")
-    store(area_under_roc(risks, "late_probability", "is_late"), f"{output_dir}/late_risk_quality")
+    report_quality(area_under_roc(risks, "late_probability", "is_late"), f"{output_dir}/late_risk_quality")
     return risks
 
 
@@ -113,5 +120,5 @@ def delivery_promise_model(
     parcels = describe_parcels(Marketplace.at(spark, data_dir), cutoff)
     train_promise_model(parcels, f"{output_dir}/promise_model")
     promises = store(predict_promise(parcels, f"{output_dir}/promise_model"), f"{output_dir}/promises")
-    store(judge_promises(promises), f"{output_dir}/promise_quality")
+    report_quality(judge_promises(promises), f"{output_dir}/promise_quality")
     return promises

@@ -14,6 +14,7 @@ from marketlens.models.training import (
     fit_classifier,
     midnight,
     positive_probability,
+    report_quality,
     save_model,
 )
 from marketlens.operators.frames import materialize
@@ -71,5 +72,5 @@ def review_text_model(
     examples, others = split_reviews(Marketplace.at(spark, data_dir).reviews, cutoff)
     scored = predict_unhappiness(others, train_text_model(examples, f"{output_dir}/review_text_model"))
     triage = store(scored.select("review_pk", "low_probability", "is_low"), f"{output_dir}/review_triage")
-    store(area_under_roc(triage, "low_probability", "is_low"), f"{output_dir}/review_triage_quality")
+    report_quality(area_under_roc(triage, "low_probability", "is_low"), f"{output_dir}/review_triage_quality")
     return triage

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -11,11 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import ratio, total
+from marketlens.sources.stored_table import store
 
 # Models learn from what was known before this day, and are judged on what came after.
 CUTOFF = "2024-03-01"
 
-AUC_BINS = 100_000
+AUC_BINS = 10_000
+
+logger = logging.getLogger(__name__)
 
 
 def midnight(day: str) -> Column:
@@ -44,6 +48,11 @@ def save_model(model: MLWritable, folder: str) -> str:
     return name
 
 
+def report_quality(figures: DataFrame, path: str) -> None:
+    """Store and log a model's one row of quality figures."""
+    logger.info("%s: %s", path, store(figures, path).first().asDict())
+
+
 def area_under_roc(scored: DataFrame, probability: str, label: str) -> DataFrame:
     """One row: the `examples` that have a label and their `auc`, null unless both classes occur.
 

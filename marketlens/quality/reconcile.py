@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.delivery import DELIVERED, PURCHASED, after_estimate, is_late
 from marketlens.functions.numbers import item_amount, money, money_total, ratio, total
 from marketlens.functions.times import month_key
 from marketlens.sources.marketplace import Marketplace
+from marketlens.views.orders import with_category
 
 
 def compare_late_rules(orders: DataFrame) -> DataFrame:
@@ -52,6 +53,29 @@ def bridge_revenue(orders: DataFrame, items: DataFrame, sellers: DataFrame) -> D
     )
 
 
+def compare_category_rules(market: Marketplace) -> DataFrame:
+    """Per category: its revenue when whole orders go to their main category, and when each item goes to its own.
+
+    Items are summed per order and category first, so the categories bound the window over an order.
+    """
+    main = F.first("category").over(Window.partitionBy("order_id").orderBy(F.desc("items"), "category"))
+    by_main = F.col("rule") == "main"
+    return (
+        with_category(market.items, market)
+        .groupBy("order_id", "category")
+        .agg(F.count("*").alias("items"), F.sum(item_amount()).alias("amount"))
+        .join(market.orders, "order_id", "left_semi")
+        .select("amount", main.alias("main"), F.col("category").alias("own"))
+        .unpivot("amount", ["main", "own"], "rule", "category")
+        .groupBy("category")
+        .agg(
+            money_total(F.when(by_main, F.col("amount"))).alias("main_category_revenue"),
+            money_total(F.when(~by_main, F.col("amount"))).alias("own_item_revenue"),
+        )
+        .withColumn("overstated_by", money(F.col("main_category_revenue") - F.col("own_item_revenue")))
+    )
+
+
 def find_payment_gaps(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
     """The orders whose payments differ from the value of their items, even by a cent."""
     billed = items.groupBy("order_id").agg(total(item_amount()).alias("billed"))
@@ -89,6 +113,11 @@ def reconcile_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return bridge_revenue(market.orders, market.items, market.sellers)
 
 
+def reconcile_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much crediting whole orders to their main category distorts each category's revenue."""
+    return compare_category_rules(Marketplace.at(spark, data_dir))
+
+
 def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders whose payments don't match the value of their items."""
     market = Marketplace.at(spark, data_dir)

@@ -189,6 +189,7 @@ REVIEWS = Table(
 )
 
 MODEL_TABLES = (CUSTOMERS, SELLERS, TRANSLATIONS, PRODUCTS, GEOLOCATION, ORDERS, ITEMS, PAYMENTS, REVIEWS)
+TABLES_BY_NAME = {table.name: table for table in MODEL_TABLES}
 
 # The change feed: each message holds the whole order as it stood after the change.
 ORDER_UPDATES = Table(

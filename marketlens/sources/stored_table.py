@@ -5,18 +5,20 @@ table it replaces. So Spark writes each change to a new folder, and a small comm
 names the folders that make up the table:
 
     orders/_commits/00000002.json
-    orders/write=5f0c.../order_month=2024-08/part-....parquet
-    orders/write=a91e.../order_month=2024-09/part-....parquet
+    orders/write=v1-5f0c.../order_month=2024-08/part-....parquet
+    orders/write=v2-a91e.../order_month=2024-09/part-....parquet
 
-A table has one writer at a time. Nothing is deleted; `superseded_folders` tells a retention
-job what it may remove.
+A table has one writer at a time; a second one fails at its commit. Nothing is deleted:
+`superseded_folders` tells a retention job what it may remove.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterable, Mapping
+from dataclasses import asdict, dataclass, field
 from typing import Any
 from urllib.parse import unquote
 
@@ -27,6 +29,7 @@ from marketlens.session import run_together
 from marketlens.sources.folders import Folder
 
 COMMITS = "_commits"
+WRITE_FOLDER = re.compile(r"write=v(\d+)-[0-9a-f]{32}")
 
 # What Spark calls the folder of a null or empty partition value.
 EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -42,6 +45,23 @@ CSV_OPTIONS = {
 }
 
 
+@dataclass(frozen=True)
+class _Commit:
+    """One state of a table: the folders `kept` from the state before, and those `added`. Version 0 is no table."""
+
+    version: int = 0
+    file_format: str = "parquet"
+    partition_by: str | None = None
+    schema: dict[str, Any] = field(default_factory=dict)
+    kept: list[str] = field(default_factory=list)
+    added: list[str] = field(default_factory=list)
+    progress: dict[str, Any] = field(default_factory=dict)
+
+    @property
+    def folders(self) -> list[str]:
+        return self.kept + self.added
+
+
 class StoredTable:
     """A Parquet or CSV table in a folder of its own, optionally partitioned by one text column.
 
@@ -53,36 +73,39 @@ class StoredTable:
         self.file_format = file_format
         self.partition_by = partition_by
         self._root = Folder(spark, path)
+        self._seen: _Commit | None = None
 
     def exists(self) -> bool:
-        return self._root.count_in(COMMITS) > 0
+        return self._last().version > 0
 
     def progress(self) -> dict[str, Any]:
         """What the writer noted with its commits, such as the batches that it has applied."""
-        return self._last_commit().get("progress", {})
+        return dict(self._last().progress)
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for tools that read the files themselves."""
-        return [f"{self._root.path}/{name}" for name in self._last_commit().get("folders", [])]
+        return self._paths(self._last().folders)
 
     def superseded_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes. Ask while no writer is running."""
-        in_use = {name.partition("/")[0] for name in self._last_commit().get("folders", [])}
-        writes = [name for name in self._root.names_in("") if name.startswith("write=")]
-        return [f"{self._root.path}/{name}" for name in writes if name not in in_use]
+        """The folders of replaced or abandoned writes. A write that may still be running is not among them."""
+        last = self._last()
+        in_use = {name.partition("/")[0] for name in last.folders}
+        writes = filter(None, map(WRITE_FOLDER.fullmatch, self._root.names_in("")))
+        return self._paths(write[0] for write in writes if int(write[1]) <= last.version and write[0] not in in_use)
 
     def read(self) -> DataFrame:
         """The rows of the last commit. Later commits don't change the returned frame."""
-        return self._read(self._last_commit())
+        last = self._last()
+        return self._read(last, last.folders)
 
     def read_last_write(self) -> DataFrame:
         """Only the rows that the last commit added."""
-        commit = self._last_commit()
-        return self._read(commit and {**commit, "folders": commit["added"]})
+        last = self._last()
+        return self._read(last, last.added)
 
     def replace(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> StoredTable:
         """Make `rows` the whole table and `progress` its whole progress note."""
-        return self._commit(rows, [], progress or {})
+        return self._commit(self._last().version + 1, rows, [], progress or {})
 
     def append(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> StoredTable:
         """Add `rows` to the table and `progress` to its progress note."""
@@ -92,52 +115,54 @@ class StoredTable:
         self, rows: DataFrame, partitions: Iterable[str | None], progress: Mapping[str, Any] | None = None
     ) -> StoredTable:
         """Drop the named partitions and add `rows`. The files of all others stay as they are."""
-        last = self._last_commit()
-        dropped = {f"{self.partition_by}={EMPTY_PARTITION if value is None else value}" for value in partitions}
-        kept = [name for name in last.get("folders", []) if unquote(name.partition("/")[2]) not in dropped]
-        return self._commit(rows, kept, {**last.get("progress", {}), **(progress or {})})
-
-    def _last_commit(self) -> dict[str, Any]:
-        version = self._root.count_in(COMMITS)
-        return json.loads(self._root.read_text(_commit_name(version))) if version else {}
-
-    def _read(self, commit: dict[str, Any]) -> DataFrame:
-        if not commit:
+        last = self._last()
+        if last.version:
+            stored = (last.file_format, last.partition_by, sorted(StructType.fromJson(last.schema).names))
+            if stored != (self.file_format, self.partition_by, sorted(rows.columns)):
+                raise ValueError(f"{self._root.path} has another format, partitioning or set of columns: {stored}")
+        dropped = {f"{self.partition_by}={value or EMPTY_PARTITION}" for value in partitions}
+        kept = [name for name in last.folders if unquote(name.partition("/")[2]) not in dropped]
+        return self._commit(last.version + 1, rows, kept, {**last.progress, **(progress or {})})
+
+    def _paths(self, folders: Iterable[str]) -> list[str]:
+        return [f"{self._root.path}/{name}" for name in folders]
+
+    def _last(self) -> _Commit:
+        """The last commit. The commits are listed again only if somebody else has added one."""
+        if self._seen is None or self._root.has(_commit_file(self._seen.version + 1)):
+            version = self._root.count_in(COMMITS)
+            self._seen = _Commit(**json.loads(self._root.read_text(_commit_file(version)))) if version else _Commit()
+        return self._seen
+
+    def _read(self, commit: _Commit, folders: list[str]) -> DataFrame:
+        if not commit.version:
             raise FileNotFoundError(f"No table has been stored at {self._root.path}")
-        schema = StructType.fromJson(commit["schema"])
-        reader = self.spark.read.format(commit["format"]).schema(schema)
-        if commit["format"] == "csv":
+        schema = StructType.fromJson(commit.schema)
+        reader = self.spark.read.format(commit.file_format).schema(schema)
+        if commit.file_format == "csv":
             # A null marker that no value equals keeps the quoted empty string apart from null.
             reader = reader.options(**CSV_OPTIONS, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
-        folders = [f"{self._root.path}/{name}" for name in commit["folders"]]
-        if commit["partition_by"]:
-            return reader.load(folders, basePath=self._root.path).select(schema.names)
-        return reader.load(folders)
-
-    def _commit(self, rows: DataFrame, kept: list[str], progress: Mapping[str, Any]) -> StoredTable:
-        version = self._root.count_in(COMMITS) + 1
-        write = f"write=v{version}-{uuid.uuid4().hex}"
-        added = self._write(rows, write)
-        commit = {
-            "format": self.file_format,
-            "partition_by": self.partition_by,
-            "schema": rows.schema.jsonValue(),
-            "folders": kept + added,
-            "added": added,
-            "progress": dict(progress),
-        }
-        self._root.add_text(_commit_name(version), json.dumps(commit))
+        if commit.partition_by:
+            return reader.load(self._paths(folders), basePath=self._root.path).select(schema.names)
+        return reader.load(self._paths(folders))
+
+    def _commit(self, version: int, rows: DataFrame, kept: list[str], progress: Mapping[str, Any]) -> StoredTable:
+        added = self._write(rows, f"write=v{version}-{uuid.uuid4().hex}")
+        schema = rows.schema.jsonValue()
+        commit = _Commit(version, self.file_format, self.partition_by, schema, kept, added, dict(progress))
+        self._root.add_text(_commit_file(version), json.dumps(asdict(commit)))
+        self._seen = commit
         return self
 
     def _write(self, rows: DataFrame, write: str) -> list[str]:
+        path = f"{self._root.path}/{write}"
         options = CSV_OPTIONS if self.file_format == "csv" else {}
         if not self.partition_by:
-            rows.write.save(f"{self._root.path}/{write}", self.file_format, **options)
+            rows.write.save(path, self.file_format, **options)
             return [write]
         # Rebalancing gives each partition few files, yet spreads a large one over many tasks.
-        rows.hint("rebalance", self.partition_by).write.save(
-            f"{self._root.path}/{write}", self.file_format, partitionBy=self.partition_by, **options
-        )
+        balanced = rows.hint("rebalance", self.partition_by)
+        balanced.write.save(path, self.file_format, partitionBy=self.partition_by, **options)
         return [f"{write}/{name}" for name in self._root.names_in(write) if name.startswith(f"{self.partition_by}=")]
 
 
@@ -153,5 +178,5 @@ def store_all(tables: Mapping[str, DataFrame], folder: str, file_format: str = "
     return dict(zip(tables, stored))
 
 
-def _commit_name(version: int) -> str:
+def _commit_file(version: int) -> str:
     return f"{COMMITS}/{version:08d}.json"

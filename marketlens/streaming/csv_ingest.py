@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.numbers import money_total
 from marketlens.ingest.records import judge, of_tables, rejected, typed_rows
-from marketlens.operators.frames import materialize
+from marketlens.operators.frames import cached
 from marketlens.session import run_together
 from marketlens.sources.csv_files import read_lines, records_from_lines, write_csv_files
 from marketlens.sources.folders import Folder, fresh_folder
@@ -33,8 +33,8 @@ def follow_csv_folder(
     tables = ingested(spark, output_dir, table)
 
     def on_batch(lines: DataFrame, batch_id: int) -> None:
-        judged = materialize(judge(records_from_lines(lines, table)))
-        run_together(spark, lambda output: append_once(*output, batch_id), zip(tables, _sort_out(judged, table)))
+        with cached(judge(records_from_lines(lines, table))) as judged:
+            run_together(spark, lambda output: append_once(*output, batch_id), zip(tables, _sort_out(judged, table)))
 
     checkpoint = f"{output_dir}/checkpoints/{table.name}"
     return start_stream(read_lines(spark.readStream, csv_dir), "append", on_batch, checkpoint, trigger)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.numbers import ratio
 from marketlens.functions.times import day_of
-from marketlens.operators.frames import materialize
+from marketlens.operators.frames import cached
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
 from marketlens.streaming.runner import CATCH_UP, Trigger, replay, start_stream
@@ -53,12 +53,9 @@ def follow_seller_reviews(
     alerts = seller_alerts(reviews.sparkSession, output_dir)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        windows = materialize(_window_increments(batch, items)).withColumn("was_alarming", F.lit(False))
-        if totals.exists():
-            recent = totals.read().where(on_days_of(windows, "window_start"))
-            before = recent.join(windows, list(SELLER_WINDOW), "left_semi").withColumn("was_alarming", _is_alarming())
-            windows = _add_up(windows.unionByName(before), F.bool_or("was_alarming").alias("was_alarming"))
-        news = totals.upsert(windows, batch_id).where(_is_alarming() | F.col("was_alarming"))
+        with cached(_sum_by_order_and_week(batch)) as weekly, cached(_window_increments(weekly, items)) as added:
+            changed = totals.upsert(_new_totals(totals, added), batch_id)
+        news = changed.where(_is_alarming() | F.col("was_alarming"))
         mean_score = ratio("score_sum", "reviews_count").alias("avg_review_score")
         columns = ("seller_id", "window_start", "reviews_count", "low_reviews", mean_score)
         alerts.upsert(news.select(*columns), batch_id, keep=_is_alarming())
@@ -67,20 +64,31 @@ def follow_seller_reviews(
     return start_stream(usable, "append", on_batch, f"{output_dir}/checkpoints/seller_alerts", trigger)
 
 
-def _window_increments(reviews: DataFrame, items: DataFrame) -> DataFrame:
-    """What the reviews add to each seller's windows. Windows start on Mondays."""
-    weekly = materialize(
-        reviews.groupBy("order_id", F.trunc(day_of("review_answer_timestamp"), "week").alias("week")).agg(
-            F.count("*").alias("reviews_count"),
-            F.count_if(is_low_score()).alias("low_reviews"),
-            F.sum("review_score").alias("score_sum"),
-        )
+def _sum_by_order_and_week(reviews: DataFrame) -> DataFrame:
+    return reviews.groupBy("order_id", F.trunc(day_of("review_answer_timestamp"), "week").alias("monday")).agg(
+        F.count("*").alias("reviews_count"),
+        F.count_if(is_low_score()).alias("low_reviews"),
+        F.sum("review_score").alias("score_sum"),
     )
+
+
+def _window_increments(weekly: DataFrame, items: DataFrame) -> DataFrame:
+    """What each week adds to its sellers' windows, which start on its Monday and the Mondays before."""
     sellers = items.join(weekly, "order_id", "left_semi").select("order_id", "seller_id").dropna().distinct()
-    starts = F.array(*(F.date_sub("week", 7 * weeks) for weeks in range(WINDOW_WEEKS)))
+    starts = F.array(*(F.date_sub("monday", 7 * weeks) for weeks in range(WINDOW_WEEKS)))
     return _add_up(sellers.join(weekly, "order_id").withColumn("window_start", F.explode(starts)))
 
 
+def _new_totals(totals: LiveTable, increments: DataFrame) -> DataFrame:
+    """The totals of the touched windows after this batch, and whether each `was_alarming` before it."""
+    added = increments.withColumn("was_alarming", F.lit(False))
+    if not totals.exists():
+        return added
+    earlier = totals.read().where(on_days_of(added, "window_start")).join(added, list(SELLER_WINDOW), "left_semi")
+    both = added.unionByName(earlier.withColumn("was_alarming", _is_alarming()))
+    return _add_up(both, F.bool_or("was_alarming").alias("was_alarming"))
+
+
 def _add_up(windows: DataFrame, *also: Column) -> DataFrame:
     return windows.groupBy(*SELLER_WINDOW).agg(*(F.sum(name).alias(name) for name in WINDOW_TOTALS), *also)
 

@@ -1,10 +1,10 @@
 import pytest
 
 from marketlens.dashboard.measures import evaluate_measures
-from marketlens.dashboard.slicers import facts_in_period, slice_period
+from marketlens.dashboard.slicers import facts_in_period, fetch_period, slice_period
 from marketlens.definitions import sql_definition
 from marketlens.sources.marketplace import Marketplace
-from tests.support import assert_same_rows, executed_plan, run_sql
+from tests.support import assert_same_rows, run_sql, tuples
 
 
 def test_slicers_flow_through_to_buyer_and_seller_measures(spark, awkward_dir):
@@ -32,9 +32,12 @@ def test_unknown_names_are_refused(spark, empty_dir):
         evaluate_measures(Marketplace.at(spark, empty_dir), [["colour"]], measures=["profit"])
 
 
-def test_a_slice_prunes_the_other_months(spark, sample_dir):
-    plan = executed_plan(slice_period(spark, sample_dir, periods=["2023-11"]))
-    assert "2023-11" in plan.partition("PartitionFilters")[2].partition("PushedFilters")[0]
+def test_a_slice_opens_no_file_of_another_month(spark, sample_dir, tmp_path):
+    november = tuples(slice_period(spark, sample_dir, str(tmp_path), periods=["2023-11"]))
+    for file in tmp_path.rglob("*.parquet"):
+        if file.parent.name != "order_month=2023-11":
+            file.write_text("deliberately ruined for the test")
+    assert_same_rows(fetch_period(spark, f"{tmp_path}/order_facts", 2023, 11), november)
 
 
 def test_a_thirteenth_month_is_refused(spark):

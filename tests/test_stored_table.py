@@ -45,6 +45,13 @@ def test_partitions_can_be_replaced_emptied_or_kept(spark, tmp_path):
     assert untouched in table.folders()
 
 
+def test_rows_of_another_layout_are_not_mixed_in(spark, tmp_path):
+    rows = spark.createDataFrame([("01", 1)], SCHEMA)
+    store(rows, tmp_path)
+    with pytest.raises(ValueError, match="partitioning"):
+        StoredTable(spark, tmp_path, partition_by="month").replace_partitions(rows, ["01"])
+
+
 def test_csv_keeps_every_value(spark, tmp_path):
     texts = [*ODD_IDS, None, "\r", "\n", '""', '"', "\\N", " x ", "\t", "a\x00b", "﻿x", "007", "x" * 30_000]
     rows = [(text, Decimal("0.000001"), datetime(2023, 10, 1, 0, 30, 0, 7), text) for text in texts] + [(None,) * 4]
