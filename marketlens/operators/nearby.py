@@ -9,7 +9,7 @@ pair each of its points with each of its sites.
 from __future__ import annotations
 
 import math
-from itertools import pairwise, product
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,8 +24,13 @@ CUBES_PER_RADIUS = (1, 8, 64)
 # Cubes this close to a boundary are opened, so rounding never decides what is within reach.
 MARGIN_KM = 1e-6
 
+# Up to this many sites are broadcast, at some 100 bytes each. More are joined by a shuffle on the cube.
+BROADCAST_SITES = 200_000
 
-def sites_within(points: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
+
+def sites_within(
+    points: DataFrame, sites: DataFrame, radius_km: float, broadcast_sites: int = BROADCAST_SITES
+) -> DataFrame:
     """One row per `point` that has a site within `radius_km`: total `weight`, `nearest_site` and `nearest_km`.
 
     `points` has the columns point, lat and lng; `sites` has site, weight, lat and lng. Of equally
@@ -34,32 +39,31 @@ def sites_within(points: DataFrame, sites: DataFrame, radius_km: float) -> DataF
     position = earth_centred_km(F.col("lat"), F.col("lng"))
     chord_km = 2 * EARTH_RADIUS_KM * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
     sites = materialize(sites.withColumns(position))
+    # Left alone, Spark may broadcast the points, whose size it judges before they are multiplied.
+    strategy = "broadcast" if sites.count() <= broadcast_sites else "merge"
+
+    def cube(level: int, shift: str = "0") -> Column:
+        cells = (f"floor({axis} / {radius_km} * {level}) + {shift.format(axis=axis)} AS {axis}" for axis in "xyz")
+        return F.expr(f"struct({', '.join(cells)})")
+
+    candidates = spread(points, "point").withColumns(position)
+    for axis in "xyz":
+        candidates = candidates.withColumn(f"step_{axis}", F.explode(F.lit([-1, 0, 1])))
+    start = {"cube": cube(1, shift="step_{axis}"), "counted": F.lit(False), "settled": F.lit(0)}
+    candidates = candidates.withColumns(start).drop("step_x", "step_y", "step_z")
 
-    def cube(level: int, shift: Column | None = None) -> Column:
-        cells = (F.floor(F.col(axis) / radius_km * level) + (0 if shift is None else shift[axis]) for axis in "xyz")
-        return F.struct(*(cell.alias(axis) for cell, axis in zip(cells, "xyz")))
-
-    shifts = ", ".join(f"named_struct('x', {x}, 'y', {y}, 'z', {z})" for x, y, z in product((-1, 0, 1), repeat=3))
-    candidates = (
-        spread(points, "point")
-        .withColumns(position)
-        .withColumn("shift", F.explode(F.expr(f"array({shifts})")))
-        .withColumns({"cube": cube(1, F.col("shift")), "counted": F.lit(False), "settled": F.lit(0)})
-        .drop("shift")
-    )
     for coarse, fine in pairwise(CUBES_PER_RADIUS):
         boxes = sites.groupBy(cube(coarse).alias("cube"), cube(fine).alias("inner_cube")).agg(
             F.sum("weight").alias("weight"),
             *(F.min(axis).alias(f"min_{axis}") for axis in "xyz"),
             *(F.max(axis).alias(f"max_{axis}") for axis in "xyz"),
         )
-        candidates = _open_cubes(candidates, boxes, chord_km)
+        candidates = _open_cubes(candidates, boxes.hint(strategy), chord_km)
 
-    located = sites.select(
-        cube(CUBES_PER_RADIUS[-1]).alias("cube"), "site", "weight", F.struct("lat", "lng").alias("at")
-    )
+    finest = cube(CUBES_PER_RADIUS[-1]).alias("cube")
+    located = sites.select(finest, "site", "weight", F.struct("lat", "lng").alias("at"))
     return (
-        candidates.join(located, "cube")
+        candidates.join(located.hint(strategy), "cube")
         .withColumn("km", great_circle_km(F.col("lat"), F.col("lng"), F.col("at.lat"), F.col("at.lng")))
         .where(F.col("km") <= radius_km)
         .groupBy("point")
@@ -72,7 +76,11 @@ def sites_within(points: DataFrame, sites: DataFrame, radius_km: float) -> DataF
 
 
 def _open_cubes(candidates: DataFrame, boxes: DataFrame, chord_km: float) -> DataFrame:
-    """Replace each point's cubes by those inside them that still matter, and add up what is settled."""
+    """Replace each point's cubes by those inside them that still matter.
+
+    `settled` is the weight of the point's cubes that lie wholly within reach. Such a cube is
+    `counted`, and stays only while it may hold the nearest site.
+    """
     below = [F.col(f"min_{axis}") - F.col(axis) for axis in "xyz"]
     above = [F.col(axis) - F.col(f"max_{axis}") for axis in "xyz"]
     closest = F.sqrt(sum(F.greatest(low, high, F.lit(0.0)) ** 2 for low, high in zip(below, above)))

@@ -2,27 +2,35 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.frames import row_counts, stack
 from marketlens.session import run_together
-from marketlens.sources.folders import fresh_folder
+from marketlens.sources.folders import Folder, fresh_folder
 from marketlens.sources.marketplace import Marketplace
 from marketlens.sources.schemas import MODEL_TABLES, Table
-from marketlens.sources.stored_table import StoredTable
 from marketlens.views.catalog import CALENDAR_VIEW, FACTS_VIEW, LOCATIONS_VIEW, SELLERS_VIEW, build_views
 
 DATABASE = "marketplace"
 COUNTED_VIEWS = (FACTS_VIEW, LOCATIONS_VIEW, SELLERS_VIEW, CALENDAR_VIEW)
 
 
-def recreate_tables(spark: SparkSession, market: Marketplace, output_dir: str, database: str = DATABASE) -> None:
+def recreate_tables(
+    spark: SparkSession, market: Marketplace, output_dir: str, database: str = DATABASE, buckets: int = 0
+) -> None:
     """Store the nine tables with their declared schemas, and replace their catalog entries in `database`.
 
-    The entries are external tables, so dropping them deletes no files. A managed table of the
-    same name is somebody else's data, and stops the job.
+    The entries are external tables in new folders, so dropping the earlier ones deletes no files.
+    A managed table of the same name is somebody else's data, and stops the job.
+
+    With `buckets`, orders, items, payments and reviews are bucketed by order, and jobs over
+    "catalog:<database>" join them without a shuffle. A bucket can't be split, so leave it at 0
+    if a single order may hold a large share of the rows.
     """
+    output_dir = Folder(spark, output_dir).absolute_path()
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", {"name": database, "path": output_dir})
 
     def recreate(table: Table) -> None:
@@ -30,9 +38,11 @@ def recreate_tables(spark: SparkSession, market: Marketplace, output_dir: str, d
         if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} is not an external table, and dropping it would delete its data")
         rows = market.table(table).to(table.schema)
-        (folder,) = StoredTable(spark, f"{output_dir}/{table.name}").replace(rows).folders()
+        writer = rows.write
+        if buckets and "order_id" in table.columns:
+            writer = rows.repartition(buckets, "order_id").write.bucketBy(buckets, "order_id").sortBy("order_id")
         spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-        spark.catalog.createTable(name, folder, "parquet", table.schema)
+        writer.saveAsTable(name, "parquet", path=f"{output_dir}/{table.name}-{uuid.uuid4().hex}")
 
     run_together(spark, recreate, MODEL_TABLES)
 
@@ -57,10 +67,11 @@ def define_views(spark: SparkSession, market: Marketplace) -> None:
 
 
 def create_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = DATABASE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = DATABASE, buckets: int = 0
 ) -> DataFrame:
     """Drop and recreate the nine typed tables, then scan each back by name to show what it holds."""
-    recreate_tables(spark, Marketplace.at(spark, data_dir), output_dir or fresh_folder(spark, "tables"), database)
+    output_dir = output_dir or fresh_folder(spark, "tables")
+    recreate_tables(spark, Marketplace.at(spark, data_dir), output_dir, database, buckets)
     return stack(
         describe_columns(spark.table(f"{database}.{table.name}")).select(F.lit(table.name).alias("table_name"), "*")
         for table in MODEL_TABLES

@@ -33,7 +33,7 @@ BYTES_AS_TEXT = "ISO-8859-1"
 def write_csv_files(records: DataFrame, folder: str) -> None:
     """Add the records of the known tables to `folder` as CSV files, bytes unchanged.
 
-    A file becomes `table_name=.../file_name=.../first_record=0/part-...`. A long one continues
+    A file becomes `table_name=.../first_record=0/file_name=.../part-...`. A long one continues
     in further pieces, so that no task has to write a huge file alone. Every file gets exactly
     one header: its own, or the declared column names if it has none.
     """
@@ -46,7 +46,7 @@ def write_csv_files(records: DataFrame, folder: str) -> None:
         .groupBy(*file)
         .agg(F.lit(0).alias("record_no"), F.coalesce(F.max("header"), declared_header).alias("raw_bytes"))
     )
-    piece = [*file, "first_record"]
+    piece = ["table_name", "first_record", "file_name"]
     (
         known.where(F.col("record_no") > 0)
         .select(headers.columns)
@@ -166,13 +166,13 @@ def _source(table_name: Column) -> Column:
     def unescaped(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    piece = r"/file_name=([^/]*)/first_record=(\d+)/[^/]*\z"
+    piece = r"/first_record=(\d+)/file_name=([^/]*)/[^/]*\z"
     is_piece = F.col("uri").rlike(piece)
-    name = F.when(is_piece, unescaped(F.regexp_extract("uri", piece, 1))).otherwise(F.substring_index("uri", "/", -1))
+    name = F.when(is_piece, unescaped(F.regexp_extract("uri", piece, 2))).otherwise(F.substring_index("uri", "/", -1))
     return F.struct(
         table_name.alias("table_name"),
         F.when(name == EMPTY_PARTITION, "").otherwise(unescaped(name)).alias("file_name"),
-        F.when(is_piece, F.regexp_extract("uri", piece, 2).cast("long")).otherwise(0).alias("first_record"),
+        F.when(is_piece, F.regexp_extract("uri", piece, 1).cast("long")).otherwise(0).alias("first_record"),
     )
 
 

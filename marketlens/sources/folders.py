@@ -20,9 +20,12 @@ class Folder:
     def _at(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
+    def absolute_path(self) -> str:
+        return self._fs.makeQualified(self._at("")).toString()
+
     def depth(self) -> int:
         """The number of names in the folder's absolute path."""
-        return self._fs.makeQualified(self._to_path(self.path)).depth()
+        return self._fs.makeQualified(self._at("")).depth()
 
     def has(self, name: str) -> bool:
         return self._fs.exists(self._at(name))

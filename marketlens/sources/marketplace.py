@@ -11,12 +11,17 @@ from marketlens.sources.folders import Folder
 from marketlens.sources.schemas import Table
 from marketlens.sources.stored_table import StoredTable
 
+CATALOG = "catalog:"
+
 
 def scan_table(spark: SparkSession, data_dir: str, table: Table = schemas.ORDERS) -> DataFrame:
     """Read one table whole, with its declared schema.
 
     `data_dir` holds either `<name>.parquet` or the stored table `<name>` that a load job wrote.
+    It may also name a database of the catalog, as in "catalog:marketplace".
     """
+    if str(data_dir).startswith(CATALOG):
+        return spark.table(f"{data_dir.removeprefix(CATALOG)}.{table.name}").select(table.columns)
     if Folder(spark, data_dir).has(f"{table.name}.parquet"):
         return spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet")
     return StoredTable(spark, f"{data_dir}/{table.name}").read().select(table.columns)

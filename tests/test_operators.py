@@ -80,8 +80,8 @@ def test_components_of_a_long_chain_a_hub_and_loops(spark):
     assert_same_rows(lowest_connected(spark.createDataFrame(edges, "a string, b string")), expected)
 
 
-@pytest.mark.parametrize("radius_km", [3.0, 100.0])
-def test_sites_within_reach_in_a_city_at_a_pole_and_across_the_date_line(spark, radius_km):
+@pytest.mark.parametrize(("radius_km", "broadcast_sites"), [(3.0, 1000), (100.0, 1000), (100.0, 0)])
+def test_sites_within_reach_in_a_city_at_a_pole_and_across_the_date_line(spark, radius_km, broadcast_sites):
     dice = random.Random(5)
 
     def place():
@@ -109,5 +109,6 @@ def test_sites_within_reach_in_a_city_at_a_pole_and_across_the_date_line(spark,
         spark.createDataFrame(points, "point int, lat double, lng double"),
         spark.createDataFrame(sites, "site int, weight long, lat double, lng double"),
         radius_km,
+        broadcast_sites,
     )
     assert_same_rows(result, [(point, weights[point], *min(near)[::-1]) for point, near in reached.items()])

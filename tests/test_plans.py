@@ -23,8 +23,7 @@ def test_tables_are_recreated_unchanged_and_described(spark, awkward_dir, empty_
     expected = []
     for table in MODEL_TABLES:
         given = pq.read_table(f"{awkward_dir}/{table.name}.parquet")
-        assert_same_rows(spark.table(f"marketplace.{table.name}"), given)
-        assert_same_rows(scan_table(spark, str(tmp_path), table), given)
+        assert_same_rows(scan_table(spark, "catalog:marketplace", table), given)
         for position, (column, values) in enumerate(zip(table.fields, given.columns), start=1):
             counts = (len(values), values.null_count, pc.count_distinct(values).as_py())
             expected.append((table.name, column.name, position, column.data_type.simpleString(), *counts))

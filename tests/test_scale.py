@@ -9,13 +9,14 @@ from marketlens.analysis.products import top_products_by_category
 from marketlens.dashboard.overview import headline_kpis
 from marketlens.dashboard.sellers import top_sellers
 from marketlens.operators.frames import materialize
+from marketlens.plans.tables import create_tables
 from marketlens.quality.audits import audit_addresses
 from marketlens.quality.reconcile import bridge_revenue
 from marketlens.sources.marketplace import Marketplace
 from marketlens.sources.schemas import CUSTOMERS, ITEMS, ORDERS, Table
 from marketlens.views.catalog import build_views
 from marketlens.views.orders import build_order_facts, order_facts
-from tests.support import executed_plan, settings
+from tests.support import assert_same_rows, defined, executed_plan, settings
 
 
 @pytest.fixture(autouse=True)
@@ -63,6 +64,14 @@ def test_order_facts_shuffle_each_input_by_order_once_and_skip_the_review_texts(
     assert "review_comment" not in plan
 
 
+def test_bucketed_tables_are_joined_without_a_shuffle_by_order(spark, sample_dir, tmp_path):
+    create_tables(spark, sample_dir, str(tmp_path), database="bucketed", buckets=4)
+    for job in (headline_kpis, top_sellers):
+        result = job(spark, "catalog:bucketed")
+        assert not re.search(r"Exchange hashpartitioning\(.*order_id", executed_plan(result))
+        assert_same_rows(result, defined(sample_dir, job.__name__))
+
+
 def test_a_report_reads_only_the_tables_that_it_needs(spark, sample_dir):
     tables = set(re.findall(r"/(\w+)\.parquet", executed_plan(headline_kpis(spark, sample_dir))))
     assert tables == {"marketplace_orders", "order_items", "order_reviews"}
