@@ -74,6 +74,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     readers = {"int": int, "float": float, "Mapping": json.loads, "Table": _table_named}
     kind = re.match(r"\w+", parameter.annotation)[0]
     reading = {"type": readers.get(kind, str), "nargs": "+" if kind == "Sequence" else None}
+    if kind == "bool":
+        reading = {"action": "store_true"}
     default = parameter.default
     if default is parameter.empty:
         command.add_argument(parameter.name, **reading)

@@ -38,9 +38,12 @@ REASONS = (*RECORD_FAULTS, "duplicate_key", "orphaned")
 GENERATIONS = ((ORDERS,), (ITEMS, PAYMENTS, REVIEWS))
 
 
-def load_csv_folder(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
-    """Load a folder of CSV files into the nine typed tables, and count each table's records by their fate."""
-    return load_records(read_csv_files(spark, csv_dir), output_dir)
+def load_csv_folder(spark: SparkSession, csv_dir: str, output_dir: str, crlf: bool = False) -> DataFrame:
+    """Load a folder of CSV files into the nine typed tables, and count each table's records by their fate.
+
+    Set `crlf` if some of the files have Windows line ends.
+    """
+    return load_records(read_csv_files(spark, csv_dir, crlf=crlf), output_dir)
 
 
 def load_records(records: DataFrame, output_dir: str) -> DataFrame:

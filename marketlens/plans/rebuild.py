@@ -37,19 +37,22 @@ CONTROL_MEASURES = (
 )
 
 
-def rebuild(spark: SparkSession, csv_dir: str, output_dir: str, run_id: str | None = None) -> DataFrame:
+def rebuild(
+    spark: SparkSession, csv_dir: str, output_dir: str, run_id: str | None = None, crlf: bool = False
+) -> DataFrame:
     """Rebuild everything from a folder of CSV files, and return the control report over the published facts.
 
     Give each delivery a `run_id`, and a restart skips the stages that this run has finished.
-    Without one, all stages run.
+    Without one, all stages run. Set `crlf` if some of the files have Windows line ends.
     """
 
     def view(name: str) -> DataFrame:
         return StoredTable(spark, f"{output_dir}/views/{name}").read()
 
     def load_tables() -> DataFrame:
-        report = store(load_csv_folder(spark, csv_dir, f"{output_dir}/tables"), f"{output_dir}/control/load_report")
-        return report.select(F.col("table_name").alias("relation_name"), F.col("loaded").alias("row_count"))
+        report = load_csv_folder(spark, csv_dir, f"{output_dir}/tables", crlf)
+        stored = store(report, f"{output_dir}/control/load_report")
+        return stored.selectExpr("table_name AS relation_name", "loaded AS row_count")
 
     def publish_views() -> DataFrame:
         views = build_views(Marketplace.at(spark, f"{output_dir}/tables"))

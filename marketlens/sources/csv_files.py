@@ -1,11 +1,14 @@
 """Between folders of CSV files and the table of raw records, with every byte kept.
 
-A file belongs to the table whose name starts its own name or that of a folder above it, as in
-`customers.csv`, `customers_00003.csv` or `customers/2024.csv`.
+A file belongs to the table that its name mentions, or else its folder's, as in `customers.csv`,
+`shop_customers_00003.csv` or `customers/2024.csv`. Quotes must be balanced, because they decide
+which line feeds end a record.
 """
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -13,11 +16,14 @@ from pyspark.sql.streaming import DataStreamReader
 from marketlens.functions.csv_fields import column_names
 from marketlens.functions.numbers import or_zero
 from marketlens.sources.folders import Folder
-from marketlens.sources.schemas import MODEL_TABLES, Table
+from marketlens.sources.schemas import ORDERS, TABLES_BY_NAME, Table
 from marketlens.sources.stored_table import EMPTY_PARTITION
 
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
+# What a path may call each table.
+TABLE_SPELLINGS = {**{name: name for name in TABLES_BY_NAME}, "orders": ORDERS.name}
+
 # Files up to this size are read by one task each. Larger ones are read in parallel splits.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
@@ -38,7 +44,7 @@ def write_csv_files(records: DataFrame, folder: str) -> None:
     one header: its own, or the declared column names if it has none.
     """
     file = ["table_name", "file_name"]
-    known = records.where(F.col("table_name").isin([table.name for table in MODEL_TABLES]))
+    known = records.where(F.col("table_name").isin(*TABLES_BY_NAME))
     declared_header = F.array_join(column_names(), ",").cast("binary")
     headers = (
         known.select(*file, F.when(F.col("record_no") == 0, F.col("raw_bytes")).alias("header"))
@@ -61,20 +67,23 @@ def write_csv_files(records: DataFrame, folder: str) -> None:
     )
 
 
-def read_csv_files(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def read_csv_files(
+    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES, crlf: bool = False
+) -> DataFrame:
     """All records of the files in `folder`, headers included, in the columns of `raw_csv_records`.
 
-    `record_id` is unique within one evaluation, but says nothing about order.
+    With `crlf`, a carriage return at the end of a record belongs to its line end. `record_id` is
+    unique within one evaluation, but says nothing about order.
     """
-    tables = "|".join(table.name for table in MODEL_TABLES)
-    up_to_folder = rf"\A[^/]*(?://[^/]*+)?+(?:/[^/]++){{{Folder(spark, folder).depth()}}}"
-    source = _source(F.regexp_extract("uri", rf"{up_to_folder}.*/(?:table_name=)?({tables})(?![a-z])", 1))
-
+    source = _source(_table_in_path(Folder(spark, folder).depth()))
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     records = _split_whole_files(files.where(F.col("length").between(1, whole_file_bytes)), source)
     if not files.where(F.col("length") > whole_file_bytes).isEmpty():
         lines = read_lines(spark.read, folder, min_file_bytes=whole_file_bytes + 1)
         records = records.unionByName(_join_lines(lines, source))
+    if crlf:
+        kept_bytes = F.expr("length(raw_bytes) - int(substr(raw_bytes, -1) = X'0D')")
+        records = records.withColumn("raw_bytes", F.substring("raw_bytes", 1, kept_bytes))
     return _as_raw_records(records)
 
 
@@ -160,6 +169,15 @@ def _split_starts(lines: DataFrame) -> DataFrame:
     )
 
 
+def _table_in_path(folder_depth: int) -> Column:
+    """The table of the file at `uri`, going by the path below the delivery's folder. Null if it names none."""
+    path = F.regexp_replace("uri", rf"\A[^/]*(?://[^/]*+)?+(?:/[^/]++){{{folder_depth}}}", "")
+    names = "|".join(TABLE_SPELLINGS)
+    written = F.nullif(F.regexp_extract(path, rf"/table_name=({names})/", 1), F.lit(""))
+    mentioned = F.regexp_extract(path, rf".*(?<![a-z])({names})(?![a-z])", 1)
+    return F.create_map(*map(F.lit, chain.from_iterable(TABLE_SPELLINGS.items())))[F.coalesce(written, mentioned)]
+
+
 def _source(table_name: Column) -> Column:
     """What a file's `uri` says: its table, its name and, for a written piece, the number of its first record."""
 

@@ -36,13 +36,21 @@ def test_quoted_line_breaks_may_span_several_splits(spark, tmp_path, whole_file_
         assert_same_rows(read.select("record_no", "raw_bytes"), list(enumerate(records)))
 
 
+def test_windows_line_ends_go_only_on_request_and_never_inside_quotes(spark, tmp_path):
+    (tmp_path / "sellers.csv").write_bytes(b'h\r\n"a\r\nb"\r\n')
+    assert_same_rows(read_csv_files(spark, str(tmp_path)).select("raw_bytes"), [(b"h\r",), (b'"a\r\nb"\r',)])
+    assert_same_rows(read_csv_files(spark, str(tmp_path), crlf=True).select("raw_bytes"), [(b"h",), (b'"a\r\nb"',)])
+
+
 def test_files_find_their_table_by_name_or_folder(spark, tmp_path):
     names = {
         "customers.csv": "customers",
         "order_items_00003.csv": "order_items",
         "sellers/jan 2024+ç.csv": "sellers",
         "products/product_category_name_translation.csv": "product_category_name_translation",
-        "notes.txt": "",
+        "shop_orders_dataset.csv": "marketplace_orders",
+        "reorders.csv": None,
+        "notes.txt": None,
     }
     delivery = tmp_path / "geolocation"
     for name in names:
