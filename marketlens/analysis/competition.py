@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import or_zero
 from marketlens.operators.components import lowest_connected
-from marketlens.operators.frames import materialize
+from marketlens.operators.frames import as_lookup, materialize
 from marketlens.operators.pairs import MEMBERS_PER_BLOCK, co_members
 from marketlens.operators.running import oversized_groups
 from marketlens.session import run_together
@@ -25,7 +25,7 @@ def group_rivals(items: DataFrame, crowded: int = MEMBERS_PER_BLOCK) -> DataFram
     members, rivals = run_together(
         items.sparkSession, lambda step: step(), [lambda: _find_markets(offers), lambda: _count_rivals(offers, crowded)]
     )
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("others")).hint("rebalance")
+    sizes = as_lookup(members.groupBy("group_id").agg(F.count("*").alias("others")))
     return (
         listings.select("seller_id")
         .distinct()
@@ -44,7 +44,7 @@ def group_rivals(items: DataFrame, crowded: int = MEMBERS_PER_BLOCK) -> DataFram
 
 def _find_markets(offers: DataFrame) -> DataFrame:
     """Linking each seller to a product's lowest seller connects the same sellers as all pairs would."""
-    lowest = offers.groupBy("product_id").agg(F.min("seller_id").alias("lowest")).hint("rebalance")
+    lowest = as_lookup(offers.groupBy("product_id").agg(F.min("seller_id").alias("lowest")))
     return lowest_connected(offers.join(lowest, "product_id").drop("product_id")).toDF("seller_id", "group_id")
 
 
@@ -66,7 +66,7 @@ def _count_rivals(offers: DataFrame, crowded: int) -> DataFrame:
     overlaps = materialize(_sharing(profile_offers, "profile", crowded).union(sizes.select("profile", "profile")))
 
     met = overlaps.join(sizes.toDF("other", "sellers"), "other").groupBy("profile").agg(F.sum("sellers").alias("met"))
-    in_crowds = profiles.join(met.hint("rebalance"), "profile").select("seller_id", (F.col("met") - 1).alias("rivals"))
+    in_crowds = profiles.join(as_lookup(met), "profile").select("seller_id", (F.col("met") - 1).alias("rivals"))
     elsewhere = (
         _sharing(offers.join(crowded_products, "product_id", "left_anti"), "seller_id", crowded)
         .join(profiles, "seller_id", "left")

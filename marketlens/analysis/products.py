@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import item_amount, money_total, or_zero, ratio
-from marketlens.operators.frames import materialize
+from marketlens.operators.frames import as_lookup, materialize
 from marketlens.operators.pairs import MEMBERS_PER_BLOCK, co_members
 from marketlens.operators.ranking import highest_first
 from marketlens.operators.running import oversized_groups
@@ -49,7 +49,7 @@ def find_product_pairs(items: DataFrame, large_basket: int = MEMBERS_PER_BLOCK)
     """
     baskets = materialize(items.select("order_id", "product_id").dropna().distinct())
     basket_count = baskets.agg(F.count_distinct("order_id")).scalar()
-    popularity = baskets.groupBy("product_id").count().where(F.col("count") >= 2).hint("rebalance")
+    popularity = as_lookup(baskets.groupBy("product_id").count().where(F.col("count") >= 2))
     lift = ratio("orders_both", "orders_a") * ratio(basket_count, "orders_b")
     return (
         _count_shared_baskets(baskets, large_basket)

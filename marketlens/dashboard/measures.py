@@ -16,7 +16,7 @@ from marketlens.dashboard.totals import RATIOS, over_subtotals, subtotals
 from marketlens.functions.columns import each_of, is_one_of
 from marketlens.functions.delivery import PURCHASED, after_estimate
 from marketlens.functions.numbers import ratio, total
-from marketlens.operators.frames import materialize, stack
+from marketlens.operators.frames import as_lookup, materialize, stack
 from marketlens.sources.marketplace import Marketplace
 from marketlens.sources.schemas import ORDERS
 from marketlens.views.locations import locate, zip_coordinates
@@ -127,7 +127,7 @@ def _sellers_per_group(market: Marketplace, facts: DataFrame, group: Column) ->
         .groupBy("group", "seller_id")
         .agg(F.sum("revenue").alias("revenue"), F.sum(F.when(after_estimate(), F.col("items"))).alias("late_items"))
     )
-    located = locate(market.sellers, "seller", zip_coordinates(market.geolocation).hint("rebalance"))
+    located = locate(market.sellers, "seller", as_lookup(zip_coordinates(market.geolocation)))
     return sales.join(located, "seller_id")
 
 

@@ -24,7 +24,7 @@ from marketlens.ingest.records import (
     with_fields,
     with_surrogate_key,
 )
-from marketlens.operators.frames import join_null_safe, materialize, row_counts
+from marketlens.operators.frames import as_lookup, join_null_safe, materialize, row_counts
 from marketlens.sources.csv_files import read_csv_files, write_csv_files
 from marketlens.sources.folders import fresh_folder, scratch_folder
 from marketlens.sources.marketplace import Marketplace
@@ -82,7 +82,7 @@ def _duplicates(sound: DataFrame) -> DataFrame:
         .agg(F.when(F.min("content") == F.max("content"), F.min("record_id")).alias("survivor"))
     )
     return (
-        join_null_safe(rivals, survivors.hint("rebalance"), PRIMARY_KEY)
+        join_null_safe(rivals, as_lookup(survivors), PRIMARY_KEY)
         .where(~F.col("record_id").eqNullSafe(F.col("survivor")))
         .select("record_id", F.lit("duplicate_key").alias("reason"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.csv_fields import has_multibyte, is_utf8, record_text
+from marketlens.operators.frames import as_lookup
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
 from marketlens.sources.schemas import CSV_RECORDS
@@ -32,7 +33,7 @@ def repair_records(records: DataFrame) -> DataFrame:
     text = F.when(F.col("assumed_encoding") == "utf-8", F.make_valid_utf8(record_text()))
     return (
         records.where(~is_utf8())
-        .join(utf8_files.hint("rebalance"), "file_name", "left")
+        .join(as_lookup(utf8_files), "file_name", "left")
         .fillna("windows-1252", "assumed_encoding")
         .withColumn("repaired_text", text.otherwise(decode_windows_1252(F.col("raw_bytes"))))
         .withColumn("lossy", F.col("repaired_text").contains("\N{REPLACEMENT CHARACTER}"))

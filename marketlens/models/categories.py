@@ -21,17 +21,16 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import total
 from marketlens.models.training import report_quality
-from marketlens.operators.ranking import highest_first
+from marketlens.operators.frames import materialize
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
 from marketlens.sources.stored_table import store
 
 CATEGORY = "product_category_name"
 MEASURES = ("product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
-SUGGESTION = f"product_id string, {CATEGORY} string, predicted_category string, confidence double"
 
-# The model's size: it suggests among this many of the largest categories.
-MODEL_CATEGORIES = 2000
+# Tasks are sent this many categories at a time. Any more take further passes over the products.
+CATEGORIES_PER_PASS = 1000
 
 # Logarithms are taken in hundredths, and no category is thought tighter than five of those.
 LOG_STEPS = 100
@@ -41,26 +40,28 @@ MIN_VARIANCE = 25.0
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def suggest_categories(products: DataFrame) -> DataFrame:
+def suggest_categories(products: DataFrame, categories_per_pass: int = CATEGORIES_PER_PASS) -> DataFrame:
     """Per product: its category, the `predicted_category` and the model's `confidence` in that."""
     logs = products.select(
         "product_id", CATEGORY, *(F.rint(F.log(name) * LOG_STEPS).cast("long").alias(name) for name in MEASURES)
     )
     moments = F.array(*(F.array(F.count(name), total(name), total(F.col(name) * F.col(name))) for name in MEASURES))
-    categories = (
-        logs.dropna(subset=CATEGORY)
-        .groupBy(CATEGORY)
-        .agg(F.count("*").alias("products"), moments)
-        .orderBy(*highest_first("products", CATEGORY))
-        .take(MODEL_CATEGORIES)
-    )
-    if not categories:
-        nothing = {"predicted_category": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-        return logs.drop(*MEASURES).withColumns(nothing)
-    names, sizes, sums = zip(*categories)
     overall = np.array(logs.agg(moments).first()[0])
-    model = _Model(names, np.array(sizes), np.array(sums), average=overall / np.maximum(overall[:, :1], 1))
-    return logs.mapInArrow(model.predict, SUGGESTION)
+    fitted = logs.dropna(subset=CATEGORY).groupBy(CATEGORY).agg(F.count("*"), moments)
+
+    scored = logs.withColumns(
+        {"predicted_category": F.lit(None).cast("string"), "best": F.lit(-np.inf), "combined": F.lit(-np.inf)}
+    )
+    remaining = fitted
+    while block := remaining.orderBy(CATEGORY).take(categories_per_pass):
+        names, sizes, sums = zip(*block)
+        model = _Model(names, np.array(sizes), np.array(sums), average=overall / np.maximum(overall[:, :1], 1))
+        scored = scored.mapInArrow(model.weigh, scored.schema)
+        if len(block) < categories_per_pass:
+            break
+        scored, remaining = materialize(scored), fitted.where(F.col(CATEGORY) > names[-1])
+    confidence = F.when(F.col("predicted_category").isNotNull(), F.exp(F.col("best") - F.col("combined")))
+    return scored.select("product_id", CATEGORY, "predicted_category", confidence.alias("confidence"))
 
 
 def judge_suggestions(suggestions: DataFrame) -> DataFrame:
@@ -78,7 +79,8 @@ class _Model:
     sums: np.ndarray
     average: np.ndarray
 
-    def predict(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def weigh(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Update each product's leading category, the `best` log evidence and that of all categories `combined`."""
         for batch in batches:
             names = pa.array(self.names, batch[CATEGORY].type)
             logs = np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in MEASURES]).astype(float)
@@ -91,13 +93,15 @@ class _Model:
             evidence[known, own] = self._evidence(logs[known], self.sizes[own] - 1, self.sums[own] - shares)
 
             best = evidence.max(axis=1)
-            clueless = np.isinf(best)
+            leads = best > batch["best"].to_numpy()
             # Summed from the smallest up, so that not even the order of the categories shows in the result.
-            odds = np.exp(np.sort(evidence) - np.where(clueless, 0, best)[:, None]).cumsum(axis=1)[:, -1]
-            suggestion = names.take(pa.array(evidence.argmax(axis=1), mask=clueless))
-            confidence = pa.array(1 / np.maximum(odds, 1), mask=clueless)
-            result = batch.select(["product_id", CATEGORY]).append_column("predicted_category", suggestion)
-            yield result.append_column("confidence", confidence)
+            combined = np.logaddexp.reduce(np.sort(evidence), axis=1)
+            standing = [
+                pc.if_else(leads, names.take(evidence.argmax(axis=1)), batch["predicted_category"]),
+                np.maximum(best, batch["best"]),
+                np.logaddexp(combined, batch["combined"]),
+            ]
+            yield pa.record_batch([*batch.columns[: -len(standing)], *standing], schema=batch.schema)
 
     def _evidence(self, logs: np.ndarray, size: np.ndarray, sums: np.ndarray) -> np.ndarray:
         """Per product, the log of how well a category of this size and these sums explains its measures."""

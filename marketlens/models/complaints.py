@@ -14,7 +14,7 @@ from marketlens.functions.columns import each_of
 from marketlens.functions.delivery import outcome
 from marketlens.functions.numbers import or_zero, ratio
 from marketlens.functions.text import closing_phrases, in_clauses, phrases
-from marketlens.operators.frames import materialize
+from marketlens.operators.frames import as_lookup, materialize
 from marketlens.operators.ranking import highest_first
 from marketlens.sources.marketplace import Marketplace
 from marketlens.views.orders import Part, build_order_facts
@@ -75,7 +75,7 @@ def compare_complaints(reviews: DataFrame, facts: DataFrame, topics: DataFrame)
     group, topic = Window.partitionBy("dimension", "member"), Window.partitionBy("topic")
     return (
         _worded(reviews.where(is_low_score()))
-        .join(facts.select("order_id", "main_category", "is_late").hint("rebalance"), "order_id")
+        .join(as_lookup(facts.select("order_id", "main_category", "is_late")), "order_id")
         .withColumn("topic", F.explode(F.array_append(phrases(F.col("clauses"), PHRASE_WORDS), EVERY_REVIEW)))
         .join(materialize(wanted), "topic", "left_semi")
         .select("topic", each_of(members, "dimension", "member"))

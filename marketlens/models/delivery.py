@@ -35,6 +35,7 @@ from marketlens.sources.marketplace import Marketplace
 from marketlens.sources.stored_table import StoredTable, store
 
 PROMISE_QUANTILE = 0.9
+MAX_MARGIN = 20.0
 RIDGE_PENALTY = 1e-4
 
 
@@ -61,9 +62,10 @@ def train_promise_model(parcels: DataFrame, model_dir: str, quantile: float = PR
     # Anchoring the line at the origin keeps the fit defined without any past order.
     anchor = blank_features(parcels.sparkSession).withColumn("label", F.lit(0.0))
     model = LinearRegression(regParam=RIDGE_PENALTY, solver="normal").fit(labelled.union(anchor))
-    overrun = F.col("actual_days") / _expected_days()
-    margin = model.transform(examples).agg(F.percentile_approx(overrun, quantile)).first()[0]
-    saved = {"model": save_model(model, model_dir), "margin": 1.0 if margin is None else max(margin, 0.0)}
+    # On a fixed grid, the exact percentile needs little memory and doesn't vary from run to run.
+    overrun = F.rint(clip(F.col("actual_days") / _expected_days(), 0.0, MAX_MARGIN) * 1000) / 1000
+    margin = model.transform(examples).agg(F.percentile(overrun, quantile)).first()[0]
+    saved = {"model": save_model(model, model_dir), "margin": 1.0 if margin is None else margin}
     _records_table(parcels, model_dir).replace(records, saved)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.delivery import DELIVERED, PURCHASED, delivery_duration
 from marketlens.functions.numbers import or_zero, ratio, total
-from marketlens.operators.frames import materialize
+from marketlens.operators.frames import as_lookup, materialize
 from marketlens.sources.marketplace import Marketplace
 from marketlens.views.sellers import build_shipments
 
@@ -53,7 +53,7 @@ def fit_seller_effects(lanes: DataFrame, penalty: float = PENALTY) -> DataFrame:
 
 def _zip_effects(lanes: DataFrame, unexplained_days: Column, penalty: float) -> DataFrame:
     effect = F.sum(unexplained_days) / (F.sum("shipments") + penalty)
-    return lanes.groupBy("zip").agg(effect.alias("zip_effect")).hint("rebalance")
+    return as_lookup(lanes.groupBy("zip").agg(effect.alias("zip_effect")))
 
 
 def _conjugate_gradients(sellers: DataFrame, lanes: DataFrame, penalty: float) -> DataFrame:

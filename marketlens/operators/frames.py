@@ -16,10 +16,8 @@ from marketlens.sources.folders import scratch_folder
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `rows` once into the cluster's shared folder and continue from the written table.
 
-    The table survives lost executors and cuts the lineage. Spark also learns its true size, so
-    a join broadcasts it only if it is small, and otherwise shuffles it in the plain form that
-    lets adaptive execution split the hot keys of the other side. Neither happens when an
-    aggregate feeds the join directly.
+    The table survives lost executors and cuts the lineage. It also serves as `as_lookup` does,
+    and Spark knows its size before the other side of a join is shuffled at all.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
@@ -40,6 +38,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def as_lookup(derived: DataFrame) -> DataFrame:
+    """Prepare an aggregate or a join result for a join with rows whose keys may be hot.
+
+    Fed straight into the join, it hides its size and keeps adaptive execution from splitting hot
+    keys. Behind a shuffle of its own, Spark broadcasts it if it turns out small and splits them if not.
+    """
+    return derived.hint("rebalance")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name."""
     return reduce(DataFrame.unionByName, frames)

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.sources.folders import Folder
@@ -44,6 +45,18 @@ def start_stream(
         return writer.trigger(**trigger).start()
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it. Run it in update mode.
+
+    `dropDuplicates` would send every copy of a row to one task. An aggregate merges the copies
+    before the shuffle, and Spark fixes each batch's timestamp in the checkpoint, so a replayed
+    batch gives the same rows.
+    """
+    stamped = rows.withColumn("batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*rows.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return seen.where("is_new").drop("is_new")
+
+
 def replay(rows: DataFrame, landing: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Land a table's rows as files and read them back as a stream of about `batches` batches.
 

@@ -10,22 +10,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.changes.orders import winning_updates
 from marketlens.functions.delivery import DELIVERED, ESTIMATED, is_awaited, is_late
+from marketlens.functions.numbers import total
 from marketlens.functions.times import whole_days
+from marketlens.operators.frames import cached, join_null_safe
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
 from marketlens.sources.schemas import TIME
 from marketlens.sources.stored_table import StoredTable
-from marketlens.streaming.runner import CATCH_UP, Trigger, replay, start_stream
+from marketlens.streaming.runner import CATCH_UP, Trigger, first_arrivals, replay, start_stream
 from marketlens.streaming.sinks import LiveTable, append_once
 
 MAX_LAG = timedelta(days=7)
+HOUR_AND_STATUS = ("window_start", "order_status")
 
 # The batch id under which the stored orders enter, ahead of the stream's first batch.
 STARTING_BATCH = -1
 
 
 def hourly_updates(spark: SparkSession, output_dir: str) -> LiveTable:
-    return LiveTable(spark, f"{output_dir}/hourly_updates", ["window_start", "order_status"])
+    return LiveTable(spark, f"{output_dir}/hourly_updates", HOUR_AND_STATUS)
 
 
 def too_late_updates(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -36,35 +39,42 @@ def overdue_orders(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, f"{output_dir}/overdue_orders")
 
 
-def follow_feed(updates: DataFrame, output_dir: str, trigger: Trigger = CATCH_UP) -> list[StreamingQuery]:
+def follow_feed(updates: DataFrame, output_dir: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
     """Keep `hourly_updates` up to date, and send updates that lag by over a week to `too_late_updates`.
 
     Lateness is a property of the message, not of when it is read. There is no watermark,
     because a repeat must be recognised however long after the original it comes.
     """
-    lag = F.col("sent_at") - F.col("changed_at")
-    hourly = (
-        updates.where(lag <= MAX_LAG)
-        .select("update_id", "changed_at", "order_status", is_late().alias("is_late"), lag.cast("long").alias("lag"))
-        .dropDuplicates(["update_id"])
-        .groupBy(F.window("changed_at", "1 hour")["start"].alias("window_start"), "order_status")
-        .agg(
-            F.count("*").alias("updates_count"),
-            F.count_if(F.col("is_late") == 1).alias("late_deliveries"),
-            F.max("lag").alias("max_lag_seconds"),
-        )
-    )
-    too_late = updates.where(lag > MAX_LAG).dropDuplicates(["update_id"])
     hours = hourly_updates(updates.sparkSession, output_dir)
     side_table = too_late_updates(updates.sparkSession, output_dir)
+    lag = F.col("sent_at") - F.col("changed_at")
+    messages = updates.select(
+        "update_id",
+        F.window("changed_at", "1 hour")["start"].alias("window_start"),
+        "order_status",
+        is_late().alias("late_deliveries"),
+        lag.cast("long").alias("max_lag_seconds"),
+        F.when(lag > MAX_LAG, F.struct(*updates.columns)).alias("too_late"),
+    )
 
-    def set_aside(batch: DataFrame, batch_id: int) -> None:
-        append_once(side_table, batch, batch_id)
-
-    return [
-        start_stream(hourly, "update", hours.upsert, f"{output_dir}/checkpoints/hourly_updates", trigger),
-        start_stream(too_late, "append", set_aside, f"{output_dir}/checkpoints/too_late_updates", trigger),
-    ]
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as new:
+            append_once(side_table, new.dropna(subset="too_late").select("too_late.*"), batch_id)
+            totals = _add_up(new.where("too_late IS NULL").withColumn("updates_count", F.lit(1)))
+            if hours.exists():
+                earlier = join_null_safe(hours.read(), totals, HOUR_AND_STATUS, "left_semi")
+                totals = _add_up(earlier.unionByName(totals))
+            hours.upsert(totals, batch_id)
+
+    return start_stream(first_arrivals(messages), "update", on_batch, f"{output_dir}/checkpoints/update_feed", trigger)
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*HOUR_AND_STATUS).agg(
+        F.sum("updates_count").alias("updates_count"),
+        total("late_deliveries").alias("late_deliveries"),
+        F.max("max_lag_seconds").alias("max_lag_seconds"),
+    )
 
 
 def follow_deadlines(
@@ -103,8 +113,7 @@ def stream_update_windows(spark: SparkSession, data_dir: str, output_dir: str |
     """Replay the change feed as a stream, counting it per hour and status without repeats or very late messages."""
     output_dir = output_dir or fresh_folder(spark, "live")
     updates = replay(Marketplace.at(spark, data_dir).updates, f"{output_dir}/landing/updates")
-    for stream in follow_feed(updates, output_dir):
-        stream.awaitTermination()
+    follow_feed(updates, output_dir).awaitTermination()
     return hourly_updates(spark, output_dir).read()
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import DecimalType
 
 from marketlens.functions.delivery import after_estimate, delay_days
 from marketlens.functions.numbers import MONEY, rounded_mean, total
+from marketlens.operators.frames import as_lookup
 from marketlens.sources.marketplace import Marketplace
 from marketlens.views.locations import locate, zip_coordinates
 from marketlens.views.reviews import order_scores
@@ -63,8 +64,7 @@ def seller_totals(market: Marketplace, reviews: bool = False) -> DataFrame:
 
 def build_seller_performance(market: Marketplace, reviews: bool = True) -> DataFrame:
     """One row per seller with sales. The mean delay covers late items only, so early ones can't hide it."""
-    # Rebalancing shows Spark the size of the coordinates: it broadcasts them, or else splits hot prefixes.
-    coordinates = zip_coordinates(market.geolocation).hint("rebalance")
+    coordinates = as_lookup(zip_coordinates(market.geolocation))
     return locate(seller_totals(market, reviews), "seller", coordinates).select(
         "seller_id",
         "seller_city",

@@ -132,6 +132,11 @@ def test_a_products_own_category_does_not_reach_its_prediction(spark, awkward_di
     assert_same_rows(after, before, tolerance=0)
 
 
+def test_categories_beyond_one_pass_are_weighed_too(spark, awkward_dir):
+    products = Marketplace.at(spark, awkward_dir).products
+    assert_same_rows(suggest_categories(products, categories_per_pass=5), suggest_categories(products))
+
+
 def test_only_a_product_with_nothing_to_learn_from_gets_no_suggestion(spark):
     suggestions = suggest_categories(frame(spark, PRODUCTS, [("known", "cama"), ("bare",)]))
     assert_same_rows(suggestions, [("known", "cama", None, None), ("bare", None, "cama", 1.0)])

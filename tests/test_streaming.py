@@ -17,6 +17,8 @@ from marketlens.streaming.reviews import (
 from marketlens.streaming.sinks import LiveTable
 from marketlens.streaming.updates import (
     follow_deadlines,
+    follow_feed,
+    hourly_updates,
     overdue_orders,
     stream_overdue_orders,
     stream_update_windows,
@@ -45,8 +47,6 @@ def crash(spark, awkward_dir, tmp_path, stop_at):
         stop_at(table, commit=2)
         with pytest.raises(StreamingQueryException, match="stopped for the test"):
             job(spark, awkward_dir, str(tmp_path))
-        for stream in spark.streams.active:
-            stream.stop()
 
     return run
 
@@ -75,6 +75,20 @@ def test_each_too_late_update_is_set_aside_once(spark, awkward_dir, tmp_path, cr
     assert_same_rows(too_late_updates(spark, str(tmp_path)).read(), expected)
 
 
+def test_a_repeat_counts_once_however_late_it_comes(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "feed", ORDER_UPDATES)
+    old, new = (
+        {"update_id": year, "changed_at": datetime(year, 1, 1, 9, 59), "sent_at": datetime(year, 1, 8, 9, 59)}
+        for year in (2020, 2024)
+    )
+    for arriving in ([old, old], [new], [old]):
+        inbox.deliver(*arriving)
+        follow_feed(inbox.stream, str(tmp_path)).awaitTermination()
+    week = 7 * 24 * 3600
+    expected = [(datetime(year, 1, 1, 9), None, 1, 0, week) for year in (2020, 2024)]
+    assert_same_rows(hourly_updates(spark, str(tmp_path)).read(), expected)
+
+
 def test_an_order_falls_overdue_without_a_message_and_a_delivery_withdraws_the_alert(spark, tmp_path):
     due = datetime(2024, 9, 10)
     orders = frame(spark, ORDERS, [{"order_id": "quiet", "order_estimated_delivery_date": due}])
