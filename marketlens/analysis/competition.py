@@ -10,7 +10,6 @@ from marketlens.operators.components import lowest_connected
 from marketlens.operators.frames import as_lookup, materialize
 from marketlens.operators.pairs import MEMBERS_PER_BLOCK, co_members
 from marketlens.operators.running import oversized_groups
-from marketlens.session import run_together
 from marketlens.sources.marketplace import Marketplace
 
 
@@ -22,9 +21,7 @@ def group_rivals(items: DataFrame, crowded: int = MEMBERS_PER_BLOCK) -> DataFram
     """
     listings = materialize(items.select("seller_id", "product_id").dropna(subset="seller_id").distinct())
     offers = listings.dropna()
-    members, rivals = run_together(
-        items.sparkSession, lambda step: step(), [lambda: _find_markets(offers), lambda: _count_rivals(offers, crowded)]
-    )
+    members, rivals = _find_markets(offers), _count_rivals(offers, crowded)
     sizes = as_lookup(members.groupBy("group_id").agg(F.count("*").alias("others")))
     return (
         listings.select("seller_id")
@@ -59,6 +56,7 @@ def _count_rivals(offers: DataFrame, crowded: int) -> DataFrame:
         return _sharing(offers, "seller_id", crowded).groupBy("seller_id").agg(F.count("*").alias("rivals"))
 
     crowded_offers = offers.join(crowded_products, "product_id", "left_semi")
+    # 128 bits stand for the set of products, which for one seller may be too long to hold as a list.
     fingerprint = F.concat_ws("-", *(F.hex(F.bit_xor(F.xxhash64(F.lit(half), "product_id"))) for half in range(2)))
     profiles = materialize(crowded_offers.groupBy("seller_id").agg(fingerprint.alias("profile")))
     sizes = materialize(profiles.groupBy("profile").count())

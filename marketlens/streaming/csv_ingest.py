@@ -17,7 +17,7 @@ from marketlens.sources.folders import Folder, fresh_folder
 from marketlens.sources.marketplace import Marketplace
 from marketlens.sources.schemas import ITEMS, Table
 from marketlens.sources.stored_table import StoredTable
-from marketlens.streaming.runner import CATCH_UP, REPLAY_BATCHES, Trigger, start_stream
+from marketlens.streaming.runner import CATCH_UP, REPLAY_BATCHES, Pace, start_stream
 from marketlens.streaming.sinks import append_once
 
 
@@ -27,7 +27,7 @@ def ingested(spark: SparkSession, output_dir: str, table: Table) -> tuple[Stored
 
 
 def follow_csv_folder(
-    spark: SparkSession, csv_dir: str, output_dir: str, table: Table = ITEMS, trigger: Trigger = CATCH_UP
+    spark: SparkSession, csv_dir: str, output_dir: str, table: Table = ITEMS, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Append the records of one table's new files to `ingested`. Files must appear whole, by a rename."""
     tables = ingested(spark, output_dir, table)
@@ -37,7 +37,7 @@ def follow_csv_folder(
             run_together(spark, lambda output: append_once(*output, batch_id), zip(tables, _sort_out(judged, table)))
 
     checkpoint = f"{output_dir}/checkpoints/{table.name}"
-    return start_stream(read_lines(spark.readStream, csv_dir), "append", on_batch, checkpoint, trigger)
+    return start_stream(read_lines(spark.readStream, csv_dir), "append", on_batch, checkpoint, pace)
 
 
 def _sort_out(judged: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
@@ -60,10 +60,11 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     output_dir = output_dir or fresh_folder(spark, "live")
     records = of_tables(Marketplace.at(spark, data_dir).csv_records, ITEMS)
     landing = Folder(spark, f"{output_dir}/landing/item_files")
+    pace = Pace.to_replay(records)
     for wave in range(REPLAY_BATCHES):
         files = records.where(F.pmod(F.xxhash64("file_name"), REPLAY_BATCHES) == wave)
         landing.add_folder_once(f"wave-{wave}", partial(write_csv_files, files))
-        follow_csv_folder(spark, landing.path, output_dir).awaitTermination()
+        follow_csv_folder(spark, landing.path, output_dir, ITEMS, pace).awaitTermination()
     accepted, quarantine = ingested(spark, output_dir, ITEMS)
     if not accepted.exists():
         # No file has landed, so no batch has created the tables.

@@ -8,16 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlens.operators.frames import join_null_safe
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
-from marketlens.streaming.runner import CATCH_UP, Trigger, replay, start_stream
+from marketlens.streaming.runner import CATCH_UP, Pace, replay, start_stream
 from marketlens.streaming.sinks import LiveTable
 from marketlens.views.locations import TALLY_KEY, centroids_from_tallies, tally_samples
 
 
 def live_centroids(spark: SparkSession, output_dir: str) -> LiveTable:
+    """The table of each zip prefix's samples, mean coordinate, city and state."""
     return LiveTable(spark, f"{output_dir}/zip_centroids", ["zip_code_prefix"])
 
 
-def follow_samples(geolocation: DataFrame, output_dir: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+def follow_samples(geolocation: DataFrame, output_dir: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep `live_centroids` up to date.
 
     The state is one tally per prefix and spelling. The prefixes that a batch touches are derived
@@ -32,12 +33,13 @@ def follow_samples(geolocation: DataFrame, output_dir: str, trigger: Trigger = C
         centroids.upsert(centroids_from_tallies(touched), batch_id)
 
     checkpoint = f"{output_dir}/checkpoints/zip_centroids"
-    return start_stream(tally_samples(geolocation), "update", on_batch, checkpoint, trigger)
+    return start_stream(tally_samples(geolocation), "update", on_batch, checkpoint, pace)
 
 
 def stream_zip_centroids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the location samples as a stream, maintaining each prefix's mean coordinate and usual city."""
     output_dir = output_dir or fresh_folder(spark, "live")
-    samples = replay(Marketplace.at(spark, data_dir).geolocation, f"{output_dir}/landing/geolocation")
-    follow_samples(samples, output_dir).awaitTermination()
+    samples = Marketplace.at(spark, data_dir).geolocation
+    stream = replay(samples, f"{output_dir}/landing/geolocation")
+    follow_samples(stream, output_dir, Pace.to_replay(samples)).awaitTermination()
     return live_centroids(spark, output_dir).read()

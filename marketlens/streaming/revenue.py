@@ -11,15 +11,16 @@ from marketlens.functions.numbers import item_amount, money_total
 from marketlens.functions.times import day_of
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
-from marketlens.streaming.runner import CATCH_UP, Trigger, replay, start_stream
+from marketlens.streaming.runner import CATCH_UP, Pace, replay, start_stream
 from marketlens.streaming.sinks import LiveTable, on_days_of
 
 
 def daily_revenue(spark: SparkSession, output_dir: str) -> LiveTable:
+    """The table of orders, items and revenue per purchase date."""
     return LiveTable(spark, f"{output_dir}/daily_revenue", ["purchase_date"])
 
 
-def follow_sales(orders: DataFrame, items: DataFrame, output_dir: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+def follow_sales(orders: DataFrame, items: DataFrame, output_dir: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep `daily_revenue` up to date, whichever of an order and its items arrives first.
 
     A stream-stream join would keep every item for ever, all of an order's in one task. Summing
@@ -50,7 +51,7 @@ def follow_sales(orders: DataFrame, items: DataFrame, output_dir: str, trigger:
         )
         daily.upsert(days, batch_id)
 
-    return start_stream(per_order, "update", on_batch, f"{output_dir}/checkpoints/daily_revenue", trigger)
+    return start_stream(per_order, "update", on_batch, f"{output_dir}/checkpoints/daily_revenue", pace)
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,5 +60,5 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, output_dir: str | N
     market = Marketplace.at(spark, data_dir)
     orders = replay(market.orders, f"{output_dir}/landing/orders")
     items = replay(market.items, f"{output_dir}/landing/items")
-    follow_sales(orders, items, output_dir).awaitTermination()
+    follow_sales(orders, items, output_dir, Pace.to_replay(market.items)).awaitTermination()
     return daily_revenue(spark, output_dir).read()

@@ -11,7 +11,7 @@ from marketlens.functions.times import day_of
 from marketlens.operators.frames import cached
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
-from marketlens.streaming.runner import CATCH_UP, Trigger, replay, start_stream
+from marketlens.streaming.runner import CATCH_UP, Pace, replay, start_stream
 from marketlens.streaming.sinks import LiveTable, on_days_of
 from marketlens.views.reviews import is_low_score, newest_review
 
@@ -24,24 +24,26 @@ WINDOW_TOTALS = ("reviews_count", "low_reviews", "score_sum")
 
 
 def current_reviews(spark: SparkSession, output_dir: str) -> LiveTable:
+    """The table of each order's current review."""
     return LiveTable(spark, f"{output_dir}/current_reviews", ["order_id"])
 
 
 def seller_alerts(spark: SparkSession, output_dir: str) -> LiveTable:
+    """The table of open alerts, one per seller and four-week window."""
     return LiveTable(spark, f"{output_dir}/seller_alerts", SELLER_WINDOW)
 
 
-def follow_latest_reviews(reviews: DataFrame, output_dir: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+def follow_latest_reviews(reviews: DataFrame, output_dir: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep `current_reviews` up to date. The state is each order's newest review and its review count."""
     current = (
         reviews.dropna(subset="order_id").groupBy("order_id").agg(*newest_review(), F.count("*").alias("reviews_seen"))
     )
     table = current_reviews(reviews.sparkSession, output_dir)
-    return start_stream(current, "update", table.upsert, f"{output_dir}/checkpoints/current_reviews", trigger)
+    return start_stream(current, "update", table.upsert, f"{output_dir}/checkpoints/current_reviews", pace)
 
 
 def follow_seller_reviews(
-    reviews: DataFrame, items: DataFrame, output_dir: str, trigger: Trigger = CATCH_UP
+    reviews: DataFrame, items: DataFrame, output_dir: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep `seller_alerts` up to date, raising and withdrawing alerts as the windows' totals change.
 
@@ -61,7 +63,7 @@ def follow_seller_reviews(
         alerts.upsert(news.select(*columns), batch_id, keep=_is_alarming())
 
     usable = reviews.select("order_id", "review_score", "review_answer_timestamp").dropna()
-    return start_stream(usable, "append", on_batch, f"{output_dir}/checkpoints/seller_alerts", trigger)
+    return start_stream(usable, "append", on_batch, f"{output_dir}/checkpoints/seller_alerts", pace)
 
 
 def _sum_by_order_and_week(reviews: DataFrame) -> DataFrame:
@@ -101,8 +103,9 @@ def _is_alarming() -> Column:
 def stream_latest_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the reviews as a stream, keeping one current review per order."""
     output_dir = output_dir or fresh_folder(spark, "live")
-    reviews = replay(Marketplace.at(spark, data_dir).reviews, f"{output_dir}/landing/reviews")
-    follow_latest_reviews(reviews, output_dir).awaitTermination()
+    reviews = Marketplace.at(spark, data_dir).reviews
+    stream = replay(reviews, f"{output_dir}/landing/reviews")
+    follow_latest_reviews(stream, output_dir, Pace.to_replay(reviews)).awaitTermination()
     return current_reviews(spark, output_dir).read()
 
 
@@ -110,6 +113,6 @@ def stream_seller_review_alerts(spark: SparkSession, data_dir: str, output_dir:
     """Replay the reviews as a stream, alerting on sellers whose reviews turn bad within four weeks."""
     output_dir = output_dir or fresh_folder(spark, "live")
     market = Marketplace.at(spark, data_dir)
-    reviews = replay(market.reviews, f"{output_dir}/landing/reviews")
-    follow_seller_reviews(reviews, market.items, output_dir).awaitTermination()
+    stream = replay(market.reviews, f"{output_dir}/landing/reviews")
+    follow_seller_reviews(stream, market.items, output_dir, Pace.to_replay(market.items)).awaitTermination()
     return seller_alerts(spark, output_dir).read()

@@ -3,25 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlens.session import SHUFFLE_PARTITIONS, settings
 from marketlens.sources.folders import Folder
 
-Trigger = Mapping[str, object]
-
-# Process what has arrived, then stop. Pass {"processingTime": "1 minute"} to keep running.
-CATCH_UP: Trigger = {"availableNow": True}
-
 REPLAY_BATCHES = 3
-MIN_ROWS_PER_FILE = 25_000
+
+# Fewer rows than this are not worth a file or a state store of their own.
+MIN_ROWS_PER_TASK = 25_000
 
 # No row is ever dropped for being late, so state grows with the keys and belongs on disk.
-STATE_SETTINGS = {
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -29,20 +27,44 @@ STATE_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How a stream runs.
+
+    With an `interval` such as "1 minute" it keeps running; without one it processes what has
+    arrived and stops. `partitions` overrides the session's shuffle partitions, which the first
+    start fixes for the life of the checkpoint.
+    """
+
+    interval: str | None = None
+    partitions: int | None = None
+
+    @classmethod
+    def to_replay(cls, rows: DataFrame) -> Pace:
+        """Catch up with no more partitions than these rows can fill. Streams can't merge small ones adaptively."""
+        useful = math.ceil(rows.count() / MIN_ROWS_PER_TASK)
+        return cls(partitions=max(1, min(useful, int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)))))
+
+
+CATCH_UP = Pace()
+
+
 def start_stream(
-    rows: DataFrame, output_mode: str, on_batch: Callable[[DataFrame, int], object], checkpoint: str, trigger: Trigger
+    rows: DataFrame, output_mode: str, on_batch: Callable[[DataFrame, int], object], checkpoint: str, pace: Pace
 ) -> StreamingQuery:
     """Start a stream, or resume it if `checkpoint` has been used before.
 
     After a stop, Spark hands the unfinished batch to `on_batch` again under the same id.
     """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        on_batch(batch, batch_id)
-
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle).option("checkpointLocation", checkpoint)
-    with _defaults(rows.sparkSession, STATE_SETTINGS):
-        return writer.trigger(**trigger).start()
+    spark = rows.sparkSession
+    own_settings = {name: value for name, value in STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+    if pace.partitions:
+        own_settings[SHUFFLE_PARTITIONS] = str(pace.partitions)
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
+    # A stream copies the session's settings as it starts.
+    with settings(spark, own_settings):
+        return writer.start(checkpointLocation=checkpoint)
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
@@ -63,27 +85,13 @@ def replay(rows: DataFrame, landing: str, batches: int = REPLAY_BATCHES) -> Data
     If `landing` is already filled, nothing lands again and a stream with its old checkpoint resumes.
     """
     spark = rows.sparkSession
-    folder = Folder(spark, landing)
 
     def land(path: str) -> None:
         per_batch = math.ceil(rows.count() / batches)
-        per_task = max(MIN_ROWS_PER_FILE, per_batch // spark.sparkContext.defaultParallelism)
+        per_task = max(MIN_ROWS_PER_TASK, per_batch // spark.sparkContext.defaultParallelism)
         rows.write.option("maxRecordsPerFile", min(per_batch, per_task)).parquet(path)
 
-    folder.add_folder_once("rows", land)
+    Folder(spark, landing).add_folder_once("rows", land)
     files = spark.read.schema(rows.schema).parquet(f"{landing}/rows").inputFiles()
     reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", math.ceil(len(files) / batches))
     return reader.parquet(f"{landing}/rows")
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not made, for as long as a starting stream needs to copy them."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)

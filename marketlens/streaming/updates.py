@@ -17,7 +17,7 @@ from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
 from marketlens.sources.schemas import TIME
 from marketlens.sources.stored_table import StoredTable
-from marketlens.streaming.runner import CATCH_UP, Trigger, first_arrivals, replay, start_stream
+from marketlens.streaming.runner import CATCH_UP, Pace, first_arrivals, replay, start_stream
 from marketlens.streaming.sinks import LiveTable, append_once
 
 MAX_LAG = timedelta(days=7)
@@ -28,18 +28,21 @@ STARTING_BATCH = -1
 
 
 def hourly_updates(spark: SparkSession, output_dir: str) -> LiveTable:
+    """The table of updates, late deliveries and largest lag per hour and status."""
     return LiveTable(spark, f"{output_dir}/hourly_updates", HOUR_AND_STATUS)
 
 
 def too_late_updates(spark: SparkSession, output_dir: str) -> StoredTable:
+    """The table of updates that were sent too late to count, each once."""
     return StoredTable(spark, f"{output_dir}/too_late_updates")
 
 
 def overdue_orders(spark: SparkSession, output_dir: str) -> StoredTable:
+    """The table of open alerts, one per overdue order."""
     return StoredTable(spark, f"{output_dir}/overdue_orders")
 
 
-def follow_feed(updates: DataFrame, output_dir: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+def follow_feed(updates: DataFrame, output_dir: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep `hourly_updates` up to date, and send updates that lag by over a week to `too_late_updates`.
 
     Lateness is a property of the message, not of when it is read. There is no watermark,
@@ -66,7 +69,7 @@ def follow_feed(updates: DataFrame, output_dir: str, trigger: Trigger = CATCH_UP
                 totals = _add_up(earlier.unionByName(totals))
             hours.upsert(totals, batch_id)
 
-    return start_stream(first_arrivals(messages), "update", on_batch, f"{output_dir}/checkpoints/update_feed", trigger)
+    return start_stream(first_arrivals(messages), "update", on_batch, f"{output_dir}/checkpoints/update_feed", pace)
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
@@ -77,9 +80,7 @@ def _add_up(counts: DataFrame) -> DataFrame:
     )
 
 
-def follow_deadlines(
-    orders: DataFrame, updates: DataFrame, output_dir: str, trigger: Trigger = CATCH_UP
-) -> StreamingQuery:
+def follow_deadlines(orders: DataFrame, updates: DataFrame, output_dir: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep `overdue_orders` up to date: awaited orders whose estimate is a day or more before the clock.
 
     The clock is the latest change seen for any order. Only the awaited orders are stored, and
@@ -106,14 +107,15 @@ def follow_deadlines(
         alerts.replace(overdue, {"clock": clock})
 
     checkpoint = f"{output_dir}/checkpoints/overdue_orders"
-    return start_stream(winning_updates(updates).select(*state), "update", on_batch, checkpoint, trigger)
+    return start_stream(winning_updates(updates).select(*state), "update", on_batch, checkpoint, pace)
 
 
 def stream_update_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the change feed as a stream, counting it per hour and status without repeats or very late messages."""
     output_dir = output_dir or fresh_folder(spark, "live")
-    updates = replay(Marketplace.at(spark, data_dir).updates, f"{output_dir}/landing/updates")
-    follow_feed(updates, output_dir).awaitTermination()
+    updates = Marketplace.at(spark, data_dir).updates
+    stream = replay(updates, f"{output_dir}/landing/updates")
+    follow_feed(stream, output_dir, Pace.to_replay(updates)).awaitTermination()
     return hourly_updates(spark, output_dir).read()
 
 
@@ -121,6 +123,6 @@ def stream_overdue_orders(spark: SparkSession, data_dir: str, output_dir: str |
     """Replay the change feed as a stream, listing the orders that have passed their estimate undelivered."""
     output_dir = output_dir or fresh_folder(spark, "live")
     market = Marketplace.at(spark, data_dir)
-    updates = replay(market.updates, f"{output_dir}/landing/updates")
-    follow_deadlines(market.orders, updates, output_dir).awaitTermination()
+    stream = replay(market.updates, f"{output_dir}/landing/updates")
+    follow_deadlines(market.orders, stream, output_dir, Pace.to_replay(market.updates)).awaitTermination()
     return overdue_orders(spark, output_dir).read()

@@ -6,10 +6,10 @@ from pathlib import Path
 
 import pytest
 
-from marketlens.session import build_session
+from marketlens.session import build_session, settings
 from marketlens.sources.folders import Folder
 from tests.awkward import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")

@@ -4,10 +4,11 @@ import random
 
 import pytest
 
+from marketlens.session import settings
 from marketlens.sources import csv_files
 from marketlens.sources.csv_files import read_csv_files, write_csv_files
 from marketlens.sources.marketplace import Marketplace
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows
 
 WHOLE, IN_SPLITS = 10**6, 0
 

@@ -12,11 +12,12 @@ from marketlens.operators.frames import materialize
 from marketlens.plans.tables import create_tables
 from marketlens.quality.audits import audit_addresses
 from marketlens.quality.reconcile import bridge_revenue
+from marketlens.session import settings
 from marketlens.sources.marketplace import Marketplace
 from marketlens.sources.schemas import CUSTOMERS, ITEMS, ORDERS, Table
 from marketlens.views.catalog import build_views
 from marketlens.views.orders import build_order_facts, order_facts
-from tests.support import assert_same_rows, defined, executed_plan, settings
+from tests.support import assert_same_rows, defined, executed_plan
 
 
 @pytest.fixture(autouse=True)

@@ -9,11 +9,14 @@ from marketlens.streaming.csv_ingest import stream_csv_ingest
 from marketlens.streaming.locations import stream_zip_centroids
 from marketlens.streaming.revenue import stream_daily_revenue
 from marketlens.streaming.reviews import (
+    current_reviews,
+    follow_latest_reviews,
     follow_seller_reviews,
     seller_alerts,
     stream_latest_reviews,
     stream_seller_review_alerts,
 )
+from marketlens.streaming.runner import Pace
 from marketlens.streaming.sinks import LiveTable
 from marketlens.streaming.updates import (
     follow_deadlines,
@@ -120,6 +123,21 @@ def test_good_reviews_withdraw_a_seller_alert(spark, tmp_path):
     assert_same_rows(alerts_after(5), [])
 
 
+def test_a_running_stream_follows_new_files_and_leaves_the_session_as_it_was(spark, tmp_path):
+    session_settings = spark.conf.getAll
+    inbox = Inbox(spark, tmp_path / "reviews", REVIEWS)
+    stream = follow_latest_reviews(inbox.stream, str(tmp_path), Pace("100 milliseconds", partitions=2))
+    try:
+        for score, day in ((5, 2), (1, 1)):
+            inbox.deliver({"order_id": "o1", "review_score": score, "review_creation_date": datetime(2024, 1, day)})
+            stream.processAllAvailable()
+        assert "rocksdbGetCount" in stream.lastProgress["stateOperators"][0]["customMetrics"]
+    finally:
+        stream.stop()
+    assert_same_rows(current_reviews(spark, str(tmp_path)).read(), [("o1", 5, datetime(2024, 1, 2), 2)])
+    assert spark.conf.getAll == session_settings
+
+
 def test_a_live_table_keeps_its_rows_through_replays_and_compactions(spark, tmp_path):
     table = LiveTable(spark, str(tmp_path), ["key"], compact_after=2)
     batches = [[("a", 1), (None, 1)], [("b", 2)], [("a", -1), (None, 3)], [("c", 4)], [("b", -1)], [("a", 6)]]
