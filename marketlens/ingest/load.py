@@ -136,13 +136,12 @@ def load_csv_tables(spark: SparkSession, data_dir: str, output_dir: str | None =
     return load_csv_folder(spark, unpack_delivery(spark, data_dir), output_dir or fresh_folder(spark, "tables"))
 
 
-def load_reviews_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the reviews with their free text intact and a surrogate key, because review ids repeat."""
+def load_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None, table: Table = ORDERS) -> DataFrame:
+    """Load one table's records with their declared types, without comparing them with other records."""
     output_dir = output_dir or fresh_folder(spark, "tables")
-    return load_one_table(Marketplace.at(spark, data_dir).csv_records, REVIEWS, output_dir)
+    return load_one_table(Marketplace.at(spark, data_dir).csv_records, table, output_dir)
 
 
-def load_orders_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the order records with their declared types, without comparing them with other records."""
-    output_dir = output_dir or fresh_folder(spark, "tables")
-    return load_one_table(Marketplace.at(spark, data_dir).csv_records, ORDERS, output_dir)
+def load_reviews_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the reviews with their free text intact and a surrogate key, because review ids repeat."""
+    return load_csv(spark, data_dir, output_dir, REVIEWS)

@@ -78,7 +78,7 @@ def _window_increments(weekly: DataFrame, items: DataFrame) -> DataFrame:
     """What each week adds to its sellers' windows, which start on its Monday and the Mondays before."""
     sellers = items.join(weekly, "order_id", "left_semi").select("order_id", "seller_id").dropna().distinct()
     starts = F.array(*(F.date_sub("monday", 7 * weeks) for weeks in range(WINDOW_WEEKS)))
-    return _add_up(sellers.join(weekly, "order_id").withColumn("window_start", F.explode(starts)))
+    return _add_up(weekly.join(sellers, "order_id").withColumn("window_start", F.explode(starts)))
 
 
 def _new_totals(totals: LiveTable, increments: DataFrame) -> DataFrame:
