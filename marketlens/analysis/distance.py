@@ -43,7 +43,7 @@ def band_by_distance(routed: DataFrame, band_km: int = BAND_KM) -> DataFrame:
 def measure_reach(market: Marketplace, reach_km: float = REACH_KM) -> DataFrame:
     """Per customer zip prefix on the globe: its customers, the sellers within reach and the nearest one."""
     places = materialize(zip_coordinates(market.geolocation)).where(on_globe(F.col("lat"), F.col("lng")))
-    customers = (
+    customers = materialize(
         market.customers.groupBy(F.col("customer_zip_code_prefix").alias("zip_code_prefix"))
         .agg(F.count("*").alias("customers_count"))
         .join(places, "zip_code_prefix")

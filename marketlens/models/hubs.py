@@ -58,6 +58,7 @@ def place_hubs(destinations: DataFrame, hubs: int = HUBS, iterations: int = ITER
 
 
 def _constant(state: list[dict]) -> Column:
+    """The hubs as one array constant. Unlike separate numbers, it lets every iteration reuse the compiled code."""
     return F.from_json(F.lit(json.dumps(state)), HUB_LIST)
 
 

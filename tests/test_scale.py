@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.analysis.distance import sellers_within_reach
 from marketlens.analysis.products import top_products_by_category
 from marketlens.dashboard.overview import headline_kpis
 from marketlens.dashboard.sellers import top_sellers
@@ -78,6 +79,11 @@ def test_a_report_reads_only_the_tables_that_it_needs(spark, sample_dir):
     assert tables == {"marketplace_orders", "order_items", "order_reviews"}
 
 
+def test_the_proximity_search_is_not_packed_into_one_task(spark, sample_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert "REPARTITION_BY_NUM" in executed_plan(sellers_within_reach(spark, sample_dir))
+
+
 def test_rankings_discard_rows_before_the_shuffle(spark, sample_dir):
     assert "TakeOrderedAndProject" in executed_plan(top_sellers(spark, sample_dir))
     assert re.search("WindowGroupLimit.*Partial", executed_plan(top_products_by_category(spark, sample_dir)))
