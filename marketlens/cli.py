@@ -35,6 +35,7 @@ def find_jobs() -> dict[str, Job]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one sub-command per job."""
     parser = argparse.ArgumentParser(prog="marketlens", description=marketlens.__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in find_jobs().items():
@@ -50,6 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, then save or print its result."""
     options = vars(build_parser().parse_args(arguments))
     job, save, file_format, rows_shown = (options.pop(name) for name in ("job", "save", "format", "show"))
     logging.basicConfig()

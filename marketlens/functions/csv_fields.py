@@ -49,6 +49,7 @@ def record_text() -> Column:
 
 
 def is_utf8() -> Column:
+    """True if the record is well-formed UTF-8."""
     return F.is_valid_utf8(record_text())
 
 
@@ -109,6 +110,7 @@ def by_table(describe: Callable[[Table], object], data_type: str) -> Column:
 
 
 def column_names() -> Column:
+    """The names of the CSV columns of the record's table."""
     return by_table(lambda table: [column.name for column in table.csv_fields], "array<string>")
 
 

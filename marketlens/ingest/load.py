@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.csv_fields import canonical_values
 from marketlens.functions.numbers import or_zero
+from marketlens.ingest.delivery import unpack_delivery
 from marketlens.ingest.records import (
     PRIMARY_KEY,
     RECORD_FAULTS,
@@ -25,8 +26,8 @@ from marketlens.ingest.records import (
     with_surrogate_key,
 )
 from marketlens.operators.frames import as_lookup, join_null_safe, materialize, row_counts
-from marketlens.sources.csv_files import read_csv_files, write_csv_files
-from marketlens.sources.folders import fresh_folder, scratch_folder
+from marketlens.sources.csv_files import read_csv_files
+from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
 from marketlens.sources.schemas import ITEMS, MODEL_TABLES, ORDERS, PAYMENTS, REVIEWS, Table
 from marketlens.sources.stored_table import store_all
@@ -124,13 +125,6 @@ def load_one_table(records: DataFrame, table: Table, output_dir: str) -> DataFra
     return store_all({table.name: rows, f"{table.name}_{QUARANTINE}": rejected(judged)}, output_dir)[table.name]
 
 
-def unpack_delivery(spark: SparkSession, data_dir: str) -> str:
-    """Lay the stored raw records out as CSV files in a scratch folder, and return that folder."""
-    csv_dir = scratch_folder(spark, "csv")
-    write_csv_files(Marketplace.at(spark, data_dir).csv_records, csv_dir)
-    return csv_dir
-
-
 def load_csv_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack the CSV delivery and load it into nine typed tables, setting the bad records aside."""
     return load_csv_folder(spark, unpack_delivery(spark, data_dir), output_dir or fresh_folder(spark, "tables"))

@@ -34,10 +34,12 @@ QUARANTINE_COLUMNS = ("table_name", "file_name", "record_no", "raw_bytes", "reas
 
 
 def of_tables(records: DataFrame, *tables: Table) -> DataFrame:
+    """The records that belong to these tables."""
     return records.where(F.col("table_name").isin([table.name for table in tables]))
 
 
 def parents_of(children: Iterable[Table]) -> list[Table]:
+    """The tables that these tables' foreign keys point at."""
     names = {parent for child in children for parent in child.foreign_keys.values()}
     return [table for table in MODEL_TABLES if table.name in names]
 

@@ -36,10 +36,12 @@ def running_sum(value: Column | str) -> Running:
 
 
 def running_max(value: Column | str) -> Running:
+    """The largest value, null without any."""
     return Running(value, F.max, F.greatest)
 
 
 def running_min(value: Column | str) -> Running:
+    """The smallest value, null without any."""
     return Running(value, F.min, F.least)
 
 
@@ -79,9 +81,11 @@ class OrderedGroups:
 
     @property
     def rows(self) -> DataFrame:
+        """The rows with all columns added so far."""
         return self.ranged.drop(RANGE)
 
     def where(self, condition: Column) -> OrderedGroups:
+        """Keep some rows, in the ranges that they already have."""
         return replace(self, ranged=self.ranged.where(condition))
 
     def before(self, **columns: Running) -> OrderedGroups:

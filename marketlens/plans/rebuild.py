@@ -19,7 +19,8 @@ from marketlens.dashboard.delivery import delivery_table
 from marketlens.dashboard.overview import overview_table
 from marketlens.dashboard.sellers import seller_tables
 from marketlens.dashboard.totals import summarise
-from marketlens.ingest.load import load_csv_folder, unpack_delivery
+from marketlens.ingest.delivery import unpack_delivery
+from marketlens.ingest.load import load_csv_folder
 from marketlens.operators.frames import row_counts
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace

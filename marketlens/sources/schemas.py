@@ -60,10 +60,12 @@ class Table:
 
     @property
     def csv_fields(self) -> tuple[Field, ...]:
+        """The columns that the CSV files carry."""
         return tuple(column for column in self.fields if column.name != self.surrogate_key)
 
     @property
     def required(self) -> tuple[str, ...]:
+        """The CSV columns that must not be null."""
         return self.primary_key + self.not_null
 
 

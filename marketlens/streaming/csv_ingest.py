@@ -20,6 +20,9 @@ from marketlens.sources.stored_table import StoredTable
 from marketlens.streaming.runner import CATCH_UP, REPLAY_BATCHES, Pace, start_stream
 from marketlens.streaming.sinks import append_once
 
+# By default Spark ignores a file that is dated a week before the newest, and a moved file keeps its date.
+MAX_FILE_AGE = "36500d"
+
 
 def ingested(spark: SparkSession, output_dir: str, table: Table) -> tuple[StoredTable, StoredTable]:
     """The typed table of accepted rows and the quarantine of rejected records."""
@@ -32,12 +35,12 @@ def follow_csv_folder(
     """Append the records of one table's new files to `ingested`. Files must appear whole, by a rename."""
     tables = ingested(spark, output_dir, table)
 
-    def on_batch(lines: DataFrame, batch_id: int) -> None:
-        with cached(judge(records_from_lines(lines, table))) as judged:
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(judge(records_from_lines(batch, table))) as judged:
             run_together(spark, lambda output: append_once(*output, batch_id), zip(tables, _sort_out(judged, table)))
 
-    checkpoint = f"{output_dir}/checkpoints/{table.name}"
-    return start_stream(read_lines(spark.readStream, csv_dir), "append", on_batch, checkpoint, pace)
+    lines = read_lines(spark.readStream.option("maxFileAge", MAX_FILE_AGE), csv_dir)
+    return start_stream(lines, "append", on_batch, f"{output_dir}/checkpoints/{table.name}", pace)
 
 
 def _sort_out(judged: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:

@@ -17,8 +17,6 @@ FACTS_VIEW = "v_order_facts"
 SELLERS_VIEW = "v_seller_performance"
 CALENDAR_VIEW = "v_date_dim"
 
-VIEW_NAMES = (LOCATIONS_VIEW, REVIEWS_VIEW, FACTS_VIEW, SELLERS_VIEW, CALENDAR_VIEW)
-
 
 def build_views(market: Marketplace) -> dict[str, DataFrame]:
     """All five views by name. Nothing is computed yet."""

@@ -1,9 +1,11 @@
 """Loads and repairs. The corrupted records here are made up for the tests."""
 
+from calendar import monthrange
 from decimal import Decimal
 
 import pytest
 
+from marketlens.ingest.delivery import receive_delivery, unpack_delivery
 from marketlens.ingest.load import load_csv_folder, load_reviews_csv
 from marketlens.ingest.repair import repair_encoding
 from marketlens.ingest.staging import strict_csv_load
@@ -88,6 +90,25 @@ def test_the_edges_of_each_type(spark, tmp_path):
     assert_same_rows(found, [(n, problem) for n, problem in enumerate(problems.values(), start=2) if problem])
 
 
+def test_exactly_the_days_of_the_calendar_are_accepted(spark, tmp_path):
+    days = [(year, month, day) for year in (1900, 2023, 2024) for month in range(14) for day in range(33)]
+    lines = [b"header", *(b"o,1,,,%d-%02d-%02d 23:59:59,," % day for day in days)]
+    data_dir = write_tables(tmp_path, raw_csv_records=csv_records({("order_items", "items.csv"): lines}))
+    impossible = [
+        (record_id,)
+        for record_id, (year, month, day) in enumerate(days, start=2)
+        if not (1 <= month <= 12 and 1 <= day <= monthrange(year, month)[1])
+    ]
+    assert_same_rows(check_types(spark, data_dir).select("record_id"), impossible)
+
+
+def test_a_received_folder_is_numbered_in_file_order(spark, sample_dir, tmp_path):
+    receive_delivery(spark, unpack_delivery(spark, sample_dir), str(tmp_path))
+    sent = sorted(record[1:] for record in tuples(Marketplace.at(spark, sample_dir).csv_records))
+    expected = [(record_id, *record) for record_id, record in enumerate(sent, start=1)]
+    assert_same_rows(Marketplace.at(spark, str(tmp_path)).csv_records, expected)
+
+
 def test_a_refused_file_stages_nothing_and_a_rerun_adds_nothing(spark, tmp_path):
     files = {("sellers", "good.csv"): [b"h", b"s1,,,", b"s1,,,"], ("sellers", "bad.csv"): [b"h", b"s2,,,", b",,,"]}
     data_dir = write_tables(tmp_path / "in", raw_csv_records=csv_records(files))

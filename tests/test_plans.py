@@ -6,7 +6,7 @@ from marketlens.dashboard.customers import customer_review_page
 from marketlens.dashboard.delivery import delivery_page
 from marketlens.dashboard.overview import overview_page
 from marketlens.dashboard.sellers import seller_locations, seller_page
-from marketlens.ingest.load import unpack_delivery
+from marketlens.ingest.delivery import unpack_delivery
 from marketlens.plans.publish import publish_views
 from marketlens.plans.rebuild import rebuild
 from marketlens.plans.tables import create_tables, register_views

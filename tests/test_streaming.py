@@ -1,3 +1,4 @@
+import os
 from datetime import date, datetime
 
 import pytest
@@ -5,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from marketlens.sources.schemas import ITEMS, ORDERS, ORDER_UPDATES, REVIEWS, Table
-from marketlens.streaming.csv_ingest import stream_csv_ingest
+from marketlens.streaming.csv_ingest import follow_csv_folder, ingested, stream_csv_ingest
 from marketlens.streaming.locations import stream_zip_centroids
 from marketlens.streaming.revenue import stream_daily_revenue
 from marketlens.streaming.reviews import (
@@ -78,6 +79,16 @@ def test_each_too_late_update_is_set_aside_once(spark, awkward_dir, tmp_path, cr
     assert_same_rows(too_late_updates(spark, str(tmp_path)).read(), expected)
 
 
+def test_a_file_with_an_old_date_is_still_ingested(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, written in (("new.csv", datetime(2024, 9, 1)), ("old.csv", datetime(2020, 1, 1))):
+        (tmp_path / "in" / name).write_text("header\no1,1,,,,,\n")
+        os.utime(tmp_path / "in" / name, (written.timestamp(),) * 2)
+        follow_csv_folder(spark, f"{tmp_path}/in", str(tmp_path)).awaitTermination()
+    accepted, _ = ingested(spark, str(tmp_path), ITEMS)
+    assert_same_rows(accepted.read().select("file_name"), [("new.csv",), ("old.csv",)])
+
+
 def test_a_repeat_counts_once_however_late_it_comes(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "feed", ORDER_UPDATES)
     old, new = (
