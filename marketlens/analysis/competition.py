@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.numbers import or_zero
 from marketlens.operators.components import lowest_connected
 from marketlens.operators.frames import as_lookup, materialize
-from marketlens.operators.pairs import MEMBERS_PER_BLOCK, co_members
+from marketlens.operators.pairs import MEMBERS_PER_BLOCK, co_members, co_members_of_small_groups
 from marketlens.operators.running import oversized_groups
 from marketlens.sources.marketplace import Marketplace
 
@@ -53,7 +53,7 @@ def _count_rivals(offers: DataFrame, crowded: int) -> DataFrame:
     """
     crowded_products = oversized_groups(offers, ["product_id"], crowded)
     if crowded_products is None:
-        return _sharing(offers, "seller_id", crowded).groupBy("seller_id").agg(F.count("*").alias("rivals"))
+        return _listed_rivals(offers).groupBy("seller_id").agg(F.count("*").alias("rivals"))
 
     crowded_offers = offers.join(crowded_products, "product_id", "left_semi")
     # 128 bits stand for the set of products, which for one seller may be too long to hold as a list.
@@ -61,12 +61,13 @@ def _count_rivals(offers: DataFrame, crowded: int) -> DataFrame:
     profiles = materialize(crowded_offers.groupBy("seller_id").agg(fingerprint.alias("profile")))
     sizes = materialize(profiles.groupBy("profile").count())
     profile_offers = materialize(crowded_offers.join(profiles, "seller_id").select("product_id", "profile").distinct())
-    overlaps = materialize(_sharing(profile_offers, "profile", crowded).union(sizes.select("profile", "profile")))
+    overlapping = _both_ways(co_members(profile_offers, "product_id", "profile", crowded), "profile")
+    overlaps = materialize(overlapping.union(sizes.select("profile", "profile")))
 
     met = overlaps.join(sizes.toDF("other", "sellers"), "other").groupBy("profile").agg(F.sum("sellers").alias("met"))
     in_crowds = profiles.join(as_lookup(met), "profile").select("seller_id", (F.col("met") - 1).alias("rivals"))
     elsewhere = (
-        _sharing(offers.join(crowded_products, "product_id", "left_anti"), "seller_id", crowded)
+        _listed_rivals(offers.join(crowded_products, "product_id", "left_anti"))
         .join(profiles, "seller_id", "left")
         .join(profiles.toDF("other", "other_profile"), "other", "left")
         .join(overlaps.toDF("profile", "other_profile"), ["profile", "other_profile"], "left_anti")
@@ -75,10 +76,13 @@ def _count_rivals(offers: DataFrame, crowded: int) -> DataFrame:
     return in_crowds.unionByName(elsewhere).groupBy("seller_id").agg(F.sum("rivals").alias("rivals"))
 
 
-def _sharing(offers: DataFrame, party: str, block_size: int) -> DataFrame:
-    """Each party with each `other` one that it shares a product with, once."""
-    pairs = co_members(offers, "product_id", party, block_size).distinct()
-    return pairs.select(F.stack(F.lit(2), "low", "high", "high", "low").alias(party, "other"))
+def _listed_rivals(uncrowded_offers: DataFrame) -> DataFrame:
+    return _both_ways(co_members_of_small_groups(uncrowded_offers, "product_id", "seller_id"), "seller_id")
+
+
+def _both_ways(pairs: DataFrame, party: str) -> DataFrame:
+    """Each `party` of the pairs with each `other` one that it is paired with, once."""
+    return pairs.distinct().select(F.stack(F.lit(2), "low", "high", "high", "low").alias(party, "other"))
 
 
 def seller_competition_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import item_amount, money_total, or_zero, ratio
 from marketlens.operators.frames import as_lookup, materialize
-from marketlens.operators.pairs import MEMBERS_PER_BLOCK, co_members
+from marketlens.operators.pairs import MEMBERS_PER_BLOCK, co_members, co_members_of_small_groups
 from marketlens.operators.ranking import highest_first
 from marketlens.operators.running import oversized_groups
 from marketlens.sources.marketplace import Marketplace
@@ -68,18 +68,17 @@ def _count_shared_baskets(baskets: DataFrame, large_basket: int) -> DataFrame:
     found. One lookup per found pair then restores the lost basket.
     """
 
-    def count_pairs(rows: DataFrame) -> DataFrame:
-        pairs = co_members(rows, "order_id", "product_id", large_basket)
+    def counted(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("low", "high").count().toDF("product_a", "product_b", "orders_both")
 
     large = oversized_groups(baskets, ["order_id"], large_basket)
     if large is None:
-        return count_pairs(baskets)
+        return counted(co_members_of_small_groups(baskets, "order_id", "product_id"))
 
     in_large = materialize(baskets.join(large, "order_id"))
     largest = materialize(in_large.groupBy("product_id").agg(F.max(F.struct("group_rows", "order_id")).alias("basket")))
-    held_back = largest.select("product_id", "basket.order_id")
-    found = count_pairs(baskets.join(held_back, ["order_id", "product_id"], "left_anti"))
+    rest = baskets.join(largest.select("product_id", "basket.order_id"), ["order_id", "product_id"], "left_anti")
+    found = counted(co_members(rest, "order_id", "product_id", large_basket))
 
     # The smaller of the two held-back baskets was lost if it also holds the other product.
     other_product = F.when(F.col("basket_a") <= F.col("basket_b"), F.col("product_b")).when(

@@ -18,11 +18,19 @@ MEMBERS_PER_BLOCK = 128
 def co_members(rows: DataFrame, group: str, member: str, block_size: int = MEMBERS_PER_BLOCK) -> DataFrame:
     """One row (`low`, `high`) each time two members share a group. `rows` must be distinct and non-null."""
     oversized = oversized_groups(rows, [group], block_size)
-    small = rows if oversized is None else rows.join(oversized, group, "left_anti")
-    tiles = small.groupBy(group).agg(F.array(F.collect_list(member)).alias("blocks")).select("blocks")
-    if oversized is not None:
-        tiles = tiles.unionByName(_tiles(rows.join(oversized, group), group, member, block_size))
+    if oversized is None:
+        return co_members_of_small_groups(rows, group, member)
+    small = co_members_of_small_groups(rows.join(oversized, group, "left_anti"), group, member)
+    return small.unionByName(_pair_up(_tiles(rows.join(oversized, group), group, member, block_size)))
 
+
+def co_members_of_small_groups(rows: DataFrame, group: str, member: str) -> DataFrame:
+    """`co_members` for a caller who has already checked that every group fits into one block."""
+    return _pair_up(rows.groupBy(group).agg(F.array(F.collect_list(member)).alias("blocks")))
+
+
+def _pair_up(tiles: DataFrame) -> DataFrame:
+    """The pairs within a tile's single block, or between its two."""
     two_blocks = F.size("blocks") == 2
     return (
         tiles.select("blocks", F.explode(F.element_at("blocks", 1)).alias("one"))
