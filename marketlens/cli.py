@@ -9,7 +9,9 @@ import json
 import logging
 import pkgutil
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -24,21 +26,21 @@ Job = Callable[..., DataFrame]
 INPUT_FOLDERS = ("data_dir", "csv_dir", "facts_dir")
 
 
-def find_jobs() -> dict[str, Job]:
+def find_jobs(package: ModuleType = marketlens) -> dict[str, Job]:
     """Every job in the package by name, in alphabetical order."""
     jobs = {}
-    for found in pkgutil.walk_packages(marketlens.__path__, "marketlens."):
-        for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            if function.__module__ == found.name and not name.startswith("_") and _is_job(function):
+    for module in _modules(package):
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_") and _is_job(function):
                 jobs[name] = function
     return dict(sorted(jobs.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(package: ModuleType = marketlens) -> argparse.ArgumentParser:
     """A parser with one sub-command per job."""
-    parser = argparse.ArgumentParser(prog="marketlens", description=marketlens.__doc__)
+    parser = argparse.ArgumentParser(prog=package.__name__, description=package.__doc__.splitlines()[0])
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(package).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -50,9 +52,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, package: ModuleType = marketlens) -> None:
     """Run the job that the arguments name, then save or print its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(package).parse_args(arguments))
     job, save, file_format, rows_shown = (options.pop(name) for name in ("job", "save", "format", "show"))
     logging.basicConfig()
     logging.getLogger("marketlens").setLevel(logging.INFO)
@@ -66,6 +68,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(rows_shown, truncate=40)
 
 
+def _modules(package: ModuleType) -> Iterator[ModuleType]:
+    """The package's modules at any depth. Sub-packages with a command line of their own are not even imported."""
+    for found in pkgutil.iter_modules(package.__path__):
+        if not (resources.files(package) / found.name / "__main__.py").is_file():
+            module = importlib.import_module(f"{package.__name__}.{found.name}")
+            yield from _modules(module) if found.ispkg else [module]
+
+
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
     leading = list(signature.parameters)[:2]

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.frames import materialize
 
+EDGES_PER_TASK = 500_000
 BATCHES_PER_CONTRACTION = 100
 
 # Tasks get this module's helper by value, so executors don't need the package installed.
@@ -29,12 +30,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def lowest_connected(edges: DataFrame) -> DataFrame:
     """Map each `node` to its `root`, the lowest node that it is connected with.
 
-    `edges` has two non-null columns of one type. Roots themselves get no row.
+    `edges` has two non-null columns of one type, and is read twice. Roots themselves get no row.
     """
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+    # No pass adds edges, and the fuller the tasks are, the more each of them can contract.
+    tasks = edges.count() // EDGES_PER_TASK + 1
     while True:
-        links = links.where(F.col("node") != F.col("root")).distinct()
+        links = links.where(F.col("node") != F.col("root")).distinct().coalesce(tasks)
         links = materialize(links.mapInArrow(_contract, links.schema))
         if _only_stars(links):
             return links

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.session import SHUFFLE_PARTITIONS
-from marketlens.sources.folders import scratch_folder
+from marketlens.sources.folders import scratch_folder, temporary_folder
+
+MAX_BROADCAST_ROWS = 2_000_000
+
+Materialize = Callable[..., DataFrame]
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -20,10 +25,24 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     The table survives lost executors and cuts the lineage. It also serves as `as_lookup` does,
     and Spark knows its size before the other side of a join is shuffled at all.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
+    return _written(rows, scratch_folder(rows.sparkSession, "step"), partition_by)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Materialize]:
+    """A `materialize` whose tables are removed when the block ends, for the inner steps of a long job."""
+    with temporary_folder(spark, "steps") as folder:
+        yield lambda rows, *partition_by: _written(rows, f"{folder}/{uuid.uuid4().hex}", partition_by)
+
+
+def _written(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     rows.write.mode("append").partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def broadcast_if_small(narrow: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast a table of a few fixed-width columns if a count shows it small. A larger one is shuffled."""
+    return F.broadcast(narrow) if narrow.count() <= max_rows else narrow
 
 
 @contextmanager

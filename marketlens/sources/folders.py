@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -80,14 +82,29 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="marketlens-"))
-        shared = context.getCheckpointDir()
+        shared = _single_machine_folder()
     return f"{shared.rstrip('/')}/marketlens/{label}-{uuid.uuid4().hex}"
 
 
+@cache
+def _single_machine_folder() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='marketlens-')}"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder for intermediate data, which is removed when the application ends."""
     folder = Folder(spark, fresh_folder(spark, label))
     folder._fs.mkdirs(folder._at(""))
     folder._fs.deleteOnExit(folder._at(""))
     return folder.path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder for intermediate data, which is removed when the block ends."""
+    folder = Folder(spark, scratch_folder(spark, label))
+    try:
+        yield folder.path
+    finally:
+        folder._fs.delete(folder._at(""), True)
+        folder._fs.cancelDeleteOnExit(folder._at(""))
