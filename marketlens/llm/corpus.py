@@ -41,3 +41,11 @@ def only_documents(docs: DataFrame, listed: DataFrame) -> DataFrame:
 def without_documents(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The rows of `docs` whose `doc_id` is not in `listed`, which is read twice."""
     return docs.join(broadcast_if_small(listed.select("doc_id").distinct()), "doc_id", "left_anti")
+
+
+def bounded_sample(docs: DataFrame, size: int) -> DataFrame:
+    """Up to `size` rows to fit a small model on: those whose `doc_id` hashes lowest, so the same in every run."""
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # Without this cut, every task would send its own `size` lowest rows to the final selection.
+    likely = docs.where(draw * docs.count() <= 2 * size + 100)
+    return likely.orderBy(draw, "text").limit(size)
