@@ -35,7 +35,8 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min
     def remaining(lines: Column) -> Column:
         return F.transform(F.array_except(positions(F.size(lines)), dropped), lambda position: lines[position])
 
-    return split.join(drops, "doc_id", "left").select(
+    # Lists of positions compress too well for their files to say if a broadcast is safe, and texts need no sorting.
+    return split.join(drops.hint("shuffle_hash"), "doc_id", "left").select(
         "doc_id",
         F.size("lines").cast("long").alias("n_lines"),
         F.size(dropped).cast("long").alias("n_dropped"),
