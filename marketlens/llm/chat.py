@@ -113,9 +113,13 @@ def expand_replies(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE)
     )
 
 
+def _cut(turns: Column, trainable: Column) -> Column:
+    return F.struct(turns.alias("turns"), trainable.alias("trainable"))
+
+
 def _runs(said: Column, template: ChatTemplate) -> Column:
     """Runs of the `cuts` at which examples end, each with the `rendered` turns that it needs."""
-    marked = F.transform(said, lambda turn, at: F.struct((at + 1).alias("turns"), (turn.role == ASSISTANT).alias("trainable")))
+    marked = F.transform(said, lambda turn, at: _cut(at + 1, turn["role"] == ASSISTANT))
     all_cuts = F.filter(marked, lambda cut: cut["trainable"] | (cut["turns"] == F.size(said)))
     all_rendered = F.transform(said, lambda turn: template.render(turn["role"], turn["text"]))
 

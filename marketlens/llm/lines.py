@@ -18,7 +18,9 @@ MIN_DOCUMENTS = 2
 WHITE_SPACE = " \t\n\v\f\r"
 
 
-def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = MIN_KEY_CHARS) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = MIN_KEY_CHARS
+) -> DataFrame:
     """Per document: `doc_id`, `n_lines` before dropping, `n_dropped` and the remaining `text`.
 
     A line's key is the line without ASCII white space at its ends and with A to Z in lower case. A key

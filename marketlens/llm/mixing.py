@@ -44,7 +44,8 @@ def tempered_weights(docs: DataFrame, temperature: float = TEMPERATURE, min_shar
     total = sizes.agg(or_zero(F.sum("size"))).first()[0]
     pooled = dict(sizes.groupBy(F.when(F.col("size") >= min_share * total, F.col("source"))).sum("size").collect())
     mean = total / max(1, len(pooled))
-    return {name: min(size, round(mean * (size / mean) ** (1 / temperature))) for name, size in pooled.items()} or {None: 1}
+    damped = {name: min(size, round(mean * (size / mean) ** (1 / temperature))) for name, size in pooled.items()}
+    return damped or {None: 1}
 
 
 def as_tickets(weights: Weights, max_period: int = MAX_PERIOD) -> dict[str | None, int]:
@@ -95,8 +96,9 @@ def plan_mix(docs: DataFrame, weights: Weights, block_documents: int = BLOCK_DOC
 
     ticketed = F.nullif(F.get(F.lit(held), "lane"), F.lit(0))
     block = _floor_div(F.col("rank"), F.lit(block_documents))
+    in_blocks = ranked.withColumns({"block": block, "turn": block % ticketed})
     # `turns` has one row per ticket, so MAX_PERIOD at most.
-    placed = ranked.withColumns({"block": block, "turn": block % ticketed}).join(F.broadcast(turns), ["lane", "turn"], "left")
+    placed = in_blocks.join(F.broadcast(turns), ["lane", "turn"], "left")
     return placed.select(
         "doc_id",
         "source",
@@ -168,7 +170,11 @@ def _floor_div(dividend: Column, divisor: Column) -> Column:
 
 
 def source_mix(
-    spark: SparkSession, data_dir: str, weights: Mapping | None = None, block_documents: int = BLOCK_DOCUMENTS, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    weights: Mapping | None = None,
+    block_documents: int = BLOCK_DOCUMENTS,
+    seed: int = 0,
 ) -> DataFrame:
     """Give every document its place in a fair mix of the sources. By default, dominant sources are damped."""
     docs = read_table(spark, data_dir, "documents")

@@ -118,7 +118,7 @@ class _Groups:
 
     def try_pairs(self, pairs: DataFrame) -> None:
         """Screen pairs of ids by their sketches, verify the plausible ones, and merge the groups of those that hold."""
-        distinct = pairs.select(F.least(*pairs.columns).alias("low"), F.greatest(*pairs.columns).alias("high")).distinct()
+        distinct = pairs.select(F.least(*pairs.columns), F.greatest(*pairs.columns)).toDF("low", "high").distinct()
         screen = partial(_screened, lowest_estimate=self.rule.screen)
         plausible = self._with_both(distinct, "sketch").mapInArrow(screen, "low long, high long")
         common = F.size(F.array_intersect("low_set", "high_set")).cast("long")
@@ -148,7 +148,8 @@ def _sketched(texts: DataFrame, rule: Similarity, with_sets: bool) -> DataFrame:
                 detail = {"digest": list(map(xxhash.xxh3_128_digest, np.split(sets.values, sets.bounds[1:-1])))}
             yield pa.record_batch({"doc_id": batch["doc_id"], "sketch": Sketches.of(sets).to_arrow(), **detail})
 
-    return texts.mapInArrow(sketch, f"doc_id long, sketch {SKETCH_TYPE}, {'set array<long>' if with_sets else 'digest binary'}")
+    detail_column = "set array<long>" if with_sets else "digest binary"
+    return texts.mapInArrow(sketch, f"doc_id long, sketch {SKETCH_TYPE}, {detail_column}")
 
 
 def _screened(batches: Iterator[pa.RecordBatch], lowest_estimate: float) -> Iterator[pa.RecordBatch]:
@@ -185,7 +186,7 @@ def _link_the_rest(groups: _Groups, followers: DataFrame) -> None:
     documents need not meet, so a large family of near copies is done after a pass or two.
     """
     labelled = groups.temporary(groups.label(followers.select("bucket", "doc_id")))
-    unsettled = labelled.join(_contested(labelled, "bucket"), "bucket", "left_semi").select("doc_id", "group").distinct()
+    unsettled = labelled.join(_contested(labelled, "bucket"), "bucket", "left_semi").drop("bucket").distinct()
     holders, n_leaders = groups.temporary(_rarest_shingles(groups, unsettled)), 1
     likeliest = Window.partitionBy("shingle").orderBy(F.col("size") - F.col("reach"), "doc_id")
     while True:

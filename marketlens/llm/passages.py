@@ -48,7 +48,8 @@ class PassageRule:
     min_hashes: int = 2
 
     def __post_init__(self) -> None:
-        if not (0 < self.shingle_words < self.min_words and 0 < self.percent <= 100 and 0 < self.min_hashes <= self.hashes):
+        sizes_fit = 0 < self.shingle_words < self.min_words and 0 < self.min_hashes <= self.hashes
+        if not sizes_fit or not 0 < self.percent <= 100:
             raise ValueError(f"Impossible rule: {self}")
 
     @property
@@ -96,7 +97,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
         return F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(words, start + 1, end - start)))
 
     remaining = F.array_join(let(F.regexp_extract_all("text", F.lit(WORD_AND_SPACES), 0), between_passages), "")
-    changed = only_documents(texts, passages).join(listed, "doc_id").select("doc_id", "passages", remaining.alias("text"))
+    changed = only_documents(texts, passages).join(listed, "doc_id").withColumn("text", remaining)
     return changed.unionByName(without_documents(texts, passages).withColumn("passages", F.array()))
 
 
@@ -135,7 +136,8 @@ def _covered(intervals: DataFrame, depth: int, *keys: str) -> DataFrame:
     """The interval join: per document and `keys`, the maximal ranges where the `weight`s add up to `depth`."""
     edges = F.stack(F.lit(2), "start", "weight", "end", -F.col("weight")).alias("start", "step")
     by_document = intervals.select("doc_id", *keys, "start", "end", "weight").repartition("doc_id")
-    steps = by_document.select("doc_id", *keys, edges).groupBy("doc_id", *keys, "start").agg(F.sum("step").alias("step"))
+    steps = by_document.select("doc_id", *keys, edges)
+    steps = steps.groupBy("doc_id", *keys, "start").agg(F.sum("step").alias("step"))
     along = Window.partitionBy("doc_id", *keys).orderBy("start")
     is_deep, was_deep = F.col("level") >= depth, F.col("level") - F.col("step") >= depth
     crossings = steps.withColumn("level", F.sum("step").over(along)).where(is_deep != was_deep)
@@ -161,7 +163,8 @@ def _verified(candidates: DataFrame, texts: DataFrame, rule: PassageRule, tempor
     quoted = (
         candidates.join(words.toDF("source_id", "words"), "source_id")
         .where(length >= rule.min_words)
-        .select("doc_id", "source_id", start.alias("start"), F.slice("words", start + F.col("shift") + 1, length).alias("theirs"))
+        .withColumn("theirs", F.slice("words", start + F.col("shift") + 1, length))
+        .select("doc_id", "source_id", start.alias("start"), "theirs")
     )
     excerpts = quoted.join(words, "doc_id").withColumn("words", F.slice("words", F.col("start") + 1, F.size("theirs")))
     return excerpts.mapInArrow(partial(_alike_spans, rule=rule), SPANS)
@@ -175,7 +178,8 @@ def _alike_spans(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterat
     for whole in batches:
         for rows in row_ranges(Ragged.of_lists(whole["words"]).sizes, VERIFIED_WORDS_PER_STEP):
             batch = whole[rows]
-            pair, first, last = similar_stretches(shingled(batch["words"]), shingled(batch["theirs"]), rule.width, rule.percent)
+            ours, theirs = shingled(batch["words"]), shingled(batch["theirs"])
+            pair, first, last = similar_stretches(ours, theirs, rule.width, rule.percent)
             offset = batch["start"].to_numpy()[pair]
             yield pa.record_batch(
                 {
@@ -190,7 +194,7 @@ def _alike_spans(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterat
 def _verbatim(
     doubtful: DataFrame, shared: DataFrame, texts: DataFrame, rule: PassageRule, temporary: Materialize
 ) -> DataFrame:
-    """Equal passages have equal min-hashes, so all holders of a doubtful start's first one are compared word for word."""
+    """Equal passages have equal min-hashes, so it is enough to compare all holders of a doubtful start's first one."""
     windows = shared.where(F.col("function") == 0).select("doc_id", "min_hash", "start", "end")
     overlaps = (F.col("start") < F.col("until")) & (F.col("since") < F.col("end"))
     suspected = windows.join(doubtful.toDF("doc_id", "since", "until"), "doc_id").where(overlaps).select("min_hash")

@@ -118,7 +118,8 @@ def summarise_spans(found: DataFrame) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def spelt(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(each, ",")
 
     return found.select(
         "doc_id",

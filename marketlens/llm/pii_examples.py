@@ -74,7 +74,8 @@ FORMS = {
         "«{a2-3}_{k30-36}»",
     ),
     "person": tuple(
-        f"{cue} «{NAME} {NAME}»" for cue in ("Mr.", "Mrs.", "Ms.", "Dr.", "Dear", "Name:", "Frau", "Mme", "Sra.", "my name is")
+        f"{cue} «{NAME} {NAME}»"
+        for cue in ("Mr.", "Mrs.", "Ms.", "Dr.", "Dear", "Name:", "Frau", "Mme", "Sra.", "my name is")
     ),
     "street": tuple(f"«{{d1-4}} {NAME} {way}»" for way in ("Street", "Avenue", "Road", "Lane")),
 }

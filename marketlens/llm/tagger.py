@@ -61,7 +61,8 @@ class Tagger:
         starts, ends, labels = code_points[words.starts], code_points[words.ends], np.zeros(len(words.starts), np.int64)
         for row, span in spans:
             origin, begin = code_points[words.text.bounds[row]], 2 * kinds.index(span["kind"]) + 1
-            covered = labels[np.searchsorted(ends, origin + span["start"], "right") : np.searchsorted(starts, origin + span["end"])]
+            first = np.searchsorted(ends, origin + span["start"], "right")
+            covered = labels[first : np.searchsorted(starts, origin + span["end"])]
             covered[:1], covered[1:] = begin, begin + 1
 
         attributes, lines = _attributes(words), _line_bounds(words)
@@ -88,7 +89,7 @@ class Tagger:
             if start < end:
                 row = np.searchsorted(words.text.bounds, start, "right") - 1
                 origin = code_points[words.text.bounds[row]]
-                yield int(row), self.kinds[kind[first]], int(code_points[start] - origin), int(code_points[end] - origin)
+                yield int(row), self.kinds[kind[first]], *(code_points[[start, end]] - origin).tolist()
 
 
 def _attributes(words: Words) -> list[np.ndarray]:

@@ -49,7 +49,9 @@ SHORT_TEXT_BYTES = 8 * 1024
 MANIFEST = "manifest.json"
 DICTIONARY = "dictionary.zdict"
 SKIPPABLE_FRAME = 0x184D2A50
-SHARD_ROWS = "doc_id long, part int, shard string, tokens_before long, n_tokens long, byte_offset long, byte_length long"
+SHARD_ROWS = (
+    "doc_id long, part int, shard string, tokens_before long, n_tokens long, byte_offset long, byte_length long"
+)
 
 
 @dataclass(frozen=True)
@@ -104,7 +106,7 @@ class TokenStore:
             file.write(dictionary)
 
         keys = [f"key_{number}" for number in range(len(order) + 1)]
-        keyed = docs.select(F.col("doc_id").cast("long"), "text", *order, F.xxhash64("text")).toDF(*texts.columns, *keys)
+        keyed = docs.select(F.col("doc_id").cast("long"), "text", *order, F.hash("text")).toDF(*texts.columns, *keys)
         ordered = keyed.repartitionByRange(*keys).sortWithinPartitions(*keys).select(texts.columns)
         write_shard = partial(_write_shard, folder=folder, dictionary=dictionary, serialise=serialise)
         with temporary_tables(spark) as temporary:

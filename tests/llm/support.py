@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 # Names that the operators use for columns of their own.
-CLASHING = ("row", "rank", "count", "seed", "start", "end", "group", "lines", "spans", "kept", "lane", "mix_order", "key_0")
+CLASHING = "row rank count seed start end group lines spans kept lane mix_order key_0".split()
 TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 ODD_TEXTS = (None, "", " \t\n", "one", "\n\nTwo words É\x0b😀\r\n")
 

@@ -46,16 +46,22 @@ def test_any_conversation_can_be_read_back_from_its_examples(spark):
 
     roles = ["user", "assistant", "assistant", "system", None, "<|im_sep|>x\n"]
     sizes = {**{conv_id: chance.randint(1, 6) for conv_id in range(60)}, 60: 150}
-    rows = [(conv, chance.choice([None, *range(n)]), chance.choice(roles), text()) for conv, n in sizes.items() for _ in range(n)]
+    rows = [
+        (conv, chance.choice([None, *range(size)]), chance.choice(roles), text())
+        for conv, size in sizes.items()
+        for _ in range(size)
+    ]
     rows += [*rows[:5], (61, 0, "assistant", "long " * 200_000)]
     examples = expand_replies(turns(spark, [*rows, (None, 0, "assistant", "no conversation")]))
 
     expected = []
     for conv in {row[0] for row in rows}:
-        said = sorted((turn is None, turn or 0, role or "", words or "") for own, turn, role, words in rows if own == conv)
+        own = [row[1:] for row in rows if row[0] == conv]
+        said = sorted((turn is None, turn or 0, role or "", words or "") for turn, role, words in own)
         replies = "".join(words for *_, role, words in said if role == "assistant")
         whole = "".join(f"{role}\n{words}\n" for *_, role, words in said)
-        expected.append((conv, len(said), digest(whole), len(replies), digest(replies), [turn[2] for turn in said].count("assistant")))
+        n_replies = [role for _, role, _ in own].count("assistant")
+        expected.append((conv, len(said), digest(whole), len(replies), digest(replies), n_replies))
     assert_same_rows(audit_examples(examples).drop("formatted_chars"), expected)
     assert not any(control in example["text"] for example in dicts(examples) for control in template.reserved)
 

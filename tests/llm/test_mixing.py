@@ -14,7 +14,8 @@ from tests.llm.support import by_id, corpus, runs_in_the_jvm
 
 def sources(spark, sizes: dict[str | None, int], *extra: tuple):
     names = [name for name, size in sizes.items() for _ in range(size)]
-    return corpus(spark, [*((doc_id, None if doc_id % 2 else "text", name) for doc_id, name in enumerate(names)), *extra])
+    rows = [(doc_id, None if doc_id % 2 else "text", name) for doc_id, name in enumerate(names)]
+    return corpus(spark, [*rows, *extra])
 
 
 def slot_by_slot(weights: dict[str, Fraction], blocks: dict[str, int]) -> list[str]:

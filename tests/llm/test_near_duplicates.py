@@ -17,10 +17,11 @@ def sketches(table: np.ndarray) -> Sketches:
 
 
 def test_shingle_sets_have_the_plain_sizes_and_overlaps():
-    texts = [*ODD_TEXTS, "a b c d", "A b C d", "a b c d e", "la " * 40, "É a b c d e", "é a b c d e", "x" * 99, "x" * 98]
+    texts = [*ODD_TEXTS, "a b c d", "A b C d", "a b c d e", "É a b c d e", "é a b c d e"]
+    texts += ["la " * 40, "x" * 99, "x" * 98]
     hashed = as_sets(shingles(Words.of(pa.array(["skipped", *texts])[1:]).hashes(), 5)).to_lists().to_pylist()
     plain = list(map(shingle_set, texts))
-    assert [[len({*one} & {*other}) for one in hashed] for other in hashed] == [[len(a & b) for a in plain] for b in plain]
+    assert [len({*a} & {*b}) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
     assert list(map(len, hashed)) == list(map(len, plain))
 
 

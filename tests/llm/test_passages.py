@@ -11,7 +11,8 @@ from tests.llm.support import ODD_TEXTS, TO_LOWER, by_id, corpus, joined, prose,
 
 
 def ragged(rows: list[list[int]]) -> Ragged:
-    return Ragged(mix(np.array([value + 1 for row in rows for value in row], np.uint64)), bounds_of(list(map(len, rows))))
+    values = np.array([value + 1 for row in rows for value in row], np.uint64)
+    return Ragged(mix(values), bounds_of(list(map(len, rows))))
 
 
 def verbatim_repeats(texts: dict[int, str | None]) -> dict[int, set[int]]:
@@ -48,7 +49,8 @@ def test_stretches_are_those_whose_sliding_sets_are_alike():
             if 4 * len(a & b) >= 3 * len(a | b):
                 expected |= {(pair, position) for position in range(at, at + 8) if one[position] in other}
     stretches = similar_stretches(ragged(ours), ragged(theirs), 8, 75).T.tolist()
-    found = {(pair, at) for pair, first, last in stretches for at in range(first, last + 1) if ours[pair][at] in theirs[pair]}
+    spanned = {(pair, at) for pair, first, last in stretches for at in range(first, last + 1)}
+    found = {(pair, at) for pair, at in spanned if ours[pair][at] in theirs[pair]}
     assert found == expected != set()
 
 
@@ -71,14 +73,21 @@ def test_repeats_go_from_all_but_their_first_holder(spark):
         f" \tfirst\n\n{joined(hot)}\r\nlast  words\n",
     ]
     texts = dict(enumerate(exact, start=-3))
-    edited = {500: joined(prose(20, 11), swapped(near, 40, 90, 140, 180), prose(20, 12)), 501: joined(near[:45], near[46:92])}
+    edited = {
+        500: joined(prose(20, 11), swapped(near, 40, 90, 140, 180), prose(20, 12)),
+        501: joined(near[:45], near[46:92]),
+    }
     docs = corpus(spark, [*texts.items(), *edited.items(), (500, edited[500]), (None, joined(hot))])
     cleaned = by_id(remove_passages(docs, find_repeated_passages(docs)))
-    removed = {key: {at for span in row["passages"] for at in range(span["start"], span["end"])} for key, row in cleaned.items()}
+    removed = {
+        doc_id: {at for span in row["passages"] for at in range(span["start"], span["end"])}
+        for doc_id, row in cleaned.items()
+    }
 
     assert removed == {**verbatim_repeats(texts), 500: {*range(20, 220)}, 501: {*range(91)}}
     for doc_id, text in {**texts, **edited}.items():
-        assert words_of(cleaned[doc_id]["text"]) == [word for at, word in enumerate(words_of(text)) if at not in removed[doc_id]]
+        remaining = [word for at, word in enumerate(words_of(text)) if at not in removed[doc_id]]
+        assert words_of(cleaned[doc_id]["text"]) == remaining
         assert removed[doc_id] or cleaned[doc_id]["text"] == text
         assert all(span["source_id"] < doc_id for span in cleaned[doc_id]["passages"])
     assert cleaned[max(texts)]["text"] == " \tfirst\n\nlast  words\n"

@@ -35,7 +35,12 @@ def spans_by_the_plain_patterns(text: str) -> list[tuple[str, int, int]]:
         "card": (r"[0-9]([\x20-]?[0-9])+", lambda found: 14 <= len(digits(found)) <= 19 and luhn(found)),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda found: 10 <= len(digits(found)) <= 15),
     }
-    return [(kind, *hit.span()) for kind, (pattern, valid) in kinds.items() for hit in re.finditer(pattern, text) if valid(hit[0])]
+    return [
+        (kind, *match.span())
+        for kind, (pattern, valid) in kinds.items()
+        for match in re.finditer(pattern, text)
+        if valid(match[0])
+    ]
 
 
 def path_scores(model: ChainModel, features: np.ndarray) -> list[dict[tuple, float]]:
@@ -77,7 +82,8 @@ def test_viterbi_and_the_gradient_agree_with_listing_all_paths(seed):
 
     order, steps = by_time_step(BOUNDS)
     slope = (loss(parameters + 1e-6 * direction) - loss(parameters - 1e-6 * direction)) / 2e-6
-    assert (model.gradient(features[:, order], np.eye(3)[labels[order]], steps) * direction).sum() == pytest.approx(slope)
+    gradient = model.gradient(features[:, order], np.eye(3)[labels[order]], steps)
+    assert (gradient * direction).sum() == pytest.approx(slope)
 
 
 def test_held_out_examples_are_tagged_and_plain_prose_is_not(spark, sample_dir, tagger):

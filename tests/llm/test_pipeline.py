@@ -12,7 +12,8 @@ from tests.support import dicts
 
 
 def write_corpus(spark, folder, rows, trusted=(), items=()) -> str:
-    labels = corpus(spark, [(doc_id, None) for doc_id in trusted]).selectExpr("doc_id", "1 AS quality", "int(NULL) AS toxic")
+    labelled = corpus(spark, [(doc_id, None) for doc_id in trusted])
+    labels = labelled.selectExpr("doc_id", "1 AS quality", "int(NULL) AS toxic")
     benchmark = corpus(spark, enumerate(items)).withColumnRenamed("doc_id", "item_id")
     for name, table in {"documents": corpus(spark, rows), "labels": labels, "benchmark": benchmark}.items():
         pq.write_table(table.toArrow(), folder / f"{name}.parquet")
@@ -24,7 +25,8 @@ def test_every_stage_takes_effect_and_the_tokens_follow_the_mix(spark, tmp_path)
     item = prose(20, 1)
     clean = [(doc_id, joined(prose(120, 100 + doc_id)), "web" if doc_id < 64 else None) for doc_id in range(80)]
     junk = [(100, " $$$ ".join(prose(400, 2)), "web"), *((101 + at, text, "web") for at, text in enumerate(ODD_TEXTS))]
-    copies = [(200, clean[0][1], "web"), (201, joined(swapped(prose(120, 101), 60)), None), clean[2], (None, *clean[3][1:])]
+    near_copy = (201, joined(swapped(prose(120, 101), 60)), None)
+    copies = [(200, clean[0][1], "web"), near_copy, clean[2], (None, *clean[3][1:])]
     leak = (300, joined(prose(100, 3), swapped(item, 9)), "web")
     folder = write_corpus(spark, tmp_path, [*clean, *junk, *copies, leak], range(40), [joined(item)])
 

@@ -59,7 +59,8 @@ def test_held_out_labels_are_told_apart(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents")
     model = fit_on_labels(docs, read_table(spark, sample_dir, "labels").where("doc_id % 2 = 0"))
     verdicts = by_id(judge_documents(docs, model).where("doc_id % 2 = 1 AND NOT base_failed"))
-    held_out = [label for label in pq.read_table(f"{sample_dir}/labels.parquet").to_pylist() if label["doc_id"] in verdicts]
+    labels = pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()
+    held_out = [label for label in labels if label["doc_id"] in verdicts]
     for quality in (0, 1):
         kept = [verdicts[label["doc_id"]]["kept"] for label in held_out if label["quality"] == quality]
         assert sum(kept) / len(kept) == pytest.approx(quality, abs=0.01)

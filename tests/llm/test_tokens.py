@@ -22,7 +22,8 @@ from marketlens.llm.tokenizer import DEFAULT_FILE, BatchEncoder
 from tests.llm.support import ODD_TEXTS, corpus, joined, prose, stored_texts
 from tests.support import assert_same_rows
 
-TRICKY = [*" " * 6, *"\n\n\t\r\x0b\x1c\x85\xa0  　", "the", "It", "'s", "e", "́", "Σ", "à", "語", "12", "!", "<|endoftext|>"]
+SPACES = [*" " * 6, *"\n\n\t\r\x0b\x1c\x85\xa0\N{OGHAM SPACE MARK}\N{EM SPACE}\N{IDEOGRAPHIC SPACE}"]
+TRICKY = [*SPACES, "the", "It", "'s", "e", "\N{COMBINING ACUTE ACCENT}", "Σ", "à", "語", "12", "!", "<|endoftext|>"]
 
 
 def tokenizer_path(name: str = DEFAULT_FILE) -> str:
@@ -42,10 +43,13 @@ def encoder(spark) -> BatchEncoder:
     return BatchEncoder.load(spark)
 
 
-@pytest.mark.parametrize(("name", "cuts"), [(DEFAULT_FILE, b" \n"), ("byte_bpe_50k.json", b" \n"), ("piece_bpe_32k.model", b"")])
+@pytest.mark.parametrize(
+    ("name", "cuts"), [(DEFAULT_FILE, b" \n"), ("byte_bpe_50k.json", b" \n"), ("piece_bpe_32k.model", b"")]
+)
 def test_cutting_texts_into_batches_changes_no_id(spark, name, cuts):
     chance = random.Random(0)
-    texts = [*ODD_TEXTS, "x" * 900, *("".join(chance.choices(TRICKY, k=chance.randrange(90))) for _ in range(500)), None]
+    made_up = ["".join(chance.choices(TRICKY, k=chance.randrange(90))) for _ in range(500)]
+    texts = [*ODD_TEXTS, "x" * 900, *made_up, None]
     small_batches = BatchEncoder.load(spark, tokenizer_path(name), batch_bytes=101)
     expected = whole_text_ids(texts, name)
     assert small_batches.cut_before == cuts
@@ -56,14 +60,13 @@ def test_cutting_texts_into_batches_changes_no_id(spark, name, cuts):
 def test_counts_on_odd_rows(spark, encoder):
     texts = [*ODD_TEXTS, "the " * 2048, "the " * 2049, joined(prose(2_000, 1) * 200)]
     rows = [*enumerate(texts), (3, texts[3]), (None, "no id")]
-    counts = [len(ids) for ids in whole_text_ids(text for _, text in rows[:7] + [(7, joined(prose(2_000, 1)))] + rows[8:])]
-    counts[7] *= 200
-    expected = [(doc_id, len((text or "").encode()), count, count > 2048) for (doc_id, text), count in zip(rows, counts)]
+    counts = map(len, whole_text_ids(text for _, text in rows))
+    expected = [(doc_id, len((text or "").encode()), n, n > 2048) for (doc_id, text), n in zip(rows, counts)]
     assert_same_rows(count_tokens(corpus(spark, rows), encoder), expected)
     assert count_tokens(corpus(spark, []), encoder).isEmpty()
 
 
-def test_a_store_holds_every_id_in_order_and_plain_zstandard_can_read_it(spark, sample_dir, encoder, tmp_path, many_tasks):
+def test_a_store_holds_every_id_in_order_as_plain_zstandard(spark, sample_dir, encoder, tmp_path, many_tasks):
     texts = dict(sorted(stored_texts(sample_dir).items()))
     ids = [np.array([*own, 1], "<u4") for own in whole_text_ids(texts.values())]
     store = TokenStore.write(read_table(spark, sample_dir, "documents"), str(tmp_path), encoder)
@@ -76,8 +79,10 @@ def test_a_store_holds_every_id_in_order_and_plain_zstandard_can_read_it(spark,
     shards = sorted(run.glob("shards/*.zst"))
     packed = b"".join(map(Path.read_bytes, shards))
     unpacker = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict((run / "dictionary.zdict").read_bytes()))
-    assert unpacker.stream_reader(io.BytesIO(packed), read_across_frames=True).read() == np.concatenate(ids).astype("<u2").tobytes()
-    assert len(shards) > 1 and len(packed) < 0.9 * sum(len(zstandard.compress(own.astype("<u2").tobytes())) for own in ids)
+    unpacked = unpacker.stream_reader(io.BytesIO(packed), read_across_frames=True).read()
+    assert unpacked == np.concatenate(ids).astype("<u2").tobytes()
+    without_dictionary = sum(len(zstandard.compress(own.astype("<u2").tobytes())) for own in ids)
+    assert len(shards) > 1 and len(packed) < 0.9 * without_dictionary
 
     for shard in shards[1:]:
         shard.write_text("deliberately ruined for the test, with a header of the usual length")
@@ -97,7 +102,7 @@ def test_a_stopped_write_of_odd_rows_can_be_run_again(spark, encoder, tmp_path,
 
     store = TokenStore.write(corpus(spark, rows[::-1]), path, encoder, end_id=70_000)
     ids = [[*own, 70_000] for own in whole_text_ids(text for _, text in rows)]
-    expected = [(doc_id, start, own) for (doc_id, _), start, own in zip(rows, accumulate(map(len, ids), initial=0), ids)]
+    expected = list(zip([doc_id for doc_id, _ in rows], accumulate(map(len, ids), initial=0), ids))
     assert_same_rows(store.read().drop("byte_length"), expected)
     with pytest.raises(FileExistsError):
         TokenStore.write(corpus(spark, rows), path, encoder)
