@@ -35,12 +35,12 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 
 def only_documents(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The rows of `docs` whose `doc_id` is in `listed`, which is read twice."""
-    return docs.join(broadcast_if_small(listed.select("doc_id").distinct()), "doc_id", "left_semi")
+    return docs.join(broadcast_if_small(listed.select("doc_id")), "doc_id", "left_semi")
 
 
 def without_documents(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The rows of `docs` whose `doc_id` is not in `listed`, which is read twice."""
-    return docs.join(broadcast_if_small(listed.select("doc_id").distinct()), "doc_id", "left_anti")
+    return docs.join(broadcast_if_small(listed.select("doc_id")), "doc_id", "left_anti")
 
 
 def bounded_sample(docs: DataFrame, size: int) -> DataFrame:

@@ -21,14 +21,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import Words, as_sets, shingles, small_batches
 from marketlens.llm.corpus import one_row_per_id, only_documents, read_table, without_documents
 from marketlens.llm.hyperminhash import BUCKETS, REGISTER_BYTES, SKETCH_TYPE, Sketches
 from marketlens.operators.components import lowest_connected
-from marketlens.operators.frames import Materialize, as_lookup, materialize, temporary_tables
+from marketlens.operators.frames import Materialize, as_lookup, broadcast_if_small, materialize, temporary_tables
 
 # An estimate must be this many standard errors short before a pair goes unverified.
 SCREEN_ERRORS = 5
@@ -38,7 +38,7 @@ SCREEN_MIN_SIZE = 32
 
 # How fast the number of leaders tried per shingle grows from pass to pass. Up to the largest
 # number, Spark picks them before the shuffle; passes go on until nobody is left.
-LEADER_GROWTH = 32
+LEADER_GROWTH = 64
 MAX_LEADERS_PER_PASS = 1000
 
 
@@ -82,7 +82,7 @@ def group_near_duplicates(docs: DataFrame, rule: Similarity = DEFAULT_SIMILARITY
         members = temporary(_bucket_members(without_documents(sketched, copies), rule))
         groups = _Groups(temporary(_sketched(only_documents(texts, members), rule, with_sets=True)), rule, temporary)
         followers = members.where(F.col("doc_id") != F.col("lowest"))
-        groups.try_pairs(followers.select("lowest", "doc_id"))
+        groups.try_pairs(followers.select("doc_id", F.col("lowest").alias("leader")))
         _link_the_rest(groups, followers)
 
         originals = sketched.join(copies, "doc_id", "left").withColumn("original", F.coalesce("original", "doc_id"))
@@ -117,23 +117,23 @@ class _Groups:
         return rooted.withColumn("group", F.coalesce("group", by))
 
     def try_pairs(self, pairs: DataFrame) -> None:
-        """Screen pairs of ids by their sketches, verify the plausible ones, and merge the groups of those that hold."""
-        distinct = pairs.select(F.least(*pairs.columns), F.greatest(*pairs.columns)).toDF("low", "high").distinct()
-        screen = partial(_screened, lowest_estimate=self.rule.screen)
-        plausible = self._with_both(distinct, "sketch").mapInArrow(screen, "low long, high long")
-        common = F.size(F.array_intersect("low_set", "high_set")).cast("long")
-        together = F.size("low_set").cast("long") + F.size("high_set")
+        """Screen each `doc_id` against its `leader`, verify the plausible pairs, and merge the groups that they link.
+
+        A leader may meet very many documents, so its set comes last and is repeated only after the shuffle.
+        """
+
+        def of_leader(column: str) -> DataFrame:
+            return self.candidates.select("doc_id", column).toDF("leader", f"leader_{column}")
+
+        sketched = pairs.distinct().join(of_leader("sketch"), "leader").join(self.candidates, "doc_id")
+        plausible = sketched.where(_is_plausible("sketch", "leader_sketch", self.rule.screen))
+        common = F.size(F.array_intersect("set", "leader_set")).cast("long")
+        together = F.size("set").cast("long") + F.size("leader_set")
         similar = (100 + self.rule.percent) * common >= self.rule.percent * together
-        links = self.temporary(self._with_both(plausible, "set").where(similar).select("low", "high"))
+        links = self.temporary(plausible.join(of_leader("set"), "leader").where(similar).select("doc_id", "leader"))
         if not links.isEmpty():
             self._roots = lowest_connected(links.union(self._roots))
 
-    def _with_both(self, pairs: DataFrame, column: str) -> DataFrame:
-        """The side that may be hot comes last, so that its value is repeated only after the shuffle."""
-        for side in ("high", "low"):
-            pairs = pairs.join(self.candidates.select("doc_id", column).toDF(side, f"{side}_{column}"), side)
-        return pairs
-
 
 def _sketched(texts: DataFrame, rule: Similarity, with_sets: bool) -> DataFrame:
     """Each document's `sketch`, and either its `set` or a 128-bit `digest` of it."""
@@ -152,11 +152,14 @@ def _sketched(texts: DataFrame, rule: Similarity, with_sets: bool) -> DataFrame:
     return texts.mapInArrow(sketch, f"doc_id long, sketch {SKETCH_TYPE}, {detail_column}")
 
 
-def _screened(batches: Iterator[pa.RecordBatch], lowest_estimate: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        low, high = Sketches.from_arrow(batch["low_sketch"]), Sketches.from_arrow(batch["high_sketch"])
-        plausible = (low.jaccard(high) >= lowest_estimate) | (np.maximum(low.sizes, high.sizes) < SCREEN_MIN_SIZE)
-        yield batch.select(["low", "high"]).filter(plausible)
+def _is_plausible(sketch: str, other_sketch: str, lowest_estimate: float) -> Column:
+    @F.arrow_udf("boolean")
+    def plausible(ones: pa.Array, others: pa.Array) -> pa.Array:
+        one, other = Sketches.from_arrow(ones), Sketches.from_arrow(others)
+        is_tiny = np.maximum(one.sizes, other.sizes) < SCREEN_MIN_SIZE
+        return pa.array(is_tiny | (one.jaccard(other) >= lowest_estimate))
+
+    return plausible(sketch, other_sketch)
 
 
 def _equal_sets(sketched: DataFrame) -> DataFrame:
@@ -182,28 +185,30 @@ def _bucket_members(sketched: DataFrame, rule: Similarity) -> DataFrame:
 def _link_the_rest(groups: _Groups, followers: DataFrame) -> None:
     """Find every missing link among the documents that share a bucket with another group.
 
-    In each pass, the holders of a shingle meet its few likeliest holders, who then leave. Linked
-    documents need not meet, so a large family of near copies is done after a pass or two.
+    In each pass, the holders of a shingle meet a few leaders, who then leave. First that is the likeliest
+    holder, which gathers a family of near copies. After that it is the likeliest ones outside one group,
+    drawn by its size: a shingle is settled once they have left, and the group's members never meet.
     """
-    labelled = groups.temporary(groups.label(followers.select("bucket", "doc_id")))
-    unsettled = labelled.join(_contested(labelled, "bucket"), "bucket", "left_semi").drop("bucket").distinct()
-    holders, n_leaders = groups.temporary(_rarest_shingles(groups, unsettled)), 1
+    labelled = groups.label(followers.select("bucket", "doc_id"))
+    unsettled = labelled.join(_contested(labelled, "bucket", groups.temporary), "bucket", "left_semi")
+    holders, n_leaders = groups.temporary(_rarest_shingles(groups, groups.temporary(unsettled))), 1
     likeliest = Window.partitionBy("shingle").orderBy(F.col("size") - F.col("reach"), "doc_id")
     while True:
-        limits = _contested(holders, "shingle", smallest=F.min("size"), farthest=F.max("reach"))
-        in_reach = (F.col("reach") >= F.col("smallest")) & (F.col("size") <= F.col("farthest"))
-        holders = groups.temporary(holders.join(limits, "shingle").where(in_reach).select(holders.columns))
-        if holders.isEmpty():
+        drawn = F.min_by("group", F.xxhash64("doc_id", F.lit(n_leaders)))
+        limits = _contested(holders, "shingle", groups.temporary, low=F.min("size"), high=F.max("reach"), drawn=drawn)
+        live = holders.join(limits, "shingle").where("reach >= low AND size <= high")
+        if live.isEmpty():
             return
-        ranked = holders.withColumn("rank", F.row_number().over(likeliest)).where(F.col("rank") <= n_leaders)
-        leaders = groups.temporary(ranked.select("shingle", F.struct(*holders.drop("shingle").columns).alias("leader")))
-        met = holders.join(leaders, "shingle").where(
+        eligible = live if n_leaders == 1 else live.where(F.col("group") != F.col("drawn"))
+        ranked = eligible.withColumn("rank", F.row_number().over(likeliest)).where(F.col("rank") <= n_leaders)
+        leaders = broadcast_if_small(groups.temporary(ranked.select(holders.columns)))
+        met = live.join(leaders.select("shingle", F.struct("*").alias("leader")), "shingle").where(
             (F.col("group") != F.col("leader.group"))
             & (F.col("size") <= F.col("leader.reach"))
             & (F.col("leader.size") <= F.col("reach"))
         )
         groups.try_pairs(met.select("doc_id", F.col("leader.doc_id").alias("leader")))
-        waiting = holders.join(leaders.select("shingle", "leader.doc_id"), ["shingle", "doc_id"], "left_anti")
+        waiting = live.join(leaders, ["shingle", "doc_id"], "left_anti").select(holders.columns)
         holders = groups.temporary(groups.label(waiting))
         n_leaders = min(n_leaders * LEADER_GROWTH, MAX_LEADERS_PER_PASS)
 
@@ -215,22 +220,22 @@ def _rarest_shingles(groups: _Groups, unsettled: DataFrame) -> DataFrame:
     partner's size to `reach`.
     """
     percent = groups.rule.percent
-    held = groups.candidates.join(groups.temporary(unsettled), "doc_id").select(
+    held = groups.label(only_documents(groups.candidates, unsettled)).select(
         "doc_id", "group", F.col("sketch.size").alias("size"), F.explode("set").alias("shingle")
     )
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
-    contested = held.join(_contested(held, "shingle", holders=F.count("*")), "shingle")
+    contested = held.join(_contested(held, "shingle", groups.temporary, holders=F.count("*")), "shingle")
     bounded = contested.withColumn("overlap", F.row_number().over(commonest_first).cast("long"))
     reach = F.floor((100 + percent) * F.col("overlap") / percent) - F.col("size")
     rarest = bounded.where(100 * F.col("overlap") >= percent * F.col("size"))
     return rarest.select("shingle", "doc_id", "group", "size", reach.alias("reach"))
 
 
-def _contested(rows: DataFrame, key: str, **measures) -> DataFrame:
+def _contested(rows: DataFrame, key: str, temporary: Materialize, **measures: Column) -> DataFrame:
     """The values of `key` that several groups hold, with any further aggregates."""
     several = (F.min("group") != F.max("group")).alias("several")
     summed = rows.groupBy(key).agg(several, *(measure.alias(name) for name, measure in measures.items()))
-    return as_lookup(summed.where("several").drop("several"))
+    return broadcast_if_small(temporary(summed.where("several").drop("several")))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
