@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame
 
 import marketlens
 from marketlens.session import build_session
+from marketlens.sources.published import publish
 from marketlens.sources.schemas import TABLES_BY_NAME, Table
-from marketlens.sources.stored_table import StoredTable
 
 Job = Callable[..., DataFrame]
 
-# A job is a public function that takes the session and one of these folders, and returns a DataFrame.
-INPUT_FOLDERS = ("data_dir", "csv_dir", "facts_dir")
+# A job is a public function that takes the session and one of these paths, and returns a DataFrame.
+INPUT_FOLDERS = ("data_dir", "csv_dir", "csv_file", "facts_dir")
 
 
 def find_jobs(package: ModuleType = marketlens) -> dict[str, Job]:
@@ -61,9 +61,7 @@ def main(arguments: Sequence[str] | None = None, package: ModuleType = marketlen
     spark = build_session()
     result = job(spark, **options)
     if save:
-        table = StoredTable(spark, save, file_format).replace(result)
-        print("Stored in", *table.folders())
-        result = table.read()
+        result = publish(result, save, file_format)
     if rows_shown:
         result.show(rows_shown, truncate=40)
 

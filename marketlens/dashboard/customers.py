@@ -11,7 +11,7 @@ from marketlens.functions.numbers import ratio
 from marketlens.functions.times import each_period
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
-from marketlens.sources.stored_table import store
+from marketlens.sources.published import publish
 from marketlens.views.orders import Part, build_order_facts
 
 BUYER = "customer_unique_id"
@@ -93,7 +93,7 @@ def customer_review_page(spark: SparkSession, data_dir: str, output_dir: str | N
     table = customer_review_table(
         build_order_facts(market, Part.CATEGORY | Part.REVIEW), build_order_facts(market, Part.CUSTOMER)
     )
-    return store(table, f"{output_dir}/customer_review")
+    return publish(table, f"{output_dir}/customer_review")
 
 
 def review_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

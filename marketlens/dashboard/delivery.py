@@ -16,7 +16,7 @@ from marketlens.functions.numbers import ratio
 from marketlens.functions.times import each_period
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
-from marketlens.sources.stored_table import store
+from marketlens.sources.published import publish
 from marketlens.views.orders import Part, build_order_facts
 
 DELAY_MEASURES = ("late_rate", "avg_delivery_days", "avg_delay_days", "avg_late_delay_days")
@@ -79,7 +79,7 @@ def delivery_page(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Refresh the stored table behind the delivery page, for every year and month slicer choice."""
     output_dir = output_dir or fresh_folder(spark, "dashboard")
     facts = build_order_facts(Marketplace.at(spark, data_dir), Part.CUSTOMER)
-    return store(delivery_table(facts), f"{output_dir}/delivery")
+    return publish(delivery_table(facts), f"{output_dir}/delivery")
 
 
 def delivery_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from marketlens.functions.times import each_period
 from marketlens.operators.ranking import highest_first, top
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
-from marketlens.sources.stored_table import store
+from marketlens.sources.published import publish
 from marketlens.views.orders import Part, build_order_facts
 
 TOP_CATEGORIES = 10
@@ -60,7 +60,7 @@ def overview_page(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Refresh the stored table behind the overview page, for every year and month slicer choice."""
     output_dir = output_dir or fresh_folder(spark, "dashboard")
     facts = build_order_facts(Marketplace.at(spark, data_dir), Part.CUSTOMER | Part.VALUE | Part.CATEGORY)
-    return store(overview_table(facts), f"{output_dir}/overview")
+    return publish(overview_table(facts), f"{output_dir}/overview")
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from marketlens.operators.frames import materialize, stack
 from marketlens.operators.ranking import top
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
-from marketlens.sources.stored_table import store_all
+from marketlens.sources.published import publish_all
 from marketlens.views.sellers import build_seller_performance, seller_totals
 
 LIST_LENGTH = 10
@@ -82,7 +82,7 @@ def seller_page(
     """Refresh the stored lists and map of the seller page, and return the lists."""
     output_dir = output_dir or fresh_folder(spark, "dashboard")
     sellers = materialize(build_seller_performance(Marketplace.at(spark, data_dir)))
-    return store_all(seller_tables(sellers, length, min_orders), output_dir)["seller_lists"]
+    return publish_all(seller_tables(sellers, length, min_orders), output_dir)["seller_lists"]
 
 
 def top_sellers(spark: SparkSession, data_dir: str, length: int = LIST_LENGTH) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.operators.frames import join_null_safe, materialize
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
-from marketlens.sources.stored_table import store
+from marketlens.sources.published import publish
 from marketlens.views.orders import Part, build_order_facts, join_parts
 
 STRATUM = ("order_month", "customer_state")
@@ -40,4 +40,5 @@ def sample_order_facts(
 ) -> DataFrame:
     """Write a weighted, stratified sample of orders as CSV for first-pass exploration."""
     output_dir = output_dir or fresh_folder(spark, "sample")
-    return store(draw_sample(Marketplace.at(spark, data_dir), per_stratum, seed), f"{output_dir}/order_sample", "csv")
+    sample = draw_sample(Marketplace.at(spark, data_dir), per_stratum, seed)
+    return publish(sample, f"{output_dir}/order_sample", "csv")

@@ -9,7 +9,7 @@ from marketlens.dashboard.overview import REVENUE_MEASURES, revenue_by
 from marketlens.operators.frames import stack
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
-from marketlens.sources.stored_table import store, store_all
+from marketlens.sources.published import publish, publish_all
 from marketlens.views.catalog import CALENDAR_VIEW, FACTS_VIEW, LOCATIONS_VIEW, REVIEWS_VIEW, SELLERS_VIEW, build_views
 from marketlens.views.orders import build_order_facts
 
@@ -42,8 +42,8 @@ def export_views(market: Marketplace, output_dir: str) -> DataFrame:
 
     Each view is computed once; its CSV copy is made from its Parquet copy.
     """
-    parquet = store_all(build_views(market), f"{output_dir}/parquet")
-    copies = {"parquet": parquet, "csv": store_all(parquet, f"{output_dir}/csv", "csv")}
+    parquet = publish_all(build_views(market), f"{output_dir}/parquet")
+    copies = {"parquet": parquet, "csv": publish_all(parquet, f"{output_dir}/csv", "csv")}
     return stack(
         control_figures(rows, CONTROL_COLUMNS[name]).select(
             F.lit(name).alias("view_name"), F.lit(file_format).alias("file_format"), "*"
@@ -55,8 +55,8 @@ def export_views(market: Marketplace, output_dir: str) -> DataFrame:
 
 def export_summaries(market: Marketplace, output_dir: str) -> DataFrame:
     """Replace the merged fact table and its three revenue summaries, and return the summaries stacked."""
-    facts = store(build_order_facts(market), f"{output_dir}/merged_orders")
-    summaries = store_all(
+    facts = publish(build_order_facts(market), f"{output_dir}/merged_orders")
+    summaries = publish_all(
         {name: revenue_by(facts, column) for name, column in SUMMARY_DIMENSIONS.items()},
         f"{output_dir}/revenue_by",
     )

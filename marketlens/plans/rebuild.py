@@ -5,8 +5,8 @@
     <output_dir>/dashboard/   the tables of the four pages
     <output_dir>/control/     the load report and the row counts
 
-Every table changes in one commit, and each stage reads only what the one before has committed.
-So a stopped job leaves nothing half-written, and running it again ends as a clean run would.
+Views and pages are plain folders of Parquet files that any tool can read. Each stage reads only what
+the one before has finished, so a stopped job can be run again and ends as a clean run would.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from marketlens.ingest.load import load_csv_folder
 from marketlens.operators.frames import row_counts
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
-from marketlens.sources.stored_table import StoredTable, store, store_all
+from marketlens.sources.published import publish_all
+from marketlens.sources.stored_table import StoredTable, store
 from marketlens.views.catalog import FACTS_VIEW, SELLERS_VIEW, build_views
 
 CONTROL_MEASURES = (
@@ -48,7 +49,7 @@ def rebuild(
     """
 
     def view(name: str) -> DataFrame:
-        return StoredTable(spark, f"{output_dir}/views/{name}").read()
+        return spark.read.parquet(f"{output_dir}/views/{name}", pathGlobFilter="part-*")
 
     def load_tables() -> DataFrame:
         report = load_csv_folder(spark, csv_dir, f"{output_dir}/tables", crlf)
@@ -57,11 +58,11 @@ def rebuild(
 
     def publish_views() -> DataFrame:
         views = build_views(Marketplace.at(spark, f"{output_dir}/tables"))
-        return row_counts(store_all(views, f"{output_dir}/views"), "relation_name")
+        return row_counts(publish_all(views, f"{output_dir}/views"), "relation_name")
 
     def refresh_pages() -> DataFrame:
         pages = dashboard_tables(view(FACTS_VIEW), view(SELLERS_VIEW))
-        return row_counts(store_all(pages, f"{output_dir}/dashboard"), "relation_name")
+        return row_counts(publish_all(pages, f"{output_dir}/dashboard"), "relation_name")
 
     counts = StoredTable(spark, f"{output_dir}/control/row_counts")
     finished = counts.progress() if run_id and counts.progress().get("run_id") == run_id else {}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -10,6 +11,8 @@ from functools import cache
 
 from pyspark.sql import SparkSession
 
+NOTE_NAME = re.compile(r"(\d+)\.json")
+
 
 class Folder:
     """A folder reached through the session's Hadoop configuration. It need not exist yet."""
@@ -32,12 +35,25 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
-    def count_in(self, name: str) -> int:
-        """The number of entries in a sub-folder, 0 if there is no such folder."""
-        return len(self._fs.listStatus(self._at(name))) if self.has(name) else 0
-
     def names_in(self, name: str) -> list[str]:
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at(name)))
+        """The entries of a sub-folder in order, none if there is no such folder."""
+        entries = self._fs.listStatus(self._at(name)) if self.has(name) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def bytes_in(self, name: str) -> int:
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
+    def last_note(self, log: str) -> tuple[int, str | None]:
+        """The highest number among the notes in the sub-folder `log`, and that note. 0 and None without any."""
+        number = max((int(note[1]) for note in map(NOTE_NAME.fullmatch, self.names_in(log)) if note), default=0)
+        return number, self.read_text(_note_file(log, number)) if number else None
+
+    def has_note(self, log: str, number: int) -> bool:
+        return self.has(_note_file(log, number))
+
+    def add_note(self, log: str, number: int, text: str) -> None:
+        """Of two writers who add the same number, the second fails."""
+        self.add_text(_note_file(log, number), text)
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
@@ -54,20 +70,25 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        self._reveal(draft, name)
+        self.move(draft, name)
 
     def add_folder_once(self, name: str, write: Callable[[str], None]) -> None:
         """Unless it exists, add the sub-folder that `write` fills. It appears whole or not at all."""
         if not self.has(name):
             draft = _draft_name()
             write(f"{self.path}/{draft}")
-            self._reveal(draft, name)
+            self.move(draft, name)
 
-    def _reveal(self, draft: str, name: str) -> None:
-        target = self._at(name)
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry, never over another one."""
+        target = self._at(new_name)
         self._fs.mkdirs(target.getParent())
-        if self._fs.exists(target) or not self._fs.rename(self._at(draft), target):
-            raise FileExistsError(f"{self.path}/{name} was written by someone else")
+        if self._fs.exists(target) or not self._fs.rename(self._at(name), target):
+            raise FileExistsError(f"{self.path}/{new_name} was written by someone else")
+
+
+def _note_file(log: str, number: int) -> str:
+    return f"{log}/{number:08d}.json"
 
 
 def _draft_name() -> str:

@@ -9,7 +9,8 @@ names the folders that make up the table:
     orders/write=v2-a91e.../order_month=2024-09/part-....parquet
 
 A table has one writer at a time; a second one fails at its commit. Nothing is deleted:
-`superseded_folders` tells a retention job what it may remove.
+`superseded_folders` tells a retention job what it may remove. Tools that can only read a plain
+folder get their copy from `published.py`.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from urllib.parse import unquote
@@ -27,6 +29,7 @@ from pyspark.sql.types import StructType
 
 from marketlens.session import run_together
 from marketlens.sources.folders import Folder
+from marketlens.sources.formats import reader_for, write_files
 
 COMMITS = "_commits"
 WRITE_FOLDER = re.compile(r"write=v(\d+)-[0-9a-f]{32}")
@@ -34,16 +37,6 @@ WRITE_FOLDER = re.compile(r"write=v(\d+)-[0-9a-f]{32}")
 # What Spark calls the folder of a null or empty partition value.
 EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-CSV_OPTIONS = {
-    "header": "true",
-    "encoding": "UTF-8",
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
-
 
 @dataclass(frozen=True)
 class _Commit:
@@ -86,22 +79,33 @@ class StoredTable:
         """The folders that hold the current rows, for tools that read the files themselves."""
         return self._paths(self._last().folders)
 
+    def folders_by_partition(self) -> dict[str, list[str]]:
+        """The same folders, oldest first, by partition value. An unpartitioned table has the one value ''."""
+        grouped = defaultdict(list)
+        for name in self._last().folders:
+            grouped[unquote(name.partition("/")[2].partition("=")[2])] += self._paths([name])
+        return dict(grouped)
+
     def superseded_folders(self) -> list[str]:
-        """The folders of replaced or abandoned writes. A write that may still be running is not among them."""
+        """The folders of replaced writes and partitions, and of abandoned writes that can't be running any more."""
         last = self._last()
-        in_use = {name.partition("/")[0] for name in last.folders}
-        writes = filter(None, map(WRITE_FOLDER.fullmatch, self._root.names_in("")))
-        return self._paths(write[0] for write in writes if int(write[1]) <= last.version and write[0] not in in_use)
-
-    def read(self) -> DataFrame:
-        """The rows of the last commit. Later commits don't change the returned frame."""
+        current, superseded = set(last.folders), []
+        partly_used = {name.partition("/")[0] for name in current} - current
+        for write in filter(None, map(WRITE_FOLDER.fullmatch, self._root.names_in(""))):
+            if int(write[1]) <= last.version:
+                parts = self._partitions_of(write[0]) if write[0] in partly_used else [write[0]]
+                superseded += [name for name in parts if name not in current]
+        return self._paths(superseded)
+
+    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the last commit, or of some of its `folders`. Later commits don't change the returned frame."""
         last = self._last()
-        return self._read(last, last.folders)
+        return self._read(last, self._paths(last.folders) if folders is None else list(folders))
 
     def read_last_write(self) -> DataFrame:
         """Only the rows that the last commit added."""
         last = self._last()
-        return self._read(last, last.added)
+        return self._read(last, self._paths(last.added))
 
     def replace(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> StoredTable:
         """Make `rows` the whole table and `progress` its whole progress note."""
@@ -124,46 +128,47 @@ class StoredTable:
         kept = [name for name in last.folders if unquote(name.partition("/")[2]) not in dropped]
         return self._commit(last.version + 1, rows, kept, {**last.progress, **(progress or {})})
 
+    def replace_folders(self, rows: DataFrame, folders: Iterable[str]) -> StoredTable:
+        """Put `rows` in the place of some of the table's `folders`, as when merging small writes."""
+        last, dropped = self._last(), set(folders)
+        kept = [name for name, path in zip(last.folders, self.folders()) if path not in dropped]
+        return self._commit(last.version + 1, rows, kept, last.progress)
+
     def _paths(self, folders: Iterable[str]) -> list[str]:
         return [f"{self._root.path}/{name}" for name in folders]
 
     def _last(self) -> _Commit:
         """The last commit. The commits are listed again only if somebody else has added one."""
-        if self._seen is None or self._root.has(_commit_file(self._seen.version + 1)):
-            version = self._root.count_in(COMMITS)
-            self._seen = _Commit(**json.loads(self._root.read_text(_commit_file(version)))) if version else _Commit()
+        if self._seen is None or self._root.has_note(COMMITS, self._seen.version + 1):
+            _, note = self._root.last_note(COMMITS)
+            self._seen = _Commit(**json.loads(note or "{}"))
         return self._seen
 
-    def _read(self, commit: _Commit, folders: list[str]) -> DataFrame:
+    def _read(self, commit: _Commit, paths: list[str]) -> DataFrame:
         if not commit.version:
             raise FileNotFoundError(f"No table has been stored at {self._root.path}")
         schema = StructType.fromJson(commit.schema)
-        reader = self.spark.read.format(commit.file_format).schema(schema)
-        if commit.file_format == "csv":
-            # A null marker that no value equals keeps the quoted empty string apart from null.
-            reader = reader.options(**CSV_OPTIONS, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
+        reader = reader_for(self.spark, commit.file_format, schema)
         if commit.partition_by:
-            return reader.load(self._paths(folders), basePath=self._root.path).select(schema.names)
-        return reader.load(self._paths(folders))
+            return reader.load(paths, basePath=self._root.path).select(schema.names)
+        return reader.load(paths)
 
     def _commit(self, version: int, rows: DataFrame, kept: list[str], progress: Mapping[str, Any]) -> StoredTable:
         added = self._write(rows, f"write=v{version}-{uuid.uuid4().hex}")
         schema = rows.schema.jsonValue()
         commit = _Commit(version, self.file_format, self.partition_by, schema, kept, added, dict(progress))
-        self._root.add_text(_commit_file(version), json.dumps(asdict(commit)))
+        self._root.add_note(COMMITS, version, json.dumps(asdict(commit)))
         self._seen = commit
         return self
 
     def _write(self, rows: DataFrame, write: str) -> list[str]:
-        path = f"{self._root.path}/{write}"
-        options = CSV_OPTIONS if self.file_format == "csv" else {}
-        if not self.partition_by:
-            rows.write.save(path, self.file_format, **options)
-            return [write]
         # Rebalancing gives each partition few files, yet spreads a large one over many tasks.
-        balanced = rows.hint("rebalance", self.partition_by)
-        balanced.write.save(path, self.file_format, partitionBy=self.partition_by, **options)
-        return [f"{write}/{name}" for name in self._root.names_in(write) if name.startswith(f"{self.partition_by}=")]
+        balanced = rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        write_files(balanced, f"{self._root.path}/{write}", self.file_format, self.partition_by)
+        return self._partitions_of(write) if self.partition_by else [write]
+
+    def _partitions_of(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self._root.names_in(write) if "=" in name]
 
 
 def store(rows: DataFrame, path: str, file_format: str = "parquet", partition_by: str | None = None) -> DataFrame:
@@ -176,7 +181,3 @@ def store_all(tables: Mapping[str, DataFrame], folder: str, file_format: str = "
     spark = next(iter(tables.values())).sparkSession
     stored = run_together(spark, lambda name: store(tables[name], f"{folder}/{name}", file_format), tables)
     return dict(zip(tables, stored))
-
-
-def _commit_file(version: int) -> str:
-    return f"{COMMITS}/{version:08d}.json"

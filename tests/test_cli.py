@@ -1,14 +1,13 @@
 import pytest
 
 from marketlens.cli import find_jobs, main
-from marketlens.sources.stored_table import StoredTable
 from tests.support import assert_same_rows, defined
 
 
 def test_a_jobs_parameters_are_options_and_its_result_can_be_saved(spark, sample_dir, tmp_path):
-    main(["top_categories", sample_dir, "--length", "3", "--save", str(tmp_path), "--format", "csv"])
+    main(["top_categories", sample_dir, "--length", "3", "--save", str(tmp_path), "--format", "parquet"])
     expected = defined(sample_dir, "top_categories").sort_by("position")[:3]
-    assert_same_rows(StoredTable(spark, tmp_path).read(), expected)
+    assert_same_rows(spark.read.parquet(str(tmp_path)), expected)
 
 
 def test_slicers_and_groupings_come_from_the_command_line(spark, sample_dir, capsys):

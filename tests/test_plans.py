@@ -10,6 +10,7 @@ from marketlens.ingest.delivery import unpack_delivery
 from marketlens.plans.publish import publish_views
 from marketlens.plans.rebuild import rebuild
 from marketlens.plans.tables import create_tables, register_views
+from marketlens.sources.formats import reader_for
 from marketlens.sources.marketplace import scan_table
 from marketlens.sources.schemas import MODEL_TABLES
 from marketlens.sources.stored_table import StoredTable
@@ -49,7 +50,9 @@ def test_a_stopped_publication_reruns_to_the_same_files(spark, awkward_dir, tmp_
     with pytest.raises(InterruptedError):
         publish_views(spark, awkward_dir, str(tmp_path))
     assert_same_rows(publish_views(spark, awkward_dir, str(tmp_path)), defined(awkward_dir, "publish_views"))
-    assert_same_rows(StoredTable(spark, tmp_path / "csv" / "v_order_facts").read(), defined(awkward_dir, "order_facts"))
+    facts = spark.read.parquet(f"{tmp_path}/parquet/v_order_facts")
+    for copy in (facts, reader_for(spark, "csv", facts.schema).load(f"{tmp_path}/csv/v_order_facts")):
+        assert_same_rows(copy, defined(awkward_dir, "order_facts"))
 
 
 def test_a_rebuild_that_stops_in_every_stage_ends_like_a_clean_one(spark, sample_dir, tmp_path, stop_at):
@@ -58,17 +61,18 @@ def test_a_rebuild_that_stops_in_every_stage_ends_like_a_clean_one(spark, sample
         stop_at(table)
         with pytest.raises(InterruptedError):
             rebuild(spark, csv_dir, str(tmp_path), run_id="monday")
-    facts = StoredTable(spark, tmp_path / "views" / "v_order_facts")
-    finished = facts.folders()
+    facts = tmp_path / "views" / "v_order_facts"
+    finished = set(facts.iterdir())
 
     report = rebuild(spark, csv_dir, str(tmp_path), run_id="monday")
 
-    assert facts.folders() == finished
+    assert set(facts.iterdir()) == finished
     assert_same_rows(report, defined(sample_dir, "rebuild_from_csv"))
     counts = tuples(StoredTable(spark, tmp_path / "control" / "row_counts").read())
     assert len(counts) == 9 + 5 + 5
     for name, row_count, stage in counts:
-        assert StoredTable(spark, tmp_path / stage / name).read().count() == row_count
+        path = f"{tmp_path}/{stage}/{name}"
+        assert (StoredTable(spark, path).read() if stage == "tables" else spark.read.parquet(path)).count() == row_count
     pages = {
         "overview": overview_page,
         "delivery": delivery_page,
@@ -77,4 +81,4 @@ def test_a_rebuild_that_stops_in_every_stage_ends_like_a_clean_one(spark, sample
         "seller_map": seller_locations,
     }
     for name, page in pages.items():
-        assert_same_rows(StoredTable(spark, tmp_path / "dashboard" / name).read(), page(spark, f"{tmp_path}/tables"))
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/dashboard/{name}"), page(spark, f"{tmp_path}/tables"))

@@ -38,11 +38,21 @@ def test_a_stopped_write_changes_nothing(spark, tmp_path, stop_at):
 def test_partitions_can_be_replaced_emptied_or_kept(spark, tmp_path):
     table = StoredTable(spark, tmp_path, partition_by="month")
     table.replace(spark.createDataFrame([("01", 1), ("a/b", 2), ("03", 3), (None, 4)], SCHEMA))
-    (untouched,) = (folder for folder in table.folders() if folder.endswith("=03"))
+    first_folders = table.folders()
+    (untouched,) = (folder for folder in first_folders if folder.endswith("=03"))
     table.replace_partitions(spark.createDataFrame([("01", 10)], SCHEMA), ["01", "a/b", None])
 
     assert_same_rows(table.read(), [("01", 10), ("03", 3)])
     assert untouched in table.folders()
+    assert sorted([*table.superseded_folders(), untouched]) == sorted(first_folders)
+
+
+def test_stray_and_pruned_commit_files_do_no_harm(spark, tmp_path):
+    StoredTable(spark, tmp_path).replace(spark.range(1)).append(spark.range(1, 2))
+    (tmp_path / "_commits" / "00000001.json").unlink()
+    for stray in ("notes.txt", "00000002.json.bak", "Thumbs.db"):
+        (tmp_path / "_commits" / stray).write_text("not a commit")
+    assert_same_rows(StoredTable(spark, tmp_path).append(spark.range(2, 3)).read(), [(0,), (1,), (2,)])
 
 
 def test_rows_of_another_layout_are_not_mixed_in(spark, tmp_path):
