@@ -1,18 +1,22 @@
 """The checked load: typed tables in which every declared type and key holds.
 
-A record is rejected for the first test that it fails. The tests across records move only keys
-and record ids; the records themselves go straight from the judged copy into their tables.
+A record is split once and rejected for the first test that it fails. The tests across records move
+only keys and record ids; the fields go straight from the judged copy into their tables.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.csv_fields import canonical_values
-from marketlens.functions.numbers import or_zero
 from marketlens.ingest.delivery import unpack_delivery
 from marketlens.ingest.records import (
+    CHILD_TABLES,
     PRIMARY_KEY,
     RECORD_FAULTS,
     foreign_keys,
@@ -22,21 +26,24 @@ from marketlens.ingest.records import (
     primary_key_columns,
     rejected,
     typed_rows,
-    with_fields,
     with_surrogate_key,
 )
-from marketlens.operators.frames import as_lookup, join_null_safe, materialize, row_counts
+from marketlens.operators.frames import as_lookup, join_null_safe, temporary_tables
+from marketlens.session import run_together
 from marketlens.sources.csv_files import read_csv_files
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
 from marketlens.sources.schemas import ITEMS, MODEL_TABLES, ORDERS, PAYMENTS, REVIEWS, Table
-from marketlens.sources.stored_table import store_all
+from marketlens.sources.stored_table import EMPTY_PARTITION, store_all
 
 QUARANTINE = "quarantine"
 REASONS = (*RECORD_FAULTS, "duplicate_key", "orphaned")
+FILES_NAMED = 10
+
+# Parents before their children.
+GENERATIONS = (tuple(table for table in MODEL_TABLES if not table.foreign_keys), (ORDERS,), (ITEMS, PAYMENTS, REVIEWS))
 
-# The tables with foreign keys, parents before their children.
-GENERATIONS = ((ORDERS,), (ITEMS, PAYMENTS, REVIEWS))
+logger = logging.getLogger(__name__)
 
 
 def load_csv_folder(spark: SparkSession, csv_dir: str, output_dir: str, crlf: bool = False) -> DataFrame:
@@ -50,72 +57,96 @@ def load_csv_folder(spark: SparkSession, csv_dir: str, output_dir: str, crlf: bo
 def load_records(records: DataFrame, output_dir: str) -> DataFrame:
     """Replace the nine tables and the quarantine in `output_dir`, and return the load report.
 
-    Afterwards `output_dir` serves as the `data_dir` of every other job.
+    Afterwards `output_dir` serves as the `data_dir` of every other job. Files of no known table are
+    logged and quarantined. If there are no others, the load fails before it changes anything.
     """
-    keys = {**primary_key_columns(), "foreign_keys": foreign_keys()}
-    judged = materialize(judge(records).withColumns(keys).drop("fields"), "table_name")
-    sound = judged.where(F.col("reason").isNull())
-    refused = materialize(_duplicates(sound))
-    for tables in GENERATIONS:
-        standing = sound.join(refused, "record_id", "left_anti")
-        refused = refused.unionByName(materialize(_orphans(standing, tables)))
-
-    def loaded(table: Table) -> DataFrame:
-        kept = of_tables(sound, table)
-        if table.primary_key or table.foreign_keys:
-            kept = kept.join(refused, "record_id", "left_anti")
-        return with_surrogate_key(typed_rows(with_fields(kept), table), table)
-
-    quarantine = rejected(judged).unionByName(rejected(sound.drop("reason").join(refused, "record_id")))
-    stored = store_all({QUARANTINE: quarantine, **{table.name: loaded(table) for table in MODEL_TABLES}}, output_dir)
-    return _report(stored.pop(QUARANTINE), stored)
-
-
-def _duplicates(sound: DataFrame) -> DataFrame:
-    """Of the records that share a primary key, one stays if all their typed values agree, otherwise none."""
+    with temporary_tables(records.sparkSession) as temporary:
+        judged = temporary(with_keys(judge(records)), "table_name")
+        _check_file_names(judged)
+        sound = judged.where(F.col("reason").isNull())
+        repeats = temporary(repeated_keys(sound), "table_name")
+
+        def loaded(tables: Iterable[Table], refused: DataFrame) -> dict[str, DataFrame]:
+            return {table.name: _table_rows(sound, refused, table) for table in tables}
+
+        def store_independent() -> dict[str, DataFrame]:
+            return store_all(loaded(GENERATIONS[0], repeats), output_dir)
+
+        def store_dependent() -> dict[str, DataFrame]:
+            refused = repeats
+            for tables in GENERATIONS[1:]:
+                refused = refused.union(temporary(_orphans(sound, refused, tables), "table_name"))
+            with_key_fault = sound.drop("reason").join(refused, ["table_name", "record_id"])
+            set_aside = rejected(judged).union(rejected(with_key_fault))
+            return store_all({QUARANTINE: set_aside, **loaded(CHILD_TABLES, refused)}, output_dir)
+
+        steps = [store_independent, store_dependent]
+        independent, dependent = run_together(records.sparkSession, lambda step: step(), steps)
+    return _report(dependent.pop(QUARANTINE), independent | dependent)
+
+
+def with_keys(judged: DataFrame) -> DataFrame:
+    """Add the columns by which records are compared with each other."""
+    return judged.withColumns({**primary_key_columns(), "foreign_keys": foreign_keys()})
+
+
+def repeated_keys(sound: DataFrame) -> DataFrame:
+    """The records to refuse. Of those that share a primary key, one stays if all their typed values agree."""
     keyed = sound.dropna(subset="key_text")
-    repeated = materialize(keyed.groupBy(*PRIMARY_KEY).count().where(F.col("count") > 1))
+    repeated = as_lookup(keyed.groupBy(*PRIMARY_KEY).count().where(F.col("count") > 1))
     rivals = join_null_safe(keyed, repeated, PRIMARY_KEY, "left_semi")
-    survivors = (
-        with_fields(rivals)
-        .withColumn("content", canonical_values())
-        .groupBy(*PRIMARY_KEY)
-        .agg(F.when(F.min("content") == F.max("content"), F.min("record_id")).alias("survivor"))
-    )
+    survivor = F.when(F.min("content") == F.max("content"), F.min("record_id")).alias("survivor")
+    survivors = rivals.withColumn("content", canonical_values()).groupBy(*PRIMARY_KEY).agg(survivor)
     return (
-        join_null_safe(rivals, as_lookup(survivors), PRIMARY_KEY)
+        join_null_safe(keyed, as_lookup(survivors), PRIMARY_KEY)
         .where(~F.col("record_id").eqNullSafe(F.col("survivor")))
-        .select("record_id", F.lit("duplicate_key").alias("reason"))
+        .select("record_id", F.lit("duplicate_key").alias("reason"), "table_name")
     )
 
 
-def _orphans(standing: DataFrame, tables: tuple[Table, ...]) -> DataFrame:
+def _check_file_names(judged: DataFrame) -> None:
+    """`judged` is stored by table, so its paths tell whether any record lacks one."""
+    is_unknown = [f"/table_name={EMPTY_PARTITION}/" in path for path in judged.inputFiles()]
+    if any(is_unknown):
+        names = judged.where("table_name IS NULL").select("file_name").distinct().orderBy("file_name")
+        problem = f"Files of no known table, such as {', '.join(name for (name,) in names.take(FILES_NAMED))}"
+        if all(is_unknown):
+            raise ValueError(f"{problem}, are all that there is to load")
+        logger.warning("%s, go to the quarantine", problem)
+
+
+def _standing(sound: DataFrame, refused: DataFrame, *tables: Table) -> DataFrame:
+    """The sound records of these tables, less those refused. Both are stored by table, so only theirs are read."""
+    if not any(table.primary_key or table.foreign_keys for table in tables):
+        return of_tables(sound, *tables)
+    return of_tables(sound, *tables).join(of_tables(refused, *tables), "record_id", "left_anti")
+
+
+def _table_rows(sound: DataFrame, refused: DataFrame, table: Table) -> DataFrame:
+    return with_surrogate_key(typed_rows(_standing(sound, refused, table), table), table)
+
+
+def _orphans(sound: DataFrame, refused: DataFrame, tables: tuple[Table, ...]) -> DataFrame:
     """The records of `tables` with a foreign key that matches no record still standing."""
-    parents = of_tables(standing, *parents_of(tables)).select("table_name", "key_text")
+    parents = _standing(sound, refused, *parents_of(tables)).select("table_name", "key_text")
     return (
-        of_tables(standing, *tables)
-        .select("record_id", F.inline("foreign_keys"))
+        _standing(sound, refused, *tables)
+        .select("record_id", "table_name", F.inline("foreign_keys"))
         .dropna(subset="value")
         .join(parents.toDF("parent", "value"), ["parent", "value"], "left_anti")
-        .select("record_id", F.lit("orphaned").alias("reason"))
+        .select("record_id", F.lit("orphaned").alias("reason"), "table_name")
         .distinct()
     )
 
 
 def _report(quarantine: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    reasons = quarantine.groupBy("table_name").agg(
-        F.count("*").alias("rejected"), *(F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS)
-    )
-    return (
-        row_counts(tables, "table_name")
-        .join(reasons, "table_name", "left")
-        .select(
-            "table_name",
-            (or_zero("rejected") + F.col("row_count")).alias("records"),
-            *(or_zero(reason).alias(reason) for reason in REASONS),
-            F.col("row_count").alias("loaded"),
-        )
-    )
+    """One aggregate over the fate of every stored row, and a row without a fate so that no table is missing."""
+    listed = quarantine.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(tables))), F.lit(None))
+    stored = (rows.selectExpr(f"'{name}'", "'loaded'") for name, rows in tables.items())
+    known = of_tables(quarantine, *MODEL_TABLES).select("table_name", "reason")
+    fates = (F.expr(f"count_if(reason = '{fate}') AS {fate}") for fate in (*REASONS, "loaded"))
+    everything = reduce(DataFrame.union, [known, listed, *stored])
+    return everything.groupBy("table_name").agg(F.count("reason").alias("records"), *fates)
 
 
 def load_one_table(records: DataFrame, table: Table, output_dir: str) -> DataFrame:
@@ -125,6 +156,11 @@ def load_one_table(records: DataFrame, table: Table, output_dir: str) -> DataFra
     return store_all({table.name: rows, f"{table.name}_{QUARANTINE}": rejected(judged)}, output_dir)[table.name]
 
 
+def load_csv_file(spark: SparkSession, csv_file: str, table: Table, output_dir: str, crlf: bool = False) -> DataFrame:
+    """Replace one table in `output_dir` by the sound records of a CSV file, leaving all other tables alone."""
+    return load_one_table(read_csv_files(spark, csv_file, crlf=crlf, table=table), table, output_dir)
+
+
 def load_csv_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack the CSV delivery and load it into nine typed tables, setting the bad records aside."""
     return load_csv_folder(spark, unpack_delivery(spark, data_dir), output_dir or fresh_folder(spark, "tables"))

@@ -114,11 +114,11 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.dropna(subset="reason").select(*QUARANTINE_COLUMNS)
 
 
-def with_surrogate_key(rows: DataFrame, table: Table) -> DataFrame:
+def with_surrogate_key(rows: DataFrame, table: Table, above: int = 0) -> DataFrame:
     """Put the table's surrogate key in front, if it has one.
 
-    The key is positive and unique. It has gaps, and is stable only once the rows are written.
+    The key is unique and greater than `above`. It has gaps, and is stable only once the rows are written.
     """
     if not table.surrogate_key:
         return rows
-    return rows.select((F.monotonically_increasing_id() + 1).alias(table.surrogate_key), "*")
+    return rows.select((F.monotonically_increasing_id() + (above + 1)).alias(table.surrogate_key), "*")

@@ -1,8 +1,9 @@
 """Between folders of CSV files and the table of raw records, with every byte kept.
 
 A file belongs to the table that its name mentions, or else its folder's, as in `customers.csv`,
-`shop_customers_00003.csv` or `customers/2024.csv`. Quotes must be balanced, because they decide
-which line feeds end a record.
+`Shop_Customers_00003.csv.gz` or `customers/2024.csv`. Quotes decide which line feeds end a record, so
+a file is refused if they don't pair up or make a record longer than `MAX_RECORD_BYTES`. A file's size
+decides how many tasks read it, but never its records or whether it is refused.
 """
 
 from __future__ import annotations
@@ -24,13 +25,15 @@ BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 # What a path may call each table.
 TABLE_SPELLINGS = {**{name: name for name in TABLES_BY_NAME}, "orders": ORDERS.name}
 
-# Files up to this size are read by one task each. Larger ones are read in parallel splits.
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
+MAX_RECORD_BYTES = 16 * 1024 * 1024
+
+# Spark's line reader unpacks files with these endings. They lose a byte-order mark.
+COMPRESSED = r"\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
 RECORDS_PER_PIECE = 100_000
 
 # Anything up to the next line feed that is outside quotes.
-RECORD_AND_LINE_END = r'((?:[^"\n]++|"[^"]*+"|")*+)\n'
+RECORD_AND_LINE_END = r'((?:[^"\n]++|"[^"]*+")*+)\n'
 
 # In this encoding bytes and characters are the same, so a pattern can run over invalid UTF-8.
 BYTES_AS_TEXT = "ISO-8859-1"
@@ -67,30 +70,56 @@ def write_csv_files(records: DataFrame, folder: str) -> None:
     )
 
 
+def write_one_file_per_table(records: DataFrame, folder: str) -> dict[str, str]:
+    """Write each known table's data records as a single CSV file under its declared header, and return the paths.
+
+    A file has one writer, so use `write_csv_files` wherever several files per table will do.
+    """
+    spark = records.sparkSession
+    names = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(TABLES_BY_NAME))).alias("table_name"))
+    headers = names.select("table_name", F.lit(0).alias("record_no"), F.array_join(column_names(), ",").alias("line"))
+    data = records.where(F.col("table_name").isin(*TABLES_BY_NAME) & (F.col("record_no") > 0))
+    lines = headers.union(data.select("table_name", "record_no", F.col("raw_bytes").cast("string")))
+    in_order = lines.repartition(len(TABLES_BY_NAME), "table_name").sortWithinPartitions("table_name", "record_no")
+    writer = in_order.drop("record_no").write.option("maxRecordsPerFile", 0)
+    writer.mode("append").partitionBy("table_name").text(folder, lineSep="\n")
+    return {
+        name: f"{folder}/table_name={name}/{file}"
+        for name in TABLES_BY_NAME
+        for file in Folder(spark, folder).names_in(f"table_name={name}")
+    }
+
+
 def read_csv_files(
-    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES, crlf: bool = False
+    spark: SparkSession,
+    path: str,
+    whole_file_bytes: int = MAX_RECORD_BYTES,
+    crlf: bool = False,
+    table: Table | None = None,
 ) -> DataFrame:
-    """All records of the files in `folder`, headers included, in the columns of `raw_csv_records`.
+    """All records of a file or a folder's files, headers included, in the columns of `raw_csv_records`.
 
-    With `crlf`, a carriage return at the end of a record belongs to its line end. `record_id` is
-    unique within one evaluation, but says nothing about order.
+    Plain files up to `whole_file_bytes` are split into records where they are read, which saves a shuffle.
+    With `crlf`, a carriage return at the end of a record belongs to its line end. With `table`, all files
+    are that table's. `record_id` is unique within one evaluation, but says nothing about order.
     """
-    source = _source(_table_in_path(Folder(spark, folder).depth()))
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    records = _split_whole_files(files.where(F.col("length").between(1, whole_file_bytes)), source)
-    if not files.where(F.col("length") > whole_file_bytes).isEmpty():
-        lines = read_lines(spark.read, folder, min_file_bytes=whole_file_bytes + 1)
-        records = records.unionByName(_join_lines(lines, source))
+    source = _source(F.lit(table.name) if table else _table_in_path(Folder(spark, path).depth()))
+    is_small = F.col("_metadata.file_size") <= min(whole_file_bytes, MAX_RECORD_BYTES)
+    read_whole = is_small & ~F.col("_metadata.file_path").rlike(COMPRESSED)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    records = _split_whole_files(files.where(read_whole & (F.col("length") > 0)), source)
+    if not files.where(~read_whole).isEmpty():
+        records = records.unionByName(_join_lines(read_lines(spark.read, path, ~read_whole), source))
     if crlf:
         kept_bytes = F.expr("length(raw_bytes) - int(substr(raw_bytes, -1) = X'0D')")
         records = records.withColumn("raw_bytes", F.substring("raw_bytes", 1, kept_bytes))
     return _as_raw_records(records)
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, min_file_bytes: int = 0) -> DataFrame:
+def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, of_files: Column | str = "true") -> DataFrame:
     """The lines of the files in `folder` and the split that each came from, as a batch or a stream."""
     lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
-    return lines.where(F.col("_metadata.file_size") >= min_file_bytes).select(
+    return lines.where(of_files).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("_metadata.file_size").alias("file_size"),
@@ -106,7 +135,8 @@ def records_from_lines(lines: DataFrame, table: Table) -> DataFrame:
 def _split_whole_files(files: DataFrame, source: Column) -> DataFrame:
     text = F.decode("content", BYTES_AS_TEXT)
     terminated = F.when(text.endswith("\n"), text).otherwise(F.concat(text, F.lit("\n")))
-    records = F.posexplode(F.regexp_extract_all(terminated, F.lit(RECORD_AND_LINE_END), 1))
+    accepted = _unless_refused(terminated, _odd_quotes(F.col("content").cast("string")) == 1)
+    records = F.posexplode(F.regexp_extract_all(accepted, F.lit(RECORD_AND_LINE_END), 1))
     return (
         files.select(F.col("_metadata.file_path").alias("uri"), "content")
         .withColumn("source", source)
@@ -122,8 +152,7 @@ def _join_lines(lines: DataFrame, source: Column) -> DataFrame:
     state, and the number of records so far, at the start of every split. After that each split
     is on its own.
     """
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    lines = lines.withColumns({"line_id": F.monotonically_increasing_id(), "flips": quotes % 2})
+    lines = lines.withColumns({"line_id": F.monotonically_increasing_id(), "flips": _odd_quotes(F.col("line"))})
     so_far = Window.partitionBy("uri", "split").orderBy("line_id").rowsBetween(Window.unboundedPreceding, 0)
     starts_record = F.col("ends_quoted") == F.col("flips")
     mark = F.when(F.col("lost_mark") & (F.row_number().over(so_far) == 1), F.lit(BYTE_ORDER_MARK).cast("string"))
@@ -140,12 +169,26 @@ def _join_lines(lines: DataFrame, source: Column) -> DataFrame:
         .groupBy("uri", "source", "position")
         .agg(F.concat_ws("\n", in_order).cast("binary").alias("raw_bytes"))
     )
-    single_lines = numbered.where(complete).select("source", "position", F.col("line").cast("binary"))
-    return rejoined.drop("uri").union(single_lines)
+    single_lines = numbered.where(complete).select("uri", "source", "position", F.col("line").cast("binary"))
+    accepted = _unless_refused(F.col("raw_bytes"), F.length("raw_bytes") > MAX_RECORD_BYTES)
+    return rejoined.union(single_lines).select("source", "position", accepted.alias("raw_bytes"))
+
+
+def _odd_quotes(text: Column) -> Column:
+    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2
+
+
+def _unless_refused(value: Column, refused: Column) -> Column:
+    """The value, or an error that names the file at `uri`."""
+    why = f" has an unpaired quote or a record of over {MAX_RECORD_BYTES} bytes"
+    return F.when(refused, F.raise_error(F.concat(F.lit("The CSV file "), "uri", F.lit(why)))).otherwise(value)
 
 
 def _split_starts(lines: DataFrame) -> DataFrame:
-    """Per split: whether it starts inside quotes, and how many records of its file start before it."""
+    """Per split: whether it starts inside quotes, and how many records of its file start before it.
+
+    A runaway quote shows here, before any task gathers the lines behind it.
+    """
     splits = lines.groupBy("uri", "split", "file_size").agg(
         F.count("*").alias("lines"),
         F.sum(F.octet_length("line") + 1).alias("bytes"),
@@ -160,12 +203,16 @@ def _split_starts(lines: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("uri").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     # The line reader drops a byte-order mark, which shows as three unread bytes, or two without a final line end.
     unread = F.col("file_size") - F.sum("bytes").over(Window.partitionBy("uri"))
-    return splits.withColumn("starts_quoted", or_zero(F.sum(F.size("flipping")).over(earlier)) % 2).select(
-        "uri",
-        "split",
-        "starts_quoted",
-        or_zero(F.sum(started).over(earlier)).alias("records_before"),
-        ((F.col("split") == 0) & unread.isin(2, 3)).alias("lost_mark"),
+    lost_mark = (F.col("split") == 0) & unread.isin(2, 3) & ~F.col("uri").rlike(COMPRESSED)
+    wholly_quoted = F.when((F.col("starts_quoted") == 1) & (F.size("flipping") == 0), F.col("bytes"))
+    runaway = F.sum(wholly_quoted).over(Window.partitionBy("uri", "flips_before")) > MAX_RECORD_BYTES
+    unpaired = F.sum(F.size("flipping")).over(Window.partitionBy("uri")) % 2 == 1
+    return (
+        splits.withColumn("flips_before", or_zero(F.sum(F.size("flipping")).over(earlier)))
+        .withColumn("starts_quoted", F.col("flips_before") % 2)
+        .withColumns({"records_before": or_zero(F.sum(started).over(earlier)), "lost_mark": lost_mark})
+        .withColumn("starts_quoted", _unless_refused(F.col("starts_quoted"), unpaired | runaway))
+        .select("uri", "split", "starts_quoted", "records_before", "lost_mark")
     )
 
 
@@ -174,7 +221,7 @@ def _table_in_path(folder_depth: int) -> Column:
     path = F.regexp_replace("uri", rf"\A[^/]*(?://[^/]*+)?+(?:/[^/]++){{{folder_depth}}}", "")
     names = "|".join(TABLE_SPELLINGS)
     written = F.nullif(F.regexp_extract(path, rf"/table_name=({names})/", 1), F.lit(""))
-    mentioned = F.regexp_extract(path, rf".*(?<![a-z])({names})(?![a-z])", 1)
+    mentioned = F.regexp_extract(F.lower(path), rf".*(?<![a-z])({names})(?![a-z])", 1)
     return F.create_map(*map(F.lit, chain.from_iterable(TABLE_SPELLINGS.items())))[F.coalesce(written, mentioned)]
 
 

@@ -1,5 +1,6 @@
 """CSV files in and out. The broken bytes here are made up for the tests."""
 
+import gzip
 import random
 
 import pytest
@@ -37,6 +38,24 @@ def test_quoted_line_breaks_may_span_several_splits(spark, tmp_path, whole_file_
         assert_same_rows(read.select("record_no", "raw_bytes"), list(enumerate(records)))
 
 
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE, IN_SPLITS])
+def test_a_compressed_file_gives_its_records_at_any_size(spark, tmp_path, whole_file_bytes):
+    records = [b"header", b'"two\nlines"', *(b"s%d" % number for number in range(1000))]
+    (tmp_path / "sellers.csv.gz").write_bytes(gzip.compress(b"\n".join(records)))
+    read = read_csv_files(spark, str(tmp_path), whole_file_bytes)
+    assert_same_rows(read.select("record_no", "raw_bytes"), list(enumerate(records)))
+
+
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE, IN_SPLITS])
+@pytest.mark.parametrize("body", [b'7" screen\n' + b"s\n" * 9, b'"' + b"s\n" * 160 + b'"', b'"' + b"s\n" * 400 + b'"'])
+def test_a_stray_quote_or_runaway_record_is_refused_at_any_size(spark, tmp_path, monkeypatch, whole_file_bytes, body):
+    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 300)
+    (tmp_path / "sellers.csv").write_bytes(b"header\n" + body)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "101"}):
+        with pytest.raises(Exception, match="sellers.csv has an unpaired quote or a record of over 300 bytes"):
+            read_csv_files(spark, str(tmp_path), whole_file_bytes).collect()
+
+
 def test_windows_line_ends_go_only_on_request_and_never_inside_quotes(spark, tmp_path):
     (tmp_path / "sellers.csv").write_bytes(b'h\r\n"a\r\nb"\r\n')
     assert_same_rows(read_csv_files(spark, str(tmp_path)).select("raw_bytes"), [(b"h\r",), (b'"a\r\nb"\r',)])
@@ -46,6 +65,7 @@ def test_windows_line_ends_go_only_on_request_and_never_inside_quotes(spark, tmp
 def test_files_find_their_table_by_name_or_folder(spark, tmp_path):
     names = {
         "customers.csv": "customers",
+        "Sellers.CSV": "sellers",
         "order_items_00003.csv": "order_items",
         "sellers/jan 2024+ç.csv": "sellers",
         "products/product_category_name_translation.csv": "product_category_name_translation",

@@ -5,14 +5,16 @@ from decimal import Decimal
 
 import pytest
 
+from marketlens.ingest.append import import_csv_file
 from marketlens.ingest.delivery import receive_delivery, unpack_delivery
-from marketlens.ingest.load import load_csv_folder, load_reviews_csv
+from marketlens.ingest.load import load_csv_file, load_csv_folder, load_reviews_csv
 from marketlens.ingest.repair import repair_encoding
 from marketlens.ingest.staging import strict_csv_load
 from marketlens.quality.csv_checks import check_types
 from marketlens.sources.marketplace import Marketplace
-from marketlens.sources.stored_table import StoredTable
-from tests.support import assert_same_rows, csv_records, defined, dicts, tuples, write_tables
+from marketlens.sources.schemas import ORDERS, PAYMENTS, REVIEWS, SELLERS
+from marketlens.sources.stored_table import StoredTable, store
+from tests.support import assert_same_rows, csv_records, defined, dicts, frame, tuples, write_tables
 
 DELIVERY = {
     "customers": {
@@ -58,6 +60,45 @@ def test_each_record_is_loaded_or_quarantined_for_its_first_fault(spark, tmp_pat
     assert_same_rows(loaded.items, [("o1", 1, None, None, None, Decimal("1.01"), None)])
 
 
+def test_a_folder_without_a_known_file_fails_before_anything_changes(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "vendors.csv").write_text("header\ns1,,,\n")
+    with pytest.raises(ValueError, match="vendors.csv"):
+        load_csv_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+
+
+def test_one_file_is_loaded_by_its_path_whatever_its_name(spark, tmp_path):
+    (tmp_path / "vendors.csv").write_text("header\ns1,01001,,SP\ns2,,,SPX\n")
+    loaded = load_csv_file(spark, f"{tmp_path}/vendors.csv", SELLERS, f"{tmp_path}/out")
+    assert_same_rows(loaded, [("s1", "01001", None, "SP")])
+
+
+def test_an_import_is_held_to_the_stored_keys_and_parents(spark, tmp_path):
+    for table, rows in ((ORDERS, [("o1",)]), (PAYMENTS, [("o1", 1), ("gone", 1)]), (REVIEWS, [(7,), (2**63 - 1,)])):
+        store(frame(spark, table, rows), f"{tmp_path}/{table.name}")
+    fates = {
+        "o1,01,card,,": "existing_key",
+        "o1,2,,,1.0": None,
+        "o1,2,,,1": "duplicate_key",
+        "o9,1,,,": "orphaned",
+        "o1": "bad_shape",
+    }
+    (tmp_path / "paid.csv").write_text("\n".join(["header", *fates]))
+    (tmp_path / "said.csv").write_text("header\n" + "r1,o1,5,,,,\n" * 2)
+
+    report = import_csv_file(spark, f"{tmp_path}/paid.csv", PAYMENTS, str(tmp_path))
+    import_csv_file(spark, f"{tmp_path}/said.csv", REVIEWS, str(tmp_path))
+
+    market = Marketplace.at(spark, str(tmp_path))
+    assert_same_rows(report, [("order_payments", 2, 5, 1, 1, 1, 1, 1, 3)])
+    assert_same_rows(market.payments.select(*PAYMENTS.primary_key), [("o1", 1), ("gone", 1), ("o1", 2)])
+    quarantine = StoredTable(spark, tmp_path / "order_payments_quarantine").read().select("raw_bytes", "reason")
+    assert_same_rows(quarantine, [(record.encode(), reason) for record, reason in fates.items() if reason])
+    keys = {review["review_pk"] for review in dicts(market.reviews)}
+    assert len(keys) == 4 and keys > {7, 2**63 - 1}
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_reviews_keep_their_text_and_get_stable_unique_keys(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
