@@ -43,13 +43,3 @@ def phrases(clauses: Column, lengths: Iterable[int]) -> Column:
     """The distinct runs of so many words within the clauses of `in_clauses`."""
     patterns = (rf"(?<![^ ])(?=((?:[^ .]++ ){{{length - 1}}}[^ .]++))[^ .]++" for length in lengths)
     return F.array_distinct(F.concat(*(F.regexp_extract_all(clauses, F.lit(pattern), 1) for pattern in patterns)))
-
-
-def closing_phrases(clauses: Column, lengths: Iterable[int]) -> Column:
-    """Those `phrases` of two or more words that end a clause."""
-
-    def endings(clause: Column) -> Column:
-        return F.array(*(F.substring_index(F.trim(clause), " ", -length) for length in lengths))
-
-    found = F.array_distinct(F.flatten(F.transform(F.split(clauses, r"\."), endings)))
-    return F.filter(found, lambda phrase: phrase.contains(" "))

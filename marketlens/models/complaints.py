@@ -1,49 +1,53 @@
 """The recurring complaints in unhappy reviews, in the customers' own words.
 
-Reviews are too short for a topic model to say much. A complaint here is a phrase that often
-closes a clause of an unhappy review and seldom one of a happy review. That needs no stop-word
-list, and reads like "veio com defeito" instead of a bag of words.
+Reviews are too short for a topic model to say much. A complaint here is a word or phrase, anywhere
+in a title or message, that unhappy reviews use often and happy ones seldom, and that is complete in
+itself. That needs no stop-word list, and reads like "veio com defeito" instead of a bag of words.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import each_of
 from marketlens.functions.delivery import outcome
 from marketlens.functions.numbers import or_zero, ratio
-from marketlens.functions.text import closing_phrases, in_clauses, phrases
-from marketlens.operators.frames import as_lookup, materialize
+from marketlens.functions.text import in_clauses, phrases
+from marketlens.operators.frames import as_lookup, materialize, with_computed_once
 from marketlens.operators.ranking import highest_first
 from marketlens.sources.marketplace import Marketplace
 from marketlens.views.orders import Part, build_order_facts
 from marketlens.views.reviews import is_low_score
 
-TOPICS = 30
-PHRASE_WORDS = range(2, 7)
+TOPICS = 50
 LOWEST_HAPPY_SCORE = 4
 
+# A longer complaint goes by its last so many words.
+MAX_WORDS = 8
+
 # A complaint stands in this many unhappy reviews and this share of them, and is this many times
 # as common there as in happy reviews.
 MIN_REVIEWS = 3
 MIN_SHARE = 0.002
 MIN_LIFT = 3
 
-# A phrase is a mere fragment if one more word precedes it in this share of its reviews.
+# A phrase is a mere fragment if longer recurring phrases account for this share of its reviews.
 FRAGMENT_SHARE = 0.8
 
-# A phrase that no text yields. Every review gets it, so its rows hold the totals.
+# Topics that no text yields. Every review gets the first, so its rows hold the totals.
 EVERY_REVIEW = ""
+OTHER_TEXT = "(other)"
+NO_TEXT = "(no text)"
+UNKNOWN_ORDER = "(unknown order)"
 
 
-def discover_complaints(reviews: DataFrame, topics: int = TOPICS) -> DataFrame:
-    """The `topics` most frequent complaints, one `topic` phrase each."""
+def discover_complaints(reviews: DataFrame, topics: int = TOPICS) -> list[str]:
+    """The `topics` most frequent complaints."""
     low, happy = is_low_score(), F.col("review_score") >= LOWEST_HAPPY_SCORE
-    endings = F.array_append(closing_phrases(F.col("clauses"), PHRASE_WORDS), EVERY_REVIEW)
     counts = materialize(
-        _worded(reviews.where(low | happy))
-        .withColumn("topic", F.explode(endings))
+        _with_phrases(reviews.where((low | happy) & _text().rlike(r"\p{L}")), MAX_WORDS + 1)
+        .withColumn("topic", F.explode(F.array_append("phrases", EVERY_REVIEW)))
         .groupBy("topic")
         .agg(F.count_if(low).alias("low"), F.count_if(happy).alias("happy"))
         .where(F.col("low") >= MIN_REVIEWS)
@@ -51,34 +55,52 @@ def discover_complaints(reviews: DataFrame, topics: int = TOPICS) -> DataFrame:
     overall = counts.where(F.col("topic") == EVERY_REVIEW).select(F.struct("low", "happy")).scalar()
     low_share, happy_share = (or_zero(ratio(mood, overall[mood])) for mood in ("low", "happy"))
     needed_share = F.greatest(happy_share * MIN_LIFT, F.lit(MIN_SHARE))
-    typical = counts.where((F.col("topic") != EVERY_REVIEW) & (low_share >= needed_share))
-
-    without_first_word = F.regexp_replace("topic", r"\A\S+ ", "")
-    longer = counts.groupBy(without_first_word.alias("topic")).agg(F.max("low").alias("longer"))
-    whole = typical.join(longer, "topic", "left").where(or_zero("longer") < F.col("low") * FRAGMENT_SHARE)
+    whole = _complete(counts.where((F.col("topic") != EVERY_REVIEW) & (low_share >= needed_share)), counts)
 
     # "o kit veio com defeito" is only a case of "veio com defeito".
-    shorter = F.explode(F.regexp_extract_all("topic", F.lit(r" (?=(.+))"), 1))
+    shorter = F.explode(F.regexp_extract_all("topic", F.lit(r" (?=(.+ .+))"), 1))
     cases = whole.select("topic", shorter.alias("ending")).join(whole.select(F.col("topic").alias("ending")), "ending")
     general = whole.join(cases.select("topic"), "topic", "left_anti")
-    return general.orderBy(*highest_first("low", "topic")).limit(topics).select("topic")
+    return [row.topic for row in general.orderBy(*highest_first("low", "topic")).take(topics)]
+
 
+def _complete(candidates: DataFrame, counts: DataFrame) -> DataFrame:
+    """Drop the fragments: "o produto veio" always goes on, and "com defeito" always follows "veio".
 
-def compare_complaints(reviews: DataFrame, facts: DataFrame, topics: DataFrame) -> DataFrame:
+    Subjects vary, so on the left only one dominant word makes a fragment, except of a single word.
+    """
+    longer = counts.where(F.col("topic").contains(" "))
+    without_last_word = F.regexp_replace("topic", r" \S+\z", "").alias("topic")
+    continued = longer.groupBy(without_last_word).agg(F.sum("low").alias("continued"))
+    preceded = longer.groupBy(F.regexp_replace("topic", r"\A\S+ ", "").alias("topic")).agg(
+        F.max("low").alias("by_one_word"), F.sum("low").alias("by_any_word")
+    )
+    n_words = F.size(F.split("topic", " "))
+    on_the_left = F.when(n_words == 1, F.col("by_any_word")).when(n_words < MAX_WORDS, F.col("by_one_word"))
+    stands_alone = or_zero(F.greatest("continued", on_the_left)) < F.col("low") * FRAGMENT_SHARE
+    extended = candidates.join(continued, "topic", "left").join(preceded, "topic", "left")
+    return materialize(extended.where(stands_alone & (n_words <= MAX_WORDS)).select("topic", "low"))
+
+
+def compare_complaints(reviews: DataFrame, facts: DataFrame, topics: list[str]) -> DataFrame:
     """How many unhappy reviews raise each topic: overall, per category and per delivery outcome.
 
-    A review counts for every topic that it holds anywhere in its message. `share` is of the
+    A review counts for every topic in its title or message. One without any counts as '(other)', or as
+    '(no text)', and one without a known order under the member '(unknown order)'. `share` is of the
     group's `low_reviews`, and `lift` compares that with the topic's overall share.
     """
-    members = {"all": F.lit(None), "category": F.col("main_category"), "lateness": outcome()}
-    wanted = topics.union(topics.sparkSession.range(1, numPartitions=1).select(F.lit(EVERY_REVIEW)))
+    raised = F.array_intersect("phrases", F.lit(topics).cast("array<string>"))
+    remainder = F.array(F.when(F.size("phrases") > 0, OTHER_TEXT).otherwise(NO_TEXT))
+    own_topics = F.array_append(F.when(F.size(raised) > 0, raised).otherwise(remainder), EVERY_REVIEW)
+    orders = as_lookup(facts.select("order_id", F.col("main_category").alias("category"), outcome().alias("lateness")))
+    members = {name: F.when(F.isnull("lateness"), UNKNOWN_ORDER).otherwise(F.col(name)) for name in orders.columns[1:]}
     group, topic = Window.partitionBy("dimension", "member"), Window.partitionBy("topic")
     return (
-        _worded(reviews.where(is_low_score()))
-        .join(as_lookup(facts.select("order_id", "main_category", "is_late")), "order_id")
-        .withColumn("topic", F.explode(F.array_append(phrases(F.col("clauses"), PHRASE_WORDS), EVERY_REVIEW)))
-        .join(materialize(wanted), "topic", "left_semi")
-        .select("topic", each_of(members, "dimension", "member"))
+        _with_phrases(reviews.where(is_low_score()), MAX_WORDS)
+        .select("order_id", own_topics.alias("topics"))
+        .join(orders, "order_id", "left")
+        .withColumn("topic", F.explode("topics"))
+        .select("topic", each_of({"all": F.lit(None), **members}, "dimension", "member"))
         .groupBy("topic", "dimension", "member")
         .agg(F.count("*").alias("topic_reviews"))
         .withColumn("low_reviews", F.max("topic_reviews").over(group))
@@ -88,10 +110,14 @@ def compare_complaints(reviews: DataFrame, facts: DataFrame, topics: DataFrame)
     )
 
 
-def _worded(reviews: DataFrame) -> DataFrame:
-    message = F.col("review_comment_message")
-    worded = reviews.where(message.rlike(r"\p{L}"))
-    return worded.select("order_id", "review_score", in_clauses(message).alias("clauses"))
+def _text() -> Column:
+    return F.concat_ws(".", "review_comment_title", "review_comment_message")
+
+
+def _with_phrases(reviews: DataFrame, max_words: int) -> DataFrame:
+    worded = with_computed_once(reviews, "clauses", in_clauses(_text()))
+    found = phrases(F.col("clauses"), range(1, max_words + 1))
+    return worded.select("order_id", "review_score", found.alias("phrases"))
 
 
 def complaint_topics(spark: SparkSession, data_dir: str, topics: int = TOPICS) -> DataFrame:

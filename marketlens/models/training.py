@@ -8,17 +8,16 @@ import uuid
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.util import MLWritable
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import ratio, total
+from marketlens.operators.running import OrderedGroups, running_sum
 from marketlens.sources.stored_table import store
 
 # Models learn from what was known before this day, and are judged on what came after.
 CUTOFF = "2024-03-01"
 
-AUC_BINS = 10_000
-
 logger = logging.getLogger(__name__)
 
 
@@ -56,16 +55,14 @@ def report_quality(figures: DataFrame, path: str) -> None:
 def area_under_roc(scored: DataFrame, probability: str, label: str) -> DataFrame:
     """One row: the `examples` that have a label and their `auc`, null unless both classes occur.
 
-    Probabilities are counted in a fixed number of bins, so only those bins are ever sorted.
+    It is exact: the share of pairs in which the positive has the higher probability, a tie counting half.
     """
-    bins = (
+    ties = (
         scored.dropna(subset=label)
-        .groupBy(F.floor(F.col(probability) * AUC_BINS).alias("bin"))
+        .groupBy(probability)
         .agg(F.count_if(F.col(label) == 1).alias("positives"), F.count_if(F.col(label) == 0).alias("negatives"))
-        .withColumn("beaten", F.sum("negatives").over(Window.orderBy("bin")) - F.col("negatives") / 2)
     )
+    ranked = OrderedGroups.of(ties, [], [probability]).before(lower=running_sum("negatives")).rows
+    won = F.sum(F.col("positives") * (F.col("lower") + F.col("negatives") / 2))
     pairs = F.sum("positives").cast("double") * F.sum("negatives")
-    return bins.agg(
-        total(F.col("positives") + F.col("negatives")).alias("examples"),
-        ratio(F.sum(F.col("positives") * F.col("beaten")), pairs).alias("auc"),
-    )
+    return ranked.agg(total(F.col("positives") + F.col("negatives")).alias("examples"), ratio(won, pairs).alias("auc"))

@@ -24,13 +24,14 @@ def count_violations(market: Marketplace, table: Table) -> DataFrame:
 
 def _checks(market: Marketplace, table: Table) -> Iterator[DataFrame]:
     rows = market.table(table)
-    faults = {("not_null", name): f"{name} IS NULL" for name in table.required}
+    key = (table.surrogate_key,) if table.surrogate_key else table.primary_key
+    faults = {("not_null", name): f"{name} IS NULL" for name in key + table.not_null}
     for column in table.fields:
         if column.max_length:
             faults["max_length", column.name] = f"length({column.name}) > {column.max_length}"
     yield rows.select(_findings({check: F.expr(f"count_if({fault})") for check, fault in faults.items()}))
 
-    if key := [table.surrogate_key] if table.surrogate_key else table.primary_key:
+    if key:
         surplus = F.expr("row_count - null_rows - distinct_keys")
         yield describe_key(rows, key).select(_findings({("unique", "+".join(key)): surplus}))
 

@@ -20,7 +20,7 @@ from marketlens.models.delivery_features import (
 )
 from marketlens.models.forecast import forecast_states, revenue_forecast
 from marketlens.models.review_text import review_text_model
-from marketlens.models.training import CUTOFF, midnight
+from marketlens.models.training import CUTOFF, area_under_roc, midnight
 from marketlens.sources.marketplace import Marketplace
 from marketlens.sources.schemas import PRODUCTS
 from marketlens.sources.stored_table import StoredTable
@@ -193,6 +193,27 @@ def test_complaints_are_whole_phrases_that_only_unhappy_customers_use(spark, tmp
     )
 
 
+def test_complaints_are_found_anywhere_and_the_rest_is_counted(spark, tmp_path):
+    # The review texts are made up for the test.
+    texts = [("o1", None, f"veio com defeito na {letter}{letter}a") for letter in "abcdefghij"]
+    texts += [("o1", None, "Quebrado!")] * 9 + [("o1", "Quero trocar", None)] * 8 + [(None, None, "Nunca chegou")] * 7
+    texts += [("o1", None, "sem comentários"), ("o1", None, " "), ("o1", None, None)]
+    reviews = [(pk, None, order, 1, title, message) for pk, (order, title, message) in enumerate(texts)]
+    found = complaint_topics(spark, write_tables(tmp_path, marketplace_orders=[("o1",)], order_reviews=reviews))
+    overall = {"veio com defeito na": 10, "quebrado": 9, "quero trocar": 8, "nunca chegou": 7}
+    overall |= {"(other)": 1, "(no text)": 2}
+    assert_same_rows(
+        found.where("dimension = 'all' OR member = '(unknown order)'").select("topic", "topic_reviews", "low_reviews"),
+        [(topic, count, 37) for topic, count in overall.items()] + [("nunca chegou", 7, 7)] * 2,
+    )
+
+
+@pytest.mark.parametrize(("labels", "auc"), [((0, 0, 0, 1), 1.0), ((0, 1, 0, 1), 3.5 / 4), ((1, 1, 1, None), None)])
+def test_the_area_under_the_curve_is_exact_for_tiny_and_tied_probabilities(spark, labels, auc):
+    scored = spark.createDataFrame(zip((1e-9, 2e-9, 2e-9, 3e-9), labels), "risk double, label int")
+    assert area_under_roc(scored, "risk", "label").first().auc == auc
+
+
 @pytest.mark.parametrize("job", [complaint_topics, missing_category_model, revenue_forecast])
 def test_empty_tables_give_no_predictions(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()

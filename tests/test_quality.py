@@ -12,7 +12,7 @@ def test_each_kind_of_broken_constraint_is_counted(spark, tmp_path):
         customers=[("c1", None, None, None, "SPX"), ("c2", "u2", None, None, "😀😀")],
         marketplace_orders=[("o1", "c1"), ("o2", None), ("o3", "C1"), ("o4", "C1")],
         order_items=[("o1", 1), ("o1", 1), ("o1", 1), ("o1", 2), ("o1", None), ("o1", None)],
-        order_reviews=[(1,), (1,)],
+        order_reviews=[(1,), (1,), (None,), (None,)],
     )
     assert_same_rows(
         check_constraints(spark, data_dir).where("violations > 0"),
@@ -23,6 +23,7 @@ def test_each_kind_of_broken_constraint_is_counted(spark, tmp_path):
             ("order_items", "unique", "order_id+order_item_id", 2),
             ("order_items", "not_null", "order_item_id", 2),
             ("order_reviews", "unique", "review_pk", 1),
+            ("order_reviews", "not_null", "review_pk", 2),
         ],
     )
 
