@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import or_zero
 from marketlens.operators.components import lowest_connected
-from marketlens.operators.frames import as_lookup, materialize
-from marketlens.operators.pairs import MEMBERS_PER_BLOCK, co_members, co_members_of_small_groups
-from marketlens.operators.running import oversized_groups
+from marketlens.operators.frames import as_lookup, materialize, spread
+from marketlens.operators.pairs import MEMBERS_PER_BLOCK, co_members_of_small_groups
+from marketlens.operators.running import OrderedGroups, oversized_groups, running_sum
 from marketlens.sources.marketplace import Marketplace
 
 
@@ -49,7 +49,8 @@ def _count_rivals(offers: DataFrame, crowded: int) -> DataFrame:
     """Count each seller's distinct `rivals`.
 
     Sellers of the same set of crowded products share a profile and have the same rivals through
-    them, so those are counted once per profile. Pairs are listed for the other products only.
+    them. Those are counted once per profile, by uniting bitmaps of each product's sellers. Pairs are
+    listed for the other products only.
     """
     crowded_products = oversized_groups(offers, ["product_id"], crowded)
     if crowded_products is None:
@@ -58,24 +59,45 @@ def _count_rivals(offers: DataFrame, crowded: int) -> DataFrame:
     crowded_offers = offers.join(crowded_products, "product_id", "left_semi")
     # 128 bits stand for the set of products, which for one seller may be too long to hold as a list.
     fingerprint = F.concat_ws("-", *(F.hex(F.bit_xor(F.xxhash64(F.lit(half), "product_id"))) for half in range(2)))
-    profiles = materialize(crowded_offers.groupBy("seller_id").agg(fingerprint.alias("profile")))
-    sizes = materialize(profiles.groupBy("profile").count())
-    profile_offers = materialize(crowded_offers.join(profiles, "seller_id").select("product_id", "profile").distinct())
-    overlapping = _both_ways(co_members(profile_offers, "product_id", "profile", crowded), "profile")
-    overlaps = materialize(overlapping.union(sizes.select("profile", "profile")))
+    by_seller = crowded_offers.groupBy("seller_id").agg(fingerprint.alias("profile"))
+    profiled = OrderedGroups.of(by_seller, [], ["seller_id"])
+    numbered = materialize(profiled.before(earlier=running_sum(F.lit(1))).rows)
+    profiles, placed = numbered.select("seller_id", "profile"), crowded_offers.join(numbered, "seller_id")
+    profile_offers = materialize(placed.select("profile", "product_id").distinct())
 
-    met = overlaps.join(sizes.toDF("other", "sellers"), "other").groupBy("profile").agg(F.sum("sellers").alias("met"))
+    met = _sellers_met(profile_offers, placed.select("product_id", (F.col("earlier") + 1).alias("number")))
     in_crowds = profiles.join(as_lookup(met), "profile").select("seller_id", (F.col("met") - 1).alias("rivals"))
-    elsewhere = (
+    listed = materialize(
         _listed_rivals(offers.join(crowded_products, "product_id", "left_anti"))
         .join(profiles, "seller_id", "left")
         .join(profiles.toDF("other", "other_profile"), "other", "left")
-        .join(overlaps.toDF("profile", "other_profile"), ["profile", "other_profile"], "left_anti")
-        .select("seller_id", F.lit(1).alias("rivals"))
     )
+    both = ["profile", "other_profile"]
+    counted_already = (
+        listed.select(both)
+        .distinct()
+        .join(profile_offers, "profile")
+        .join(profile_offers.toDF("other_profile", "product_id"), ["other_profile", "product_id"], "left_semi")
+    )
+    elsewhere = listed.join(counted_already, both, "left_anti").select("seller_id", F.lit(1).alias("rivals"))
     return in_crowds.unionByName(elsewhere).groupBy("seller_id").agg(F.sum("rivals").alias("rivals"))
 
 
+def _sellers_met(profile_offers: DataFrame, numbered_offers: DataFrame) -> DataFrame:
+    """Per profile, how many sellers have one of its products. One bitmap stands for up to 32,768 of them."""
+    bitmaps = numbered_offers.groupBy("product_id", F.bitmap_bucket_number("number").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("sellers")
+    )
+    return (
+        spread(profile_offers, "profile")
+        .join(materialize(bitmaps), "product_id")
+        .groupBy("profile", "bucket")
+        .agg(F.bitmap_count(F.bitmap_or_agg("sellers")).alias("met"))
+        .groupBy("profile")
+        .agg(F.sum("met").alias("met"))
+    )
+
+
 def _listed_rivals(uncrowded_offers: DataFrame) -> DataFrame:
     return _both_ways(co_members_of_small_groups(uncrowded_offers, "product_id", "seller_id"), "seller_id")
 

@@ -3,20 +3,24 @@
 The model is a ridge regression with one effect per seller and one per customer zip prefix.
 Given the seller effects, the best zip effects are plain shrunken means, so they are eliminated,
 and conjugate gradients solve for the sellers. All vectors are tables; only three sums per
-iteration leave the cluster.
+iteration leave the cluster. The lanes are laid out once by seller and once by zip prefix, so an
+iteration shuffles only one number per seller and prefix.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.delivery import DELIVERED, PURCHASED, delivery_duration
 from marketlens.functions.numbers import or_zero, ratio, total
-from marketlens.operators.frames import as_lookup, materialize
+from marketlens.operators.frames import Materialize, cached, latest_table, materialize, spread, temporary_tables
 from marketlens.sources.marketplace import Marketplace
 from marketlens.views.sellers import build_shipments
 
+LANE = ("seller_id", "zip")
 PENALTY = 10.0
 TOLERANCE_DAYS = 1e-9
 MAX_ITERATIONS = 500
@@ -35,28 +39,34 @@ def count_lanes(market: Marketplace) -> DataFrame:
 
 def fit_seller_effects(lanes: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """Per seller: its shipments, their mean days, and the overall mean plus the seller's own effect."""
-    lanes = materialize(lanes)
-    mean_days = lanes.agg(or_zero(ratio(F.sum("days"), F.sum("shipments")))).first()[0]
-    excess = F.col("days") - F.col("shipments") * mean_days
-    sellers = materialize(
-        lanes.join(_zip_effects(lanes, excess, penalty), "zip")
-        .groupBy("seller_id")
-        .agg(
-            F.sum("shipments").alias("shipments"),
-            ratio(F.sum("days"), F.sum("shipments")).alias("raw_days"),
-            F.sum(excess - F.col("shipments") * F.col("zip_effect")).alias("residual"),
+    with ExitStack() as held:
+        lanes = held.enter_context(temporary_tables(lanes.sparkSession))(lanes)
+        by_seller, by_zip = (held.enter_context(cached(spread(lanes, key).sortWithinPartitions(key))) for key in LANE)
+        mean_days = lanes.agg(or_zero(ratio(F.sum("days"), F.sum("shipments")))).first()[0]
+        excess = F.col("days") - F.col("shipments") * mean_days
+        sellers = (
+            by_zip.join(_zip_effects(by_zip, excess, penalty), "zip")
+            .groupBy("seller_id")
+            .agg(
+                F.sum("shipments").alias("shipments"),
+                ratio(F.sum("days"), F.sum("shipments")).alias("raw_days"),
+                F.sum(excess - F.col("shipments") * F.col("zip_effect")).alias("residual"),
+            )
         )
-    )
-    solved = _conjugate_gradients(sellers, lanes, penalty)
-    return solved.select("seller_id", "shipments", "raw_days", (F.col("effect") + mean_days).alias("adjusted_days"))
+        write_step = held.enter_context(latest_table(lanes.sparkSession))
+        solved = _conjugate_gradients(sellers, by_seller, by_zip, penalty, write_step)
+        adjusted = (F.col("effect") + mean_days).alias("adjusted_days")
+        return materialize(solved.select("seller_id", "shipments", "raw_days", adjusted))
 
 
 def _zip_effects(lanes: DataFrame, unexplained_days: Column, penalty: float) -> DataFrame:
     effect = F.sum(unexplained_days) / (F.sum("shipments") + penalty)
-    return as_lookup(lanes.groupBy("zip").agg(effect.alias("zip_effect")))
+    return lanes.groupBy("zip").agg(effect.alias("zip_effect"))
 
 
-def _conjugate_gradients(sellers: DataFrame, lanes: DataFrame, penalty: float) -> DataFrame:
+def _conjugate_gradients(
+    sellers: DataFrame, by_seller: DataFrame, by_zip: DataFrame, penalty: float, write_step: Materialize
+) -> DataFrame:
     """The Jacobi-preconditioned form of Chronopoulos and Gear (1989), which needs one pass per iteration.
 
     `trial` is the change that each seller would make on its own, and `response` is what that
@@ -67,14 +77,14 @@ def _conjugate_gradients(sellers: DataFrame, lanes: DataFrame, penalty: float) -
     sellers = sellers.withColumns(dict.fromkeys(("effect", "direction", "direction_response"), F.lit(0.0)))
     last_size = step = None
     for _ in range(MAX_ITERATIONS):
-        tried = lanes.join(sellers.select("seller_id", trial.alias("trial")), "seller_id")
+        tried = by_seller.join(sellers.select("seller_id", trial.alias("trial")), "seller_id")
         absorbed = (
-            lanes.join(_zip_effects(tried, F.col("shipments") * F.col("trial"), penalty), "zip")
+            by_zip.join(_zip_effects(tried, F.col("shipments") * F.col("trial"), penalty), "zip")
             .groupBy("seller_id")
             .agg(F.sum(F.col("shipments") * F.col("zip_effect")).alias("absorbed"))
         )
         sums = Observation()
-        sellers = materialize(
+        sellers = write_step(
             sellers.join(absorbed, "seller_id")
             .withColumn("response", residual - F.col("absorbed"))
             .drop("absorbed")

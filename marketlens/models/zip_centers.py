@@ -2,8 +2,8 @@
 
 Iterating over the samples would scan the largest table dozens of times. Spark instead sums them
 into the cells of a polar grid around the prefix's mean, whose size grows with the distance from
-it. That grid has a fixed number of cells however many samples a prefix has, and the iteration
-runs on the cells.
+it, and the iteration runs on the cells. Prefixes with few cells are solved inside tasks, thousands
+at a time. For a prefix with many, each step is a Spark aggregate, so that no task holds it whole.
 
 A sample lies on average at most 0.36 percent of its distance to the mean from its cell's centre
 of mass, and the mean is at most twice as costly as the best point. So the cells cost at most
@@ -17,11 +17,13 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.columns import as_column
 from marketlens.functions.geo import degrees_as_double
-from marketlens.operators.frames import materialize, spread
+from marketlens.operators.frames import as_lookup, latest_table, materialize, spread
+from marketlens.operators.running import oversized_groups
 from marketlens.sources.marketplace import Marketplace
 from marketlens.views.locations import AXES, location_samples
 
@@ -32,12 +34,15 @@ CELL_SIZE = 0.005
 INNER_RADIUS = 2e-7
 
 SOLVER_GAP = 0.0025
+MAX_STEPS = 100_000
+CELLS_PER_TASK = 20_000
+MEDIANS = f"{PREFIX} string, lat double, lng double"
 
 # Tasks get this module's helper by value, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def find_geometric_medians(geolocation: DataFrame) -> DataFrame:
+def find_geometric_medians(geolocation: DataFrame, max_cells: int = CELLS_PER_TASK) -> DataFrame:
     """Per prefix with complete samples: their number, the median point and the mean distance to it, in degrees."""
     samples = (
         location_samples(geolocation)
@@ -49,13 +54,17 @@ def find_geometric_medians(geolocation: DataFrame) -> DataFrame:
     ring = F.floor(F.log(F.greatest(F.hypot(*offset), F.lit(INNER_RADIUS))) / CELL_SIZE)
     sector = F.floor(F.atan2(*offset) / CELL_SIZE)
 
-    cells = (
+    cells = materialize(
         samples.join(materialize(samples.groupBy(PREFIX).agg(*mean_point)), PREFIX)
         .groupBy(PREFIX, ring.alias("ring"), sector.alias("sector"))
         .agg(F.count("*").alias("samples"), *mean_point)
         .drop("ring", "sector")
     )
-    medians = spread(cells, PREFIX).groupBy(PREFIX).applyInArrow(_solve, f"{PREFIX} string, lat double, lng double")
+    if (large := oversized_groups(cells, [PREFIX], max_cells)) is None:
+        medians = _solve_in_tasks(cells)
+    else:
+        small_cells, large_cells = (cells.join(large, PREFIX, how) for how in ("left_anti", "left_semi"))
+        medians = _solve_in_tasks(small_cells).union(_solve_by_aggregates(materialize(large_cells)))
     return (
         samples.join(materialize(medians), PREFIX)
         .groupBy(PREFIX, *AXES)
@@ -64,25 +73,70 @@ def find_geometric_medians(geolocation: DataFrame) -> DataFrame:
     )
 
 
-def _solve(cells: pa.Table) -> pa.Table:
-    """Weiszfeld's iteration over one prefix's cells, smoothed so that it may come to rest on one of them.
+def _solve_in_tasks(cells: DataFrame) -> DataFrame:
+    gathered = spread(cells, PREFIX).groupBy(PREFIX).agg(F.collect_list(F.struct("samples", *AXES)).alias("cells"))
+    return gathered.mapInArrow(lambda batches: map(_solve, batches), MEDIANS)
+
+
+def _solve(prefixes: pa.RecordBatch) -> pa.RecordBatch:
+    """Weiszfeld's iteration for all prefixes of a batch at once, smoothed so that it may come to rest on a cell.
 
     The pulls toward the cells, less their mean, solve the dual problem once scaled to unit
-    length. That gives the lower bound on the least cost which ends the loop.
+    length. That gives the lower bound on the least cost at which a prefix leaves the loop.
     """
-    points = cells["lat"].to_numpy() + 1j * cells["lng"].to_numpy()
-    weights = cells["samples"].to_numpy() / cells["samples"].to_numpy().sum()
-    centre = mean = (weights * points).sum()
-    smoothing = max(SOLVER_GAP * (weights * abs(points - mean)).sum(), INNER_RADIUS / 100)
-    while True:
-        offsets = points - centre
+    cells, owner = prefixes["cells"].flatten(), prefixes["cells"].value_parent_indices().to_numpy()
+
+    def summed(values: np.ndarray) -> np.ndarray:
+        real = np.bincount(owner, values.real, len(prefixes))
+        return real + 1j * np.bincount(owner, values.imag, len(prefixes)) if np.iscomplexobj(values) else real
+
+    samples, lat, lng = (cells.field(name).to_numpy() for name in ("samples", *AXES))
+    points, weights = lat + 1j * lng, samples / summed(samples)[owner]
+    mean = summed(weights * points)
+    smoothing = np.maximum(SOLVER_GAP * summed(weights * abs(points - mean[owner])), INNER_RADIUS / 100)
+    centre = mean.copy()
+    for _ in range(MAX_STEPS):
+        offsets = points - centre[owner]
         distances = abs(offsets)
-        grips = weights / np.maximum(distances, smoothing)
-        pull = (grips * offsets).sum()
-        lower_bound = ((grips * distances**2).sum() - (pull.conjugate() * (mean - centre)).real) / (1 + abs(pull))
-        if (weights * distances).sum() <= lower_bound * (1 + SOLVER_GAP) + INNER_RADIUS:
-            return pa.table({PREFIX: cells[PREFIX][:1], "lat": [centre.real], "lng": [centre.imag]})
-        centre += pull / grips.sum()
+        grips = weights / np.maximum(distances, smoothing[owner])
+        pull = summed(grips * offsets)
+        lower_bound = (summed(grips * distances**2) - (pull.conjugate() * (mean - centre)).real) / (1 + abs(pull))
+        moving = summed(weights * distances) > lower_bound * (1 + SOLVER_GAP) + INNER_RADIUS
+        if not moving.any():
+            return pa.record_batch({PREFIX: prefixes[PREFIX], "lat": centre.real, "lng": centre.imag})
+        centre[moving] += pull[moving] / summed(grips)[moving]
+        points, weights, owner = (values[moving[owner]] for values in (points, weights, owner))
+    raise RuntimeError(f"A geometric median was not found within {MAX_STEPS} steps")
+
+
+def _solve_by_aggregates(cells: DataFrame) -> DataFrame:
+    """The steps and the bound of `_solve`, with one aggregate over the cells per step."""
+    cells = cells.withColumnsRenamed({axis: f"cell_{axis}" for axis in AXES})
+    offset = {axis: F.col(f"cell_{axis}") - F.col(axis) for axis in AXES}
+    distance = F.hypot(*offset.values())
+    grip = 1 / F.greatest(distance, "smoothing")
+
+    def mean(value: Column | str) -> Column:
+        return F.sum(as_column(value) * F.col("samples")) / F.sum("samples")
+
+    pull = {axis: mean(grip * offset[axis]) for axis in AXES}
+    toward_mean = sum(pull[axis] * mean(offset[axis]) for axis in AXES)
+    lower_bound = (mean(grip * distance**2) - toward_mean) / (1 + F.hypot(*pull.values()))
+    moving = mean(distance) > lower_bound * (1 + SOLVER_GAP) + INNER_RADIUS
+    moved = [F.col(axis) + F.when(moving, pull[axis] / mean(grip)).otherwise(0) for axis in AXES]
+
+    means = cells.groupBy(PREFIX).agg(*(mean(f"cell_{axis}").alias(axis) for axis in AXES))
+    smoothing = F.greatest(SOLVER_GAP * mean(distance), F.lit(INNER_RADIUS / 100)).alias("smoothing")
+    with latest_table(cells.sparkSession) as write_step:
+        starts = cells.join(as_lookup(means), PREFIX).groupBy(PREFIX, *AXES).agg(smoothing)
+        centres = write_step(starts.withColumn("moving", F.lit(True)))
+        for _ in range(MAX_STEPS):
+            unsettled = cells.join(centres.where("moving"), PREFIX).groupBy(PREFIX, *AXES, "smoothing")
+            stepped = unsettled.agg(F.struct(PREFIX, *moved, "smoothing", moving).alias("next")).select("next.*")
+            centres = write_step(centres.where("NOT moving").union(stepped))
+            if centres.where("moving").isEmpty():
+                return materialize(centres.select(PREFIX, *AXES))
+    raise RuntimeError(f"A geometric median was not found within {MAX_STEPS} steps")
 
 
 def robust_zip_centers(spark: SparkSession, data_dir: str) -> DataFrame:

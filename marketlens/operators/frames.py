@@ -5,7 +5,7 @@ from __future__ import annotations
 import operator
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +35,18 @@ def temporary_tables(spark: SparkSession) -> Iterator[Materialize]:
         yield lambda rows, *partition_by: _written(rows, f"{folder}/{uuid.uuid4().hex}", partition_by)
 
 
+@contextmanager
+def latest_table(spark: SparkSession) -> Iterator[Materialize]:
+    """A `materialize` for the state of an iteration: writing a table removes the one before it."""
+    with ExitStack() as current:
+
+        def write(rows: DataFrame) -> DataFrame:
+            with current.pop_all():
+                return current.enter_context(temporary_tables(spark))(rows)
+
+        yield write
+
+
 def _written(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     rows.write.mode("append").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

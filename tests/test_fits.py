@@ -7,7 +7,8 @@ from marketlens.definitions import sql_definition
 from marketlens.models.hubs import delivery_hub_clusters
 from marketlens.models.score_regression import PREDICTORS, least_squares, review_score_drivers
 from marketlens.models.seller_effects import seller_delay_effects
-from marketlens.models.zip_centers import robust_zip_centers
+from marketlens.models.zip_centers import find_geometric_medians, robust_zip_centers
+from marketlens.sources.marketplace import Marketplace
 from tests.support import assert_same_rows, defined, run_sql, tuples, write_tables
 
 
@@ -83,12 +84,12 @@ def least_mean_distance(points: np.ndarray) -> float:
     return abs(points - best).mean()
 
 
-def assert_geometric_medians(spark, data_dir: str) -> None:
+def assert_geometric_medians(spark, data_dir: str, **limit: int) -> None:
     samples = {}
     for prefix, lat, lng, *_ in tuples(run_sql(data_dir, "FROM geolocation")):
         if None not in (prefix, lat, lng):
             samples.setdefault(prefix, []).append(complex(lat, lng))
-    centres = tuples(robust_zip_centers(spark, data_dir))
+    centres = tuples(find_geometric_medians(Marketplace.at(spark, data_dir).geolocation, **limit))
 
     assert_same_rows([centre[:2] for centre in centres], [(prefix, len(points)) for prefix, points in samples.items()])
     for prefix, _, lat, lng, mean_distance in centres:
@@ -101,6 +102,10 @@ def test_geometric_medians(spark, data_dir):
     assert_geometric_medians(spark, data_dir)
 
 
+def test_geometric_medians_of_prefixes_too_large_for_a_task(spark, sample_dir):
+    assert_geometric_medians(spark, sample_dir, max_cells=500)
+
+
 def test_geometric_medians_of_degenerate_shapes(spark, tmp_path):
     shapes = {
         "one": [(1, 1)],

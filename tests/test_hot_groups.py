@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from marketlens.analysis.competition import group_rivals
@@ -56,3 +58,14 @@ def test_a_product_that_everyone_sells_is_never_paired_up(spark):
     """Its 5 billion pairs would not finish."""
     items = spark.range(100_000).selectExpr("string(id) AS seller_id", "'hit' AS product_id")
     assert_same_rows(group_rivals(items).drop("seller_id").distinct(), [("0", 100_000, 99_999)])
+
+
+def test_many_sellers_of_overlapping_popular_products_are_counted_exactly(spark):
+    """They have over ten thousand different sets of products, far too many to pair up."""
+    sells = np.random.default_rng(3).random((50_000, 20)) < 0.15
+    seller, product = np.nonzero(sells)
+    items = spark.createDataFrame(pa.table({"seller_id": seller.astype(str), "product_id": product.astype(str)}))
+    sets = sells @ (1 << np.arange(20))
+    rivals = {own: int(np.count_nonzero(sets & own)) - 1 for own in set(sets)}
+    expected = [(str(number), rivals[own]) for number, own in enumerate(sets) if own]
+    assert_same_rows(group_rivals(items).select("seller_id", "direct_rivals"), expected)
