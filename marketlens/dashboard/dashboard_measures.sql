@@ -7,14 +7,20 @@ WITH grouped AS (
             'order_month': if(name = 'order_month', order_month, NULL),
             'customer_state': if(name LIKE '%customer_state', customer_state, NULL),
             'main_category': if(name = 'main_category', main_category, NULL),
-            'payment_type': if(name = 'payment_type', payment_type, NULL)
+            'payment_type': if(name = 'payment_type', payment_type, NULL),
+            'day_of_week': if(name = 'day_of_week', dayofweek(order_purchase_timestamp)::INT, NULL),
+            'seller_state': sold_from
         } AS cell,
         *
     FROM (
-        SELECT *, unnest([
-            'total', 'year', 'order_month', 'customer_state', 'main_category', 'payment_type', 'year+customer_state'
+        SELECT *, NULL AS sold_from, unnest([
+            'total', 'year', 'order_month', 'customer_state', 'main_category', 'payment_type', 'year+customer_state',
+            'day_of_week'
         ]) AS name
         FROM order_facts
+        UNION ALL
+        SELECT *, 'seller_state'
+        FROM order_facts JOIN (SELECT DISTINCT order_id, seller_state FROM sold_items) USING (order_id)
     )
 ),
 measured AS (
@@ -53,12 +59,16 @@ measured AS (
     SELECT cell, MAP {
         'active_sellers': count(DISTINCT seller_id),
         'mapped_sellers': count(DISTINCT seller_id) FILTER (lat + lng IS NOT NULL),
+        'seller_revenue': coalesce(sum(price + freight_value), 0),
         'revenue_per_seller': coalesce(sum(price + freight_value), 0)::DOUBLE / count(DISTINCT seller_id),
-        'late_items': count(late_days)
+        'late_items': count(late_days),
+        'seller_delay_days': avg(late_days),
+        'seller_review_score': avg(grouped.review_score)
     }
     FROM grouped
     JOIN sold_items USING (order_id)
     LEFT JOIN zip_centroids ON zip_code_prefix = seller_zip_code_prefix
+    WHERE name != 'seller_state' OR sold_from IS NOT DISTINCT FROM seller_state
     GROUP BY cell
 )
 SELECT cell.*, unnest(map_keys(measures)) AS measure, unnest(map_values(measures)) AS value

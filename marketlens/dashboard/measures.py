@@ -1,39 +1,37 @@
 """All named dashboard measures, under any slicers and groupings.
 
-Slicers and groupings both speak of orders. Buyer and seller measures follow from the orders
-that remain, as they do when a filter flows through a dashboard's model.
+A filter flows through the model as it does in a dashboard. Buyer and seller measures follow from
+the orders that remain. Under a seller dimension, the orders are those that hold an item of such a
+seller, each counted once and whole, while the seller measures cover only that seller's items.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.dashboard.customers import BUYER, buyer_measures
-from marketlens.dashboard.totals import RATIOS, over_subtotals, subtotals
+from marketlens.dashboard.totals import RATIOS, columns_behind, over_subtotals, subtotals
 from marketlens.functions.columns import each_of, is_one_of
-from marketlens.functions.delivery import PURCHASED, after_estimate
+from marketlens.functions.delivery import DELIVERED, ESTIMATED, PURCHASED, after_estimate, delay_days, is_late
 from marketlens.functions.numbers import ratio, total
+from marketlens.functions.times import day_of, month_key
 from marketlens.operators.frames import as_lookup, materialize, stack
 from marketlens.sources.marketplace import Marketplace
-from marketlens.sources.schemas import ORDERS
+from marketlens.sources.schemas import ORDERS, TIME
 from marketlens.views.locations import locate, zip_coordinates
-from marketlens.views.orders import build_order_facts
+from marketlens.views.orders import build_order_facts, parts_with
 from marketlens.views.sellers import build_shipments
 
-DIMENSIONS = (
-    "year",
-    "quarter",
-    "order_month",
-    "customer_state",
-    "main_category",
-    "payment_type",
-    "order_status",
-    "is_late",
-    "review_score",
-)
+CALENDAR_DIMENSIONS = ("year", "quarter", "order_month", "purchase_date", "day_of_week")
+OWN_DIMENSIONS = (*CALENDAR_DIMENSIONS, "order_status", "is_late")
+JOINED_DIMENSIONS = ("customer_state", "main_category", "payment_type", "review_score")
+SELLER_DIMENSIONS = ("seller_id", "seller_state")
+DIMENSIONS = OWN_DIMENSIONS + JOINED_DIMENSIONS + SELLER_DIMENSIONS
 
 ORDER_MEASURES = (
     "orders_count",
@@ -49,7 +47,15 @@ ORDER_MEASURES = (
     *RATIOS,
 )
 BUYER_MEASURES = ("buyers", "repeat_buyers", "repeat_customer_rate")
-SELLER_MEASURES = ("active_sellers", "mapped_sellers", "revenue_per_seller", "late_items")
+SELLER_MEASURES = (
+    "active_sellers",
+    "mapped_sellers",
+    "seller_revenue",
+    "revenue_per_seller",
+    "late_items",
+    "seller_delay_days",
+    "seller_review_score",
+)
 MEASURES = ORDER_MEASURES + BUYER_MEASURES + SELLER_MEASURES
 
 DEFAULT_GROUPINGS = (
@@ -60,6 +66,8 @@ DEFAULT_GROUPINGS = (
     "main_category",
     "payment_type",
     "year+customer_state",
+    "day_of_week",
+    "seller_state",
 )
 
 
@@ -81,30 +89,91 @@ def evaluate_measures(
     unknown = ({*dimensions, *slicers} - set(DIMENSIONS)) | (set(measures) - set(MEASURES))
     if unknown:
         raise ValueError(f"Unknown dimensions or measures: {', '.join(sorted(unknown))}")
-
-    facts = build_order_facts(market).withColumns({"year": F.year(PURCHASED), "quarter": F.quarter(PURCHASED)})
-    for dimension, values in slicers.items():
-        facts = facts.where(is_one_of(dimension, values))
-
     by_order, by_buyer, by_seller = (
         [name for name in measures if name in family] for family in (ORDER_MEASURES, BUYER_MEASURES, SELLER_MEASURES)
     )
-    if sum(map(bool, (by_order, by_buyer, by_seller))) > 1:
+    of_sellers = [grouping for grouping in groupings if set(grouping) & set(SELLER_DIMENSIONS)]
+    of_orders = [grouping for grouping in groupings if grouping not in of_sellers]
+
+    facts = sliced_facts(market, slicers, {*dimensions, *_columns_behind(measures)})
+    if sum(map(bool, (by_order, by_buyer, by_seller, of_sellers))) > 1:
         facts = materialize(facts)
-    group = _each_group(groupings, dimensions)
+    sellers = _sliced(market.sellers, slicers, SELLER_DIMENSIONS) if by_seller or of_sellers else None
+
+    def sales(of: Sequence[Sequence[str]]) -> DataFrame:
+        shipments = build_shipments(market.replacing({ORDERS.name: facts})).join(sellers, "seller_id")
+        return shipments.withColumn("group", _each_group(of, dimensions))
+
+    def order_totals(grain: Sequence[str], names: Sequence[str]) -> DataFrame:
+        totals = []
+        if of_orders:
+            finest = subtotals(facts, [*grain, *(name for name in dimensions if name in facts.columns)], names)
+            totals.append(finest.withColumn("group", _each_group(of_orders, dimensions)).drop(*dimensions))
+        if of_sellers:
+            members = sales(of_sellers).select("group", "order_id").distinct()
+            totals.append(subtotals(members.join(facts, "order_id"), [*grain, "group"], names))
+        return stack(totals)
 
     results = []
     if by_order:
-        totals = subtotals(facts, dimensions, by_order).withColumn("group", group)
-        results.append(_evaluate(totals, dict(zip(by_order, over_subtotals(by_order))), by_order))
+        results.append(_evaluate(order_totals([], by_order), dict(zip(by_order, over_subtotals(by_order))), by_order))
     if by_buyer:
-        buyers = facts.withColumn("group", group).groupBy("group", BUYER).agg(F.count("*").alias("orders_count"))
+        buyers = order_totals([BUYER], ["orders_count"]).groupBy("group", BUYER).agg(*over_subtotals(["orders_count"]))
         results.append(_evaluate(buyers, buyer_measures(), by_buyer))
     if by_seller:
-        results.append(_evaluate(_sellers_per_group(market, facts, group), _seller_measures(), by_seller))
+        results.append(_evaluate(_seller_totals(sales(groupings), market), _seller_measures(), by_seller))
     return stack(results)
 
 
+def sliced_facts(market: Marketplace, slicers: Mapping[str, Collection], columns: Collection[str]) -> DataFrame:
+    """`order_id` and the wanted fact and calendar columns of the orders that the slicers keep.
+
+    Orders are cut down first, so only their own items, payments and reviews are rolled up.
+    """
+    calendar = {
+        "year": F.year(PURCHASED),
+        "quarter": F.quarter(PURCHASED),
+        "order_month": month_key(PURCHASED),
+        "purchase_date": day_of(PURCHASED),
+        "day_of_week": F.dayofweek(PURCHASED) - 1,
+    }
+    if set(slicers) - set(JOINED_DIMENSIONS):
+        orders = market.orders.where(_within_purchase_range(slicers)).withColumns({**calendar, "is_late": is_late()})
+        orders = _sliced(orders, slicers, OWN_DIMENSIONS).select(ORDERS.columns)
+        if set(slicers) & set(SELLER_DIMENSIONS):
+            sold = market.items.join(_sliced(market.sellers, slicers, SELLER_DIMENSIONS), "seller_id", "left_semi")
+            orders = orders.join(sold, "order_id", "left_semi")
+        market = market.only_for(orders)
+    facts = _sliced(build_order_facts(market, parts_with({*columns, *slicers})), slicers, JOINED_DIMENSIONS)
+    facts = facts.withColumns(calendar)
+    return facts.select("order_id", *(name for name in facts.columns if name in columns))
+
+
+def _sliced(rows: DataFrame, slicers: Mapping[str, Collection], dimensions: Collection[str]) -> DataFrame:
+    return reduce(DataFrame.where, (is_one_of(name, slicers[name]) for name in dimensions if name in slicers), rows)
+
+
+def _within_purchase_range(slicers: Mapping[str, Collection]) -> Column:
+    """What the calendar slicers imply for the timestamp itself, which is all that Parquet can filter on."""
+    bounds = [F.lit(True)]
+    for name, length in (("year", "YEAR"), ("order_month", "MONTH"), ("purchase_date", "DAY")):
+        if slicers.get(name) and None not in slicers[name]:
+            first, last = (F.lit(str(pick(slicers[name]))).try_cast(TIME) for pick in (min, max))
+            bounds += [F.col(PURCHASED) >= first, F.col(PURCHASED) < last + F.expr(f"INTERVAL 1 {length}")]
+    return reduce(operator.and_, bounds)
+
+
+def _columns_behind(measures: Sequence[str]) -> set[str]:
+    columns = columns_behind([name for name in measures if name in ORDER_MEASURES])
+    for needed, readers in (
+        ({BUYER}, BUYER_MEASURES),
+        ({DELIVERED, ESTIMATED}, SELLER_MEASURES),
+        ({"review_score"}, ["seller_review_score"]),
+    ):
+        columns |= needed if set(measures) & set(readers) else set()
+    return columns
+
+
 def _each_group(groupings: Sequence[Sequence[str]], dimensions: Sequence[str]) -> Column:
     """Generator: the group that a row falls into under each grouping."""
 
@@ -120,23 +189,29 @@ def _evaluate(rows: DataFrame, aggregates: Mapping[str, Column], wanted: Sequenc
     return wide.select("group.*", each_of({name: F.col(name) for name in wanted}, "measure", "value"))
 
 
-def _sellers_per_group(market: Marketplace, facts: DataFrame, group: Column) -> DataFrame:
-    sales = (
-        build_shipments(market.replacing({ORDERS.name: facts}))
-        .withColumn("group", group)
-        .groupBy("group", "seller_id")
-        .agg(F.sum("revenue").alias("revenue"), F.sum(F.when(after_estimate(), F.col("items"))).alias("late_items"))
+def _seller_totals(sales: DataFrame, market: Marketplace) -> DataFrame:
+    """Per group and seller. Items weigh and count as late as they do in the seller scorecard."""
+    items = F.col("items")
+    score = F.col("review_score") if "review_score" in sales.columns else F.lit(None).cast("int")
+    totals = sales.groupBy("group", "seller_id", "seller_zip_code_prefix").agg(
+        F.sum("revenue").alias("revenue"),
+        F.sum(F.when(after_estimate(), items)).alias("late_items"),
+        F.sum(F.when(after_estimate(), items * delay_days())).alias("late_days"),
+        F.sum(F.when(score.isNotNull(), items)).alias("reviewed_items"),
+        F.sum(items * score).alias("score_sum"),
     )
-    located = locate(market.sellers, "seller", as_lookup(zip_coordinates(market.geolocation)))
-    return sales.join(located, "seller_id")
+    return locate(totals, "seller", as_lookup(zip_coordinates(market.geolocation)))
 
 
 def _seller_measures() -> dict[str, Column]:
     return {
         "active_sellers": F.count("*"),
         "mapped_sellers": F.count_if(F.col("seller_lat").isNotNull() & F.col("seller_lng").isNotNull()),
+        "seller_revenue": total("revenue"),
         "revenue_per_seller": ratio(total("revenue"), F.count("*")),
         "late_items": total("late_items"),
+        "seller_delay_days": ratio(F.sum("late_days"), F.sum("late_items")),
+        "seller_review_score": ratio(F.sum("score_sum"), F.sum("reviewed_items")),
     }
 
 

@@ -7,12 +7,14 @@ and no rate is ever an average of rates.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import money, or_zero, ratio
+from marketlens.views.orders import FACT_COLUMNS
 
 TOTALS = {
     "orders_count": "count(*)",
@@ -50,8 +52,13 @@ RATIOS = {
 
 def subtotals(facts: DataFrame, grain: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """The totals behind `measures`, per value of the `grain` columns."""
-    needed = dict.fromkeys(total for measure in measures for total in RATIOS.get(measure, (measure,)))
-    return facts.groupBy(*grain).agg(*(F.expr(TOTALS[total]).alias(total) for total in needed))
+    return facts.groupBy(*grain).agg(*(F.expr(TOTALS[total]).alias(total) for total in _totals_behind(measures)))
+
+
+def columns_behind(measures: Sequence[str]) -> set[str]:
+    """The fact columns that `measures` read."""
+    mentioned = re.findall(r"\w+", " ".join(TOTALS[total] for total in _totals_behind(measures)))
+    return set(mentioned) & set(FACT_COLUMNS)
 
 
 def over_subtotals(measures: Sequence[str]) -> list[Column]:
@@ -64,6 +71,10 @@ def summarise(facts: DataFrame, keys: Sequence[str], measures: Sequence[str]) ->
     return facts.groupBy(*keys).agg(*(_measure(name, lambda total: F.expr(TOTALS[total])) for name in measures))
 
 
+def _totals_behind(measures: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys(total for measure in measures for total in RATIOS.get(measure, (measure,))))
+
+
 def _measure(name: str, aggregate: Callable[[str], Column]) -> Column:
     if name in RATIOS:
         numerator, denominator = map(aggregate, RATIOS[name])

@@ -7,7 +7,10 @@ All three joins reuse the partitioning by order that those aggregates leave behi
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Collection
 from enum import Flag, auto
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,7 @@ from marketlens.functions.delivery import DELIVERED, ESTIMATED, PURCHASED
 from marketlens.functions.numbers import MONEY, or_zero
 from marketlens.functions.times import month_key
 from marketlens.sources.marketplace import Marketplace
+from marketlens.sources.schemas import CUSTOMERS, PRODUCTS
 from marketlens.views.reviews import order_scores
 
 UNKNOWN_CATEGORY = "unknown"
@@ -60,11 +64,30 @@ class Part(Flag):
     ALL = CUSTOMER | VALUE | CATEGORY | PAYMENT | REVIEW
 
 
-def with_category(rows: DataFrame, market: Marketplace) -> DataFrame:
-    """Add the `category` of each row's product: its English name, else its own, else 'unknown'."""
-    label = F.coalesce("product_category_name_english", "product_category_name")
+PART_COLUMNS = {
+    Part.CUSTOMER: CUSTOMERS.columns[1:],
+    Part.VALUE: ("items_count", "items_price_total", "freight_total", "total_order_value"),
+    Part.CATEGORY: ("main_category",),
+    Part.PAYMENT: ("payment_type", "payment_installments_max", "payment_value_total"),
+    Part.REVIEW: ("review_score",),
+}
+
+
+def parts_with(columns: Collection[str]) -> Part:
+    """The parts that it takes to get these fact columns."""
+    return reduce(operator.or_, (part for part, own in PART_COLUMNS.items() if set(own) & set(columns)), Part.NONE)
+
+
+def labelled_products(market: Marketplace) -> DataFrame:
+    """The products with their `category`: its English name, else its own, else 'unknown'."""
+    label = F.coalesce("product_category_name_english", "product_category_name", F.lit(UNKNOWN_CATEGORY))
     translated = market.products.join(market.translations, "product_category_name", "left")
-    labelled = rows.join(translated.select("product_id", label.alias("category")), "product_id", "left")
+    return translated.select(*PRODUCTS.columns, label.alias("category"))
+
+
+def with_category(rows: DataFrame, market: Marketplace) -> DataFrame:
+    """Add the `category` of each row's product, which is 'unknown' for an unknown product too."""
+    labelled = rows.join(labelled_products(market).select("product_id", "category"), "product_id", "left")
     return labelled.fillna(UNKNOWN_CATEGORY, "category")
 
 

@@ -1,10 +1,14 @@
+import re
+from datetime import date
+
 import pytest
 
-from marketlens.dashboard.measures import evaluate_measures
+from marketlens.dashboard.measures import evaluate_measures, sliced_facts
 from marketlens.dashboard.slicers import facts_in_period, fetch_period, slice_period
 from marketlens.definitions import sql_definition
+from marketlens.session import settings
 from marketlens.sources.marketplace import Marketplace
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, executed_plan, run_sql, tuples, write_tables
 
 
 def test_slicers_flow_through_to_buyer_and_seller_measures(spark, awkward_dir):
@@ -27,6 +31,30 @@ def test_slicers_flow_through_to_buyer_and_seller_measures(spark, awkward_dir):
     assert_same_rows(measures, run_sql(awkward_dir, expected))
 
 
+def test_a_seller_dimension_counts_whole_orders_but_only_own_items(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        sellers=[("a", None, None, "SP"), ("b", None, None, "SP"), ("c", None, None, "RJ")],
+        marketplace_orders=[("o1", None, None, "2024-02-29 23:59:59"), ("o2", None, None, "2024-03-01 00:00:00")],
+        order_items=[(order, ord(seller), None, seller, None, "10", "1") for order in ("o1", "o2") for seller in "abc"],
+    )
+    measures = evaluate_measures(
+        Marketplace.at(spark, data_dir),
+        groupings=[["seller_state", "day_of_week"]],
+        slicers={"seller_id": ["a", "b"], "purchase_date": [date(2024, 2, 29)], "order_month": ["2024-02"]},
+        measures=["orders_count", "revenue", "seller_revenue"],
+    )
+    expected = [("SP", 4, "orders_count", 1.0), ("SP", 4, "revenue", 33.0), ("SP", 4, "seller_revenue", 22.0)]
+    assert_same_rows(measures.drop("grouping"), expected)
+
+
+def test_the_year_slicer_reaches_the_files_and_unused_tables_stay_closed(spark, sample_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(sliced_facts(Marketplace.at(spark, sample_dir), {"year": [2023]}, ["total_order_value"]))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(\w+,2023-01-01.*LessThan\(\w+,2024-01-01", plan)
+    assert set(re.findall(r"/(\w+)\.parquet", plan)) == {"marketplace_orders", "order_items"}
+
+
 def test_unknown_names_are_refused(spark, empty_dir):
     with pytest.raises(ValueError, match="colour, profit"):
         evaluate_measures(Marketplace.at(spark, empty_dir), [["colour"]], measures=["profit"])
