@@ -33,6 +33,12 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     return updates.groupBy("order_id").agg(F.max(change).alias("winner")).select("order_id", "winner.*")
 
 
+def updated_orders(market: Marketplace) -> DataFrame:
+    """The orders, in their own columns, as they stand after the whole feed."""
+    winners = winning_updates(market.updates).select(ORDERS.columns)
+    return market.orders.join(winners, "order_id", "left_anti").union(winners)
+
+
 def merge_updates(orders: DataFrame, updates: DataFrame, path: str) -> DataFrame:
     """Upsert the feed into the orders stored at `path`, one commit per batch, and return them.
 
