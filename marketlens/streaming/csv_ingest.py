@@ -17,11 +17,8 @@ from marketlens.sources.folders import Folder, fresh_folder
 from marketlens.sources.marketplace import Marketplace
 from marketlens.sources.schemas import ITEMS, Table
 from marketlens.sources.stored_table import StoredTable
-from marketlens.streaming.runner import CATCH_UP, REPLAY_BATCHES, Pace, start_stream
-from marketlens.streaming.sinks import append_once
-
-# By default Spark ignores a file that is dated a week before the newest, and a moved file keeps its date.
-MAX_FILE_AGE = "36500d"
+from marketlens.streaming.runner import CATCH_UP, MAX_FILE_AGE, REPLAY_BATCHES, Pace, land_new_rows, start_stream
+from marketlens.streaming.sinks import BatchId, append_once
 
 
 def ingested(spark: SparkSession, output_dir: str, table: Table) -> tuple[StoredTable, StoredTable]:
@@ -35,7 +32,7 @@ def follow_csv_folder(
     """Append the records of one table's new files to `ingested`. Files must appear whole, by a rename."""
     tables = ingested(spark, output_dir, table)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
+    def on_batch(batch: DataFrame, batch_id: BatchId) -> None:
         with cached(judge(records_from_lines(batch, table))) as judged:
             run_together(spark, lambda output: append_once(*output, batch_id), zip(tables, _sort_out(judged, table)))
 
@@ -63,11 +60,14 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     output_dir = output_dir or fresh_folder(spark, "live")
     records = of_tables(Marketplace.at(spark, data_dir).csv_records, ITEMS)
     landing = Folder(spark, f"{output_dir}/landing/item_files")
-    pace = Pace.to_replay(records)
-    for wave in range(REPLAY_BATCHES):
-        files = records.where(F.pmod(F.xxhash64("file_name"), REPLAY_BATCHES) == wave)
-        landing.add_folder_once(f"wave-{wave}", partial(write_csv_files, files))
-        follow_csv_folder(spark, landing.path, output_dir, ITEMS, pace).awaitTermination()
+    for number, delivery in enumerate(land_new_rows(records, f"{output_dir}/landing/item_records", batches=1)):
+        for wave in range(REPLAY_BATCHES):
+            if not landing.has(name := f"wave-{number}-{wave}"):
+                files = delivery.where(F.pmod(F.xxhash64("file_name"), REPLAY_BATCHES) == wave)
+                landing.add_folder_once(name, partial(write_csv_files, files))
+                follow_csv_folder(spark, landing.path, output_dir).awaitTermination()
+    # An earlier run may have stopped after its last wave had landed.
+    follow_csv_folder(spark, landing.path, output_dir).awaitTermination()
     accepted, quarantine = ingested(spark, output_dir, ITEMS)
     if not accepted.exists():
         # No file has landed, so no batch has created the tables.

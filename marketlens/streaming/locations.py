@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlens.operators.frames import join_null_safe
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
 from marketlens.streaming.runner import CATCH_UP, Pace, replay, start_stream
-from marketlens.streaming.sinks import LiveTable
+from marketlens.streaming.sinks import BatchId, LiveTable, bucket_of
 from marketlens.views.locations import TALLY_KEY, centroids_from_tallies, tally_samples
 
+PREFIX = "zip_code_prefix"
+
 
 def live_centroids(spark: SparkSession, output_dir: str) -> LiveTable:
     """The table of each zip prefix's samples, mean coordinate, city and state."""
-    return LiveTable(spark, f"{output_dir}/zip_centroids", ["zip_code_prefix"])
+    return LiveTable(spark, f"{output_dir}/zip_centroids", [PREFIX], bucket_of(PREFIX))
 
 
 def follow_samples(geolocation: DataFrame, output_dir: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -24,13 +25,12 @@ def follow_samples(geolocation: DataFrame, output_dir: str, pace: Pace = CATCH_U
     The state is one tally per prefix and spelling. The prefixes that a batch touches are derived
     anew from their tallies, so no earlier sample is read again.
     """
-    tallies = LiveTable(geolocation.sparkSession, f"{output_dir}/zip_tallies", TALLY_KEY)
+    tallies = LiveTable(geolocation.sparkSession, f"{output_dir}/zip_tallies", TALLY_KEY, bucket_of(PREFIX))
     centroids = live_centroids(geolocation.sparkSession, output_dir)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
+    def on_batch(batch: DataFrame, batch_id: BatchId) -> None:
         changed = tallies.upsert(batch, batch_id)
-        touched = join_null_safe(tallies.read(), changed, ["zip_code_prefix"], "left_semi")
-        centroids.upsert(centroids_from_tallies(touched), batch_id)
+        centroids.upsert(centroids_from_tallies(tallies.read_matching(changed, [PREFIX])), batch_id)
 
     checkpoint = f"{output_dir}/checkpoints/zip_centroids"
     return start_stream(tally_samples(geolocation), "update", on_batch, checkpoint, pace)
@@ -41,5 +41,5 @@ def stream_zip_centroids(spark: SparkSession, data_dir: str, output_dir: str | N
     output_dir = output_dir or fresh_folder(spark, "live")
     samples = Marketplace.at(spark, data_dir).geolocation
     stream = replay(samples, f"{output_dir}/landing/geolocation")
-    follow_samples(stream, output_dir, Pace.to_replay(samples)).awaitTermination()
+    follow_samples(stream, output_dir).awaitTermination()
     return live_centroids(spark, output_dir).read()

@@ -8,16 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.delivery import PURCHASED
 from marketlens.functions.numbers import item_amount, money_total
-from marketlens.functions.times import day_of
+from marketlens.functions.times import day_of, month_key
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
 from marketlens.streaming.runner import CATCH_UP, Pace, replay, start_stream
-from marketlens.streaming.sinks import LiveTable, on_days_of
+from marketlens.streaming.sinks import BatchId, LiveTable
 
 
 def daily_revenue(spark: SparkSession, output_dir: str) -> LiveTable:
     """The table of orders, items and revenue per purchase date."""
-    return LiveTable(spark, f"{output_dir}/daily_revenue", ["purchase_date"])
+    return LiveTable(spark, f"{output_dir}/daily_revenue", ["purchase_date"], F.year("purchase_date").cast("string"))
 
 
 def follow_sales(orders: DataFrame, items: DataFrame, output_dir: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -34,14 +34,14 @@ def follow_sales(orders: DataFrame, items: DataFrame, output_dir: str, pace: Pac
         F.count("amount").alias("items_count"),
         F.sum("amount").alias("revenue"),
     )
-    matched = LiveTable(orders.sparkSession, f"{output_dir}/matched_orders", ["purchase_date", "order_id"])
+    key = ["purchase_date", "order_id"]
+    matched = LiveTable(orders.sparkSession, f"{output_dir}/matched_orders", key, month_key("purchase_date"))
     daily = daily_revenue(orders.sparkSession, output_dir)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
+    def on_batch(batch: DataFrame, batch_id: BatchId) -> None:
         changed = matched.upsert(batch.where("purchase_date IS NOT NULL AND items_count > 0"), batch_id)
         days = (
-            matched.read()
-            .where(on_days_of(changed, "purchase_date"))
+            matched.read_matching(changed.select("purchase_date").distinct(), ["purchase_date"])
             .groupBy("purchase_date")
             .agg(
                 F.count("*").alias("orders_count"),
@@ -60,5 +60,5 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, output_dir: str | N
     market = Marketplace.at(spark, data_dir)
     orders = replay(market.orders, f"{output_dir}/landing/orders")
     items = replay(market.items, f"{output_dir}/landing/items")
-    follow_sales(orders, items, output_dir, Pace.to_replay(market.items)).awaitTermination()
+    follow_sales(orders, items, output_dir).awaitTermination()
     return daily_revenue(spark, output_dir).read()

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.numbers import ratio
-from marketlens.functions.times import day_of
+from marketlens.functions.times import day_of, month_key
 from marketlens.operators.frames import cached
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
-from marketlens.streaming.runner import CATCH_UP, Pace, replay, start_stream
-from marketlens.streaming.sinks import LiveTable, on_days_of
+from marketlens.sources.stored_table import StoredTable
+from marketlens.streaming.runner import CATCH_UP, Pace, fingerprint, replay, start_stream, unchanged
+from marketlens.streaming.sinks import PART, BatchId, LiveTable, bucket_of, in_parts_of
 from marketlens.views.reviews import is_low_score, newest_review
 
 WINDOW_WEEKS = 4
@@ -25,12 +26,12 @@ WINDOW_TOTALS = ("reviews_count", "low_reviews", "score_sum")
 
 def current_reviews(spark: SparkSession, output_dir: str) -> LiveTable:
     """The table of each order's current review."""
-    return LiveTable(spark, f"{output_dir}/current_reviews", ["order_id"])
+    return LiveTable(spark, f"{output_dir}/current_reviews", ["order_id"], bucket_of("order_id"))
 
 
 def seller_alerts(spark: SparkSession, output_dir: str) -> LiveTable:
     """The table of open alerts, one per seller and four-week window."""
-    return LiveTable(spark, f"{output_dir}/seller_alerts", SELLER_WINDOW)
+    return LiveTable(spark, f"{output_dir}/seller_alerts", SELLER_WINDOW, F.year("window_start").cast("string"))
 
 
 def follow_latest_reviews(reviews: DataFrame, output_dir: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -49,14 +50,16 @@ def follow_seller_reviews(
 
     The totals are a stored table rather than stream state. That lets each batch be summed per
     order before it meets the items, so an order with many reviews and many sellers doesn't
-    multiply the two.
+    multiply the two. An order's sellers are those that `items` names when the stream starts.
     """
-    totals = LiveTable(reviews.sparkSession, f"{output_dir}/seller_windows", SELLER_WINDOW)
+    order_sellers = _prepared_sellers(items, f"{output_dir}/order_sellers")
+    totals = LiveTable(reviews.sparkSession, f"{output_dir}/seller_windows", SELLER_WINDOW, month_key("window_start"))
     alerts = seller_alerts(reviews.sparkSession, output_dir)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(_sum_by_order_and_week(batch)) as weekly, cached(_window_increments(weekly, items)) as added:
-            changed = totals.upsert(_new_totals(totals, added), batch_id)
+    def on_batch(batch: DataFrame, batch_id: BatchId) -> None:
+        with cached(_sum_by_order_and_week(batch)) as weekly:
+            with cached(_window_increments(weekly, order_sellers)) as added:
+                changed = totals.upsert(_new_totals(totals, added), batch_id)
         news = changed.where(_is_alarming() | F.col("was_alarming"))
         mean_score = ratio("score_sum", "reviews_count").alias("avg_review_score")
         columns = ("seller_id", "window_start", "reviews_count", "low_reviews", mean_score)
@@ -66,6 +69,18 @@ def follow_seller_reviews(
     return start_stream(usable, "append", on_batch, f"{output_dir}/checkpoints/seller_alerts", pace)
 
 
+def _prepared_sellers(items: DataFrame, path: str) -> DataFrame:
+    """Each order's distinct sellers, stored by bucket so that a batch reads only those of its own orders."""
+    pairs, table = _order_and_seller(items), StoredTable(items.sparkSession, path, partition_by=PART)
+    if table.progress().get("items") != (contents := fingerprint(pairs)):
+        table.replace(pairs.distinct().withColumn(PART, bucket_of("order_id")), {"items": contents})
+    return table.read()
+
+
+def _order_and_seller(items: DataFrame) -> DataFrame:
+    return items.select("order_id", "seller_id").dropna()
+
+
 def _sum_by_order_and_week(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("order_id", F.trunc(day_of("review_answer_timestamp"), "week").alias("monday")).agg(
         F.count("*").alias("reviews_count"),
@@ -74,9 +89,9 @@ def _sum_by_order_and_week(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _window_increments(weekly: DataFrame, items: DataFrame) -> DataFrame:
+def _window_increments(weekly: DataFrame, order_sellers: DataFrame) -> DataFrame:
     """What each week adds to its sellers' windows, which start on its Monday and the Mondays before."""
-    sellers = items.join(weekly, "order_id", "left_semi").select("order_id", "seller_id").dropna().distinct()
+    sellers = order_sellers.where(in_parts_of(weekly, bucket_of("order_id")))
     starts = F.array(*(F.date_sub("monday", 7 * weeks) for weeks in range(WINDOW_WEEKS)))
     return _add_up(weekly.join(sellers, "order_id").withColumn("window_start", F.explode(starts)))
 
@@ -86,7 +101,7 @@ def _new_totals(totals: LiveTable, increments: DataFrame) -> DataFrame:
     added = increments.withColumn("was_alarming", F.lit(False))
     if not totals.exists():
         return added
-    earlier = totals.read().where(on_days_of(added, "window_start")).join(added, list(SELLER_WINDOW), "left_semi")
+    earlier = totals.read_matching(added, SELLER_WINDOW)
     both = added.unionByName(earlier.withColumn("was_alarming", _is_alarming()))
     return _add_up(both, F.bool_or("was_alarming").alias("was_alarming"))
 
@@ -105,7 +120,7 @@ def stream_latest_reviews(spark: SparkSession, data_dir: str, output_dir: str |
     output_dir = output_dir or fresh_folder(spark, "live")
     reviews = Marketplace.at(spark, data_dir).reviews
     stream = replay(reviews, f"{output_dir}/landing/reviews")
-    follow_latest_reviews(stream, output_dir, Pace.to_replay(reviews)).awaitTermination()
+    follow_latest_reviews(stream, output_dir).awaitTermination()
     return current_reviews(spark, output_dir).read()
 
 
@@ -113,6 +128,7 @@ def stream_seller_review_alerts(spark: SparkSession, data_dir: str, output_dir:
     """Replay the reviews as a stream, alerting on sellers whose reviews turn bad within four weeks."""
     output_dir = output_dir or fresh_folder(spark, "live")
     market = Marketplace.at(spark, data_dir)
+    items = unchanged(_order_and_seller(market.items), f"{output_dir}/landing/starting_items")
     stream = replay(market.reviews, f"{output_dir}/landing/reviews")
-    follow_seller_reviews(stream, market.items, output_dir, Pace.to_replay(market.items)).awaitTermination()
+    follow_seller_reviews(stream, items, output_dir).awaitTermination()
     return seller_alerts(spark, output_dir).read()

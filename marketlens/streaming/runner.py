@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -12,10 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.session import SHUFFLE_PARTITIONS, settings
 from marketlens.sources.folders import Folder
+from marketlens.streaming.sinks import BatchId
 
 REPLAY_BATCHES = 3
 
-# Fewer rows than this are not worth a file or a state store of their own.
+# By default Spark ignores a file that is dated a week before the newest, and a moved file keeps its date.
+MAX_FILE_AGE = "36500d"
+
+# Fewer rows than this are not worth a file of their own.
 MIN_ROWS_PER_TASK = 25_000
 
 # No row is ever dropped for being late, so state grows with the keys and belongs on disk.
@@ -39,18 +44,12 @@ class Pace:
     interval: str | None = None
     partitions: int | None = None
 
-    @classmethod
-    def to_replay(cls, rows: DataFrame) -> Pace:
-        """Catch up with no more partitions than these rows can fill. Streams can't merge small ones adaptively."""
-        useful = math.ceil(rows.count() / MIN_ROWS_PER_TASK)
-        return cls(partitions=max(1, min(useful, int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)))))
-
 
 CATCH_UP = Pace()
 
 
 def start_stream(
-    rows: DataFrame, output_mode: str, on_batch: Callable[[DataFrame, int], object], checkpoint: str, pace: Pace
+    rows: DataFrame, output_mode: str, on_batch: Callable[[DataFrame, BatchId], object], checkpoint: str, pace: Pace
 ) -> StreamingQuery:
     """Start a stream, or resume it if `checkpoint` has been used before.
 
@@ -61,7 +60,11 @@ def start_stream(
     if pace.partitions:
         own_settings[SHUFFLE_PARTITIONS] = str(pace.partitions)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
+
+    def on_numbered_batch(batch: DataFrame, number: int) -> None:
+        on_batch(batch, BatchId(number, json.loads(Folder(spark, checkpoint).read_text("metadata"))["id"]))
+
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_numbered_batch).trigger(**trigger)
     # A stream copies the session's settings as it starts.
     with settings(spark, own_settings):
         return writer.start(checkpointLocation=checkpoint)
@@ -79,19 +82,46 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     return seen.where("is_new").drop("is_new")
 
 
-def replay(rows: DataFrame, landing: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Land a table's rows as files and read them back as a stream of about `batches` batches.
+def land_new_rows(rows: DataFrame, landing: str, batches: int = REPLAY_BATCHES) -> list[DataFrame]:
+    """Add those of a table's rows that `landing` lacks as a further delivery, and return all deliveries.
 
-    If `landing` is already filled, nothing lands again and a stream with its old checkpoint resumes.
+    A stream can't take back what it has counted, so a table that has lost or changed rows is refused.
     """
-    spark = rows.sparkSession
-
-    def land(path: str) -> None:
-        per_batch = math.ceil(rows.count() / batches)
+    spark, folder = rows.sparkSession, Folder(rows.sparkSession, landing)
+    paths = [f"{landing}/{name}" for name in folder.names_in("") if name.startswith("delivery-")]
+    new = rows
+    if paths:
+        landed = spark.read.schema(rows.schema).parquet(*paths)
+        if not landed.exceptAll(rows).isEmpty():
+            raise ValueError(f"Rows that were streamed from {landing} have changed or gone. Use a new output folder")
+        new = rows.exceptAll(landed)
+    per_batch = math.ceil(new.count() / batches)
+    if per_batch or not paths:
         per_task = max(MIN_ROWS_PER_TASK, per_batch // spark.sparkContext.defaultParallelism)
-        rows.write.option("maxRecordsPerFile", min(per_batch, per_task)).parquet(path)
+        name = f"delivery-{len(paths):06d}"
+        folder.add_folder_once(name, new.write.option("maxRecordsPerFile", min(per_batch, per_task)).parquet)
+        paths.append(f"{landing}/{name}")
+    return [spark.read.schema(rows.schema).parquet(path) for path in paths]
 
-    Folder(spark, landing).add_folder_once("rows", land)
-    files = spark.read.schema(rows.schema).parquet(f"{landing}/rows").inputFiles()
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", math.ceil(len(files) / batches))
-    return reader.parquet(f"{landing}/rows")
+
+def replay(rows: DataFrame, landing: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Land a table's new rows as files, and read all landed ones as a stream of about `batches` batches."""
+    n_files = len(land_new_rows(rows, landing, batches)[-1].inputFiles())
+    options = {"maxFilesPerTrigger": math.ceil(n_files / batches), "maxFileAge": MAX_FILE_AGE}
+    return rows.sparkSession.readStream.load(landing, "parquet", rows.schema, recursiveFileLookup=True, **options)
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A text that changes with the rows, but not with their order."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(19,0)")
+    return rows.agg(F.concat_ws(":", F.count("*"), F.sum(row_hash))).first()[0]
+
+
+def unchanged(rows: DataFrame, landing: str) -> DataFrame:
+    """Return a table that a replay starts from, after making sure that earlier replays started from the same."""
+    folder, contents = Folder(rows.sparkSession, landing), fingerprint(rows)
+    if not folder.has("fingerprint"):
+        folder.add_text("fingerprint", contents)
+    if folder.read_text("fingerprint") != contents:
+        raise ValueError(f"The table behind {landing} has changed since the stream began. Use a new output folder")
+    return rows

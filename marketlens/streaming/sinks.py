@@ -1,66 +1,122 @@
-"""Stored tables that take each batch of a stream exactly once."""
+"""Stored tables that take each batch of one stream exactly once."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.columns import is_one_of
+from marketlens.operators.frames import join_null_safe
+from marketlens.sources.folders import Folder
 from marketlens.sources.stored_table import StoredTable
 
-BATCHES_PER_COMPACTION = 16
+WRITES_PER_PART = 16
+KEY_BUCKETS = 16
+PART = "part"
 
 
-def has_batch(table: StoredTable, batch_id: int) -> bool:
-    """True if an earlier attempt already committed this batch to the table."""
-    return table.progress().get("batch", batch_id - 1) >= batch_id
+@dataclass(frozen=True)
+class BatchId:
+    """Which batch of which stream. Rows that are stored before any stream starts have no `stream`."""
 
+    number: int
+    stream: str | None = None
 
-def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
+
+def has_batch(table: StoredTable, batch: BatchId) -> bool:
+    """True if an earlier attempt already committed this batch to the table.
+
+    Every checkpoint numbers its batches from 0, so a table refuses any stream but the one that fills it.
+    """
+    progress = table.progress()
+    if progress.get("stream") not in (None, batch.stream):
+        raise ValueError("This table was filled under another checkpoint. Resume that one, or use a new output folder")
+    return progress.get("batch", batch.number - 1) >= batch.number
+
+
+def append_once(table: StoredTable, rows: DataFrame, batch: BatchId) -> None:
     """Append a batch unless the table already has it."""
-    if has_batch(table, batch_id):
+    if has_batch(table, batch):
         # A stateful stream commits its state only when the batch is consumed.
         rows.write.format("noop").mode("append").save()
     else:
-        table.append(rows, {"batch": batch_id})
+        table.append(rows, {"batch": batch.number, "stream": batch.stream})
+
 
+def bucket_of(column: str, buckets: int = KEY_BUCKETS) -> Column:
+    """A part for keys that have no natural one."""
+    return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("string")
 
-def on_days_of(changed: DataFrame, day: str) -> Column:
-    """A filter for the days that occur in `changed`. As literals, they let Spark skip the files of other days."""
-    days = [f"DATE'{date}'" for (date,) in changed.select(day).distinct().collect()]
-    return F.expr(f"{day} IN ({', '.join(days)})") if days else F.lit(False)
+
+def in_parts_of(rows: DataFrame, part: Column) -> Column:
+    """A filter for the parts that `rows` fall into. As literals, they let Spark skip the files of all others."""
+    return is_one_of(PART, [value for (value,) in rows.select(part).distinct().collect()])
 
 
 class LiveTable:
     """A stored table with one row per key, kept current by a stream.
 
-    A batch only appends its changes, so its cost doesn't grow with the table. Reading picks each
-    key's latest change, and every so often those are rewritten as the whole table.
+    A batch appends its changes, and reading picks each key's latest. `part` is a text computed from the key,
+    by which the files are laid out: a lookup opens only its own parts, and parts are compacted one by one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = BATCHES_PER_COMPACTION):
-        self._changes = StoredTable(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], part: Column, writes_per_part: int = WRITES_PER_PART
+    ):
+        self._changes = StoredTable(spark, path, partition_by=PART)
         self._key = key
-        self._compact_after = compact_after
+        self._part = part
+        self._writes_per_part = writes_per_part
 
     def exists(self) -> bool:
         return self._changes.exists()
 
     def read(self) -> DataFrame:
-        """The current rows. Filters on key columns reach the files."""
-        return self._latest().drop("_batch", "_kept")
+        """The current rows."""
+        return self._current(self._changes.read())
+
+    def read_matching(self, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The current rows that equal a `wanted` row in these key columns, which must decide the part."""
+        nearby = self._changes.read().where(in_parts_of(wanted, self._part))
+        return self._current(join_null_safe(nearby, wanted.select(*columns), columns, "left_semi"))
+
+    def read_where(self, condition: Column) -> DataFrame:
+        """The current rows that meet a condition. Only the keys that have ever met it are shuffled."""
+        changes = self._changes.read()
+        candidates = join_null_safe(changes, changes.where(condition).select(*self._key), self._key, "left_semi")
+        return self._current(candidates).where(condition)
 
-    def upsert(self, rows: DataFrame, batch_id: int, keep: Column | bool = True) -> DataFrame:
+    def upsert(self, rows: DataFrame, batch: BatchId, keep: Column | bool = True) -> DataFrame:
         """Set each row's key to that row, or delete the key where `keep` doesn't hold.
 
         Returns the batch's rows as read back, for further steps that must not consume the stream again.
         """
-        if len(self._changes.folders()) > self._compact_after and not has_batch(self._changes, batch_id):
-            self._changes.replace(self._latest(), self._changes.progress())
-        append_once(self._changes, rows.withColumns({"_batch": F.lit(batch_id), "_kept": F.lit(keep)}), batch_id)
-        return self._changes.read_last_write().drop("_batch", "_kept")
-
-    def _latest(self) -> DataFrame:
+        if not has_batch(self._changes, batch):
+            self._compact()
+        stamped = rows.withColumns({"_batch": F.lit(batch.number), "_kept": F.lit(keep), PART: self._part})
+        append_once(self._changes, stamped, batch)
+        return self._changes.read_last_write().drop("_batch", "_kept", PART)
+
+    def _compact(self) -> None:
+        """Merge the writes of each part that has too many. An old write stays while it outweighs all later ones."""
+        whole, newer_only = [], []
+        for folders in self._changes.folders_by_partition().values():
+            if len(folders) > self._writes_per_part:
+                sizes = [Folder(self._changes.spark, folder).bytes_in("") for folder in folders]
+                outweighed = (at for at in range(len(sizes) - 2) if sizes[at] <= sum(sizes[at + 1 :]))
+                first = next(outweighed, len(sizes) - 2)
+                (newer_only if first else whole).extend(folders[first:])
+        # A deletion must be remembered as long as an older write may hold its key.
+        for folders, still_needed in ((whole, "_kept"), (newer_only, "true")):
+            if folders:
+                self._changes.replace_folders(self._latest(self._changes.read(folders)).where(still_needed), folders)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_batch")))
-        return self._changes.read().withColumn("_age", age).where("_age = 1 AND _kept").drop("_age")
+        return changes.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _current(self, changes: DataFrame) -> DataFrame:
+        return self._latest(changes).where("_kept").drop("_batch", "_kept", PART)

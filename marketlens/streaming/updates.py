@@ -11,25 +11,25 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlens.changes.orders import winning_updates
 from marketlens.functions.delivery import DELIVERED, ESTIMATED, is_awaited, is_late
 from marketlens.functions.numbers import total
-from marketlens.functions.times import whole_days
-from marketlens.operators.frames import cached, join_null_safe
+from marketlens.functions.times import month_key, whole_days
+from marketlens.operators.frames import cached
 from marketlens.sources.folders import fresh_folder
 from marketlens.sources.marketplace import Marketplace
 from marketlens.sources.schemas import TIME
 from marketlens.sources.stored_table import StoredTable
-from marketlens.streaming.runner import CATCH_UP, Pace, first_arrivals, replay, start_stream
-from marketlens.streaming.sinks import LiveTable, append_once
+from marketlens.streaming.runner import CATCH_UP, Pace, first_arrivals, replay, start_stream, unchanged
+from marketlens.streaming.sinks import BatchId, LiveTable, append_once, bucket_of
 
 MAX_LAG = timedelta(days=7)
 HOUR_AND_STATUS = ("window_start", "order_status")
 
 # The batch id under which the stored orders enter, ahead of the stream's first batch.
-STARTING_BATCH = -1
+STARTING_BATCH = BatchId(-1)
 
 
 def hourly_updates(spark: SparkSession, output_dir: str) -> LiveTable:
     """The table of updates, late deliveries and largest lag per hour and status."""
-    return LiveTable(spark, f"{output_dir}/hourly_updates", HOUR_AND_STATUS)
+    return LiveTable(spark, f"{output_dir}/hourly_updates", HOUR_AND_STATUS, month_key("window_start"))
 
 
 def too_late_updates(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -60,13 +60,12 @@ def follow_feed(updates: DataFrame, output_dir: str, pace: Pace = CATCH_UP) -> S
         F.when(lag > MAX_LAG, F.struct(*updates.columns)).alias("too_late"),
     )
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
+    def on_batch(batch: DataFrame, batch_id: BatchId) -> None:
         with cached(batch) as new:
             append_once(side_table, new.dropna(subset="too_late").select("too_late.*"), batch_id)
             totals = _add_up(new.where("too_late IS NULL").withColumn("updates_count", F.lit(1)))
             if hours.exists():
-                earlier = join_null_safe(hours.read(), totals, HOUR_AND_STATUS, "left_semi")
-                totals = _add_up(earlier.unionByName(totals))
+                totals = _add_up(hours.read_matching(totals, HOUR_AND_STATUS).unionByName(totals))
             hours.upsert(totals, batch_id)
 
     return start_stream(first_arrivals(messages), "update", on_batch, f"{output_dir}/checkpoints/update_feed", pace)
@@ -84,25 +83,24 @@ def follow_deadlines(orders: DataFrame, updates: DataFrame, output_dir: str, pac
     """Keep `overdue_orders` up to date: awaited orders whose estimate is a day or more before the clock.
 
     The clock is the latest change seen for any order. Only the awaited orders are stored, and
-    each batch holds them all against the clock, so an order falls overdue without any message
-    of its own.
+    each batch fetches those whose estimate the clock has passed, so an order falls overdue without
+    any message of its own.
     """
-    awaited = LiveTable(updates.sparkSession, f"{output_dir}/awaited_orders", ["order_id"])
+    awaited = LiveTable(updates.sparkSession, f"{output_dir}/awaited_orders", ["order_id"], bucket_of("order_id"))
     alerts = overdue_orders(updates.sparkSession, output_dir)
     state = ("order_id", "order_status", ESTIMATED, DELIVERED, "changed_at")
     if not awaited.exists():
         starting = orders.where(is_awaited()).withColumn("changed_at", F.lit(None).cast(TIME))
         awaited.upsert(starting.select(*state), STARTING_BATCH)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
+    def on_batch(batch: DataFrame, batch_id: BatchId) -> None:
         changed = awaited.upsert(batch, batch_id, keep=is_awaited())
         earlier_clock = F.lit(alerts.progress().get("clock")).cast(TIME)
         clock = changed.agg(F.greatest(F.max("changed_at"), earlier_clock).cast("string")).first()[0]
         overdue = (
-            awaited.read()
+            awaited.read_where(F.col(ESTIMATED) <= F.lit(clock).cast(TIME) - timedelta(days=1))
             .withColumn("clock", F.lit(clock).cast(TIME))
             .select("order_id", "order_status", ESTIMATED, whole_days(ESTIMATED, "clock").alias("overdue_days"))
-            .where("overdue_days > 0")
         )
         alerts.replace(overdue, {"clock": clock})
 
@@ -115,7 +113,7 @@ def stream_update_windows(spark: SparkSession, data_dir: str, output_dir: str |
     output_dir = output_dir or fresh_folder(spark, "live")
     updates = Marketplace.at(spark, data_dir).updates
     stream = replay(updates, f"{output_dir}/landing/updates")
-    follow_feed(stream, output_dir, Pace.to_replay(updates)).awaitTermination()
+    follow_feed(stream, output_dir).awaitTermination()
     return hourly_updates(spark, output_dir).read()
 
 
@@ -123,6 +121,7 @@ def stream_overdue_orders(spark: SparkSession, data_dir: str, output_dir: str |
     """Replay the change feed as a stream, listing the orders that have passed their estimate undelivered."""
     output_dir = output_dir or fresh_folder(spark, "live")
     market = Marketplace.at(spark, data_dir)
+    orders = unchanged(market.orders, f"{output_dir}/landing/starting_orders")
     stream = replay(market.updates, f"{output_dir}/landing/updates")
-    follow_deadlines(market.orders, stream, output_dir, Pace.to_replay(market.updates)).awaitTermination()
+    follow_deadlines(orders, stream, output_dir).awaitTermination()
     return overdue_orders(spark, output_dir).read()

@@ -1,11 +1,15 @@
+import gzip
 import os
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from marketlens.session import SHUFFLE_PARTITIONS, settings
 from marketlens.sources.schemas import ITEMS, ORDERS, ORDER_UPDATES, REVIEWS, Table
+from marketlens.sources.stored_table import StoredTable
 from marketlens.streaming.csv_ingest import follow_csv_folder, ingested, stream_csv_ingest
 from marketlens.streaming.locations import stream_zip_centroids
 from marketlens.streaming.revenue import stream_daily_revenue
@@ -17,8 +21,8 @@ from marketlens.streaming.reviews import (
     stream_latest_reviews,
     stream_seller_review_alerts,
 )
-from marketlens.streaming.runner import Pace
-from marketlens.streaming.sinks import LiveTable
+from marketlens.streaming.runner import Pace, start_stream
+from marketlens.streaming.sinks import BatchId, LiveTable, bucket_of
 from marketlens.streaming.updates import (
     follow_deadlines,
     follow_feed,
@@ -28,7 +32,7 @@ from marketlens.streaming.updates import (
     stream_update_windows,
     too_late_updates,
 )
-from tests.support import assert_same_rows, defined, frame, run_sql
+from tests.support import ALL_TABLES, assert_same_rows, defined, frame, run_sql, write_tables
 
 
 class Inbox:
@@ -43,6 +47,12 @@ class Inbox:
         frame(self.spark, self.table, rows).coalesce(1).write.mode("append").parquet(self.folder)
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    with settings(spark, {SHUFFLE_PARTITIONS: "2"}):
+        yield
+
+
 @pytest.fixture
 def crash(spark, awkward_dir, tmp_path, stop_at):
     """Run a stream until it dies in its second batch, just before committing to one of its tables."""
@@ -72,6 +82,55 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(spark, awkward_dir, t
     assert_same_rows(job(spark, awkward_dir, str(tmp_path)), defined(awkward_dir, job.__name__))
 
 
+@pytest.mark.parametrize(
+    ("job", "growing"),
+    [
+        (stream_csv_ingest, ["raw_csv_records"]),
+        (stream_latest_reviews, ["order_reviews"]),
+        (stream_zip_centroids, ["geolocation"]),
+        (stream_daily_revenue, ["marketplace_orders", "order_items"]),
+        (stream_update_windows, ["order_updates"]),
+        (stream_overdue_orders, ["order_updates"]),
+        (stream_seller_review_alerts, ["order_reviews"]),
+    ],
+)
+def test_a_rerun_takes_up_the_rows_added_since(spark, awkward_dir, tmp_path, job, growing):
+    for table in ALL_TABLES:
+        rows = pq.read_table(f"{awkward_dir}/{table.name}.parquet")
+        pq.write_table(rows[::2] if table.name in growing else rows, tmp_path / f"{table.name}.parquet")
+    job(spark, str(tmp_path), f"{tmp_path}/live")
+    assert_same_rows(job(spark, awkward_dir, f"{tmp_path}/live"), defined(awkward_dir, job.__name__))
+
+
+def test_a_rerun_refuses_rows_that_have_changed(spark, tmp_path):
+    def run(name: str, **tables):
+        return stream_seller_review_alerts(spark, write_tables(tmp_path / name, **tables), f"{tmp_path}/live")
+
+    run("first", order_reviews=[(1, "r", "o1", 5)])
+    with pytest.raises(ValueError, match="changed or gone"):
+        run("rescored", order_reviews=[(1, "r", "o1", 4)])
+    with pytest.raises(ValueError, match="changed since the stream began"):
+        run("more_items", order_reviews=[(1, "r", "o1", 5)], order_items=[("o1", 1, "p", "s")])
+
+
+def test_a_new_checkpoint_over_an_old_table_is_refused(spark, tmp_path):
+    inbox, table = Inbox(spark, tmp_path / "reviews", REVIEWS), current_reviews(spark, str(tmp_path))
+    inbox.deliver({"order_id": "o1"})
+    start_stream(inbox.stream, "append", table.upsert, f"{tmp_path}/first", Pace()).awaitTermination()
+    with pytest.raises(StreamingQueryException, match="filled under another checkpoint"):
+        start_stream(inbox.stream, "append", table.upsert, f"{tmp_path}/second", Pace()).awaitTermination()
+
+
+def test_the_stream_reads_and_refuses_the_same_files_as_a_load(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "packed.csv.gz").write_bytes(gzip.compress(b"header\no1,1,,,,,\n"))
+    follow_csv_folder(spark, f"{tmp_path}/in", str(tmp_path)).awaitTermination()
+    (tmp_path / "in" / "stray.csv").write_text('header\no2,1,7",,,,\no3,1,,,,,\n')
+    with pytest.raises(StreamingQueryException, match="stray.csv has an unpaired quote"):
+        follow_csv_folder(spark, f"{tmp_path}/in", str(tmp_path)).awaitTermination()
+    assert_same_rows(ingested(spark, str(tmp_path), ITEMS)[0].read().select("order_id"), [("o1",)])
+
+
 def test_each_too_late_update_is_set_aside_once(spark, awkward_dir, tmp_path, crash):
     crash(stream_update_windows, "too_late_updates")
     stream_update_windows(spark, awkward_dir, str(tmp_path))
@@ -149,11 +208,29 @@ def test_a_running_stream_follows_new_files_and_leaves_the_session_as_it_was(spa
     assert spark.conf.getAll == session_settings
 
 
-def test_a_live_table_keeps_its_rows_through_replays_and_compactions(spark, tmp_path):
-    table = LiveTable(spark, str(tmp_path), ["key"], compact_after=2)
-    batches = [[("a", 1), (None, 1)], [("b", 2)], [("a", -1), (None, 3)], [("c", 4)], [("b", -1)], [("a", 6)]]
-    for batch_id, rows in enumerate(batches):
+@pytest.mark.parametrize("old_rows", [0, 20_000])
+def test_a_live_table_keeps_its_rows_through_replays_and_compactions(spark, tmp_path, old_rows):
+    table = LiveTable(spark, str(tmp_path), ["key"], F.lit("only"), writes_per_part=2)
+    table.upsert(spark.range(old_rows).selectExpr("if(id = 0, 'b', string(id)) AS key", "0 AS n"), BatchId(-1))
+    large_write = StoredTable(spark, tmp_path).folders()
+    batches = [[("a", 1), (None, 1)], [("b", -1)], [("a", -1), (None, 3)], [("c", 4)], [("a", 6)]]
+    for number, rows in enumerate(batches):
         for _ in range(2):
-            changed = table.upsert(spark.createDataFrame(rows, "key string, n int"), batch_id, keep=F.col("n") > 0)
-            assert_same_rows(changed, rows)
-    assert_same_rows(table.read(), [("a", 6), ("c", 4), (None, 3)])
+            changes = spark.createDataFrame(rows, "key string, n int").coalesce(1)
+            assert_same_rows(table.upsert(changes, BatchId(number, "stream"), keep=F.col("n") > 0), rows)
+    assert_same_rows(table.read().where("key IS NULL OR key >= 'a'"), [("a", 6), ("c", 4), (None, 3)])
+    folders = StoredTable(spark, tmp_path).folders()
+    assert len(folders) <= 3 and set(large_write) <= set(folders)
+
+
+def test_a_batch_of_one_key_opens_no_other_part_of_a_large_table(spark, tmp_path):
+    table = LiveTable(spark, str(tmp_path), ["id"], bucket_of("id"), writes_per_part=2)
+    table.upsert(spark.range(20_000).withColumn("n", F.lit(0)), BatchId(0))
+    one_key = spark.range(7, 8)
+    own_part = f"part={one_key.select(bucket_of('id')).first()[0]}"
+    for file in tmp_path.rglob("*.parquet"):
+        if file.parent.name != own_part:
+            file.write_text("deliberately ruined for the test")
+    for number in range(1, 4):
+        table.upsert(table.read_matching(one_key, ["id"]).withColumn("n", F.col("n") + 1), BatchId(number))
+    assert_same_rows(table.read_matching(one_key, ["id"]), [(7, 3)])
