@@ -47,8 +47,8 @@ def csv_records(files: Mapping[tuple[str, str], Sequence[bytes]]) -> list[tuple]
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in ALL_TABLES:
-            connection.read_parquet(f"{data_dir}/{table.name}.parquet").create_view(table.name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 
