@@ -73,7 +73,7 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = DEFAULT_RULE) ->
         shared = temporary(_shared_windows(texts, rule, temporary))
         hits = shared.where(F.col("doc_id") != F.col("source_id")).withColumn("weight", F.lit(1))
         candidates = temporary(_covered(hits, rule.min_hashes, "source_id", "shift"))
-        verified = temporary(_merged(_verified(candidates, texts, rule, temporary), rule))
+        verified = temporary(_merged(_verified(candidates, texts, rule), rule))
 
         last_start = F.col("end") - rule.min_words
         explained = verified.withColumns({"end": last_start + 1, "weight": F.lit(-1)})
@@ -90,7 +90,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """
     texts = one_row_per_id(docs).select("doc_id", "text")
     in_order = F.sort_array(F.collect_list(F.struct("start", "end", "source_id")))
-    listed = passages.groupBy("doc_id").agg(in_order.alias("passages"))
+    listed = passages.groupBy("doc_id").agg(in_order.alias("passages")).hint("shuffle_hash")
 
     def between_passages(words: Column) -> Column:
         starts, ends = F.array_prepend("passages.end", 0), F.array_append("passages.start", F.size(words))
@@ -154,19 +154,19 @@ def _word_hashes(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(hashed, "doc_id long, words array<int>")
 
 
-def _verified(candidates: DataFrame, texts: DataFrame, rule: PassageRule, temporary: Materialize) -> DataFrame:
+def _verified(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
     """Excerpts are cut out right at the joins, so a source that many documents quote is not shuffled for each."""
-    involved = candidates.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
-    words = temporary(_word_hashes(only_documents(texts, involved)))
+    sources = _word_hashes(only_documents(texts, candidates.select(F.col("source_id").alias("doc_id"))))
     start = F.greatest("start", -F.col("shift"))
     length = F.least(F.col("end") - 1 + rule.min_words, F.size("words") - F.col("shift")) - start
     quoted = (
-        candidates.join(words.toDF("source_id", "words"), "source_id")
+        candidates.join(sources.toDF("source_id", "words"), "source_id")
         .where(length >= rule.min_words)
         .withColumn("theirs", F.slice("words", start + F.col("shift") + 1, length))
         .select("doc_id", "source_id", start.alias("start"), "theirs")
     )
-    excerpts = quoted.join(words, "doc_id").withColumn("words", F.slice("words", F.col("start") + 1, F.size("theirs")))
+    with_words = quoted.join(_word_hashes(only_documents(texts, candidates)), "doc_id")
+    excerpts = with_words.withColumn("words", F.slice("words", F.col("start") + 1, F.size("theirs")))
     return excerpts.mapInArrow(partial(_alike_spans, rule=rule), SPANS)
 
 
@@ -199,20 +199,22 @@ def _verbatim(
     overlaps = (F.col("start") < F.col("until")) & (F.col("since") < F.col("end"))
     suspected = windows.join(doubtful.toDF("doc_id", "since", "until"), "doc_id").where(overlaps).select("min_hash")
     holders = temporary(windows.join(as_lookup(suspected.distinct()), "min_hash"))
-    passages = temporary(
-        holders.join(_word_hashes(only_documents(texts, holders)), "doc_id")
-        .select("doc_id", "start", F.posexplode(_passage_hashes(rule)).alias("step", "passage"))
-        .select("doc_id", (F.col("start") + F.col("step")).alias("start"), "passage")
-    )
-    held = passages.groupBy("passage").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
-    repeats = passages.join(as_lookup(held.where(F.col("source_id") < F.col("last"))), "passage")
+    first_and_last = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")
+    held = _passage_hashes(holders, texts, rule).groupBy("passage").agg(*first_and_last).where("source_id < last")
+    repeats = _passage_hashes(doubtful, texts, rule).join(as_lookup(held), "passage")
     later = repeats.where(F.col("doc_id") != F.col("source_id"))
     return later.select("doc_id", "source_id", "start", (F.col("start") + rule.min_words).alias("end"))
 
 
-def _passage_hashes(rule: PassageRule) -> Column:
+def _passage_hashes(ranges: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """For each `start` in the ranges, a hash of the whole shortest `passage` from there."""
     firsts = F.sequence(F.col("start") + 1, F.col("end"))
-    return F.transform(firsts, lambda first: F.xxhash64(F.slice("words", first, rule.min_words)))
+    hashes = F.transform(firsts, lambda first: F.xxhash64(F.slice("words", first, rule.min_words)))
+    return (
+        ranges.join(_word_hashes(only_documents(texts, ranges)), "doc_id")
+        .select("doc_id", "start", F.posexplode(hashes).alias("step", "passage"))
+        .select("doc_id", (F.col("start") + F.col("step")).alias("start"), "passage")
+    )
 
 
 def _merged(spans: DataFrame, rule: PassageRule) -> DataFrame:
