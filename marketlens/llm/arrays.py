@@ -131,8 +131,8 @@ def row_ranges(sizes: np.ndarray, budget: int = BATCH_BYTES) -> Iterator[slice]:
     return map(slice, firsts, [*firsts[1:], len(sizes)])
 
 
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `BATCH_BYTES` of `text`."""
+def small_batches(batches: Iterable[pa.RecordBatch], budget: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `budget` bytes of `text`."""
     for batch in batches:
-        for rows in row_ranges(Ragged.of_bytes(batch["text"]).sizes):
+        for rows in row_ranges(Ragged.of_bytes(batch["text"]).sizes, budget):
             yield batch[rows]

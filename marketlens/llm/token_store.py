@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.numbers import or_zero
 from marketlens.llm.arrays import Ragged, bounds_of, row_ranges, small_batches
 from marketlens.llm.corpus import bounded_sample, read_table
-from marketlens.llm.tokenizer import BatchEncoder
+from marketlens.llm.tokenizer import BATCH_BYTES, BatchEncoder
 from marketlens.operators.frames import temporary_tables
 from marketlens.sources.folders import Folder, fresh_folder
 
@@ -115,7 +115,7 @@ class TokenStore:
         root.add_text(MANIFEST, json.dumps(asdict(manifest), indent=2))
         return cls(spark, path)
 
-    def read(self, where: Column | None = None, as_bytes: bool = False) -> DataFrame:
+    def read(self, where: Column | str | None = None, as_bytes: bool = False) -> DataFrame:
         """`doc_id`, `start`, `byte_length` and `ids` of the index rows that meet `where`. Only their frames are read.
 
         `ids` is an array, or with `as_bytes` little-endian unsigned 32-bit integers. A damaged frame or
@@ -173,7 +173,7 @@ def _write_shard(
     batches: Iterator[pa.RecordBatch], folder: str, dictionary: bytes, serialise: partial
 ) -> Iterator[pa.RecordBatch]:
     """Write a task's documents to one file, and give their `SHARD_ROWS`."""
-    batches = small_batches(batches)
+    batches = small_batches(batches, BATCH_BYTES)
     first = next(batches, None)
     if first is None:
         return

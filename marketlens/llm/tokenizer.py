@@ -11,27 +11,27 @@ from __future__ import annotations
 import hashlib
 import os
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, product
+from itertools import chain, pairwise, product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from marketlens.llm.arrays import Ragged, bounds_of, is_white_space
+from marketlens.llm.arrays import Ragged, bounds_of, hash_slices, is_white_space
 
 DEFAULT_FILE = "word_bpe_49k.json"
 BATCH_BYTES = 2**21
-REMEMBERED_PIECES = 600_000
-REMEMBERED_PIECE_BYTES = 32
+MEMO_BYTES = 2**26
 
 # The tokenizer's own result objects take about a kilobyte per piece.
-PIECES_PER_CALL = 10_000
+PIECES_PER_CALL = 5_000
 
 # The last byte but one of every white space character beyond ASCII. No cut follows such a character.
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
@@ -46,7 +46,7 @@ class BatchEncoder:
     """Gives the ids that the tokenizer gives for a whole text, without added tokens, truncation or padding."""
 
     tokenizer: Broadcast
-    remembered: Broadcast
+    per_worker: Broadcast
     cut_before: bytes
     vocabulary_size: int
     sha256: str
@@ -70,7 +70,7 @@ class BatchEncoder:
             tokenizer.no_padding()
             cuts = bytes(cut for cut in b" \n" if _survives_cuts(tokenizer, bytes([cut])))
             size = tokenizer.get_vocab_size()
-        # Each worker process keeps its own copy of a broadcast value from task to task, so the dict is a cache.
+        # A worker process keeps its own copy of a broadcast value from task to task, so the dict can hold its memo.
         share = spark.sparkContext.broadcast
         return cls(share(tokenizer), share({}), cuts, size, hashlib.sha256(content).hexdigest(), batch_bytes)
 
@@ -89,29 +89,57 @@ class BatchEncoder:
     def _batches(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.DictionaryArray]]:
         """Per batch of bytes: how many tokens each text has in it, and the packed ids of its pieces."""
         text, done = Ragged.of_bytes(texts), 0
-        for low in range(0, len(text.values), self.batch_bytes):
-            edges = np.r_[done, _cuts(text, low, low + self.batch_bytes, self.cut_before)]
+        n_batches = max(1, round(len(text.values) / self.batch_bytes))
+        for low, high in pairwise(np.arange(n_batches + 1) * len(text.values) // n_batches):
+            edges = np.r_[done, _cuts(text, low, high, self.cut_before)]
             done = edges[-1]
             pieces = Ragged(text.values, edges).to_binaries().dictionary_encode()
-            packed = pa.array(self._packed_ids(pieces.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
+            packed = self._memo().packed_ids(pieces.dictionary)
             tokens_before = bounds_of(Ragged.of_bytes(packed).sizes[pieces.indices.to_numpy()] // 4)
             counts = np.diff(tokens_before[np.searchsorted(edges, text.bounds.clip(edges[0], done))])
             yield counts, pa.DictionaryArray.from_arrays(pieces.indices, packed)
 
-    def _packed_ids(self, pieces: Sequence[bytes]) -> list[bytes]:
-        remembered = self.remembered.value
-        if len(remembered) > REMEMBERED_PIECES:
-            remembered.clear()
-        packed = list(map(remembered.get, pieces))
-        unknown = [at for at, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(unknown), PIECES_PER_CALL):
-            places = unknown[first : first + PIECES_PER_CALL]
-            encoded = _encode(self.tokenizer.value, [pieces[at].decode(errors="replace") for at in places])
-            for at, ids in zip(places, encoded):
-                packed[at] = array("I", ids).tobytes()
-                if len(pieces[at]) <= REMEMBERED_PIECE_BYTES:
-                    remembered[pieces[at]] = packed[at]
-        return packed
+    def _memo(self) -> _Memo:
+        own = self.per_worker.value
+        if "memo" not in own or own["memo"].is_full():
+            own["memo"] = _Memo(self.tokenizer.value)
+        return own["memo"]
+
+
+class _Memo:
+    """The ids of the pieces seen so far, in flat arrays that take a third of the memory of a dict.
+
+    Sorted hashes say where to look, and the piece found there is compared. The last entry stands for any beyond it.
+    """
+
+    def __init__(self, tokenizer: Tokenizer | SentencePieceProcessor):
+        self._tokenizer = tokenizer
+        self._pieces = self._packed = pa.array([b""], pa.large_binary())
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def is_full(self) -> bool:
+        return self._pieces.nbytes + self._packed.nbytes > MEMO_BYTES
+
+    def packed_ids(self, wanted: pa.Array) -> pa.Array:
+        """The ids of each of these distinct pieces, as the bytes of 32-bit integers."""
+        raw = Ragged.of_bytes(wanted)
+        hashes = hash_slices(raw.values, raw.bounds[:-1], raw.bounds[1:])
+        order, at = np.argsort(hashes), np.empty(len(hashes), np.int64)
+        at[order] = np.searchsorted(self._hashes, hashes[order])
+        places = self._places[at]
+        unknown = order[np.asarray(pc.not_equal(self._pieces.take(places), wanted))[order]]
+        if len(unknown):
+            places[unknown] = len(self._pieces) + np.arange(len(unknown))
+            self._packed = pa.concat_arrays([self._packed, *self._encoded(wanted.take(unknown))])
+            self._pieces = pa.concat_arrays([self._pieces, wanted.take(unknown)])
+            self._hashes = np.insert(self._hashes, at[unknown], hashes[unknown])
+            self._places = np.insert(self._places, at[unknown], places[unknown])
+        return self._packed.take(places)
+
+    def _encoded(self, pieces: pa.Array) -> Iterator[pa.Array]:
+        for first in range(0, len(pieces), PIECES_PER_CALL):
+            texts = [piece.decode(errors="replace") for piece in np.asarray(pieces.slice(first, PIECES_PER_CALL))]
+            yield pa.array([array("I", ids).tobytes() for ids in _encode(self._tokenizer, texts)], pa.large_binary())
 
 
 def _encode(tokenizer: Tokenizer | SentencePieceProcessor, texts: list[str]) -> list[list[int]]:
