@@ -38,6 +38,7 @@ from marketlens.llm.arrays import Ragged, bounds_of, row_ranges, small_batches
 from marketlens.llm.corpus import bounded_sample, read_table
 from marketlens.llm.tokenizer import BATCH_BYTES, BatchEncoder
 from marketlens.operators.frames import temporary_tables
+from marketlens.session import SHUFFLE_PARTITIONS
 from marketlens.sources.folders import Folder, fresh_folder
 
 END_ID = 1
@@ -137,7 +138,10 @@ class TokenStore:
                     yield entries.select(["doc_id", "start", "byte_length"]).append_column("ids", column)
 
         schema = f"doc_id long, start long, byte_length long, ids {'binary' if as_bytes else 'array<int>'}"
-        return (self.index if where is None else self.index.where(where)).mapInArrow(read_frames, schema)
+        wanted = self.index if where is None else self.index.where(where)
+        # An index row stands for kilobytes of ids, so tasks that were sized by the index would be far too few.
+        tasks = int(wanted.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+        return wanted.repartitionByRange(tasks, "start").sortWithinPartitions("start").mapInArrow(read_frames, schema)
 
     def checksums(self) -> DataFrame:
         """Read everything back: `doc_id`, `start` among all ids, `n_tokens`, `ids_crc32` and `stored_bytes`."""

@@ -59,6 +59,8 @@ class BatchEncoder:
         The default is `DEFAULT_FILE` in the folder that TOKENIZER_DIR names. Where a probe shows that
         cutting changes the ids, as it does if a space is put before every text, texts are encoded whole.
         """
+        if not path and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError(f"Name a tokenizer file, or set TOKENIZER_DIR to a folder with {DEFAULT_FILE}")
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
         content = file.read_bytes()
         if file.suffix == ".model":
