@@ -49,7 +49,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the token store in the order in which `docs` is stored, which is the mix, and read its checksums back."""
-    as_stored = [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
+    file = F.input_file_name()
+    as_stored = [F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()]
     folder = output_dir or fresh_folder(spark, "tokens")
     return TokenStore.write(docs, folder, BatchEncoder.load(spark), order=as_stored).checksums()
 
