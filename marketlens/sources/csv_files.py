@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from marketlens.functions.csv_fields import column_names
 from marketlens.functions.numbers import or_zero
+from marketlens.operators.frames import spread
 from marketlens.sources.folders import Folder
 from marketlens.sources.schemas import ORDERS, TABLES_BY_NAME, Table
 from marketlens.sources.stored_table import EMPTY_PARTITION
@@ -61,7 +62,7 @@ def write_csv_files(records: DataFrame, folder: str) -> None:
         .select(headers.columns)
         .unionByName(headers)
         .withColumn("first_record", F.col("record_no") - F.col("record_no") % RECORDS_PER_PIECE)
-        .repartition(*piece)
+        .transform(spread, *piece)
         .sortWithinPartitions(*piece, "record_no")
         .select(*piece, F.col("raw_bytes").cast("string"))
         .write.mode("append")
