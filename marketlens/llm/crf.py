@@ -54,15 +54,17 @@ class ChainModel:
     def decode(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The likeliest label of each token, by Viterbi."""
         order, steps = by_time_step(bounds)
-        best = np.ascontiguousarray(self.emissions(features)[order].T)
+        # Scores count from those of staying in label 0, so that they keep their precision on long sequences.
+        emitted, transitions = self.emissions(features)[order], self.transitions - self.transitions[0, 0]
+        best = np.ascontiguousarray(emitted.T) - emitted[:, 0]
         for before, now in zip([None, *steps], steps):
             if before is None:
-                best[:, now] += self.transitions[0, :, None]
+                best[:, now] += transitions[0, :, None]
             else:
-                best[:, now] += (best[:, None, _continued(before, now)] + self.transitions[:, :, None]).max(axis=0)
+                best[:, now] += (best[:, None, _continued(before, now)] + transitions[:, :, None]).max(axis=0)
         labels, following = np.empty(len(order), np.int64), np.empty(0, np.int64)
         for now in reversed(steps):
-            best[:, now.start : now.start + len(following)] += self.transitions[:, following]
+            best[:, now.start : now.start + len(following)] += transitions[:, following]
             labels[order[now]] = following = best[:, now].argmax(axis=0)
         return labels
 

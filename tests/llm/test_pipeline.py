@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from marketlens import llm
-from marketlens.cli import find_jobs
+from marketlens.cli import build_parser, find_jobs
 from tests.llm.support import ODD_TEXTS, corpus, joined, prose, swapped
 from tests.support import dicts
 
@@ -53,4 +53,5 @@ def test_an_empty_corpus_gives_an_empty_token_store(spark, tmp_path):
 
 
 def test_the_corpus_jobs_have_a_command_line_of_their_own():
-    assert {"quality_verdicts", "token_shards"} <= set(find_jobs(llm)) - set(find_jobs())
+    assert all(name in build_parser(llm).format_help() for name in ("quality_verdicts", "token_shards"))
+    assert not set(find_jobs(llm)) & set(find_jobs())
