@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +28,22 @@ def ingested(spark: SparkSession, output_dir: str, table: Table) -> tuple[Stored
 
 
 def follow_csv_folder(
-    spark: SparkSession, csv_dir: str, output_dir: str, table: Table = ITEMS, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    csv_dir: str,
+    output_dir: str,
+    table: Table = ITEMS,
+    pace: Pace = CATCH_UP,
+    skip: Collection[str] = (),
 ) -> StreamingQuery:
-    """Append the records of one table's new files to `ingested`. Files must appear whole, by a rename."""
+    """Append the records of one table's new files to `ingested`. Files must appear whole, by a rename.
+
+    A refused file stops the stream before its batch writes anything. To go on with the other files,
+    start it again with the file's address, as the error gives it, in `skip`. Send the mended file under a new name.
+    """
     tables = ingested(spark, output_dir, table)
 
     def on_batch(batch: DataFrame, batch_id: BatchId) -> None:
-        with cached(judge(records_from_lines(batch, table))) as judged:
+        with cached(judge(records_from_lines(batch.where(~F.col("uri").isin(*skip)), table))) as judged:
             run_together(spark, lambda output: append_once(*output, batch_id), zip(tables, _sort_out(judged, table)))
 
     lines = read_lines(spark.readStream.option("maxFileAge", MAX_FILE_AGE), csv_dir)

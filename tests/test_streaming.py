@@ -1,5 +1,6 @@
 import gzip
 import os
+import re
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -131,6 +132,21 @@ def test_the_stream_reads_and_refuses_the_same_files_as_a_load(spark, tmp_path):
     assert_same_rows(ingested(spark, str(tmp_path), ITEMS)[0].read().select("order_id"), [("o1",)])
 
 
+def test_a_stream_goes_on_past_a_refused_file_that_it_is_told_to_skip(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    # The stray quote is made up for the test.
+    (tmp_path / "in" / "stray 1.csv").write_text('header\no1,1,7",,,,\n')
+    (tmp_path / "in" / "sound.csv").write_text("header\no2,1,,,,,\n")
+    with pytest.raises(StreamingQueryException) as refusal:
+        follow_csv_folder(spark, f"{tmp_path}/in", str(tmp_path)).awaitTermination()
+    refused = re.findall(r"The CSV file (\S+) has", str(refusal.value))
+
+    (tmp_path / "in" / "mended.csv").write_text("header\no1,1,7,,,,\n")
+    follow_csv_folder(spark, f"{tmp_path}/in", str(tmp_path), skip=refused).awaitTermination()
+    accepted = ingested(spark, str(tmp_path), ITEMS)[0].read()
+    assert_same_rows(accepted.select("order_id", "file_name"), [("o1", "mended.csv"), ("o2", "sound.csv")])
+
+
 def test_each_too_late_update_is_set_aside_once(spark, awkward_dir, tmp_path, crash):
     crash(stream_update_windows, "too_late_updates")
     stream_update_windows(spark, awkward_dir, str(tmp_path))
