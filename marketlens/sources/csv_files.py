@@ -50,12 +50,9 @@ def write_csv_files(records: DataFrame, folder: str) -> None:
     file = ["table_name", "file_name"]
     known = records.where(F.col("table_name").isin(*TABLES_BY_NAME))
     declared_header = F.array_join(column_names(), ",").cast("binary")
-    headers = (
-        known.select(*file, F.when(F.col("record_no") == 0, F.col("raw_bytes")).alias("header"))
-        .distinct()
-        .groupBy(*file)
-        .agg(F.lit(0).alias("record_no"), F.coalesce(F.max("header"), declared_header).alias("raw_bytes"))
-    )
+    own_header = F.array_max(F.collect_set(F.when(F.col("record_no") == 0, F.col("raw_bytes"))))
+    header = F.coalesce(own_header, declared_header).alias("raw_bytes")
+    headers = known.groupBy(*file).agg(F.lit(0).alias("record_no"), header)
     piece = ["table_name", "first_record", "file_name"]
     (
         known.where(F.col("record_no") > 0)
