@@ -23,6 +23,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column costs several calls into the JVM per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load, stream batch or iteration generates more than the default 100 classes, so the next would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds code to its session, so all sessions, those of streams too, can share one class loader.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
