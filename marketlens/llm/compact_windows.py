@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from marketlens.llm.arrays import Ragged, enumerate_rows
+from marketlens.llm.arrays import Ragged, bounds_of, enumerate_rows
 
 LOW_HALF = 2**32 - 1
 
@@ -57,6 +57,47 @@ def similar_stretches(ours: Ragged, theirs: Ragged, width: int, percent: int) ->
     return np.stack([pair[first], position[first], position[last]])
 
 
+def smallest_windows(tokens: Ragged, width: int) -> np.ndarray:
+    """For each token, the fewest distinct tokens that a window of its row which holds it has."""
+    row, position = enumerate_rows(tokens.sizes)
+    sizes = np.where(position + width <= tokens.sizes[row], _distinct_ahead(tokens.values[:, None], width), width)
+    return np.lib.stride_tricks.sliding_window_view(np.r_[np.full(width - 1, width), sizes], width).min(axis=1)
+
+
+def lookup_keys(
+    tokens: Ragged, holders: np.ndarray, smallest: np.ndarray, span: np.ndarray, width: int, percent: int
+) -> np.ndarray:
+    """The tokens of which a partner must hold one to be `percent` like a window and to add to the known spans.
+
+    Per token, `holders` counts the places to compare with, `smallest` is the fewest distinct tokens of a window
+    there, and `span` numbers the known span that holds it, or is 0. A partner can lack only so many tokens, so
+    it holds one of the rarest. Unless it joins two spans, it also holds one outside them. Each window takes
+    the choice with fewer holders. Gives rows of token index, first and last index of the windows' starts, and
+    the most distinct tokens that a partner which is found by this token can have.
+    """
+    row, position = enumerate_rows(tokens.sizes)
+    starts = np.flatnonzero(position + width <= tokens.sizes[row])
+    sizes, held = _distinct_ahead(tokens.values[:, None], width), bounds_of(holders > 0)
+    explained = (span[starts] > 0) & (span[starts] == span[starts + width - 1])
+    starts = starts[~explained & (100 * (held[starts + width] - held[starts]) >= percent * sizes[starts])]
+
+    at, size = starts[:, None] + np.arange(width), sizes[starts, None]
+    at = np.take_along_axis(at, np.lexsort((tokens.values[at], holders[at])), axis=1)
+    values, costs, spans = tokens.values[at], holders[at], span[at]
+    common = size - np.cumsum(np.diff(values, prepend=values[:, :1]) != 0, axis=1)
+    rarest = 100 * common >= percent * (size + np.maximum(smallest[at] - common, 0))
+    joins_spans = ((spans > 0) & (spans < spans.max(axis=1, keepdims=True))).any(axis=1)
+    by_rarity = joins_spans | (costs.sum(axis=1, where=rarest) <= costs.sum(axis=1, where=spans == 0))
+    window, column = np.nonzero(np.where(by_rarity[:, None], rarest, spans == 0) & (costs > 0))
+
+    keys, first = np.unique(at[window, column], return_index=True)
+    _, last = np.unique(at[window, column][::-1], return_index=True)
+    common = np.where(by_rarity[:, None], common, common.max(axis=1, where=costs > 0, initial=0, keepdims=True))
+    reach = np.zeros(len(row), np.int64)
+    np.maximum.at(reach, at[window, column], ((100 + percent) * common // percent - size)[window, column])
+    return np.stack([keys, starts[window[first]], starts[window[::-1][last]], reach[keys]])
+
+
 def _distinct_ahead(table: np.ndarray, width: int) -> np.ndarray:
     """For each row, the number of distinct values in the `width` rows from there on.
 

@@ -2,13 +2,15 @@
 
 1. Under each of a few hash functions, a text's shingles give compact windows: ranges of passage
    starts that share a min-hash.
-2. Each window meets the first one in the corpus with its min-hash, never all of them.
+2. Each window meets the first one in the corpus with its min-hash, which settles most copies.
 3. An interval join finds the starts at which enough hash functions point to the same place.
 4. Those passages are verified against their source, by the Jaccard similarity of their shingles.
-5. A first holder may have only part of a passage and so hide its true source. Starts that every
-   hash function suspects and nothing explains are therefore looked up word for word.
+5. A first holder may have only a part or another version of a passage and so hide its true source.
+   Starts that enough hash functions suspect and nothing explains therefore meet the further holders,
+   pass by pass, until they are explained or no holder that could be like them is left.
 
-So a passage that repeats exactly is always found, and one that repeats nearly is found with high probability.
+So a passage that repeats exactly is always found, and one that repeats nearly is found with high probability,
+whichever other documents hold its min-hashes.
 """
 
 from __future__ import annotations
@@ -22,15 +24,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.arrays import Ragged, Words, mix, row_ranges, shingles, small_batches
-from marketlens.llm.compact_windows import cartesian_nodes, similar_stretches
+from marketlens.llm.arrays import Ragged, Words, enumerate_rows, mix, row_ranges, shingles, small_batches
+from marketlens.llm.compact_windows import cartesian_nodes, lookup_keys, similar_stretches, smallest_windows
 from marketlens.llm.corpus import one_row_per_id, only_documents, read_table, without_documents
 from marketlens.llm.expressions import let
-from marketlens.operators.frames import Materialize, as_lookup, materialize, temporary_tables
+from marketlens.operators.frames import Materialize, materialize, temporary_tables
 
 VERIFIED_WORDS_PER_STEP = 2**17
+KEYED_WORDS_PER_STEP = 2**14
+FIRST_HOLDERS = 4
+HOLDER_GROWTH = 16
 WORD_AND_SPACES = r"\s*\S+\s*"
 SPANS = "doc_id long, source_id long, start int, end int"
+PLACES = "doc_id long, offset int, at int, shingle long"
+KEYS = f"{PLACES}, start int, end int, reach long"
 
 
 @dataclass(frozen=True)
@@ -73,14 +80,16 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = DEFAULT_RULE) ->
         shared = temporary(_shared_windows(texts, rule, temporary))
         hits = shared.where(F.col("doc_id") != F.col("source_id")).withColumn("weight", F.lit(1))
         candidates = temporary(_covered(hits, rule.min_hashes, "source_id", "shift"))
-        verified = temporary(_merged(_verified(candidates, texts, rule), rule))
+        spans = temporary(_verified(candidates, texts, rule))
+        verified = temporary(_long_enough(_merged(spans), rule))
 
         last_start = F.col("end") - rule.min_words
-        explained = verified.withColumns({"end": last_start + 1, "weight": F.lit(-1)})
-        doubtful = temporary(_covered(hits.unionByName(explained, allowMissingColumns=True), rule.hashes))
+        explained = verified.withColumns({"end": last_start + 1, "weight": F.lit(-rule.hashes)})
+        doubtful = temporary(_covered(hits.unionByName(explained, allowMissingColumns=True), rule.min_hashes))
         if doubtful.isEmpty():
             return materialize(verified)
-        return materialize(_merged(verified.unionByName(_verbatim(doubtful, shared, texts, rule, temporary)), rule))
+        excerpts = temporary(_contested_excerpts(doubtful, shared, texts, rule, temporary))
+        return materialize(_with_further_holders(spans, verified, excerpts, texts, rule, temporary))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -167,18 +176,20 @@ def _verified(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> Dat
     )
     with_words = quoted.join(_word_hashes(only_documents(texts, candidates)), "doc_id")
     excerpts = with_words.withColumn("words", F.slice("words", F.col("start") + 1, F.size("theirs")))
-    return excerpts.mapInArrow(partial(_alike_spans, rule=rule), SPANS)
+    equally_long = excerpts.withColumn("theirs", F.slice("theirs", 1, F.size("words")))
+    return equally_long.mapInArrow(partial(_alike_spans, rule=rule), SPANS)
 
 
-def _alike_spans(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    def shingled(excerpts: pa.Array) -> Ragged:
-        words = Ragged.of_lists(excerpts)
-        return shingles(Ragged(words.values.astype(np.uint64), words.bounds), rule.shingle_words)
+def _shingled(excerpts: pa.Array, rule: PassageRule) -> Ragged:
+    words = Ragged.of_lists(excerpts)
+    return shingles(Ragged(words.values.astype(np.uint64), words.bounds), rule.shingle_words)
+
 
+def _alike_spans(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for rows in row_ranges(Ragged.of_lists(whole["words"]).sizes, VERIFIED_WORDS_PER_STEP):
             batch = whole[rows]
-            ours, theirs = shingled(batch["words"]), shingled(batch["theirs"])
+            ours, theirs = _shingled(batch["words"], rule), _shingled(batch["theirs"], rule)
             pair, first, last = similar_stretches(ours, theirs, rule.width, rule.percent)
             offset = batch["start"].to_numpy()[pair]
             yield pa.record_batch(
@@ -191,42 +202,151 @@ def _alike_spans(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterat
             )
 
 
-def _verbatim(
+def _contested_excerpts(
     doubtful: DataFrame, shared: DataFrame, texts: DataFrame, rule: PassageRule, temporary: Materialize
 ) -> DataFrame:
-    """Equal passages have equal min-hashes, so it is enough to compare all holders of a doubtful start's first one."""
-    windows = shared.where(F.col("function") == 0).select("doc_id", "min_hash", "start", "end")
+    """The `words` from `offset` on of every stretch that holds enough min-hashes of doubtful starts."""
     overlaps = (F.col("start") < F.col("until")) & (F.col("since") < F.col("end"))
-    suspected = windows.join(doubtful.toDF("doc_id", "since", "until"), "doc_id").where(overlaps).select("min_hash")
-    holders = temporary(windows.join(as_lookup(suspected.distinct()), "min_hash"))
-    first_and_last = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")
-    held = _passage_hashes(holders, texts, rule).groupBy("passage").agg(*first_and_last).where("source_id < last")
-    repeats = _passage_hashes(doubtful, texts, rule).join(as_lookup(held), "passage")
-    later = repeats.where(F.col("doc_id") != F.col("source_id"))
-    return later.select("doc_id", "source_id", "start", (F.col("start") + rule.min_words).alias("end"))
-
-
-def _passage_hashes(ranges: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """For each `start` in the ranges, a hash of the whole shortest `passage` from there."""
-    firsts = F.sequence(F.col("start") + 1, F.col("end"))
-    hashes = F.transform(firsts, lambda first: F.xxhash64(F.slice("words", first, rule.min_words)))
-    return (
-        ranges.join(_word_hashes(only_documents(texts, ranges)), "doc_id")
-        .select("doc_id", "start", F.posexplode(hashes).alias("step", "passage"))
-        .select("doc_id", (F.col("start") + F.col("step")).alias("start"), "passage")
+    hits = shared.where(F.col("doc_id") != F.col("source_id"))
+    suspected = hits.join(doubtful.toDF("doc_id", "since", "until"), "doc_id").where(overlaps).select("min_hash")
+    holders = shared.join(temporary(suspected.distinct()), "min_hash").withColumn("weight", F.lit(1))
+    ranges = temporary(_covered(holders, rule.min_hashes))
+    words = F.slice("words", F.col("start") + 1, F.col("end") - F.col("start") - 1 + rule.min_words)
+    with_words = ranges.join(_word_hashes(only_documents(texts, ranges)), "doc_id")
+    return with_words.select("doc_id", F.col("start").alias("offset"), words.alias("words"))
+
+
+def _with_further_holders(
+    spans: DataFrame, known: DataFrame, excerpts: DataFrame, texts: DataFrame, rule: PassageRule, temporary: Materialize
+) -> DataFrame:
+    """Complete the `known` passages, meeting more of the earlier holders in each pass until none is left.
+
+    The first of equal excerpts stands for all of them as a source. Holders are looked up by `lookup_keys`,
+    so the many documents that merely share a phrase or a line are not paired up.
+    """
+    excerpt = ["doc_id", "offset"]
+    held = temporary(_shared_shingles(excerpts, rule, temporary))
+    firsts = excerpts.groupBy(F.xxhash64("words")).agg(F.min(F.struct(*excerpt)).alias("first"))
+    originals = temporary(firsts.select("first.*"))
+    listed = F.collect_list(F.struct("at", "holders", "smallest")).alias("known")
+    waiting = excerpts.join(held.where("is_repeat").groupBy(*excerpt).agg(listed), excerpt)
+    earliest, n_holders = Window.partitionBy("shingle", "size").orderBy("doc_id", "at"), FIRST_HOLDERS
+    since, until = F.col("offset"), F.col("offset") + F.size("words")
+    inside = F.filter("spans", lambda span: (span["start"] < until) & (since < span["end"]))
+    # Whoever turns a stretch into a passage must reach beyond any part of it that is too short to be one.
+    end = F.when(F.col("is_passage"), F.col("end")).otherwise(F.least("end", F.col("start") + rule.min_words - 1))
+    # The words around a window show whether its holder has a whole passage.
+    around = {"start": F.greatest(F.col("start") - rule.min_words, F.lit(0)), "end": F.col("end") + rule.min_words}
+    stretches = temporary(_stretches(spans, known, rule))
+    while True:
+        found = stretches.groupBy("doc_id").agg(F.collect_list(F.struct("start", end.alias("end"))).alias("spans"))
+        unsettled = waiting.join(found, "doc_id", "left").withColumn("spans", F.coalesce(inside, F.array()))
+        keys = temporary(unsettled.mapInArrow(partial(_keys, rule=rule), KEYS))
+
+        holders = held.join(temporary(keys.select("shingle").distinct()), "shingle").join(originals, excerpt)
+        ranked = holders.withColumn("rank", F.row_number().over(earliest)).where(F.col("rank") <= n_holders)
+        sources = ranked.selectExpr("shingle", "size", "rank", "doc_id AS source_id", "at AS there")
+        met = keys.join(temporary(sources), "shingle").where("source_id < doc_id AND size <= reach")
+        aligned = met.withColumns({**around, "shift": F.col("there") - F.col("at"), "weight": F.lit(1)})
+        candidates = temporary(_covered(aligned, 1, "source_id", "shift"))
+        if candidates.isEmpty():
+            break
+        spans = spans.unionByName(temporary(_verified(candidates, texts, rule)))
+        stretches = temporary(_stretches(spans, known, rule))
+
+        unfinished = temporary(met.where(F.col("rank") == n_holders).select(*excerpt).distinct())
+        if unfinished.isEmpty():
+            break
+        waiting, n_holders = temporary(waiting.join(unfinished, excerpt, "left_semi")), n_holders * HOLDER_GROWTH
+    return stretches.where("is_passage").drop("is_passage")
+
+
+def _stretches(spans: DataFrame, known: DataFrame, rule: PassageRule) -> DataFrame:
+    """The merged spans. One `is_passage` if it holds a known passage, or enough words in a row of a single source."""
+    whole = _long_enough(_merged(spans.withColumn("source", F.col("source_id")), "source"), rule)
+    passages = whole.select(spans.columns).union(known.select(spans.columns)).withColumn("is_passage", F.lit(True))
+    marked = passages.unionByName(spans.withColumn("is_passage", F.lit(False)))
+    return _merged(marked, is_passage=F.max("is_passage"))
+
+
+def _shared_shingles(excerpts: DataFrame, rule: PassageRule, temporary: Materialize) -> DataFrame:
+    """Each place `at` which an excerpt has a `shingle` of several documents, with its number of `holders`.
+
+    `size` is the fewest distinct shingles of a window around this place, and `smallest` that of any holder.
+    """
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, tokens in _excerpt_steps(batches, rule):
+            smallest = smallest_windows(tokens, rule.width).astype(np.int32)
+            yield pa.record_batch({**_places(batch, tokens, slice(None)), "smallest": smallest})
+
+    places = excerpts.mapInArrow(placed, f"{PLACES}, smallest int")
+    counted = places.groupBy("shingle").agg(
+        F.min("doc_id").alias("first"),
+        F.max("doc_id").alias("last"),
+        F.count("*").alias("holders"),
+        F.min("smallest").alias("smallest"),
     )
+    shared = temporary(counted.where("first < last").drop("last"))
+    held = places.withColumnRenamed("smallest", "size").join(shared, "shingle")
+    return held.withColumn("is_repeat", F.col("first") < F.col("doc_id")).drop("first")
+
+
+def _keys(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    """The shingles to look up, each for the passages that start from `start` to `end`."""
 
+    def entries(lists: pa.Array) -> tuple[np.ndarray, ...]:
+        row, _ = enumerate_rows(lists.value_lengths().to_numpy())
+        return row, *(field.to_numpy() for field in lists.flatten().flatten())
 
-def _merged(spans: DataFrame, rule: PassageRule) -> DataFrame:
-    """Join the spans of a document that overlap or touch, and keep those that are long enough."""
-    along = Window.partitionBy("doc_id").orderBy("start", "end")
+    for batch, tokens in _excerpt_steps(batches, rule):
+        to_index = tokens.bounds[:-1] - batch["offset"].to_numpy()
+        holders, smallest, span = np.zeros((3, len(tokens.values)), np.int64)
+        row, at, *counts = entries(batch["known"])
+        holders[to_index[row] + at], smallest[to_index[row] + at] = counts
+
+        row, start, end = entries(batch["spans"])
+        low = np.maximum(to_index[row] + start, tokens.bounds[row])
+        high = np.minimum(to_index[row] + end - rule.shingle_words + 1, tokens.bounds[row + 1])
+        number, step = enumerate_rows(np.maximum(high - low, 0))
+        span[low[number] + step] = number + 1
+
+        keys, first, last, reach = lookup_keys(tokens, holders, smallest, span, rule.width, rule.percent)
+        places = _places(batch, tokens, keys)
+        start, end = ((places["at"] + index - keys).astype(np.int32) for index in (first, last + 1))
+        yield pa.record_batch({**places, "start": start, "end": end, "reach": reach})
+
+
+def _excerpt_steps(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
+    for whole in batches:
+        for rows in row_ranges(Ragged.of_lists(whole["words"]).sizes, KEYED_WORDS_PER_STEP):
+            yield whole[rows], _shingled(whole[rows]["words"], rule)
+
+
+def _places(excerpts: pa.RecordBatch, tokens: Ragged, chosen: np.ndarray | slice) -> dict[str, np.ndarray]:
+    row, position = (numbers[chosen] for numbers in enumerate_rows(tokens.sizes))
+    doc_id, offset = (excerpts[name].to_numpy()[row] for name in ("doc_id", "offset"))
+    at = (offset + position).astype(np.int32)
+    return {"doc_id": doc_id, "offset": offset, "at": at, "shingle": tokens.values[chosen].view(np.int64)}
+
+
+def _merged(spans: DataFrame, *keys: str, **aggregates: Column) -> DataFrame:
+    """Per document and `keys`, join the spans that overlap or touch."""
+    along = Window.partitionBy("doc_id", *keys).orderBy("start", "end")
     reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
     opening = spans.withColumn("opens", F.col("start") > reached)
     numbered = opening.withColumn("passage", F.count_if("opens").over(along))
-    merged = numbered.groupBy("doc_id", "passage").agg(
-        F.min("source_id").alias("source_id"), F.min("start").alias("start"), F.max("end").alias("end")
+    merged = numbered.groupBy("doc_id", *keys, "passage").agg(
+        F.min("source_id").alias("source_id"),
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        *(column.alias(name) for name, column in aggregates.items()),
     )
-    return merged.where(F.col("end") - F.col("start") >= rule.min_words).drop("passage")
+    return merged.drop("passage")
+
+
+def _long_enough(spans: DataFrame, rule: PassageRule) -> DataFrame:
+    return spans.where(F.col("end") - F.col("start") >= rule.min_words)
 
 
 def passage_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:

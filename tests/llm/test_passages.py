@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations, product
 
 import numpy as np
 
@@ -26,6 +27,27 @@ def verbatim_repeats(texts: dict[int, str | None]) -> dict[int, set[int]]:
     return repeated
 
 
+def near_repeats(texts: dict[int, list[str]]) -> set[tuple[int, int]]:
+    """Compare every fifty words with every fifty of all lower ids, and give the id and position of each word to go."""
+    tokens = {doc_id: list(map(hash, zip(*(words[at:] for at in range(5))))) for doc_id, words in texts.items()}
+    windows = {doc_id: [{*own[at : at + 46]} for at in range(len(own) - 45)] for doc_id, own in tokens.items()}
+    repeated = set()
+    for source_id, doc_id in combinations(sorted(texts), 2):
+        marked = set()
+        for (start, ours), theirs in product(enumerate(windows[doc_id]), windows[source_id]):
+            if 4 * len(ours & theirs) >= 3 * len(ours | theirs):
+                common = [at for at in range(start, start + 46) if tokens[doc_id][at] in theirs]
+                marked.update(range(common[0], common[-1] + 5))
+        starts = [start for start in marked if marked.issuperset(range(start, start + 50))]
+        repeated.update((doc_id, at) for start in starts for at in range(start, start + 50))
+    return repeated
+
+
+def removed_words(spark, texts: dict[int, list[str]]) -> set[tuple[int, int]]:
+    passages = find_repeated_passages(corpus(spark, [(doc_id, joined(words)) for doc_id, words in texts.items()]))
+    return {(row.doc_id, at) for row in passages.collect() for at in range(row.start, row.end)}
+
+
 def test_every_long_subsequence_lies_in_exactly_one_window_with_its_min_hash():
     chance = random.Random(0)
     rows = [[], [1] * 4, [7] * 30, *([chance.randrange(values) for _ in range(40)] for values in (3, 20, 10**9))]
@@ -93,6 +115,26 @@ def test_repeats_go_from_all_but_their_first_holder(spark):
     assert cleaned[max(texts)]["text"] == " \tfirst\n\nlast  words\n"
 
 
+def test_near_repeats_are_found_behind_earlier_versions_that_are_less_alike(spark):
+    texts = []
+    for seed in range(12):
+        first = prose(50, seed)
+        texts += [first, swapped(first, 10, 25), swapped(first, 10, 25, 40)]
+    # Every shingle of this passage has forty or more holders before the only one that is alike.
+    buried = prose(50, 20)
+    texts += [[*buried[:30], *prose(30, 100 + seed)] for seed in range(40)]
+    texts += [swapped(buried, *at, mark=f"m{seed}-") for seed in range(40) for at in ((5, 12), (20, 27), (34, 45))]
+    texts += [buried, swapped(buried, 40)]
+    # The first holder is alike here, but shares too few words in a row.
+    cut = prose(50, 21)
+    texts += [[*cut[:45], *prose(5, 22)], swapped(cut, 25), cut]
+    texts = dict(enumerate(texts))
+
+    expected = near_repeats(texts)
+    assert {doc_id for doc_id, _ in expected} == {*range(2, 36, 3), len(texts) - 4, len(texts) - 1}
+    assert removed_words(spark, texts) == expected
+
+
 def test_an_empty_corpus_has_no_passages(spark):
     docs = corpus(spark, [])
     assert remove_passages(docs, find_repeated_passages(docs)).isEmpty()
