@@ -5,14 +5,14 @@ at slot floor(k / w) and due before slot ceil((k + 1) / w). Each slot goes to th
 earliest deadline. After any number of slots, every source is then less than one block away from its
 share (Baruah et al., "Proportionate Progress: A Notion of Fairness in Resource Allocation", 1996).
 
-With weights as whole tickets, that order repeats after as many slots as there are tickets. So one
-short period is worked out, and every block looks up its slot in it, however large the corpus is.
+Weights are never rounded. The order is worked out in ranges of slots side by side, and is the very one
+that going slot by slot would give.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,14 +21,16 @@ from pyspark.sql import functions as F
 from marketlens.functions.numbers import or_zero
 from marketlens.llm.corpus import one_row_per_id, read_table
 from marketlens.llm.expressions import let
-from marketlens.operators.frames import materialize
+from marketlens.operators.frames import latest_table, materialize, spread
 from marketlens.session import SHUFFLE_PARTITIONS
 
 BLOCK_DOCUMENTS = 4
-MAX_PERIOD = 10_000
 TEMPERATURE = 2.0
 MIN_SHARE = 0.001
 RANGES_PER_PARTITION = 4
+CELLS_PER_RUN = 32
+TICKET_DIGITS = 38
+TICKETS = f"decimal({TICKET_DIGITS}, 0)"
 
 # By source name. The key None stands for all sources that are not named, the null source among them.
 Weights = Mapping[str | None, float]
@@ -48,21 +50,16 @@ def tempered_weights(docs: DataFrame, temperature: float = TEMPERATURE, min_shar
     return damped or {None: 1}
 
 
-def as_tickets(weights: Weights, max_period: int = MAX_PERIOD) -> dict[str | None, int]:
-    """Whole numbers in the ratio of the weights, by name with None last.
-
-    Weights that would need more than `max_period` tickets are rounded down to that precision.
-    """
+def as_tickets(weights: Weights) -> dict[str | None, int]:
+    """The smallest whole numbers in exactly the ratio of the weights."""
     exact = {name: Fraction(str(weight)) for name, weight in weights.items()}
     total = sum(exact.values())
     if total <= 0 or min(exact.values()) < 0:
         raise ValueError("Weights can't be negative, and one must be positive")
-    period = min(math.lcm(*((weight / total).denominator for weight in exact.values())), max_period)
-    names = sorted(exact, key=lambda name: (name is None, name))
-    tickets = {name: math.floor(period * exact[name] / total) for name in names}
-    if not any(tickets.values()):
-        raise ValueError(f"No weight reaches 1 in {max_period}; pool small sources under None")
-    return tickets
+    period = math.lcm(*((weight / total).denominator for weight in exact.values()))
+    if period >= 10**TICKET_DIGITS:
+        raise ValueError(f"The ratio of the weights needs more than {TICKET_DIGITS} digits")
+    return {name: int(period * weight / total) for name, weight in exact.items()}
 
 
 def plan_mix(docs: DataFrame, weights: Weights, block_documents: int = BLOCK_DOCUMENTS, seed: int = 0) -> DataFrame:
@@ -72,7 +69,7 @@ def plan_mix(docs: DataFrame, weights: Weights, block_documents: int = BLOCK_DOC
     `target_weight`        the source's share of the tickets; a pool of sources has one share
     `block`                the document's block within its source; only the last one can be short
     `release`, `deadline`  the block's window of slots, deadline exclusive
-    `slot`                 the block's turn
+    `slot`                 the block's turn; past the end of the mix, some slots stay empty
     `selected`             false from the first slot whose source has no block left
     `mix_order`            sorts the selected documents into the mix, and is null for the others
 
@@ -80,33 +77,27 @@ def plan_mix(docs: DataFrame, weights: Weights, block_documents: int = BLOCK_DOC
     among the others. Equal deadlines go to the lowest source name. The result doesn't depend on how the
     input is ordered or partitioned. Missing and repeated ids are settled by `one_row_per_id`.
     """
-    tickets = as_tickets(weights)
-    named = [name for name in tickets if name is not None]
-    listed_at = F.array_position(F.lit(named).cast("array<string>"), F.col("source"))
-    lane = F.when(listed_at > 0, listed_at - 1).otherwise(len(named)).cast("int")
+    lane, tickets = _lanes(docs.sparkSession, weights)
     ranked, sizes = _shuffle_lanes(one_row_per_id(docs).select("doc_id", "source", lane.alias("lane")), seed)
-
-    held = [count if lane in sizes else 0 for lane, count in enumerate(tickets.values())]
-    blocks = [math.ceil(Fraction(sizes.get(lane, 0), block_documents)) for lane in range(len(held))]
-    period, turns = sum(held), materialize(_one_period(docs.sparkSession, held))
-    slot = _floor_div(F.col("block"), F.col("tickets")) * period + F.col("offset")
-    is_its_turn = F.col("turn") == F.col("block") % F.col("tickets")
-    first_missing = turns.withColumn("block", F.lit(blocks)[F.col("lane")]).where(is_its_turn)
-    end = first_missing.agg(or_zero(F.min(slot))).first()[0]
-
-    ticketed = F.nullif(F.get(F.lit(held), "lane"), F.lit(0))
-    block = _floor_div(F.col("rank"), F.lit(block_documents))
-    in_blocks = ranked.withColumns({"block": block, "turn": block % ticketed})
-    # `turns` has one row per ticket, so MAX_PERIOD at most.
-    placed = in_blocks.join(F.broadcast(turns), ["lane", "turn"], "left")
-    return placed.select(
+    in_blocks = materialize(ranked.withColumn("block", _floor_div(F.col("rank"), F.lit(block_documents))))
+    n_blocks = _ceil_div(F.col("size"), F.lit(block_documents)).alias("n_blocks")
+    lanes = materialize(sizes.join(tickets, "lane").where("tickets > 0").select("lane", "tickets", n_blocks))
+
+    # Each lane also queues the first block that it lacks. The earliest turn of such a block ends the mix.
+    lacking = lanes.select("lane", F.col("n_blocks").alias("block"))
+    blocks = in_blocks.where(F.col("rank") % block_documents == 0).select("lane", "block").union(lacking)
+    turns = _schedule(blocks, lanes)
+    end = turns.join(lacking, ["lane", "block"]).agg(or_zero(F.min("slot"))).first()[0]
+
+    slot = F.col("slot")
+    return in_blocks.join(turns, ["lane", "block"], "left").select(
         "doc_id",
         "source",
-        or_zero(F.try_divide("tickets", F.lit(period))).alias("target_weight"),
+        or_zero("target_weight").alias("target_weight"),
         "block",
-        _release(F.col("block"), F.col("tickets"), period).alias("release"),
-        _deadline(F.col("block"), F.col("tickets"), period).alias("deadline"),
-        slot.alias("slot"),
+        "release",
+        "deadline",
+        "slot",
         F.coalesce(slot < end, F.lit(False)).alias("selected"),
         F.when(slot < end, slot * block_documents + F.col("rank") % block_documents).alias("mix_order"),
     )
@@ -119,7 +110,22 @@ def mix_sources(docs: DataFrame, weights: Weights, block_documents: int = BLOCK_
     return docs.select("doc_id", F.struct("*").alias("row")).join(plan, "doc_id").orderBy("mix_order").select("row.*")
 
 
-def _shuffle_lanes(docs: DataFrame, seed: int) -> tuple[DataFrame, dict[int, int]]:
+def _lanes(spark: SparkSession, weights: Weights) -> tuple[Column, DataFrame]:
+    """A document's lane, and the `tickets` of each `lane`."""
+    source = F.col("source")
+    held = as_tickets(weights)
+    names = F.lit(list(held)).cast("array<string>")
+    counts = F.lit(list(map(str, held.values()))).cast(f"array<{TICKETS}>")
+    listed = spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(names, counts)).alias("source", "tickets"))
+    return _lane(F.when(F.array_contains(names, source), source)), listed.select(_lane(source).alias("lane"), "tickets")
+
+
+def _lane(name: Column) -> Column:
+    """A key that is never null and sorts as the names do, with null last."""
+    return F.coalesce(F.concat(F.lit("0"), name), F.lit("1"))
+
+
+def _shuffle_lanes(docs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """Number each lane's documents from 0 in the order of a seeded hash, and count them.
 
     A lane is cut into ranges of the hash that are numbered apart, so a dominant source fills many tasks.
@@ -131,38 +137,76 @@ def _shuffle_lanes(docs: DataFrame, seed: int) -> tuple[DataFrame, dict[int, int
     counted = materialize(drawn.groupBy("lane", "range").count().withColumn("before", F.sum("count").over(earlier)))
     in_range = F.row_number().over(Window.partitionBy("lane", "range").orderBy(draw, "doc_id")) - 1
     ranked = drawn.join(counted, ["lane", "range"]).withColumn("rank", or_zero("before") + in_range)
-    return ranked, dict(counted.groupBy("lane").sum("count").collect())
-
-
-def _one_period(spark: SparkSession, held: Sequence[int]) -> DataFrame:
-    """Earliest deadline first over one period: which `lane` has its `turn` at each `offset`."""
-    period, tickets = sum(held), F.lit(list(held))
+    return ranked.select(*docs.columns, "rank"), counted.groupBy("lane").agg(F.sum("count").alias("size"))
 
-    def serve(state: Column, now: Column) -> Column:
-        def claim(served: Column, lane: Column) -> Column:
-            own = F.nullif(tickets[lane], F.lit(0))
-            urgency = F.struct(_deadline(served, own, period).alias("deadline"), lane.alias("lane"))
-            return F.when(_release(served, own, period) <= now, urgency)
 
-        def after(winner: Column) -> Column:
-            served = F.transform(state["served"], lambda count, lane: count + (lane == winner).cast("int"))
-            return F.struct(served.alias("served"), F.concat(state["lanes"], F.array(winner)).alias("lanes"))
+def _schedule(blocks: DataFrame, lanes: DataFrame) -> DataFrame:
+    """Earliest deadline first: the `target_weight`, `release`, `deadline` and `slot` of each `lane` and `block`.
 
-        return let(F.array_min(F.transform(state["served"], claim))["lane"], after)
-
-    idle = F.struct(F.array_repeat(F.lit(0), len(held)).alias("served"), F.array().cast("array<int>").alias("lanes"))
-    lanes = F.aggregate(F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period), idle, serve)["lanes"]
-    turn = F.row_number().over(Window.partitionBy("lane").orderBy("offset")) - 1
-    slots = spark.range(1, numPartitions=1).select(F.posexplode(lanes).alias("offset", "lane"))
-    return slots.withColumns({"turn": turn, "tickets": tickets[F.col("lane")]})
-
-
-def _release(block: Column, tickets: Column, period: int) -> Column:
-    return _floor_div(block * period, tickets)
-
-
-def _deadline(block: Column, tickets: Column, period: int) -> Column:
-    return _floor_div((block + 1) * period + tickets - 1, tickets)
+    A cell is one slot at first, and a run of cells is one cell of the next level. A block that a run can't
+    serve even without a backlog must wait for the next run. Of all others and its backlog, a run serves the
+    most urgent, wherever in it they are released. So the way up finds the first cell that a block can get at
+    each level, and the way down places it within the run that the level above has given it.
+    """
+    tickets, block, cell = F.col("tickets"), F.col("block"), F.col("cell")
+    periods = (F.col("n_blocks") + 1) / tickets.cast("double")
+    totals = lanes.agg(or_zero(F.sum(tickets)), or_zero(F.max("n_blocks")), or_zero(F.max(periods))).first()
+    period, most_blocks, most_periods = int(totals[0]), *totals[1:]
+    if (most_blocks + 2) * period >= 10**TICKET_DIGITS or most_periods * period >= 2**60:
+        raise ValueError("The weights are too far apart to number the slots of so many documents")
+    total = F.lit(str(period)).cast(TICKETS)
+    timed = blocks.join(lanes, "lane").select(
+        _ceil_div((block + 1) * total, tickets).alias("deadline"),
+        "lane",
+        "block",
+        _floor_div(block * total, tickets).alias("release"),
+        (tickets.cast("double") / float(period)).alias("target_weight"),
+    )
+    with latest_table(blocks.sparkSession) as latest:
+        placed, spans = latest(timed.withColumn("cell", F.col("release"))), [1]
+        horizon = placed.agg(or_zero(F.max("deadline"))).first()[0]
+        while spans[-1] * CELLS_PER_RUN < horizon:
+            served = _serve_runs(placed.withColumn(f"first_{spans[-1]}", cell), spans[-1])
+            placed = latest(served.withColumn("cell", _floor_div(cell, F.lit(CELLS_PER_RUN))))
+            spans.append(spans[-1] * CELLS_PER_RUN)
+        for span in reversed(spans[1:]):
+            first = f"first_{span // CELLS_PER_RUN}"
+            served = _serve_runs(placed, span)
+            placed = latest(served.withColumn("cell", F.greatest(first, cell * CELLS_PER_RUN)).drop(first))
+        return materialize(_serve_runs(placed, 1).withColumnRenamed("cell", "slot"))
+
+
+def _serve_runs(blocks: DataFrame, span: int) -> DataFrame:
+    """Within each run, let every `cell` keep its `span` most urgent blocks and pass the others on to the next.
+
+    Blocks that are due in their cell can't move and are only counted. At most one per lane is due beyond
+    its cell, so a run's queue doesn't grow with the slots that it covers.
+    """
+    run = _floor_div(F.col("cell"), F.lit(CELLS_PER_RUN))
+    is_due = F.col("deadline") <= (F.col("cell") + 1) * span
+    due = blocks.where(is_due)
+    counts = F.map_from_entries(F.collect_list(F.struct("cell", "count"))).alias("taken")
+    taken = due.groupBy("cell").count().groupBy(run.alias("run")).agg(counts)
+    carried = [name for name in blocks.columns if name not in ("deadline", "lane")]
+    by_urgency = F.sort_array(F.collect_list(F.struct("deadline", "lane", *carried))).alias("queue")
+    queues = spread(blocks.where(~is_due).withColumn("run", run), "run").groupBy("run").agg(by_urgency)
+
+    def serve(cells: Column, now: Column) -> Column:
+        def pass_on(surplus: Column) -> Column:
+            return F.transform(cells, lambda cell, at: F.when((cell == now) & (at >= surplus), now + 1).otherwise(cell))
+
+        waiting = F.array_compact(F.transform(cells, lambda cell, at: F.when(cell == now, at)))
+        room = F.least(span - or_zero(F.try_element_at("taken", now)), F.size(cells))
+        return let(F.get(waiting, room.cast("int")), pass_on)
+
+    own_cells = F.sequence(F.col("run") * CELLS_PER_RUN, (F.col("run") + 1) * CELLS_PER_RUN - 1)
+    served = F.inline(F.arrays_zip("queue", F.aggregate(own_cells, F.col("queue.cell"), serve))).alias("queued", "to")
+    moved = queues.join(taken, "run", "left").select(served).select("queued.*", "to")
+    return due.unionByName(moved.withColumn("cell", F.col("to")).drop("to"))
+
+
+def _ceil_div(dividend: Column, divisor: Column) -> Column:
+    return _floor_div(dividend + divisor - 1, divisor)
 
 
 def _floor_div(dividend: Column, divisor: Column) -> Column:

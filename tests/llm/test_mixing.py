@@ -49,6 +49,23 @@ def test_the_plan_is_earliest_deadline_first_and_never_a_block_off(spark):
     assert runs_in_the_jvm(plan)
 
 
+@pytest.mark.parametrize("web_weight", [9001, 1000 * math.pi])
+def test_fine_weights_are_served_exactly_however_long_the_mix(spark, web_weight):
+    sizes = {"web": 9001, "books": 3002, "code": 13, **{f"rare{size}": size for size in range(1, 8)}}
+    given = {**sizes, "web": web_weight}
+    exact = {name: Fraction(str(weight)) for name, weight in given.items()}
+    weights = {name: weight / sum(exact.values()) for name, weight in exact.items()}
+    rows = by_id(plan_mix(sources(spark, sizes), given, block_documents=1)).values()
+
+    turns = sorted((row["slot"], row["source"]) for row in rows if row["selected"])
+    assert all(row["selected"] for row in rows if row["source"] != "web")
+    assert turns == list(enumerate(slot_by_slot(weights, sizes)))
+    for row in rows:
+        weight = weights[row["source"]]
+        assert math.floor(row["block"] / weight) == row["release"] <= row["slot"]
+        assert row["slot"] < row["deadline"] == math.ceil((row["block"] + 1) / weight)
+
+
 def test_mixed_documents_follow_the_plan_however_they_are_partitioned(spark):
     docs = sources(spark, {"a": 40, "b": 6, None: 4}, (0, "text", "a"), (None, "no id", "a"))
     weights = {"a": 0.75, None: 0.25}
@@ -71,8 +88,8 @@ def test_an_empty_corpus_gives_an_empty_mix(spark):
     assert mix_sources(docs, tempered_weights(docs)).isEmpty()
 
 
-def test_tickets_are_exact_where_a_short_period_allows():
+def test_tickets_are_exact():
     assert as_tickets({None: 0.1, "b": 0.3, "a": 0.6}) == {"a": 6, "b": 3, None: 1}
-    assert as_tickets({"a": math.pi, "b": 1}, max_period=100) == {"a": 75, "b": 24}
+    assert as_tickets({"a": math.pi, "b": 1}) == {"a": 3_141_592_653_589_793, "b": 10**15}
     with pytest.raises(ValueError, match="negative"):
         as_tickets({"a": 2, "b": -1})
