@@ -26,31 +26,31 @@ from marketlens.session import SHUFFLE_PARTITIONS
 
 BLOCK_DOCUMENTS = 4
 TEMPERATURE = 2.0
-MIN_SHARE = 0.001
 RANGES_PER_PARTITION = 4
 CELLS_PER_RUN = 32
 TICKET_DIGITS = 38
 TICKETS = f"decimal({TICKET_DIGITS}, 0)"
 
-# By source name. The key None stands for all sources that are not named, the null source among them.
-Weights = Mapping[str | None, float]
+# A table of `source` and whole `weight` with one row per source, the null source included. Or a mapping by
+# source name, in which the key None stands for all sources that are not named, the null source among them.
+Weights = DataFrame | Mapping[str | None, float]
 
 
-def tempered_weights(docs: DataFrame, temperature: float = TEMPERATURE, min_share: float = MIN_SHARE) -> Weights:
+def tempered_weights(
+    docs: DataFrame, temperature: float = TEMPERATURE, block_documents: int = BLOCK_DOCUMENTS
+) -> DataFrame:
     """Weights that damp dominant sources: one of r times the mean size counts as r ** (1 / temperature) times.
 
-    Smaller sources keep their natural weight, so a tiny one can't end the mix early. Those with under
-    `min_share` of the rows are pooled under None, which also bounds what is collected.
+    Every `source` has a `weight` of its own, which counts blocks, because a short block takes a whole turn.
+    So a source of up to the mean size is mixed in whole, and a tiny one can't end the mix early.
     """
-    sizes = materialize(docs.groupBy("source").agg(F.count("*").alias("size")))
-    total = sizes.agg(or_zero(F.sum("size"))).first()[0]
-    pooled = dict(sizes.groupBy(F.when(F.col("size") >= min_share * total, F.col("source"))).sum("size").collect())
-    mean = total / max(1, len(pooled))
-    damped = {name: min(size, round(mean * (size / mean) ** (1 / temperature))) for name, size in pooled.items()}
-    return damped or {None: 1}
+    sizes = materialize(one_row_per_id(docs).groupBy("source").agg(F.count("*").alias("size")))
+    mean = sizes.agg(F.avg("size")).first()[0] or 1.0
+    damped = F.least("size", F.bround(mean * (F.col("size") / mean) ** (1 / temperature)))
+    return sizes.select("source", F.ceil(damped / block_documents).alias("weight"))
 
 
-def as_tickets(weights: Weights) -> dict[str | None, int]:
+def as_tickets(weights: Mapping[str | None, float]) -> dict[str | None, int]:
     """The smallest whole numbers in exactly the ratio of the weights."""
     exact = {name: Fraction(str(weight)) for name, weight in weights.items()}
     total = sum(exact.values())
@@ -113,6 +113,11 @@ def mix_sources(docs: DataFrame, weights: Weights, block_documents: int = BLOCK_
 def _lanes(spark: SparkSession, weights: Weights) -> tuple[Column, DataFrame]:
     """A document's lane, and the `tickets` of each `lane`."""
     source = F.col("source")
+    if isinstance(weights, DataFrame):
+        weight = F.col("weight")
+        refusal = F.raise_error(F.lit("A table of weights must hold whole numbers that are not negative"))
+        tickets = F.when((weight < 0) | (weight % 1 != 0), refusal).otherwise(weight.cast(TICKETS))
+        return _lane(source), weights.select(_lane(source).alias("lane"), tickets.alias("tickets"))
     held = as_tickets(weights)
     names = F.lit(list(held)).cast("array<string>")
     counts = F.lit(list(map(str, held.values()))).cast(f"array<{TICKETS}>")
@@ -222,4 +227,4 @@ def source_mix(
 ) -> DataFrame:
     """Give every document its place in a fair mix of the sources. By default, dominant sources are damped."""
     docs = read_table(spark, data_dir, "documents")
-    return plan_mix(docs, weights or tempered_weights(docs), block_documents, seed)
+    return plan_mix(docs, weights or tempered_weights(docs, block_documents=block_documents), block_documents, seed)

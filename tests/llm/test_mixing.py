@@ -78,9 +78,22 @@ def test_mixed_documents_follow_the_plan_however_they_are_partitioned(spark):
     assert Counter(mixed["source"].to_pylist()) == {"a": 33, "b": 6, None: 4}
 
 
-def test_default_weights_damp_large_sources_and_pool_rare_ones(spark):
-    docs = sources(spark, {"web": 225, "books": 70, "rare": 2, "rarer": 1, None: 2})
-    assert tempered_weights(docs, min_share=0.01) == {"web": 150, "books": 70, None: 5}
+def test_default_weights_damp_large_sources_and_keep_rare_ones_apart(spark):
+    docs = sources(spark, {"web": 225, "books": 70, "rare": 2, "rarer": 1, None: 2}, (None, "no id", "rarer"))
+    weights = dict(tempered_weights(docs, block_documents=1).collect())
+    assert weights == {"web": 116, "books": 65, "rare": 2, "rarer": 1, None: 2}
+
+
+def test_thousands_of_small_sources_are_kept_whole_beside_a_damped_one(spark):
+    small = {None: 2, **{f"site{number}": 1 + number % 3 for number in range(2000)}}
+    docs = sources(spark, {"hot": 2100, **small})
+    rows = [row for row in by_id(plan_mix(docs, tempered_weights(docs))).values() if row["selected"]]
+
+    # The hot source has 20 of the first 2,021 slots, and one more before a small source would need a second block.
+    assert Counter(row["source"] for row in rows) == {"hot": 84, **small}
+    assert {row["slot"] for row in rows} == set(range(2022))
+    assert all(row["target_weight"] == (20 if row["source"] == "hot" else 1) / 2021 for row in rows)
+    assert all(row["release"] <= row["slot"] < row["deadline"] for row in rows)
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark):
