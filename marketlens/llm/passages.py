@@ -75,6 +75,11 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = DEFAULT_RULE) ->
     in lower case. The lowest `doc_id` keeps a passage and gets no row, and repeats within one document don't
     count. Null and short texts have no passage. Missing and repeated ids are settled by `one_row_per_id`.
     """
+    return _passages_with_sources(docs, rule).drop("source_ids")
+
+
+def _passages_with_sources(docs: DataFrame, rule: PassageRule) -> DataFrame:
+    """The repeated passages, each with the `source_ids` of all verified spans that it was merged from."""
     texts = one_row_per_id(docs).select(F.col("doc_id").cast("long"), "text")
     with temporary_tables(docs.sparkSession) as temporary:
         shared = temporary(_shared_windows(texts, rule, temporary))
@@ -340,6 +345,7 @@ def _merged(spans: DataFrame, *keys: str, **aggregates: Column) -> DataFrame:
         F.min("source_id").alias("source_id"),
         F.min("start").alias("start"),
         F.max("end").alias("end"),
+        F.collect_set("source_id").alias("source_ids"),
         *(column.alias(name) for name, column in aggregates.items()),
     )
     return merged.drop("passage")
@@ -355,15 +361,22 @@ def passage_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     `shares_passage` is also true for the documents that keep a passage which others lose.
     """
     docs = read_table(spark, data_dir, "documents")
-    passages = find_repeated_passages(docs)
-    sources = passages.select(F.col("source_id").alias("doc_id"), F.lit(True).alias("is_source")).distinct()
+    passages = _passages_with_sources(docs, DEFAULT_RULE)
+    links = passages.select("doc_id", F.explode("source_ids").alias("source_id"))
+    both_ends = links.union(links.select("source_id", F.lit(None)))
+    linked = both_ends.groupBy("doc_id").agg(F.sort_array(F.collect_set("source_id")).alias("source_ids"))
     n_removed = F.aggregate("passages", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     report = remove_passages(docs, passages).select(
         "doc_id",
         F.size("passages").cast("long").alias("n_passages"),
         n_removed.alias("n_removed_words"),
-        F.sort_array(F.array_distinct("passages.source_id")).alias("source_ids"),
         F.sha2("text", 256).alias("kept_sha256"),
     )
-    shares = F.coalesce("is_source", F.col("n_passages") > 0).alias("shares_passage")
-    return report.join(sources, "doc_id", "left").select("doc_id", shares, *report.columns[1:])
+    return report.join(linked, "doc_id", "left").select(
+        "doc_id",
+        F.col("source_ids").isNotNull().alias("shares_passage"),
+        "n_passages",
+        "n_removed_words",
+        F.coalesce("source_ids", F.array()).alias("source_ids"),
+        "kept_sha256",
+    )

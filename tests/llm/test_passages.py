@@ -7,7 +7,7 @@ import numpy as np
 
 from marketlens.llm.arrays import Ragged, bounds_of, mix
 from marketlens.llm.compact_windows import cartesian_nodes, similar_stretches
-from marketlens.llm.passages import find_repeated_passages, remove_passages
+from marketlens.llm.passages import find_repeated_passages, passage_dedup_report, remove_passages
 from tests.llm.support import ODD_TEXTS, TO_LOWER, by_id, corpus, joined, prose, swapped, words_of
 
 
@@ -135,6 +135,17 @@ def test_near_repeats_are_found_behind_earlier_versions_that_are_less_alike(spar
     assert removed_words(spark, texts) == expected
 
 
+def test_the_report_names_both_sources_of_passages_that_touch(spark, tmp_path):
+    one, other = prose(60, 1), prose(60, 2)
+    texts = {2: joined(one), 5: joined(other), 7: joined(prose(60, 3)), 9: joined(one, other)}
+    corpus(spark, texts.items()).write.parquet(f"{tmp_path}/documents.parquet")
+    report = by_id(passage_dedup_report(spark, str(tmp_path)))
+
+    links = {doc_id: (row["shares_passage"], row["source_ids"]) for doc_id, row in report.items()}
+    assert links == {2: (True, []), 5: (True, []), 7: (False, []), 9: (True, [2, 5])}
+    assert (report[9]["n_passages"], report[9]["n_removed_words"]) == (1, 120)
+
+
 def test_an_empty_corpus_has_no_passages(spark):
     docs = corpus(spark, [])
     assert remove_passages(docs, find_repeated_passages(docs)).isEmpty()
