@@ -46,12 +46,19 @@ def similar_stretches(ours: Ragged, theirs: Ragged, width: int, percent: int) ->
     Gives rows of pair, first and last position for each run of such windows, cut back to shared tokens.
     """
     pair, position = enumerate_rows(ours.sizes)
-    one, other = ours.values + pair.astype(np.uint64), theirs.values + pair.astype(np.uint64)
-    union = _distinct_ahead(np.c_[one, other], width)
-    common = _distinct_ahead(one[:, None], width) + _distinct_ahead(other[:, None], width) - union
-    alike = (100 * common >= percent * union) & (position + width <= ours.sizes[pair])
+    values, order = _sorted_stably((np.c_[ours.values, theirs.values] + pair.view(np.uint64)[:, None]).ravel())
+    at, is_theirs = order >> 1, (order & 1).astype(bool)
+    one, other = np.flatnonzero(~is_theirs), np.flatnonzero(is_theirs)
+    repeats = _repeats_ahead(values, at, len(pair), width)
+    common = repeats - sum(_repeats_ahead(values[side], at[side], len(pair), width) for side in (one, other))
+    alike = (100 * common >= percent * (2 * width - repeats)) & (position + width <= ours.sizes[pair])
     edges = np.flatnonzero(np.diff(alike, prepend=False, append=False))
-    shared = np.flatnonzero(np.isin(one, other, kind="sort"))
+
+    token = bounds_of(values[1:] != values[:-1])
+    they_have, is_shared = np.zeros(len(values), bool), np.zeros(len(pair), bool)
+    they_have[token[other]] = True
+    is_shared[at[one]] = they_have[token[one]]
+    shared = np.flatnonzero(is_shared)
     first = shared[np.searchsorted(shared, edges[::2])]
     last = shared[np.searchsorted(shared, edges[1::2] + width - 1) - 1]
     return np.stack([pair[first], position[first], position[last]])
@@ -60,8 +67,21 @@ def similar_stretches(ours: Ragged, theirs: Ragged, width: int, percent: int) ->
 def smallest_windows(tokens: Ragged, width: int) -> np.ndarray:
     """For each token, the fewest distinct tokens that a window of its row which holds it has."""
     row, position = enumerate_rows(tokens.sizes)
-    sizes = np.where(position + width <= tokens.sizes[row], _distinct_ahead(tokens.values[:, None], width), width)
-    return np.lib.stride_tricks.sliding_window_view(np.r_[np.full(width - 1, width), sizes], width).min(axis=1)
+    sizes = np.where(position + width <= tokens.sizes[row], _distinct_ahead(tokens.values, width), width)
+    smallest, reached = np.r_[np.full(width - 1, width), sizes], 1
+    while reached < width:
+        step = min(reached, width - reached)
+        smallest, reached = np.minimum(smallest[:-step], smallest[step:]), reached + step
+    return smallest
+
+
+def unsettled_tokens(tokens: Ragged, span: np.ndarray, width: int) -> np.ndarray:
+    """The indices of the tokens whose holders `lookup_keys` needs: those of windows that no single span holds."""
+    starts = _unexplained_starts(tokens, span, width)
+    steps = np.zeros(len(span) + 1, np.int64)
+    steps[starts] += 1
+    steps[starts + width] -= 1
+    return np.flatnonzero(np.cumsum(steps))
 
 
 def lookup_keys(
@@ -75,14 +95,14 @@ def lookup_keys(
     the choice with fewer holders. Gives rows of token index, first and last index of the windows' starts, and
     the most distinct tokens that a partner which is found by this token can have.
     """
-    row, position = enumerate_rows(tokens.sizes)
-    starts = np.flatnonzero(position + width <= tokens.sizes[row])
-    sizes, held = _distinct_ahead(tokens.values[:, None], width), bounds_of(holders > 0)
-    explained = (span[starts] > 0) & (span[starts] == span[starts + width - 1])
-    starts = starts[~explained & (100 * (held[starts + width] - held[starts]) >= percent * sizes[starts])]
-
-    at, size = starts[:, None] + np.arange(width), sizes[starts, None]
-    at = np.take_along_axis(at, np.lexsort((tokens.values[at], holders[at])), axis=1)
+    starts = _unexplained_starts(tokens, span, width)
+    sizes, held = _distinct_ahead(tokens.values, width), bounds_of(holders > 0)
+    starts = starts[100 * (held[starts + width] - held[starts]) >= percent * sizes[starts]]
+
+    _, by_value = _sorted_stably(tokens.values)
+    rarest_first, rank = by_value[np.argsort(holders[by_value], kind="stable")], np.empty(len(span), np.int32)
+    rank[rarest_first] = np.arange(len(span))
+    at, size = rarest_first[np.sort(rank[starts[:, None] + np.arange(width)])], sizes[starts, None]
     values, costs, spans = tokens.values[at], holders[at], span[at]
     common = size - np.cumsum(np.diff(values, prepend=values[:, :1]) != 0, axis=1)
     rarest = 100 * common >= percent * (size + np.maximum(smallest[at] - common, 0))
@@ -93,19 +113,40 @@ def lookup_keys(
     keys, first = np.unique(at[window, column], return_index=True)
     _, last = np.unique(at[window, column][::-1], return_index=True)
     common = np.where(by_rarity[:, None], common, common.max(axis=1, where=costs > 0, initial=0, keepdims=True))
-    reach = np.zeros(len(row), np.int64)
+    reach = np.zeros(len(span), np.int64)
     np.maximum.at(reach, at[window, column], ((100 + percent) * common // percent - size)[window, column])
     return np.stack([keys, starts[window[first]], starts[window[::-1][last]], reach[keys]])
 
 
-def _distinct_ahead(table: np.ndarray, width: int) -> np.ndarray:
-    """For each row, the number of distinct values in the `width` rows from there on.
+def _unexplained_starts(tokens: Ragged, span: np.ndarray, width: int) -> np.ndarray:
+    row, position = enumerate_rows(tokens.sizes)
+    starts = np.flatnonzero(position + width <= tokens.sizes[row])
+    return starts[(span[starts] == 0) | (span[starts] != span[starts + width - 1])]
+
+
+def _distinct_ahead(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each index, the number of distinct hashes among the `width` from there on, if as many follow."""
+    return width - _repeats_ahead(*_sorted_stably(hashes), len(hashes), width)
+
+
+def _repeats_ahead(values: np.ndarray, at: np.ndarray, n_positions: int, width: int) -> np.ndarray:
+    """For each position, how many values in the `width` positions from there on repeat an earlier one of them.
+
+    The `values` are sorted, and equal ones by the position `at` which they stand. An occurrence counts
+    for the windows that also hold the occurrence before it.
+    """
+    before = np.flatnonzero((values[1:] == values[:-1]) & (np.diff(at) < width))
+    opened = np.bincount(np.maximum(at[before + 1] - width + 1, 0), minlength=n_positions + 1)
+    return np.cumsum(opened - np.bincount(at[before] + 1, minlength=n_positions + 1))[:-1]
+
+
+def _sorted_stably(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in ascending order, and their indices, which ascend among equal ones.
 
-    An occurrence counts for the windows that hold it, but not the occurrence before it.
+    A plain sort with the index in the low bits is several times faster than a stable one. It leaves only
+    hashes that agree in all other bits out of order, so the stable sort after it takes about one pass.
     """
-    order = np.argsort(table, axis=None, kind="stable")
-    values, at = table.ravel()[order], order // table.shape[1]
-    before = np.full(len(at), -1)
-    before[1:] = np.where(values[1:] == values[:-1], at[:-1], -1)
-    opened, closed = (np.bincount(edge + 1, minlength=len(table) + 1) for edge in (np.maximum(before, at - width), at))
-    return np.cumsum(opened - closed)[:-1]
+    bits = len(hashes).bit_length()
+    order = (np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)) & 2**bits - 1).view(np.int64)
+    order = order[np.argsort(hashes[order], kind="stable")]
+    return hashes[order], order

@@ -25,16 +25,24 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import Ragged, Words, enumerate_rows, mix, row_ranges, shingles, small_batches
-from marketlens.llm.compact_windows import cartesian_nodes, lookup_keys, similar_stretches, smallest_windows
+from marketlens.llm.compact_windows import (
+    cartesian_nodes,
+    lookup_keys,
+    similar_stretches,
+    smallest_windows,
+    unsettled_tokens,
+)
 from marketlens.llm.corpus import one_row_per_id, only_documents, read_table, without_documents
 from marketlens.llm.expressions import let
-from marketlens.operators.frames import Materialize, materialize, temporary_tables
+from marketlens.operators.frames import Materialize, broadcast_if_small, materialize, temporary_tables
 
 VERIFIED_WORDS_PER_STEP = 2**17
 KEYED_WORDS_PER_STEP = 2**14
 FIRST_HOLDERS = 4
 HOLDER_GROWTH = 16
 WORD_AND_SPACES = r"\s*\S+\s*"
+EXCERPT = ["doc_id", "offset"]
+WINDOWS = "doc_id long, min_hash long, centre int, start int, end int, leads boolean, is_shared boolean"
 SPANS = "doc_id long, source_id long, start int, end int"
 PLACES = "doc_id long, offset int, at int, shingle long"
 KEYS = f"{PLACES}, start int, end int, reach long"
@@ -82,7 +90,7 @@ def _passages_with_sources(docs: DataFrame, rule: PassageRule) -> DataFrame:
     """The repeated passages, each with the `source_ids` of all verified spans that it was merged from."""
     texts = one_row_per_id(docs).select(F.col("doc_id").cast("long"), "text")
     with temporary_tables(docs.sparkSession) as temporary:
-        shared = temporary(_shared_windows(texts, rule, temporary))
+        shared = _shared_windows(texts, rule, temporary)
         hits = shared.where(F.col("doc_id") != F.col("source_id")).withColumn("weight", F.lit(1))
         candidates = temporary(_covered(hits, rule.min_hashes, "source_id", "shift"))
         spans = temporary(_verified(candidates, texts, rule))
@@ -116,42 +124,70 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def _shared_windows(texts: DataFrame, rule: PassageRule, temporary: Materialize) -> DataFrame:
-    """The windows whose `min_hash` several documents have, with its first holder and the `shift` to it there."""
-    schema = "doc_id long, min_hash long, function byte, centre int, start int, end int"
-    windows = texts.mapInArrow(partial(_windows, rule=rule), schema)
-    first = F.min(F.struct("doc_id", "centre")).alias("first")
-    holders = windows.groupBy("min_hash").agg(first, F.max("doc_id").alias("last"))
-    firsts = temporary(holders.where(F.col("first.doc_id") < F.col("last")).drop("last"))
-    source = {"source_id": F.col("first.doc_id"), "shift": F.col("first.centre") - F.col("centre")}
-    return windows.join(firsts, "min_hash").withColumns(source).drop("first", "centre")
+    """The windows whose `min_hash` several documents have, with its first holder and the `shift` to it there.
+
+    Windows are made and shuffled once. Only those that lead their batch are grouped by min-hash, so a frequent
+    one makes no large group. The others learn of the first holder by a join, whose hot keys Spark can split.
+    """
+    windows = texts.mapInArrow(partial(_windows, rule=rule), WINDOWS)
+    leads, group = F.col("leads"), Window.partitionBy("group")
+    grouped = windows.withColumn("group", F.when(leads, F.col("min_hash")).otherwise(F.xxhash64("min_hash", "doc_id")))
+    # A leader's group is its min-hash, which need not be shuffled twice.
+    narrow = grouped.withColumn("min_hash", F.when(~leads, F.col("min_hash"))).drop("leads")
+    first = {"source_id": F.min("doc_id").over(group), "there": F.min_by("centre", "doc_id").over(group)}
+    met = narrow.withColumns({**first, "is_shared": F.col("is_shared") | (F.count("*").over(group) > 1)})
+    met = met.withColumns({"leads": F.col("min_hash").isNull(), "min_hash": F.coalesce("min_hash", "group")})
+    kept = temporary(met.where(F.col("is_shared") | ~leads).drop("group", "is_shared"))
+
+    leaders = kept.where(leads)
+    firsts = leaders.where(F.col("doc_id") == F.col("source_id")).select("min_hash", *first)
+    followers = temporary(kept.where(~leads).drop(*first).join(firsts, "min_hash"))
+    shared = leaders.unionByName(followers).withColumn("shift", F.col("there") - F.col("centre"))
+    return shared.drop("leads", "there", "centre")
 
 
 def _windows(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    """Each node as the range from `start` to `end` in which the shortest passages with its min-hash start."""
+    """Each node as the range from `start` to `end` in which the shortest passages with its min-hash start.
+
+    A batch's first node with a min-hash `leads`, and `is_shared` if another document of the batch has that too.
+    """
     salts = mix(np.arange(1, rule.hashes + 1, dtype=np.uint64))
     for batch in small_batches(batches):
         tokens = shingles(Words.of(batch["text"]).hashes(), rule.shingle_words)
-        for function, salt in enumerate(salts):
+        for salt in salts:
             hashes = Ragged(mix(tokens.values ^ salt), tokens.bounds)
             text, low, centre, high = cartesian_nodes(hashes, rule.width)
+            doc_id, min_hash = batch["doc_id"].to_numpy()[text], hashes.values[hashes.bounds[text] + centre]
+            leads, is_shared = _leaders(min_hash, doc_id, centre)
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"].take(text),
-                    "min_hash": hashes.values[hashes.bounds[text] + centre].view(np.int64),
-                    "function": np.full(len(text), function, np.int8),
+                    "doc_id": doc_id,
+                    "min_hash": min_hash.view(np.int64),
                     "centre": centre.astype(np.int32),
                     "start": np.maximum(low, centre - rule.width + 1).astype(np.int32),
                     "end": np.minimum(centre, high - rule.width).astype(np.int32) + 1,
+                    "leads": leads,
+                    "is_shared": is_shared,
                 }
             )
 
 
+def _leaders(min_hash: np.ndarray, doc_id: np.ndarray, centre: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((centre, doc_id, min_hash))
+    _, opening, sizes = np.unique(min_hash[order], return_index=True, return_counts=True)
+    first, last = order[opening], order[opening + sizes - 1]
+    leads, is_shared = np.zeros((2, len(order)), bool)
+    leads[first], is_shared[first] = True, doc_id[first] != doc_id[last]
+    return leads, is_shared
+
+
 def _covered(intervals: DataFrame, depth: int, *keys: str) -> DataFrame:
     """The interval join: per document and `keys`, the maximal ranges where the `weight`s add up to `depth`."""
     edges = F.stack(F.lit(2), "start", "weight", "end", -F.col("weight")).alias("start", "step")
-    by_document = intervals.select("doc_id", *keys, "start", "end", "weight").repartition("doc_id")
-    steps = by_document.select("doc_id", *keys, edges)
-    steps = steps.groupBy("doc_id", *keys, "start").agg(F.sum("step").alias("step"))
+    dealt = intervals.select("doc_id", *keys, "start", "end", "weight").repartition("doc_id", *keys)
+    steps = dealt.select("doc_id", *keys, edges)
+    # Most intervals start where another ends, and such edges cancel before anything is sorted.
+    steps = steps.groupBy("doc_id", *keys, "start").agg(F.sum("step").alias("step")).where(F.col("step") != 0)
     along = Window.partitionBy("doc_id", *keys).orderBy("start")
     is_deep, was_deep = F.col("level") >= depth, F.col("level") - F.col("step") >= depth
     crossings = steps.withColumn("level", F.sum("step").over(along)).where(is_deep != was_deep)
@@ -213,11 +249,12 @@ def _contested_excerpts(
     """The `words` from `offset` on of every stretch that holds enough min-hashes of doubtful starts."""
     overlaps = (F.col("start") < F.col("until")) & (F.col("since") < F.col("end"))
     hits = shared.where(F.col("doc_id") != F.col("source_id"))
-    suspected = hits.join(doubtful.toDF("doc_id", "since", "until"), "doc_id").where(overlaps).select("min_hash")
-    holders = shared.join(temporary(suspected.distinct()), "min_hash").withColumn("weight", F.lit(1))
-    ranges = temporary(_covered(holders, rule.min_hashes))
+    starts = broadcast_if_small(doubtful.toDF("doc_id", "since", "until"))
+    suspected = hits.join(starts, "doc_id").where(overlaps).select("min_hash")
+    holders = shared.join(broadcast_if_small(temporary(suspected.distinct())), "min_hash")
+    ranges = temporary(_covered(holders.withColumn("weight", F.lit(1)), rule.min_hashes))
     words = F.slice("words", F.col("start") + 1, F.col("end") - F.col("start") - 1 + rule.min_words)
-    with_words = ranges.join(_word_hashes(only_documents(texts, ranges)), "doc_id")
+    with_words = broadcast_if_small(ranges).join(_word_hashes(only_documents(texts, ranges)), "doc_id")
     return with_words.select("doc_id", F.col("start").alias("offset"), words.alias("words"))
 
 
@@ -229,26 +266,16 @@ def _with_further_holders(
     The first of equal excerpts stands for all of them as a source. Holders are looked up by `lookup_keys`,
     so the many documents that merely share a phrase or a line are not paired up.
     """
-    excerpt = ["doc_id", "offset"]
-    held = temporary(_shared_shingles(excerpts, rule, temporary))
-    firsts = excerpts.groupBy(F.xxhash64("words")).agg(F.min(F.struct(*excerpt)).alias("first"))
-    originals = temporary(firsts.select("first.*"))
-    listed = F.collect_list(F.struct("at", "holders", "smallest")).alias("known")
-    waiting = excerpts.join(held.where("is_repeat").groupBy(*excerpt).agg(listed), excerpt)
+    stretches = temporary(_stretches(spans, known, rule))
+    held = _held_shingles(excerpts, rule, temporary)
+    waiting = excerpts.join(_earlier_holders(_with_spans(excerpts, stretches, rule), held, rule, temporary), EXCERPT)
     earliest, n_holders = Window.partitionBy("shingle", "size").orderBy("doc_id", "at"), FIRST_HOLDERS
-    since, until = F.col("offset"), F.col("offset") + F.size("words")
-    inside = F.filter("spans", lambda span: (span["start"] < until) & (since < span["end"]))
-    # Whoever turns a stretch into a passage must reach beyond any part of it that is too short to be one.
-    end = F.when(F.col("is_passage"), F.col("end")).otherwise(F.least("end", F.col("start") + rule.min_words - 1))
     # The words around a window show whether its holder has a whole passage.
     around = {"start": F.greatest(F.col("start") - rule.min_words, F.lit(0)), "end": F.col("end") + rule.min_words}
-    stretches = temporary(_stretches(spans, known, rule))
     while True:
-        found = stretches.groupBy("doc_id").agg(F.collect_list(F.struct("start", end.alias("end"))).alias("spans"))
-        unsettled = waiting.join(found, "doc_id", "left").withColumn("spans", F.coalesce(inside, F.array()))
-        keys = temporary(unsettled.mapInArrow(partial(_keys, rule=rule), KEYS))
+        keys = temporary(_with_spans(waiting, stretches, rule).mapInArrow(partial(_keys, rule=rule), KEYS))
 
-        holders = held.join(temporary(keys.select("shingle").distinct()), "shingle").join(originals, excerpt)
+        holders = held.join(broadcast_if_small(temporary(keys.select("shingle").distinct())), "shingle")
         ranked = holders.withColumn("rank", F.row_number().over(earliest)).where(F.col("rank") <= n_holders)
         sources = ranked.selectExpr("shingle", "size", "rank", "doc_id AS source_id", "at AS there")
         met = keys.join(temporary(sources), "shingle").where("source_id < doc_id AND size <= reach")
@@ -259,10 +286,10 @@ def _with_further_holders(
         spans = spans.unionByName(temporary(_verified(candidates, texts, rule)))
         stretches = temporary(_stretches(spans, known, rule))
 
-        unfinished = temporary(met.where(F.col("rank") == n_holders).select(*excerpt).distinct())
+        unfinished = temporary(met.where(F.col("rank") == n_holders).select(EXCERPT).distinct())
         if unfinished.isEmpty():
             break
-        waiting, n_holders = temporary(waiting.join(unfinished, excerpt, "left_semi")), n_holders * HOLDER_GROWTH
+        waiting, n_holders = temporary(waiting.join(unfinished, EXCERPT, "left_semi")), n_holders * HOLDER_GROWTH
     return stretches.where("is_passage").drop("is_passage")
 
 
@@ -274,54 +301,91 @@ def _stretches(spans: DataFrame, known: DataFrame, rule: PassageRule) -> DataFra
     return _merged(marked, is_passage=F.max("is_passage"))
 
 
-def _shared_shingles(excerpts: DataFrame, rule: PassageRule, temporary: Materialize) -> DataFrame:
-    """Each place `at` which an excerpt has a `shingle` of several documents, with its number of `holders`.
+def _with_spans(excerpts: DataFrame, stretches: DataFrame, rule: PassageRule) -> DataFrame:
+    """Add the `spans` that are known in each excerpt."""
+    # Whoever turns a stretch into a passage must reach beyond any part of it that is too short to be one.
+    end = F.when(F.col("is_passage"), F.col("end")).otherwise(F.least("end", F.col("start") + rule.min_words - 1))
+    found = stretches.groupBy("doc_id").agg(F.collect_list(F.struct("start", end.alias("end"))).alias("spans"))
+    since, until = F.col("offset"), F.col("offset") + F.size("words")
+    inside = F.filter("spans", lambda span: (span["start"] < until) & (since < span["end"]))
+    return excerpts.join(found, "doc_id", "left").withColumn("spans", F.coalesce(inside, F.array()))
+
+
+def _held_shingles(excerpts: DataFrame, rule: PassageRule, temporary: Materialize) -> DataFrame:
+    """Each place `at` which the first of equal excerpts has a `shingle`, for all its `copies` up to document `last`.
 
-    `size` is the fewest distinct shingles of a window around this place, and `smallest` that of any holder.
+    `size` is the fewest distinct shingles of a window around this place. Only the words are stored,
+    which take far less room than these rows.
     """
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, tokens in _excerpt_steps(batches, rule):
-            smallest = smallest_windows(tokens, rule.width).astype(np.int32)
-            yield pa.record_batch({**_places(batch, tokens, slice(None)), "smallest": smallest})
+            size = smallest_windows(tokens, rule.width).astype(np.int32)
+            of_copies = {name: np.repeat(batch[name].to_numpy(), tokens.sizes) for name in ("copies", "last")}
+            yield pa.record_batch({**_places(batch, tokens, slice(None)), "size": size, **of_copies})
+
+    equal = excerpts.groupBy(F.xxhash64("words")).agg(
+        F.min(F.struct(*EXCERPT)).alias("first"), F.count("*").alias("copies"), F.max("doc_id").alias("last")
+    )
+    originals = temporary(excerpts.join(equal.select("first.*", "copies", "last"), EXCERPT))
+    return originals.mapInArrow(placed, f"{PLACES}, size int, copies long, last long")
+
+
+def _earlier_holders(excerpts: DataFrame, held: DataFrame, rule: PassageRule, temporary: Materialize) -> DataFrame:
+    """Per excerpt, what is `known` of the places `at` which it has a shingle of an earlier document.
 
-    places = excerpts.mapInArrow(placed, f"{PLACES}, smallest int")
-    counted = places.groupBy("shingle").agg(
+    That is the number of its `holders`, and the `smallest` size of any of them. Places whose windows all lie
+    in one of the `spans` are left out: passages only grow, so no pass will look them up.
+    """
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, tokens in _excerpt_steps(batches, rule):
+            unsettled = unsettled_tokens(tokens, _span_numbers(batch, tokens, rule), rule.width)
+            yield pa.record_batch(_places(batch, tokens, unsettled))
+
+    counted = held.groupBy("shingle").agg(
         F.min("doc_id").alias("first"),
-        F.max("doc_id").alias("last"),
-        F.count("*").alias("holders"),
-        F.min("smallest").alias("smallest"),
+        F.max("last").alias("last"),
+        F.sum("copies").alias("holders"),
+        F.min("size").alias("smallest"),
     )
-    shared = temporary(counted.where("first < last").drop("last"))
-    held = places.withColumnRenamed("smallest", "size").join(shared, "shingle")
-    return held.withColumn("is_repeat", F.col("first") < F.col("doc_id")).drop("first")
+    places = excerpts.mapInArrow(placed, PLACES).join(temporary(counted.where("first < last")), "shingle")
+    repeats = places.where("first < doc_id").repartition(*EXCERPT)
+    return temporary(repeats.groupBy(EXCERPT).agg(F.collect_list(F.struct("at", "holders", "smallest")).alias("known")))
 
 
 def _keys(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
     """The shingles to look up, each for the passages that start from `start` to `end`."""
-
-    def entries(lists: pa.Array) -> tuple[np.ndarray, ...]:
-        row, _ = enumerate_rows(lists.value_lengths().to_numpy())
-        return row, *(field.to_numpy() for field in lists.flatten().flatten())
-
     for batch, tokens in _excerpt_steps(batches, rule):
         to_index = tokens.bounds[:-1] - batch["offset"].to_numpy()
-        holders, smallest, span = np.zeros((3, len(tokens.values)), np.int64)
-        row, at, *counts = entries(batch["known"])
+        holders, smallest = np.zeros((2, len(tokens.values)), np.int64)
+        row, at, *counts = _entries(batch["known"])
         holders[to_index[row] + at], smallest[to_index[row] + at] = counts
 
-        row, start, end = entries(batch["spans"])
-        low = np.maximum(to_index[row] + start, tokens.bounds[row])
-        high = np.minimum(to_index[row] + end - rule.shingle_words + 1, tokens.bounds[row + 1])
-        number, step = enumerate_rows(np.maximum(high - low, 0))
-        span[low[number] + step] = number + 1
-
+        span = _span_numbers(batch, tokens, rule)
         keys, first, last, reach = lookup_keys(tokens, holders, smallest, span, rule.width, rule.percent)
         places = _places(batch, tokens, keys)
         start, end = ((places["at"] + index - keys).astype(np.int32) for index in (first, last + 1))
         yield pa.record_batch({**places, "start": start, "end": end, "reach": reach})
 
 
+def _span_numbers(excerpts: pa.RecordBatch, tokens: Ragged, rule: PassageRule) -> np.ndarray:
+    """For each token, the number of the one of the `spans` that holds it, or 0."""
+    to_index = tokens.bounds[:-1] - excerpts["offset"].to_numpy()
+    row, start, end = _entries(excerpts["spans"])
+    low = np.maximum(to_index[row] + start, tokens.bounds[row])
+    high = np.minimum(to_index[row] + end - rule.shingle_words + 1, tokens.bounds[row + 1])
+    number, step = enumerate_rows(np.maximum(high - low, 0))
+    span = np.zeros(len(tokens.values), np.int64)
+    span[low[number] + step] = number + 1
+    return span
+
+
+def _entries(lists: pa.Array) -> tuple[np.ndarray, ...]:
+    row, _ = enumerate_rows(lists.value_lengths().to_numpy())
+    return row, *(field.to_numpy() for field in lists.flatten().flatten())
+
+
 def _excerpt_steps(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
     for whole in batches:
         for rows in row_ranges(Ragged.of_lists(whole["words"]).sizes, KEYED_WORDS_PER_STEP):

@@ -5,9 +5,10 @@ from itertools import combinations, product
 
 import numpy as np
 
+from marketlens.llm import passages
 from marketlens.llm.arrays import Ragged, bounds_of, mix
-from marketlens.llm.compact_windows import cartesian_nodes, similar_stretches
-from marketlens.llm.passages import find_repeated_passages, passage_dedup_report, remove_passages
+from marketlens.llm.compact_windows import cartesian_nodes, similar_stretches, smallest_windows, unsettled_tokens
+from marketlens.llm.passages import DEFAULT_RULE, find_repeated_passages, passage_dedup_report, remove_passages
 from tests.llm.support import ODD_TEXTS, TO_LOWER, by_id, corpus, joined, prose, swapped, words_of
 
 
@@ -76,6 +77,36 @@ def test_stretches_are_those_whose_sliding_sets_are_alike():
     assert found == expected != set()
 
 
+def test_each_token_knows_its_smallest_window_and_whether_one_is_unexplained():
+    chance = random.Random(2)
+    rows = [[chance.randrange(6) for _ in range(size)] for size in (7, 30, 3, 40)]
+    values, tokens = sum(rows, []), ragged(rows)
+    span = [1] * 7 + [0] * 2 + [2] * 28 + [0] * 3 + [3] * 20 + [4] * 20
+    starts = [start for low, high in zip(tokens.bounds, tokens.bounds[1:]) for start in range(low, high - 6)]
+    around = [[slice(start, start + 7) for start in starts if start <= at < start + 7] for at in range(len(values))]
+
+    smallest = [min((len({*values[window]}) for window in windows), default=7) for windows in around]
+    assert smallest_windows(tokens, 7).tolist() == smallest
+    assert unsettled_tokens(tokens, np.array(span), 7).tolist() == [*range(7, 15), *range(54, 66)]
+
+
+def test_windows_are_made_once_and_meet_the_first_holder_in_any_batch(spark, monkeypatch):
+    n_trees = spark.sparkContext.accumulator(0)
+
+    def counted(batches, rule):
+        for batch in batches:
+            n_trees.add(rule.hashes * batch.num_rows)
+            yield from windows([batch], rule)
+
+    windows = passages._windows
+    monkeypatch.setattr(passages, "_windows", counted)
+    texts = [(doc_id, joined(prose(doc_id, 100 + doc_id), prose(60, 1))) for doc_id in range(12, 0, -1)]
+    found = find_repeated_passages(corpus(spark, texts).repartition(5))
+
+    assert sorted(found.collect()) == [(doc_id, 1, doc_id, doc_id + 60) for doc_id in range(2, 13)]
+    assert n_trees.value == DEFAULT_RULE.hashes * len(texts)
+
+
 def test_repeats_go_from_all_but_their_first_holder(spark):
     hot, hidden, near, long = prose(50, 1), prose(50, 2), prose(200, 3), prose(30_000, 4)
     stutter = ["la"] * 70 + ["di"] * 9
