@@ -44,7 +44,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out the dominant sources, and sort the documents into a fair interleaving of all."""
-    return mix_sources(docs, tempered_weights(docs))
+    return mix_sources(docs, tempered_weights(docs, round_down=True))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:

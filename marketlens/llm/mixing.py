@@ -37,17 +37,24 @@ Weights = DataFrame | Mapping[str | None, float]
 
 
 def tempered_weights(
-    docs: DataFrame, temperature: float = TEMPERATURE, block_documents: int = BLOCK_DOCUMENTS
+    docs: DataFrame, temperature: float = TEMPERATURE, block_documents: int = BLOCK_DOCUMENTS, round_down: bool = False
 ) -> DataFrame:
     """Weights that damp dominant sources: one of r times the mean size counts as r ** (1 / temperature) times.
 
     Every `source` has a `weight` of its own, which counts blocks, because a short block takes a whole turn.
     So a source of up to the mean size is mixed in whole, and a tiny one can't end the mix early.
+
+    Rounding up can undo a slight damping. With `round_down`, a damped source counts only the full blocks
+    that fit, but no fewer than a source of the mean size has.
     """
     sizes = materialize(one_row_per_id(docs).groupBy("source").agg(F.count("*").alias("size")))
     mean = sizes.agg(F.avg("size")).first()[0] or 1.0
     damped = F.least("size", F.bround(mean * (F.col("size") / mean) ** (1 / temperature)))
-    return sizes.select("source", F.ceil(damped / block_documents).alias("weight"))
+    weight = F.ceil(damped / block_documents)
+    if round_down:
+        undamped = F.ceil(F.least("size", F.lit(math.floor(mean))) / block_documents)
+        weight = F.greatest(undamped, F.floor(damped / block_documents))
+    return sizes.select("source", weight.alias("weight"))
 
 
 def as_tickets(weights: Mapping[str | None, float]) -> dict[str | None, int]:

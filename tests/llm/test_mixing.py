@@ -84,6 +84,12 @@ def test_default_weights_damp_large_sources_and_keep_rare_ones_apart(spark):
     assert weights == {"web": 116, "books": 65, "rare": 2, "rarer": 1, None: 2}
 
 
+@pytest.mark.parametrize("sizes, expected", [((64, 16), (12, 4)), ((7, 5, 5), (2, 2, 2))])
+def test_a_damped_source_counts_its_full_blocks_but_no_fewer_than_a_smaller_one(spark, sizes, expected):
+    weights = tempered_weights(sources(spark, dict(zip("abc", sizes))), round_down=True)
+    assert dict(weights.collect()) == dict(zip("abc", expected))
+
+
 def test_thousands_of_small_sources_are_kept_whole_beside_a_damped_one(spark):
     small = {None: 2, **{f"site{number}": 1 + number % 3 for number in range(2000)}}
     docs = sources(spark, {"hot": 2100, **small})
