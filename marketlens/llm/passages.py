@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import Ragged, Words, enumerate_rows, mix, row_ranges, shingles, small_batches
+from marketlens.llm.buckets import equal_runs, gathered, grouped_by_hash
 from marketlens.llm.compact_windows import (
     cartesian_nodes,
     lookup_keys,
@@ -42,10 +43,24 @@ FIRST_HOLDERS = 4
 HOLDER_GROWTH = 16
 WORD_AND_SPACES = r"\s*\S+\s*"
 EXCERPT = ["doc_id", "offset"]
-WINDOWS = "doc_id long, min_hash long, centre int, start int, end int, leads boolean, is_shared boolean"
+WINDOWS = "doc_id long, min_hash long, centre int, start int, end int, leads boolean, source_id long, there int"
 SPANS = "doc_id long, source_id long, start int, end int"
 PLACES = "doc_id long, offset int, at int, shingle long"
 KEYS = f"{PLACES}, start int, end int, reach long"
+HELD = f"{PLACES}, size int, copies long, last long"
+COUNTS = "shingle long, first long, holders long, smallest int"
+WINDOW_RECORD = np.dtype(
+    [
+        ("doc_id", "<i8"),
+        ("min_hash", "<i8"),
+        ("centre", "<i4"),
+        ("start", "<i4"),
+        ("end", "<i4"),
+        ("leads", "?"),
+        ("is_shared", "?"),
+    ]
+)
+HOLDER_RECORD = np.dtype([("shingle", "<i8"), ("doc_id", "<i8"), ("last", "<i8"), ("copies", "<i8"), ("size", "<i4")])
 
 
 @dataclass(frozen=True)
@@ -129,16 +144,14 @@ def _shared_windows(texts: DataFrame, rule: PassageRule, temporary: Materialize)
     Windows are made and shuffled once. Only those that lead their batch are grouped by min-hash, so a frequent
     one makes no large group. The others learn of the first holder by a join, whose hot keys Spark can split.
     """
-    windows = texts.mapInArrow(partial(_windows, rule=rule), WINDOWS)
-    leads, group = F.col("leads"), Window.partitionBy("group")
-    grouped = windows.withColumn("group", F.when(leads, F.col("min_hash")).otherwise(F.xxhash64("min_hash", "doc_id")))
-    # A leader's group is its min-hash, which need not be shuffled twice.
-    narrow = grouped.withColumn("min_hash", F.when(~leads, F.col("min_hash"))).drop("leads")
-    first = {"source_id": F.min("doc_id").over(group), "there": F.min_by("centre", "doc_id").over(group)}
-    met = narrow.withColumns({**first, "is_shared": F.col("is_shared") | (F.count("*").over(group) > 1)})
-    met = met.withColumns({"leads": F.col("min_hash").isNull(), "min_hash": F.coalesce("min_hash", "group")})
-    kept = temporary(met.where(F.col("is_shared") | ~leads).drop("group", "is_shared"))
 
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for windows in gathered(_windows(batches, rule), WINDOW_RECORD):
+            scatter = np.where(windows["leads"], 0, mix(windows["doc_id"].view(np.uint64)).view(np.int64))
+            yield windows["min_hash"] ^ scatter, windows
+
+    kept = temporary(grouped_by_hash(texts, keyed, WINDOW_RECORD, _with_first_holders, WINDOWS))
+    leads, first = F.col("leads"), ["source_id", "there"]
     leaders = kept.where(leads)
     firsts = leaders.where(F.col("doc_id") == F.col("source_id")).select("min_hash", *first)
     followers = temporary(kept.where(~leads).drop(*first).join(firsts, "min_hash"))
@@ -173,14 +186,31 @@ def _windows(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[p
 
 
 def _leaders(min_hash: np.ndarray, doc_id: np.ndarray, centre: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((centre, doc_id, min_hash))
+    by_hash, _, sizes = equal_runs(min_hash)
+    tied = by_hash[np.repeat(sizes > 1, sizes)]
+    order = tied[np.lexsort((centre[tied], doc_id[tied], min_hash[tied]))]
     _, opening, sizes = np.unique(min_hash[order], return_index=True, return_counts=True)
     first, last = order[opening], order[opening + sizes - 1]
-    leads, is_shared = np.zeros((2, len(order)), bool)
+    leads, is_shared = np.ones(len(min_hash), bool), np.zeros(len(min_hash), bool)
+    leads[tied] = False
     leads[first], is_shared[first] = True, doc_id[first] != doc_id[last]
     return leads, is_shared
 
 
+def _with_first_holders(windows: np.ndarray) -> dict[str, np.ndarray]:
+    """Of a bucket, the leaders that share their min-hash, each with its first holder, and all other windows."""
+    leaders, others = np.flatnonzero(windows["leads"]), np.flatnonzero(~windows["leads"])
+    order, opening, sizes = equal_runs(windows["min_hash"][leaders])
+    leaders, run = leaders[order], np.repeat(np.arange(len(sizes)), sizes)
+    doc_id, first = windows["doc_id"][leaders], np.empty(len(sizes), np.int64)
+    is_first = doc_id == np.minimum.reduceat(doc_id, opening)[run]
+    first[run[is_first]] = leaders[is_first]
+    is_shared = windows["is_shared"][leaders] | (sizes[run] > 1)
+    kept, sources = (windows.take(np.r_[chosen[is_shared], others]) for chosen in (leaders, first[run]))
+    own = {name: kept[name] for name in WINDOW_RECORD.names if name != "is_shared"}
+    return {**own, "source_id": sources["doc_id"], "there": sources["centre"]}
+
+
 def _covered(intervals: DataFrame, depth: int, *keys: str) -> DataFrame:
     """The interval join: per document and `keys`, the maximal ranges where the `weight`s add up to `depth`."""
     edges = F.stack(F.lit(2), "start", "weight", "end", -F.col("weight")).alias("start", "step")
@@ -267,8 +297,11 @@ def _with_further_holders(
     so the many documents that merely share a phrase or a line are not paired up.
     """
     stretches = temporary(_stretches(spans, known, rule))
-    held = _held_shingles(excerpts, rule, temporary)
-    waiting = excerpts.join(_earlier_holders(_with_spans(excerpts, stretches, rule), held, rule, temporary), EXCERPT)
+    originals = temporary(_originals(excerpts))
+    held = originals.mapInArrow(partial(_held_shingles, rule=rule), HELD)
+    counted = temporary(_shared_shingles(originals, rule))
+    earlier = _earlier_holders(_with_spans(excerpts, stretches, rule), counted, rule)
+    waiting = excerpts.join(temporary(earlier), EXCERPT)
     earliest, n_holders = Window.partitionBy("shingle", "size").orderBy("doc_id", "at"), FIRST_HOLDERS
     # The words around a window show whether its holder has a whole passage.
     around = {"start": F.greatest(F.col("start") - rule.min_words, F.lit(0)), "end": F.col("end") + rule.min_words}
@@ -311,27 +344,55 @@ def _with_spans(excerpts: DataFrame, stretches: DataFrame, rule: PassageRule) ->
     return excerpts.join(found, "doc_id", "left").withColumn("spans", F.coalesce(inside, F.array()))
 
 
-def _held_shingles(excerpts: DataFrame, rule: PassageRule, temporary: Materialize) -> DataFrame:
-    """Each place `at` which the first of equal excerpts has a `shingle`, for all its `copies` up to document `last`.
+def _originals(excerpts: DataFrame) -> DataFrame:
+    """The first of equal excerpts, which stands for all its `copies` up to document `last`."""
+    equal = excerpts.groupBy(F.xxhash64("words")).agg(
+        F.min(F.struct(*EXCERPT)).alias("first"), F.count("*").alias("copies"), F.max("doc_id").alias("last")
+    )
+    return excerpts.join(equal.select("first.*", "copies", "last"), EXCERPT)
+
+
+def _held_shingles(originals: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    """Each place `at` which an original has a `shingle`.
 
     `size` is the fewest distinct shingles of a window around this place. Only the words are stored,
     which take far less room than these rows.
     """
+    for batch, tokens in _excerpt_steps(originals, rule):
+        size = smallest_windows(tokens, rule.width).astype(np.int32)
+        of_copies = {name: np.repeat(batch[name].to_numpy(), tokens.sizes) for name in ("copies", "last")}
+        yield pa.record_batch({**_places(batch, tokens, slice(None)), "size": size, **of_copies})
 
-    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, tokens in _excerpt_steps(batches, rule):
-            size = smallest_windows(tokens, rule.width).astype(np.int32)
-            of_copies = {name: np.repeat(batch[name].to_numpy(), tokens.sizes) for name in ("copies", "last")}
-            yield pa.record_batch({**_places(batch, tokens, slice(None)), "size": size, **of_copies})
 
-    equal = excerpts.groupBy(F.xxhash64("words")).agg(
-        F.min(F.struct(*EXCERPT)).alias("first"), F.count("*").alias("copies"), F.max("doc_id").alias("last")
-    )
-    originals = temporary(excerpts.join(equal.select("first.*", "copies", "last"), EXCERPT))
-    return originals.mapInArrow(placed, f"{PLACES}, size int, copies long, last long")
+def _shared_shingles(originals: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each `shingle` that several documents have: the `first` of them, its `holders` and their `smallest` size.
+
+    Places are added up before the shuffle too, so a frequent shingle makes no large bucket.
+    """
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for totals in map(_per_shingle, gathered(_held_shingles(batches, rule), HOLDER_RECORD)):
+            yield totals["shingle"], totals
 
+    def shared(holders: np.ndarray) -> dict[str, np.ndarray]:
+        totals = _per_shingle(holders)
+        kept = totals.compress(totals["doc_id"] < totals["last"])
+        fields = {"shingle": "shingle", "first": "doc_id", "holders": "copies", "smallest": "size"}
+        return {name: kept[field] for name, field in fields.items()}
 
-def _earlier_holders(excerpts: DataFrame, held: DataFrame, rule: PassageRule, temporary: Materialize) -> DataFrame:
+    return grouped_by_hash(originals, keyed, HOLDER_RECORD, shared, COUNTS)
+
+
+def _per_shingle(holders: np.ndarray) -> np.ndarray:
+    order, opening, _ = equal_runs(holders["shingle"])
+    ordered = holders.take(order)
+    totals = ordered.take(opening)
+    for name, combine in {"doc_id": np.minimum, "last": np.maximum, "copies": np.add, "size": np.minimum}.items():
+        totals[name] = combine.reduceat(ordered[name], opening)
+    return totals
+
+
+def _earlier_holders(excerpts: DataFrame, counted: DataFrame, rule: PassageRule) -> DataFrame:
     """Per excerpt, what is `known` of the places `at` which it has a shingle of an earlier document.
 
     That is the number of its `holders`, and the `smallest` size of any of them. Places whose windows all lie
@@ -343,15 +404,9 @@ def _earlier_holders(excerpts: DataFrame, held: DataFrame, rule: PassageRule, te
             unsettled = unsettled_tokens(tokens, _span_numbers(batch, tokens, rule), rule.width)
             yield pa.record_batch(_places(batch, tokens, unsettled))
 
-    counted = held.groupBy("shingle").agg(
-        F.min("doc_id").alias("first"),
-        F.max("last").alias("last"),
-        F.sum("copies").alias("holders"),
-        F.min("size").alias("smallest"),
-    )
-    places = excerpts.mapInArrow(placed, PLACES).join(temporary(counted.where("first < last")), "shingle")
+    places = excerpts.mapInArrow(placed, PLACES).join(counted, "shingle")
     repeats = places.where("first < doc_id").repartition(*EXCERPT)
-    return temporary(repeats.groupBy(EXCERPT).agg(F.collect_list(F.struct("at", "holders", "smallest")).alias("known")))
+    return repeats.groupBy(EXCERPT).agg(F.collect_list(F.struct("at", "holders", "smallest")).alias("known"))
 
 
 def _keys(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:

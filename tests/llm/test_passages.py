@@ -10,6 +10,7 @@ from marketlens.llm.arrays import Ragged, bounds_of, mix
 from marketlens.llm.compact_windows import cartesian_nodes, similar_stretches, smallest_windows, unsettled_tokens
 from marketlens.llm.passages import DEFAULT_RULE, find_repeated_passages, passage_dedup_report, remove_passages
 from tests.llm.support import ODD_TEXTS, TO_LOWER, by_id, corpus, joined, prose, swapped, words_of
+from tests.support import executed_plan
 
 
 def ragged(rows: list[list[int]]) -> Ragged:
@@ -107,6 +108,30 @@ def test_windows_are_made_once_and_meet_the_first_holder_in_any_batch(spark, mon
     assert n_trees.value == DEFAULT_RULE.hashes * len(texts)
 
 
+def test_first_holders_are_found_by_bucket_without_a_group_for_each_min_hash(spark):
+    steps = []
+    texts = corpus(spark, [(doc_id, joined(prose(300, doc_id % 2))) for doc_id in range(-2, 6)]).repartition(3)
+    shared = passages._shared_windows(texts, DEFAULT_RULE, lambda rows: steps.append(rows) or rows)
+
+    met = {(row.doc_id, row.source_id, row.shift) for row in shared.collect()}
+    assert met == {(doc_id, doc_id % 2 - 2, 0) for doc_id in range(-2, 6)}
+    plan = executed_plan(steps[0])
+    assert "hashpartitioning(bucket" in plan and "Window" not in plan
+
+
+def test_shared_shingles_are_counted_over_all_tasks_and_copies(spark):
+    rows = [
+        (3, 0, [*range(50)], 1, 3),
+        (-1, 7, [*range(40, 90)], 1, -1),
+        (4, 0, [*range(100, 150)], 5, 9),
+        (5, 0, [200] * 50, 1, 5),
+        (6, 0, [300] * 50, 2, 8),
+    ]
+    originals = spark.createDataFrame(rows, "doc_id long, offset int, words array<int>, copies long, last long")
+    counted = passages._shared_shingles(originals, DEFAULT_RULE).drop("shingle")
+    assert sorted(counted.collect()) == [(-1, 2, 46)] * 6 + [(4, 5, 46)] * 46 + [(6, 92, 1)]
+
+
 def test_repeats_go_from_all_but_their_first_holder(spark):
     hot, hidden, near, long = prose(50, 1), prose(50, 2), prose(200, 3), prose(30_000, 4)
     stutter = ["la"] * 70 + ["di"] * 9
